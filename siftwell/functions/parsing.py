@@ -16,6 +16,7 @@ _MINUTE = r"[ T][0-9]{2}:[0-9]{2}"
 _SECOND = r":[0-9]{2}(?:\.[0-9]++)?+"
 _ZONE = r"(?:Z|[+-][0-9]{2}:[0-9]{2})"
 
+TIME_TYPES = ("date", "timestamp_ntz")
 _INTEGER_DIGITS = {"tinyint": 3, "smallint": 5, "int": 10, "bigint": 19}
 
 
@@ -33,6 +34,11 @@ def parse_number(text: str) -> str:
     return f"CASE WHEN {text} RLIKE {_whole(f'{_MANTISSA}(?:{_EXPONENT})?+')} THEN CAST({text} AS DOUBLE) END"
 
 
+def is_positive_number(text: str) -> str:
+    """Whether non-null text is a number above 0. The usual spelling is recognised without reading its value."""
+    return rf"({text} RLIKE r'\A[1-9][0-9]*+\.?+[0-9]*+\z' OR coalesce({parse_number(text)} > 0, false))"
+
+
 def parse_decimal(text: str, decimal_type: str) -> str:
     """A number rounded half away from zero to the type's places; null if it does not parse or fit."""
     # Extreme exponents are settled as doubles: rescaling 1e-999999999 exactly would never finish.
@@ -53,11 +59,8 @@ def parse_time(text: str, formats: Sequence[str] = ()) -> str:
         WHEN {text} RLIKE {zoned} THEN regexp_extract({text}, {zoned}, 1)
         END AS TIMESTAMP_NTZ)"""
     # Listed formats are read as UTC, so that the session's daylight-saving gaps cannot move them.
-    listed = [
-        f"TIMESTAMP_NTZ'1970-01-01' + (try_to_timestamp({text} || ' Z', {literal(pattern + ' X')})"
-        " - TIMESTAMP_LTZ'1970-01-01 00:00:00Z')"
-        for pattern in formats
-    ]
+    instants = [f"try_to_timestamp({text} || ' Z', {literal(pattern + ' X')})" for pattern in formats]
+    listed = [f"TIMESTAMP_NTZ'1970-01-01' + INTERVAL 1 MICROSECOND * unix_micros({instant})" for instant in instants]
     return f"coalesce({', '.join([iso, *listed])})" if listed else iso
 
 
@@ -70,7 +73,7 @@ def parse_as(text: str, data_type: str, formats: Sequence[str] = ()) -> str:
     """Text read as the given type; null if it does not parse or fit."""
     if data_type == "string":
         return text
-    if data_type in ("date", "timestamp_ntz"):
+    if data_type in TIME_TYPES:
         return f"CAST({parse_time(text, formats)} AS {data_type})"
     if data_type == "double":
         return parse_number(text)

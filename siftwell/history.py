@@ -5,13 +5,15 @@ RESULTS = "check_results"
 METRICS = "metrics_timeseries"
 ANOMALIES = "anomalies"
 
+# The one shape that the result of every kind of check has.
+RESULT_FIELDS = (
+    "table_name string, column_name string, dimension string, check_name string, passed boolean, total_rows bigint, "
+    "failed_rows bigint, failure_rate double, threshold double, severity string, message string"
+)
+
 SCHEMAS = {
     RUNS: "run_id string, started_at timestamp_ntz, finished_at timestamp_ntz, dataset string, status string",
-    RESULTS: (
-        "id bigint, run_id string, table_name string, column_name string, dimension string, check_name string, "
-        "passed boolean, total_rows bigint, failed_rows bigint, failure_rate double, threshold double, "
-        "severity string, message string"
-    ),
+    RESULTS: f"id bigint, run_id string, {RESULT_FIELDS}",
     METRICS: "run_id string, table_name string, metric_name string, metric_value double, captured_at timestamp_ntz",
     ANOMALIES: (
         "id bigint, run_id string, table_name string, metric_name string, observed_value double, "

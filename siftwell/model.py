@@ -2,9 +2,9 @@
 
 from dataclasses import dataclass, replace
 
-from siftwell.functions.parsing import parse_as, strip_ends
+from siftwell.functions.parsing import TIME_TYPES, parse_as, strip_ends
 from siftwell.functions.sql import quote
-from siftwell.rules import ForeignKey, Fresh, RowRule, Rule
+from siftwell.rules import ForeignKey, Fresh, Positive, RowRule, Rule, Time
 
 # Every raw table carries these two columns. Together they order its rows, and _seq is unique.
 LOAD_ORDER = ("_loaded_at", "_seq")
@@ -95,6 +95,19 @@ class Table:
         """The rules that need neither another table nor a clock."""
         return [rule for rule in self.rules if not isinstance(rule, ForeignKey | Fresh)]
 
+    def parsed_when_valid(self, field: Field) -> str:
+        """Like ``field.parsed``, but only for valid rows and about twice as fast.
+
+        Text that a rule has already accepted needs no guard: Spark's own cast either reads it right or not at all.
+        """
+        rules = [rule for rule in self.gate_rules if rule.column == field.name]
+        if field.type in TIME_TYPES:
+            accepted = not field.formats and any(isinstance(rule, Time) and not rule.formats for rule in rules)
+        else:
+            accepted = any(isinstance(rule, Positive) and rule.strip == field.strip for rule in rules)
+        text = strip_ends(quote(field.name), field.strip)
+        return f"coalesce(try_cast({text} AS {field.type}), {field.parsed})" if accepted else field.parsed
+
     def with_rules(self, *rules: Rule) -> "Table":
         """A copy that also has the given rules."""
         return replace(self, rules=(*self.rules, *rules))

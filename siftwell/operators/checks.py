@@ -8,7 +8,7 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from siftwell import history
 from siftwell.functions.numbers import basis_points
@@ -20,19 +20,7 @@ from siftwell.operators.row_rules import flag_name, require_columns, with_failur
 from siftwell.rules import BLOCKING_SEVERITIES, PASSED_SEVERITY, ForeignKey, Fresh, RowRule, Rule, Unique
 from siftwell.session import utc_now
 
-RESULT_COLUMNS = (
-    "table_name",
-    "column_name",
-    "dimension",
-    "check_name",
-    "passed",
-    "total_rows",
-    "failed_rows",
-    "failure_rate",
-    "threshold",
-    "severity",
-    "message",
-)
+RESULT_COLUMNS = tuple(field.split()[0] for field in history.RESULT_FIELDS.split(","))
 
 IS_BLOCKING = f"NOT passed AND array_contains({literal(BLOCKING_SEVERITIES)}, severity)"
 # The status of a run, as an aggregate over its results.
@@ -41,13 +29,15 @@ RUN_STATUS = f"CASE WHEN bool_or({IS_BLOCKING}) THEN 'failed' WHEN bool_or(NOT p
 
 def validate(tables: Mapping[str, DataFrame], rules: Sequence[Rule], clock: datetime | None = None) -> DataFrame:
     """Judge every rule on all rows of its table, text or typed: ``rule_no`` and the ``RESULT_COLUMNS``."""
+    if not rules:
+        return SparkSession.active().createDataFrame([], f"rule_no int, {history.RESULT_FIELDS}")
     return judge(count_failures(tables, rules, clock or utc_now()), rules)
 
 
 def count_failures(tables: Mapping[str, DataFrame], rules: Sequence[Rule], clock: datetime) -> DataFrame:
     """Per ``rule_no``: ``total_rows``, ``failed_rows`` and, for a freshness rule, the ``age_seconds`` of the data."""
-    if not rules or len({rule.number for rule in rules}) < len(rules):
-        raise ValueError("give at least one rule, and each its own number")
+    if len({rule.number for rule in rules}) < len(rules):
+        raise ValueError("each rule needs its own number")
     by_table, by_key_type = defaultdict(list), defaultdict(list)
     for rule in rules:
         require_columns(tables[rule.table], rule.table, rule.columns)

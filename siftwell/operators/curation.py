@@ -24,6 +24,11 @@ def cast_columns(rows: DataFrame, table: Table, *keep: str) -> DataFrame:
     return rows.selectExpr(*[f"{field.parsed} AS {quote(field.name)}" for field in table.fields], *keep)
 
 
+def cast_valid_rows(rows: DataFrame, table: Table, *keep: str) -> DataFrame:
+    """``cast_columns`` for rows that are known to be valid."""
+    return rows.selectExpr(*[f"{table.parsed_when_valid(f)} AS {quote(f.name)}" for f in table.fields], *keep)
+
+
 def text_columns(rows: DataFrame, table: Table) -> DataFrame:
     """The inverse of ``cast_columns``: curated rows as text."""
     return rows.selectExpr(*[f"{as_text(quote(f.name), f.type)} AS {quote(f.name)}" for f in table.fields])
@@ -94,7 +99,7 @@ class Curation:
 
     def curated(self, name: str, *keep: str) -> DataFrame:
         """The curated table, with any ``keep`` expressions over its raw rows."""
-        return cast_columns(self.kept(name), self.suite[name], *keep)
+        return cast_valid_rows(self.kept(name), self.suite[name], *keep)
 
     def layer(self) -> dict[str, DataFrame]:
         """All curated tables by name."""

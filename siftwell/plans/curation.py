@@ -7,7 +7,7 @@ from graphlib import TopologicalSorter
 from pyspark.sql import DataFrame
 
 from siftwell.model import Suite, Table
-from siftwell.operators.curation import Curation, cast_columns, gate_on_parents
+from siftwell.operators.curation import Curation, cast_valid_rows, gate_on_parents
 from siftwell.operators.repair import repair_rows
 from siftwell.operators.row_rules import invalid_rows, valid_rows
 from siftwell.plans.validation import validate_raw
@@ -34,7 +34,7 @@ def replace_curated_table(warehouse: Warehouse, curation: Curation, table: Table
     """Replace one curated table, gated on its parents as they are stored."""
     parents = curated_parents(warehouse, curation.suite, table)
     kept = gate_on_parents(curation.deduplicated(table.name), table.foreign_keys, parents, curation.raw[table.name])
-    warehouse.replace(table.curated_name, cast_columns(kept, table))
+    warehouse.replace(table.curated_name, cast_valid_rows(kept, table))
 
 
 def build_curated(

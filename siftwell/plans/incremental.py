@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from siftwell.functions.sql import quote
 from siftwell.model import LOAD_ORDER, Suite, Table
-from siftwell.operators.curation import cast_columns, with_parents_found
+from siftwell.operators.curation import cast_valid_rows, with_parents_found
 from siftwell.operators.frames import union_all
 from siftwell.operators.ordered import first_per_key
 from siftwell.operators.row_rules import valid_rows
@@ -50,10 +50,10 @@ def admit(warehouse: Warehouse, suite: Suite, table: Table, new_rows: DataFrame,
     unseen = first_per_key(offered, [table.key], ["arrived_in", *LOAD_ORDER]).join(stored_keys, table.key, "left_anti")
     stamps = ("arrived_in", f"{increment} AS admitted_in")
     if not table.foreign_keys:
-        warehouse.append(table.curated_name, cast_columns(unseen, table, *stamps))
+        warehouse.append(table.curated_name, cast_valid_rows(unseen, table, *stamps))
         return
 
     parents = curated_parents(warehouse, suite, table)
     judged = materialize(with_parents_found(unseen, table.foreign_keys, parents, offered))
-    warehouse.append(table.curated_name, cast_columns(judged.where("has_parents"), table, *stamps))
+    warehouse.append(table.curated_name, cast_valid_rows(judged.where("has_parents"), table, *stamps))
     warehouse.replace(waiting_name, judged.where("NOT has_parents").selectExpr(*raw_columns, "arrived_in"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from siftwell.functions.sql import labels_where, names, quote
 from siftwell.model import Suite, Table
-from siftwell.operators.curation import cast_columns, keep_first, with_parents_found
+from siftwell.operators.curation import cast_valid_rows, keep_first, with_parents_found
 from siftwell.operators.frames import union_all, union_labelled
 from siftwell.operators.row_rules import invalid_rows, valid_rows
 from siftwell.plans.curation import curated_parents, generations
@@ -38,7 +38,7 @@ def merge_export(warehouse: Warehouse, suite: Suite, export: Mapping[str, DataFr
 
 def _merge_table(warehouse: Warehouse, suite: Suite, table: Table, records: DataFrame) -> None:
     target = warehouse.read(table.curated_name, table.curated_schema)
-    updates = cast_columns(keep_first(valid_rows(records, table), table), table)
+    updates = cast_valid_rows(keep_first(valid_rows(records, table), table), table)
     stored = target.selectExpr(quote(table.key), f"struct({names(table.columns)}) AS stored")
     compared = with_parents_found(
         updates.join(stored, table.key, "left"), table.foreign_keys, curated_parents(warehouse, suite, table), records

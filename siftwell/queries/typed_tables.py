@@ -29,21 +29,26 @@ ORDER_RULES = (
     Positive(9, "lineitem", "l_tax"),
 )
 AMOUNT_RULES = (
-    Positive(10, "customer", "c_acctbal"),
-    Positive(11, "supplier", "s_acctbal"),
-    Positive(12, "part", "p_retailprice"),
-    Positive(13, "orders", "o_totalprice"),
-    Positive(14, "lineitem", "l_quantity"),
+    Required(10, "customer", "c_acctbal"),
+    Positive(11, "customer", "c_acctbal"),
+    Required(12, "supplier", "s_acctbal"),
+    Positive(13, "supplier", "s_acctbal"),
+    Required(14, "part", "p_retailprice"),
+    Positive(15, "part", "p_retailprice"),
+    Required(16, "orders", "o_totalprice"),
+    Positive(17, "orders", "o_totalprice"),
+    Required(18, "lineitem", "l_quantity"),
+    Positive(19, "lineitem", "l_quantity"),
 )
 ORDER_LINKS = (
-    ForeignKey(15, "orders", "o_custkey", "customer", "c_custkey"),
-    ForeignKey(16, "lineitem", "l_orderkey", "orders", "o_orderkey"),
-    ForeignKey(17, "lineitem", "l_partkey", "part", "p_partkey"),
-    ForeignKey(18, "lineitem", "l_suppkey", "supplier", "s_suppkey"),
+    ForeignKey(20, "orders", "o_custkey", "customer", "c_custkey"),
+    ForeignKey(21, "lineitem", "l_orderkey", "orders", "o_orderkey"),
+    ForeignKey(22, "lineitem", "l_partkey", "part", "p_partkey"),
+    ForeignKey(23, "lineitem", "l_suppkey", "supplier", "s_suppkey"),
 )
 NATION_LINKS = (
-    ForeignKey(19, "customer", "c_nationkey", "nation", "n_nationkey"),
-    ForeignKey(20, "supplier", "s_nationkey", "nation", "n_nationkey"),
+    ForeignKey(24, "customer", "c_nationkey", "nation", "n_nationkey"),
+    ForeignKey(25, "supplier", "s_nationkey", "nation", "n_nationkey"),
 )
 
 
@@ -65,7 +70,7 @@ def foreign_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cascade_foreign_key_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the order schema without bad amounts and all their descendants, and count what each table lost."""
-    rows = _read(spark, data_dir, *[rule.table for rule in AMOUNT_RULES])
+    rows = _read(spark, data_dir, "customer", "supplier", "part", "orders", "lineitem")
     tables = [
         Table(
             name,

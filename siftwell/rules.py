@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column
 
-from siftwell.functions.parsing import as_time, parse_number, strip_ends
+from siftwell.functions.parsing import as_time, is_positive_number, strip_ends
 from siftwell.functions.sql import literal, quote
 
 # The quality dimensions, in the order in which reports show them.
@@ -110,7 +110,7 @@ class Positive(RowRule):
     def failure(self, data_type: str) -> str:
         column = quote(self.column)
         if data_type == "string":
-            positive = f"coalesce({parse_number(strip_ends(column, self.strip))} > 0, false)"
+            positive = is_positive_number(strip_ends(column, self.strip))
         else:
             positive = f"({column} > 0 AND {column} < {literal(float('inf'))})"
         return f"{column} IS NOT NULL AND NOT {positive}"

@@ -54,6 +54,7 @@ def unpack_export(export: DataFrame, suite: Suite, folder: str) -> int:
     files = export.where(f"array_contains({literal([table.name for table in suite.tables])}, table_name)").selectExpr(
         f"file_id DIV {_FILES_PER_FOLDER} AS shard",
         f"concat_ws('_', table_name, {stamp}, file_id) || '.csv' AS name",
-        "csv_text",
+        # Spark does not list files of zero bytes. One empty line reads the same, and gets the file reported.
+        r"if(csv_text = '', '\n', csv_text) AS csv_text",
     )
     return files.mapInArrow(write_files, "files bigint").selectExpr("coalesce(sum(files), 0)").first()[0]
