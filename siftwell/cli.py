@@ -16,6 +16,7 @@ from siftwell.operators.defects import with_copies
 from siftwell.operators.frames import row_counts
 from siftwell.operators.synthetic import ShopSize, dirty_shop
 from siftwell.plans import curation, dashboard, ingest, maintenance, merge, refresh, validation
+from siftwell.queries.catalogue import QUERIES
 from siftwell.session import build_session, utc_now
 from siftwell.shop import SHOP
 from siftwell.sources.csv_files import csv_writer
@@ -24,15 +25,17 @@ from siftwell.streaming.batches import catch_up
 from siftwell.streaming.intake import ingest_stream
 
 _OPTIONS = {
-    "landing": {"required": True, "help": "folder of CSV files, each named after its table or in a folder that is"},
-    "output": {"required": True, "help": "folder that gets one folder of CSV files per table"},
-    "clock": {"type": datetime.fromisoformat, "help": "UTC time to judge by (default: now)"},
-    "layer": {"default": "curated", "help": "name of the stored typed layer (default: %(default)s)"},
-    "first-date": {"type": date.fromisoformat, "default": date.min, "help": "first load date (default: all)"},
-    "last-date": {"type": date.fromisoformat, "default": date.max, "help": "last load date (default: all)"},
-    "name": {"required": True, "choices": dashboard.REPORTS, "help": "which report"},
-    "scale": {"type": int, "default": 1, "help": "size in units of 10,000 transactions (default: %(default)s)"},
-    "seed": {"type": int, "default": 42, "help": "the same seed gives the same rows (default: %(default)s)"},
+    "report": {"choices": dashboard.REPORTS},
+    "query": {"nargs": "?", "choices": QUERIES, "metavar": "name", "help": "leave it out to list the queries"},
+    "--save-as": {"help": "table of the warehouse to replace with the whole result"},
+    "--landing": {"required": True, "help": "folder of CSV files, each named after its table or in a folder that is"},
+    "--output": {"required": True, "help": "folder that gets one folder of CSV files per table"},
+    "--clock": {"type": datetime.fromisoformat, "help": "UTC time to judge by (default: now)"},
+    "--layer": {"default": "curated", "help": "name of the stored typed layer (default: %(default)s)"},
+    "--first-date": {"type": date.fromisoformat, "default": date.min, "help": "first load date (default: all)"},
+    "--last-date": {"type": date.fromisoformat, "default": date.max, "help": "last load date (default: all)"},
+    "--scale": {"type": int, "default": 1, "help": "size in units of 10,000 transactions (default: %(default)s)"},
+    "--seed": {"type": int, "default": 42, "help": "the same seed gives the same rows (default: %(default)s)"},
 }
 
 
@@ -45,7 +48,8 @@ class _Job:
     options: argparse.Namespace
 
     def summarise(self, *runs: validation.Run) -> DataFrame:
-        return validation.run_summaries(self.warehouse, self.suite, [run.run_id for run in runs]).orderBy("first_result_id")
+        summaries = validation.run_summaries(self.warehouse, self.suite, [run.run_id for run in runs])
+        return summaries.orderBy("first_result_id")
 
 
 def _generate(job: _Job) -> None:
@@ -132,7 +136,16 @@ def _publish(job: _Job) -> DataFrame:
 
 def _report(job: _Job) -> DataFrame:
     """Show one report."""
-    return dashboard.REPORTS[job.options.name](job.warehouse, job.suite)
+    return dashboard.REPORTS[job.options.report](job.warehouse, job.suite)
+
+
+def _query(job: _Job) -> DataFrame | None:
+    """Run a ready-made query of the shop suite on the warehouse (or on --source), or list them all."""
+    if job.options.query is None:
+        print(*[f"{name}: {query.__doc__.splitlines()[0]}" for name, query in QUERIES.items()], sep="\n")
+        return None
+    result = QUERIES[job.options.query](job.warehouse.spark, job.options.source or job.warehouse.root)
+    return job.warehouse.replace(job.options.save_as, result) if job.options.save_as else result
 
 
 def _backfill(job: _Job) -> DataFrame:
@@ -151,22 +164,23 @@ def _tidy(job: _Job) -> DataFrame:
 
 
 _COMMANDS: dict[str, tuple[Callable[[_Job], DataFrame | None], tuple[str, ...]]] = {
-    "generate": (_generate, ("landing", "scale", "seed", "clock")),
-    "ingest": (_ingest, ("landing", "clock")),
-    "ingest-new": (_ingest_new, ("landing",)),
-    "validate": (_validate, ("clock",)),
+    "generate": (_generate, ("--landing", "--scale", "--seed", "--clock")),
+    "ingest": (_ingest, ("--landing", "--clock")),
+    "ingest-new": (_ingest_new, ("--landing",)),
+    "validate": (_validate, ("--clock",)),
     "curate": (_curate, ()),
-    "revalidate": (_revalidate, ("clock", "layer")),
-    "refresh": (_refresh, ("clock",)),
-    "run": (_run, ("landing", "clock")),
-    "bootstrap": (_bootstrap, ("landing",)),
+    "revalidate": (_revalidate, ("--clock", "--layer")),
+    "refresh": (_refresh, ("--clock",)),
+    "run": (_run, ("--landing", "--clock")),
+    "bootstrap": (_bootstrap, ("--landing",)),
     "quarantine": (_quarantine, ()),
-    "merge": (_merge, ("landing",)),
-    "export": (_export, ("output",)),
+    "merge": (_merge, ("--landing",)),
+    "export": (_export, ("--output",)),
     "publish": (_publish, ()),
-    "report": (_report, ("name",)),
-    "backfill": (_backfill, ("first-date", "last-date")),
-    "tidy": (_tidy, ("clock",)),
+    "report": (_report, ("report",)),
+    "query": (_query, ("query", "--save-as")),
+    "backfill": (_backfill, ("--first-date", "--last-date")),
+    "tidy": (_tidy, ("--clock",)),
 }
 
 
@@ -182,7 +196,7 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, parents=[shared], help=action.__doc__, description=action.__doc__)
         command.set_defaults(action=action)
         for option in options:
-            command.add_argument(f"--{option}", **_OPTIONS[option])
+            command.add_argument(option, **_OPTIONS[option])
     return parser
 
 

@@ -16,6 +16,11 @@ def square(count: str) -> str:
     return f"(CAST({count} AS DECIMAL(19, 0)) * {count})"
 
 
+def money_range(amount: str) -> str:
+    """The number of the amount's range. A range holds at most 10,000 distinct amounts in cents."""
+    return f"floor(CAST({amount} AS DOUBLE) / 100)"
+
+
 def draw(identity: str, seed: int, purpose: str) -> str:
     """A number in [0, 1) fixed by the row's identity, so that row order, splits and retries do not change it."""
     return f"(shiftrightunsigned(xxhash64({seed}L, {literal(purpose)}, {identity}), 11) / {2**53}D)"

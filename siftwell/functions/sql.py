@@ -48,6 +48,11 @@ def stack(structs: Iterable[str]) -> str:
     return f"inline(array({', '.join(structs)}))"
 
 
+def computed_once(expression: str) -> str:
+    """A costly expression as a one-row generator, so that a later filter on it is not given its own copy."""
+    return f"explode(array({expression}))"
+
+
 def labels_where(conditions: dict[object, str], element_type: str = "STRING") -> str:
     """An array of the labels whose condition holds, in the order given."""
     empty = f"CAST(array() AS ARRAY<{element_type}>)"

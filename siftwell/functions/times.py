@@ -1,5 +1,11 @@
 """Arithmetic on timestamps without zone. None of it depends on the session's time zone."""
 
+from collections.abc import Sequence
+from datetime import datetime
+from itertools import pairwise
+
+from siftwell.functions.sql import literal
+
 MINUTE = 60
 HOUR = 3_600
 DAY = 86_400
@@ -22,6 +28,12 @@ def age_seconds(time: str, clock: str) -> str:
     return f"(CAST({clock} - {_ORIGIN} AS DECIMAL(20, 6)) - {slot_number(time, 1)})"
 
 
+def spans(time: str, cutoffs: Sequence[datetime]) -> list[str]:
+    """Conditions that divide all time at the ascending cutoffs, earliest first. A cutoff belongs to the later span."""
+    before = ["false", *[f"{time} < {literal(cutoff)}" for cutoff in cutoffs], "true"]
+    return [f"{in_time} AND NOT {too_early}" for too_early, in_time in pairwise(before)]
+
+
 def week_start(time: str) -> str:
     """The Monday on or before the time."""
     return f"date_sub(CAST({time} AS DATE), weekday(CAST({time} AS DATE)))"

@@ -4,11 +4,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from siftwell.functions.sql import literal, named, names, quote, stack, struct
+from siftwell.functions.numbers import money_range
+from siftwell.functions.sql import literal, named, quote, stack, struct
 from siftwell.functions.times import in_units, slot_number
 from siftwell.operators.frames import with_overall
-from siftwell.operators.joins import lookup
-from siftwell.operators.ordered import exact_quantiles
+from siftwell.operators.joins import hot_key_lanes, lookup
+from siftwell.operators.ordered import exact_quantiles, with_previous
 
 # Near repeats are sorted in slices of time this many gaps long, so about a tenth of the rows is needed twice.
 _GAPS_PER_SLICE = 10
@@ -27,31 +28,47 @@ def contradictions(transactions: DataFrame) -> DataFrame:
     return transactions.selectExpr("transaction_id", stack(judged)).where("difference IS NOT NULL")
 
 
-def near_repeats(rows: DataFrame, id_column: str, time_column: str, same: Sequence[str], gap_seconds: int) -> DataFrame:
+def near_repeats(
+    rows: DataFrame,
+    id_column: str,
+    time_column: str,
+    same: Sequence[str],
+    gap_seconds: int,
+    sample_from: DataFrame | None = None,
+) -> DataFrame:
     """The rows that follow an otherwise equal row within the gap, with ``previous_id`` and ``gap_seconds``.
 
-    A busy group is cut into slices of time that are sorted in parallel. Rows near the end of a slice are also
-    sent to the next one, where they serve only as predecessors.
+    A busy group is cut into slices of time that are sorted in parallel. Rows near the end of a slice are also sent
+    to the next one, where they serve only as predecessors. If ``sample_from`` shows a storm of rows within a single
+    slice, the slices are split further.
     """
-    identifier, time = quote(id_column), quote(time_column)
+    time = quote(time_column)
     width = max(gap_seconds, 1) * _GAPS_PER_SLICE
-    gap = f"INTERVAL {gap_seconds} SECONDS"
-    home = slot_number(time, width)
-    in_order = f"OVER (PARTITION BY {names(same)}, _slice ORDER BY {time}, {identifier})"
+    longest_gap, gap = f"INTERVAL {gap_seconds} SECONDS", f"{time} - previous.{time}"
+    own_slice, next_slice = slot_number(time, width), slot_number(f"{time} + {longest_gap}", width)
+    group = [*same, "_slice"]
+    storms = hot_key_lanes(
+        (rows if sample_from is None else sample_from).selectExpr("*", f"{own_slice} AS _slice"), group
+    )
+    sliced = rows.selectExpr("*", f"explode(sequence({own_slice}, {next_slice})) AS _slice")
     return (
-        rows.selectExpr("*", f"explode(sequence({home}, {slot_number(f'{time} + {gap}', width)})) AS _slice")
-        .selectExpr("*", f"lag({identifier}) {in_order} AS previous_id", f"{time} - lag({time}) {in_order} AS _gap")
-        .where(f"_gap <= {gap} AND _slice = {home}")
-        .selectExpr("* EXCEPT (_slice, _gap)", f"{in_units('_gap', 1)} AS gap_seconds")
+        with_previous(sliced, group, [time_column, id_column], split=bool(storms))
+        .where(f"{gap} <= {longest_gap} AND _slice = {own_slice}")
+        .selectExpr(
+            *map(quote, rows.columns),
+            f"previous.{quote(id_column)} AS previous_id",
+            f"{in_units(gap, 1)} AS gap_seconds",
+        )
     )
 
 
 def outside_fences(rows: DataFrame, key: str, amount: str, ranges: int = 3, min_rows: int = 20) -> DataFrame:
     """The rows whose amount lies more than so many interquartile ranges outside their key's exact quartiles."""
+    reach = f"{ranges} * (q3 - q1)"
     fences = (
-        exact_quantiles(rows, [key], amount, f"floor({quote(amount)} / 1000)", {"q1": 0.25, "q3": 0.75})
+        exact_quantiles(rows, [key], amount, money_range(quote(amount)), {"q1": 0.25, "q3": 0.75})
         .where(f"value_count >= {min_rows}")
-        .selectExpr(quote(key), f"q1 - {ranges} * (q3 - q1) AS expected_low", f"q3 + {ranges} * (q3 - q1) AS expected_high")
+        .selectExpr(quote(key), f"q1 - {reach} AS expected_low", f"q3 + {reach} AS expected_high")
     )
     return lookup(rows, fences, [key]).where(f"{quote(amount)} NOT BETWEEN expected_low AND expected_high")
 

@@ -87,7 +87,10 @@ def _orphan_changes(raw: Mapping[str, DataFrame], link: ForeignKey) -> DataFrame
     children = raw[link.table].selectExpr(*map(quote, link.columns), _LOAD_DATE, "false AS is_parent")
     parents = parent_keys(raw[link.parent], link, _LOAD_DATE, "true AS is_parent")
     parent_date = f"min(if(has_parent, load_date, NULL)) OVER (PARTITION BY {names(link.columns)}) AS parent_date"
-    begin_and_end = [struct(load_date="load_date", failing="children"), struct(load_date="parent_date", failing="-children")]
+    begin_and_end = [
+        struct(load_date="load_date", failing="children"),
+        struct(load_date="parent_date", failing="-children"),
+    ]
     return (
         union_all([children, parents])
         .dropna()

@@ -69,7 +69,9 @@ def inject(text_rows: DataFrame, table: Table, defects: Sequence[Defect], seed:
     rows = text_rows.selectExpr("*", f"{quote(table.key)} AS _identity")
     for defect in defects:
         if defect.changes:
-            changed = {c: f"if({hits[defect.name]}, {to}, {quote(c)}) AS {quote(c)}" for c, to in defect.changes.items()}
+            changed = {
+                c: f"if({hits[defect.name]}, {to}, {quote(c)}) AS {quote(c)}" for c, to in defect.changes.items()
+            }
             rows = rows.selectExpr("_identity", *[changed.get(column, quote(column)) for column in table.columns])
     copies = " + ".join(["1", *[f"if({hits[d.name]}, {d.extra_copies}, 0)" for d in defects if d.extra_copies]])
     labels = labels_where(dict(sorted(hits.items())))

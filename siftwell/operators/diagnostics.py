@@ -134,11 +134,10 @@ def cast_losses(kept: DataFrame, table: Table) -> DataFrame:
     # Most cells have no exponent and no spare places, which is much cheaper to see than their exact value.
     suspect = """(contains(raw_value, 'e') OR contains(raw_value, 'E')
                   OR instr(raw_value, '.') BETWEEN 1 AND length(raw_value) - places - 1)"""
+    is_changed = f"curated_value IS NULL OR {suspect} AND {decimal_places('raw_value')} > places"
+    loss = "CASE WHEN curated_value IS NULL THEN 'overflow' WHEN curated_value = 0 THEN 'zeroed' ELSE 'rounded' END"
     return (
         kept.selectExpr(f"{quote(table.key)} AS business_key", stack(exact_numbers))
-        .where(f"raw_value IS NOT NULL AND (curated_value IS NULL OR {suspect} AND {decimal_places('raw_value')} > places)")
-        .selectExpr(
-            "* EXCEPT (places)",
-            "CASE WHEN curated_value IS NULL THEN 'overflow' WHEN curated_value = 0 THEN 'zeroed' ELSE 'rounded' END AS loss",
-        )
+        .where(f"raw_value IS NOT NULL AND ({is_changed})")
+        .selectExpr("* EXCEPT (places)", f"{loss} AS loss")
     )

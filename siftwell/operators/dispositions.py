@@ -12,7 +12,9 @@ from siftwell.operators.ordered import first_per_key
 from siftwell.operators.row_rules import with_validity
 
 
-def with_dispositions(curation: Curation, name: str, parent_columns: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
+def with_dispositions(
+    curation: Curation, name: str, parent_columns: Mapping[str, Sequence[str]] | None = None
+) -> DataFrame:
     """Every raw row of a table with its ``disposition`` and, for a duplicate, the ``first_seq`` of its key.
 
     The disposition is the first that applies of ``invalid``, ``duplicate``, then for each foreign key such as

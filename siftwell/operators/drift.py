@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from siftwell.functions.numbers import money_range
 from siftwell.functions.sql import literal, named, quote
 from siftwell.operators.frames import cells, union_all
 from siftwell.operators.ordered import with_running_sums
@@ -51,7 +52,7 @@ def distribution_shift(rows: DataFrame, group: str, amount: str, is_current: str
     distance = "abs(try_divide(running_before, total_before) - try_divide(running_after, total_after))"
     inverse_size = "try_divide(baseline_rows + current_rows, CAST(baseline_rows AS DOUBLE) * current_rows)"
     return (
-        with_running_sums(steps, [group], [amount], f"floor({quote(amount)} / 1000)", list(_PERIOD_COUNTS))
+        with_running_sums(steps, [group], [amount], list(_PERIOD_COUNTS), money_range(quote(amount)))
         .groupBy(group)
         .agg(*named(baseline_rows="sum(before)", current_rows="sum(after)", ks_distance=f"max({distance})"))
         .selectExpr("*", f"{KS_COEFFICIENT} * sqrt({inverse_size}) AS critical_distance")

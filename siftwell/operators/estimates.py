@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from siftwell.functions.numbers import draw
 from siftwell.functions.parsing import parse_number
-from siftwell.functions.sql import literal, named, quote, stack, struct
+from siftwell.functions.sql import computed_once, literal, named, quote, stack, struct
 from siftwell.operators.frames import cells
 from siftwell.operators.row_rules import flag_name, with_failure_flags
 from siftwell.operators.volume import event_day
@@ -50,7 +50,7 @@ def daily_quantiles(
     numbers = [struct(column_name=literal(column), value=parse_number(quote(column))) for column in columns]
     sketch = f"percentile_approx(value, {literal(list(quantiles.values()))}, {accuracy})"
     return (
-        rows.selectExpr(f"explode(array({event_day(rows, time_column)})) AS event_day", *map(quote, columns))
+        rows.selectExpr(f"{computed_once(event_day(rows, time_column))} AS event_day", *map(quote, columns))
         .where("event_day IS NOT NULL")
         .selectExpr("event_day", stack(numbers))
         .where("value > 0")
@@ -105,9 +105,8 @@ def distinct_between(sketches: DataFrame, first_day: date, last_day: date) -> Da
 
 def rolling_distinct(sketches: DataFrame, windows: Mapping[str, int]) -> DataFrame:
     """For each sketched day, the distinct estimates of the named windows of calendar days that end with it."""
-    estimates = {
-        name: f"hll_sketch_estimate(hll_union_agg(sketch) FILTER (WHERE age < {days}))" for name, days in windows.items()
-    }
+    estimate = "hll_sketch_estimate(hll_union_agg(sketch) FILTER (WHERE age < {}))"
+    estimates = {name: estimate.format(days) for name, days in windows.items()}
     return (
         sketches.selectExpr("*", f"explode(sequence(0, {max(windows.values()) - 1})) AS age")
         .selectExpr("date_add(event_day, age) AS event_day", "age", "row_count", "sketch")

@@ -25,6 +25,8 @@ def hot_key_lanes(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     The rows are thought of as equal slices, two per shuffle partition, and a key is hot if it fills more than one.
     So there are fewer hot keys than slices. The sample only steers the balance, never the result of a join.
     """
+    if fits_broadcast(rows):
+        return {}
     slices = max(_MIN_SLICES, 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     sample = rows.selectExpr(f"xxhash64({names(keys)}) AS key_hash").sample(_SAMPLE_SHARE, seed=0)
     largest = dict(sample.rollup("key_hash").count().orderBy("count", ascending=False).take(slices + 1))
@@ -52,12 +54,11 @@ def lookup(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
     keys = list(keys)
-    sample_from = rows if sample_from is None else sample_from
     if fits_broadcast(table):
         return rows.join(table, keys, how)
     if how in ("left_semi", "left_anti"):
         table = table.select(*keys).distinct()
-    hot = {} if fits_broadcast(sample_from) else hot_key_lanes(sample_from, keys)
+    hot = hot_key_lanes(rows if sample_from is None else sample_from, keys)
     if not hot:
         return rows.join(table, keys, how)
 

@@ -1,8 +1,8 @@
 """Order-dependent operators that never send a whole group to one task.
 
-A plain window sorts each group in a single task. Here the caller also names a ``block``: an expression that never
-falls as the order rises, such as the hour of a time. Blocks are sorted in parallel, and one summary row per block
-carries the state into the next.
+A plain window sorts each group in a single task. Here a group is cut into blocks that are sorted in parallel, and
+one summary row per block carries the state into the next. The blocks are equally large ranges of the order, unless
+the caller knows a cheaper ``block`` expression that never falls as the order rises and bounds a block's size.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from siftwell.functions.sql import named, names, quote
 from siftwell.operators.frames import union_all
+from siftwell.session import materialize
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -23,14 +24,24 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return rows.selectExpr("*", place).where("_place = 1").drop("_place")
 
 
+def _in_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: str | None = None) -> DataFrame:
+    if block:
+        return rows.selectExpr("*", f"{block} AS _block")
+    # Spark picks the ranges from a sample, so they are stored before both the rows and their summaries use them.
+    return materialize(rows.repartitionByRange(*keys, *order).selectExpr("*", "spark_partition_id() AS _block"))
+
+
 def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: str, values: Sequence[str] = ()
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str] = (), split: bool = True
 ) -> DataFrame:
     """Add ``previous``: the ``order`` and ``values`` columns of the group's preceding row, or null for its first.
 
-    The ``order`` columns must be unique within a group.
+    The ``order`` columns must be unique within a group. Turn ``split`` off only if no group can be large.
     """
-    rows = rows.selectExpr("*", f"{block} AS _block", f"struct({names([*order, *values])}) AS _row")
+    row = f"struct({names([*order, *values])})"
+    if not split:
+        return rows.selectExpr("*", f"lag({row}) OVER (PARTITION BY {names(keys)} ORDER BY {names(order)}) AS previous")
+    rows = _in_blocks(rows, keys, order).selectExpr("*", f"{row} AS _row")
     carried = (
         rows.groupBy(*keys, "_block")
         .agg(*named(_row="max(_row)"))
@@ -51,13 +62,13 @@ def with_previous(
 
 
 def with_running_sums(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: str, counts: Sequence[str]
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], counts: Sequence[str], block: str | None = None
 ) -> DataFrame:
     """For each count column, add ``running_<name>`` (up to and including the row) and the group's ``total_<name>``.
 
     The ``order`` columns must be unique within a group.
     """
-    rows = rows.selectExpr("*", f"{block} AS _block")
+    rows = _in_blocks(rows, keys, order, block)
     group = f"PARTITION BY {names(keys)}"
     earlier_blocks = f"{group} ORDER BY _block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     carried = (
@@ -97,5 +108,5 @@ def exact_quantiles(
         name: f"min({quote(value)}) FILTER (WHERE running_copies * {p.denominator} >= total_copies * {p.numerator})"
         for name, p in shares.items()
     }
-    ranked = with_running_sums(counted, keys, [value], block, ["copies"])
+    ranked = with_running_sums(counted, keys, [value], ["copies"], block)
     return ranked.groupBy(*keys).agg(*named(value_count="sum(copies)", **picks))

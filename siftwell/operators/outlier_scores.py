@@ -33,14 +33,18 @@ def score_rows(rows: DataFrame, traits: Mapping[str, str]) -> DataFrame:
         .count()
         .selectExpr("trait", "(bin, ln(max(`count`) OVER (PARTITION BY trait) / `count`)) AS entry")
     )
-    models = {f"_{name}_model": f"map_from_entries(collect_list(entry) FILTER (WHERE trait = '{name}'))" for name in traits}
+    models = {
+        f"_{name}_model": f"map_from_entries(collect_list(entry) FILTER (WHERE trait = '{name}'))" for name in traits
+    }
     surprises = [f"coalesce(_{name}_model[_{name}], 0) AS {name}_surprise" for name in traits]
     reasons = ", ".join(struct(surprise=f"{name}_surprise", trait=literal(name)) for name in traits)
     score = " + ".join(f"{name}_surprise" for name in traits)
     return (
         with_overall(binned, histograms, **models)
         .selectExpr(*map(quote, rows.columns), *surprises)
-        .selectExpr("*", f"{score} AS outlier_score", f"if({score} > 0, array_max(array({reasons})).trait, NULL) AS main_reason")
+        .selectExpr(
+            "*", f"{score} AS outlier_score", f"if({score} > 0, array_max(array({reasons})).trait, NULL) AS main_reason"
+        )
     )
 
 
@@ -50,13 +54,14 @@ def score_transactions(transactions: DataFrame) -> DataFrame:
     products = transactions.groupBy("product_id").agg(
         *named(_sales="count(*)", _usual_price="percentile_approx(unit_price, 0.5, 1000)")
     )
+    price_ratio = "(unit_price + 0.01D) / (_usual_price + 0.01D)"
     traits = {
         "amount": "coalesce(floor(2 * log2(total_amount + 1)), -1)",
         "quantity": "coalesce(floor(3 * log2(quantity + 1D)), -1)",
         "hour": "hour(transaction_ts)",
         "payment_method": "xxhash64(payment_method)",
         "product": "floor(log2(_sales))",
-        "price": f"if(_sales >= {_MIN_SALES}, floor(2 * log2((unit_price + 0.01) / (_usual_price + 0.01D)) + 0.5), NULL)",
+        "price": f"if(_sales >= {_MIN_SALES}, floor(2 * log2({price_ratio}) + 0.5), NULL)",
     }
     scored = score_rows(lookup(transactions, products, ["product_id"]), traits)
     return scored.selectExpr(*transactions.columns, "outlier_score", "main_reason", *[f"{t}_surprise" for t in traits])

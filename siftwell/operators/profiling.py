@@ -1,6 +1,7 @@
 """Exact profiles of landed text, and rules learned from them.
 
-Each starts by counting equal values, so a dominant value shrinks to one row before anything else looks at it.
+All columns are profiled in one pass over their cells. Equal values or shapes are counted before the shuffle, so a
+dominant one shrinks to a single row. Cells carry their column's number, which is cheaper to hash than its names.
 """
 
 from collections.abc import Mapping
@@ -9,65 +10,103 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siftwell.functions.sql import literal, named, stack, struct
+from siftwell.functions.sql import literal, named, names
 from siftwell.functions.text import shape
 from siftwell.model import Suite
-from siftwell.operators.frames import cells, union_all, union_labelled
+from siftwell.operators.frames import union_all
 
-_COLUMN = ["table_name", "column_name"]
 
+def _declared(suite: Suite) -> list[tuple[str, str]]:
+    return [(table.name, column) for table in suite.tables for column in table.columns]
 
-def _all_cells(raw: Mapping[str, DataFrame], suite: Suite, *keep: str) -> DataFrame:
-    return union_labelled({table.name: cells(raw[table.name], table.columns, *keep) for table in suite.tables})
 
+def _column_names(
+    suite: Suite, number: str = "column_no", table: str = "table_name", column: str = "column_name"
+) -> list[str]:
+    """The expressions that turn a column's number back into its table and name."""
+    return [f"{literal(_declared(suite))}[{number}][{part}] AS {name}" for part, name in enumerate((table, column))]
 
-def _value_counts(raw: Mapping[str, DataFrame], suite: Suite, **weights: str) -> DataFrame:
-    """The summed weights per column and ``value``. A weightless null keeps the columns of empty tables listed."""
-    weighted = _all_cells(raw, suite, *[f"CAST({weight} AS INT) AS {name}" for name, weight in weights.items()])
-    declared = stack(
-        struct(table_name=literal(table.name), column_name=literal(column), **dict.fromkeys(weights, "0"))
+
+def _cells(raw: Mapping[str, DataFrame], suite: Suite, *keep: str) -> DataFrame:
+    """``column_no``, ``value`` and the ``keep`` expressions of every source cell."""
+    return union_all(
+        raw[table.name]
+        .selectExpr(*keep, f"posexplode(array({names(table.columns)})) AS (place, value)")
+        .selectExpr("* EXCEPT (place)", f"place + {_declared(suite).index((table.name, table.key))} AS column_no")
         for table in suite.tables
-        for column in table.columns
     )
-    return (
-        union_all([weighted, weighted.sparkSession.range(1, numPartitions=1).selectExpr(declared)])
-        .groupBy(*_COLUMN, "value")
-        .agg(*named(**{name: f"sum({name})" for name in weights}))
+
+
+def _value_counts(raw: Mapping[str, DataFrame], suite: Suite, **weights: str) -> DataFrame:
+    """The summed weights per column and ``value``. A weightless null keeps the columns of empty tables listed."""
+    weighted = _cells(raw, suite, *[f"CAST({weight} AS INT) AS {name}" for name, weight in weights.items()])
+    every_column = weighted.sparkSession.range(len(_declared(suite)), numPartitions=1).selectExpr(
+        "CAST(id AS INT) AS column_no", *[f"0 AS {name}" for name in weights]
     )
+    sums = named(**{name: f"sum({name})" for name in weights})
+    return union_all([weighted, every_column]).groupBy("column_no", "value").agg(*sums)
 
 
 def _with_column_totals(rows: DataFrame, **totals: str) -> DataFrame:
     # The broadcast side has one row per declared column, whatever the size of the data.
-    return rows.join(F.broadcast(rows.groupBy(*_COLUMN).agg(*named(**totals))), _COLUMN)
+    return rows.join(F.broadcast(rows.groupBy("column_no").agg(*named(**totals))), "column_no")
 
 
 def column_profile(raw: Mapping[str, DataFrame], suite: Suite) -> DataFrame:
     """Nulls, blanks, distinct values, lengths and the most common value of every source column."""
-    profile = named(
-        total_rows="sum(copies)",
-        null_rows="sum(if(value IS NULL, copies, 0))",
-        blank_rows="sum(if(trim(value) = '', copies, 0))",
-        distinct_values="count(value)",
-        min_length="min(length(value))",
-        max_length="max(length(value))",
-        top_value="min_by(value, (-copies, value)) FILTER (WHERE value IS NOT NULL)",
-        top_rows="max(if(value IS NULL, 0, copies))",
-    )
-    return _value_counts(raw, suite, copies="1").groupBy(*_COLUMN).agg(*profile)
+    profile = {
+        "total_rows": "sum(copies)",
+        "null_rows": "sum(if(value IS NULL, copies, 0))",
+        "blank_rows": "sum(if(trim(value) = '', copies, 0))",
+        "distinct_values": "count(value)",
+        "min_length": "min(length(value))",
+        "max_length": "max(length(value))",
+        "top_value": "min_by(value, (-copies, value)) FILTER (WHERE value IS NOT NULL)",
+        "top_rows": "max(if(value IS NULL, 0, copies))",
+    }
+    profiled = _value_counts(raw, suite, copies="1").groupBy("column_no").agg(*named(**profile))
+    return profiled.selectExpr(*_column_names(suite), *profile)
 
 
 def shape_profile(raw: Mapping[str, DataFrame], suite: Suite) -> DataFrame:
     """The formats that occur in every source column, such as ``9-9-9`` or ``$9.9``, with share and an example."""
     shapes = (
-        _all_cells(raw, suite)
+        _cells(raw, suite)
         .where("value IS NOT NULL")
         .selectExpr("*", f"{shape('value')} AS shape")
-        .groupBy(*_COLUMN, "shape")
+        .groupBy("column_no", "shape")
         .agg(*named(row_count="count(*)", example="min(value)"))
     )
     # Asking for the example here too makes both sides the same aggregation, which Spark then runs only once.
     return _with_column_totals(shapes, filled_rows="sum(row_count) FILTER (WHERE example IS NOT NULL)").selectExpr(
-        *_COLUMN, "shape", "row_count", "row_count / filled_rows AS row_share", "example"
+        *_column_names(suite), "shape", "row_count", "row_count / filled_rows AS row_share", "example"
+    )
+
+
+def likely_foreign_keys(raw: Mapping[str, DataFrame], suite: Suite, min_share: float = 0.9) -> DataFrame:
+    """Columns of which at least ``min_share`` of the filled rows occur in a column that is as nearly unique.
+
+    Only the nearly unique columns can be parents. One aggregation by value tells each value which of them have it,
+    so no two columns are ever joined.
+    """
+    counts = _value_counts(raw, suite, copies="1").where("value IS NOT NULL")
+    counts = _with_column_totals(counts, filled_rows="sum(copies)", uniqueness="count(*) / sum(copies)")
+    # A value has at most one row per declared column here.
+    parents = f"collect_list(if(uniqueness >= {min_share}, column_no, NULL)) OVER (PARTITION BY value) AS parents"
+    return (
+        counts.selectExpr("*", parents)
+        .selectExpr("column_no", "filled_rows", "copies", "explode(array_remove(parents, column_no)) AS parent_no")
+        .groupBy("column_no", "parent_no", "filled_rows")
+        .agg(*named(matched_rows="sum(copies)", matched_values="count(*)"))
+        .where(f"matched_rows >= {min_share} * filled_rows")
+        .selectExpr(
+            *_column_names(suite),
+            *_column_names(suite, "parent_no", "parent_table", "parent_column"),
+            "filled_rows",
+            "matched_rows",
+            "matched_values",
+            "matched_rows / filled_rows AS coverage",
+        )
     )
 
 
@@ -98,10 +137,10 @@ def suggest_rules(
     )
     return (
         _with_column_totals(counts, **totals)
-        .groupBy(*_COLUMN, *totals)
+        .groupBy("column_no", *totals)
         .agg(*learned)
         .selectExpr(
-            *_COLUMN,
+            *_column_names(suite),
             "null_tolerance_pct",
             "allowed_values",
             "test_rows",
@@ -114,14 +153,14 @@ def suggest_rules(
 
 def as_rule_table(suggestions: DataFrame, suite: Suite) -> DataFrame:
     """Suggestions as rows of a rule table. A column keeps its two rule ids from one suggestion to the next."""
-    columns = literal([f"{table.name}.{column}" for table in suite.tables for column in table.columns])
-    place = f"array_position({columns}, table_name || '.' || column_name)"
+    place = f"array_position({literal(_declared(suite))}, array(table_name, column_name))"
     return (
         suggestions.selectExpr("*", "posexplode(array('null_rate', 'in_domain')) AS (slot, kind)")
         .where("kind = 'null_rate' OR allowed_values IS NOT NULL")
         .selectExpr(
             f"2 * {place} + slot - 1 AS rule_id",
-            *_COLUMN,
+            "table_name",
+            "column_name",
             "kind",
             "if(kind = 'null_rate', null_tolerance_pct / 100, NULL) AS threshold",
             "if(kind = 'in_domain', allowed_values, NULL) AS allowed_values",

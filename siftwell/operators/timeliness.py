@@ -5,9 +5,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from siftwell.functions.sql import literal, named, names, quote
-from siftwell.functions.times import DAY, HOUR, age_seconds, in_units, slot_number
-from siftwell.model import Table
+from siftwell.functions.sql import computed_once, literal, named, names, quote
+from siftwell.functions.times import DAY, HOUR, MINUTE, age_seconds, in_units, slot_number
+from siftwell.model import LOAD_ORDER, Table
 from siftwell.operators.curation import keep_first
 from siftwell.operators.frames import union_all
 from siftwell.operators.ordered import exact_quantiles
@@ -49,14 +49,14 @@ def arrival_lags(raw: DataFrame, table: Table, time_column: str) -> DataFrame:
 
     A key counts once, by its first row with a time. It is late if it landed after the following day.
     """
-    timed = raw.selectExpr(quote(table.key), "_seq", "_loaded_at", f"explode(array({table[time_column].parsed})) AS _time")
+    timed = raw.selectExpr(quote(table.key), *LOAD_ORDER, f"{computed_once(table[time_column].parsed)} AS _time")
     lags = keep_first(timed.where(f"{quote(table.key)} IS NOT NULL AND _time IS NOT NULL"), table).selectExpr(
         "CAST(_time AS DATE) AS event_day",
         "_loaded_at - _time AS lag",
         "datediff(CAST(_loaded_at AS DATE), CAST(_time AS DATE)) > 1 AS is_late",
     )
     ranks = {"median_lag_hours": 0.5, "p95_lag_hours": 0.95, "max_lag_hours": 1}
-    quantiles = exact_quantiles(lags, ["event_day"], "lag", "CAST(lag AS BIGINT) DIV 600", ranks)
+    quantiles = exact_quantiles(lags, ["event_day"], "lag", f"CAST(lag AS BIGINT) DIV {10 * MINUTE}", ranks)
     late = lags.groupBy("event_day").agg(*named(late_rows="count_if(is_late)"))
     return quantiles.join(late, "event_day").selectExpr(
         "event_day", "value_count AS row_count", "late_rows", *[f"{in_units(name, HOUR)} AS {name}" for name in ranks]

@@ -1,22 +1,20 @@
-"""What changed from run to run. One dataset may own most runs, so its history is ordered hour by hour."""
+"""What changed from run to run. One dataset may own most runs, so no history is sorted in one task."""
 
 from pyspark.sql import DataFrame
 
 from siftwell import history
 from siftwell.functions.sql import named
-from siftwell.functions.times import HOUR, slot_number, week_start
+from siftwell.functions.times import week_start
 from siftwell.operators.checks import IS_BLOCKING
 from siftwell.operators.ordered import with_previous, with_running_sums
 from siftwell.operators.reports import RUN_ORDER, points_of, with_run
 
-_HOUR_OF_RUN = slot_number("started_at", HOUR)
-
 
 def _successive_values(runs: DataFrame, metrics: DataFrame, metric_name: str, subject: str) -> DataFrame:
     """Each run's greatest ``value`` per subject, with the same subject's ``previous`` one in that dataset."""
     per_run = points_of(metrics, runs, metric_name).groupBy("dataset", subject, *RUN_ORDER)
     values = per_run.agg(*named(value="max(metric_value)"))
-    return with_previous(values, ["dataset", subject], RUN_ORDER, _HOUR_OF_RUN, ["value"])
+    return with_previous(values, ["dataset", subject], RUN_ORDER, ["value"])
 
 
 def row_count_shifts(runs: DataFrame, metrics: DataFrame, tolerance: float = 0.25) -> DataFrame:
@@ -67,7 +65,7 @@ def failure_incidents(runs: DataFrame, results: DataFrame) -> DataFrame:
     )
     # A stretch of failures and the pass that ends it all have the same number of passes before them.
     return (
-        with_running_sums(verdicts, check, RUN_ORDER, _HOUR_OF_RUN, ["passes"])
+        with_running_sums(verdicts, check, RUN_ORDER, ["passes"])
         .selectExpr("*", "running_passes - passes AS earlier_passes")
         .groupBy(*check, "earlier_passes")
         .agg(*incident)
@@ -85,7 +83,11 @@ def failure_incidents(runs: DataFrame, results: DataFrame) -> DataFrame:
 
 def weekly_scorecard(runs: DataFrame, results: DataFrame) -> DataFrame:
     """The pass rate of closed runs per dataset, dimension and week, next to that of the week before."""
-    counts = {"checks": "count(*)", "failed_checks": "count_if(NOT passed)", "blocking_failures": f"count_if({IS_BLOCKING})"}
+    counts = {
+        "checks": "count(*)",
+        "failed_checks": "count_if(NOT passed)",
+        "blocking_failures": f"count_if({IS_BLOCKING})",
+    }
     week_before = "PARTITION BY dataset, dimension ORDER BY week_start RANGE BETWEEN 7 PRECEDING AND 7 PRECEDING"
     return (
         with_run(results, runs.where("status != 'running'"), "dataset", "started_at")

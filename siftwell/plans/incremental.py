@@ -12,7 +12,7 @@ from siftwell.operators.frames import union_all
 from siftwell.operators.ordered import first_per_key
 from siftwell.operators.row_rules import valid_rows
 from siftwell.plans.curation import curated_parents, generations
-from siftwell.session import in_parallel, materialize
+from siftwell.session import in_parallel, staged
 from siftwell.sources.warehouse import Warehouse
 
 DONE_INCREMENTS = "done_increments"
@@ -54,6 +54,6 @@ def admit(warehouse: Warehouse, suite: Suite, table: Table, new_rows: DataFrame,
         return
 
     parents = curated_parents(warehouse, suite, table)
-    judged = materialize(with_parents_found(unseen, table.foreign_keys, parents, offered))
-    warehouse.append(table.curated_name, cast_valid_rows(judged.where("has_parents"), table, *stamps))
-    warehouse.replace(waiting_name, judged.where("NOT has_parents").selectExpr(*raw_columns, "arrived_in"))
+    with staged(with_parents_found(unseen, table.foreign_keys, parents, offered)) as judged:
+        warehouse.append(table.curated_name, cast_valid_rows(judged.where("has_parents"), table, *stamps))
+        warehouse.replace(waiting_name, judged.where("NOT has_parents").selectExpr(*raw_columns, "arrived_in"))

@@ -11,7 +11,7 @@ from siftwell.model import Suite, Table
 from siftwell.operators.frames import row_counts, union_all
 from siftwell.operators.joins import lookup
 from siftwell.operators.ordered import with_running_sums
-from siftwell.session import in_parallel, materialize, utc_now
+from siftwell.session import in_parallel, staged, utc_now
 from siftwell.sources.csv_files import csv_writer, find_files, scan_records
 from siftwell.sources.landing import DELIVERY_STAMP, FILE_ID
 from siftwell.sources.warehouse import Warehouse
@@ -38,17 +38,20 @@ def land_files(
     ``landed_files``, and whatever is rejected goes to ``rejected_records`` with the reason.
     """
     store = warehouse.replace if append_as is None else partial(warehouse.append, label=append_as)
+    used_seq = 0 if append_as is None else _last_seq(warehouse)
     # The files are parsed once. With a column per table, each write below reads only its own table's values.
     by_table = [f"if(table_name = {literal(t.name)}, fields, NULL) AS {quote(t.raw_name)}" for t in suite.tables]
-    records = materialize(scan_records(files, suite.tables).selectExpr("* EXCEPT (fields)", *by_table))
-    used_seq = 0
-    if append_as is not None:
-        used_seq = warehouse.read(LANDED_FILES, LANDED_FILES_SCHEMA).selectExpr("coalesce(max(last_seq), 0)").first()[0]
-    listed = store(LANDED_FILES, _list_files(records, used_seq))
-    origins = listed.selectExpr("source_file", "file_id", "last_seq - record_count AS seq_before")
-    rejected = records.where("reason IS NOT NULL").select("source_file", "record_no", "reason", "rejected_text")
-    writes = [partial(store, table.raw_name, _raw_rows(records, origins, table, loaded_at)) for table in suite.tables]
-    in_parallel(warehouse.spark, [*writes, partial(store, REJECTED_RECORDS, rejected)])
+    with staged(scan_records(files, suite.tables).selectExpr("* EXCEPT (fields)", *by_table)) as records:
+        listed = store(LANDED_FILES, _list_files(records, used_seq))
+        origins = listed.selectExpr("source_file", "file_id", "last_seq - record_count AS seq_before")
+        rejected = records.where("reason IS NOT NULL").select("source_file", "record_no", "reason", "rejected_text")
+        outputs = {table.raw_name: _raw_rows(records, origins, table, loaded_at) for table in suite.tables}
+        outputs[REJECTED_RECORDS] = rejected
+        in_parallel(warehouse.spark, [partial(store, name, rows) for name, rows in outputs.items()])
+
+
+def _last_seq(warehouse: Warehouse) -> int:
+    return warehouse.read(LANDED_FILES, LANDED_FILES_SCHEMA).selectExpr("coalesce(max(last_seq), 0)").first()[0]
 
 
 def _list_files(records: DataFrame, used_seq: int) -> DataFrame:
@@ -66,7 +69,7 @@ def _list_files(records: DataFrame, used_seq: int) -> DataFrame:
         .selectExpr("*", f"{DELIVERY_STAMP} AS stamp", f"{FILE_ID} AS file_id")
     )
     export_order = ["stamp", "file_id", "source_file"]
-    numbered = with_running_sums(files, ["table_name"], export_order, "(stamp, file_id DIV 4096)", ["record_count"])
+    numbered = with_running_sums(files, ["table_name"], export_order, ["record_count"], "(stamp, file_id DIV 4096)")
     return numbered.selectExpr(
         "source_file",
         "file_id",

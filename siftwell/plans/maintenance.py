@@ -45,7 +45,9 @@ def close_abandoned_runs(
     return marked.selectExpr("run_id", "dataset", "started_at", "finished_at", "status", "changed IS TRUE AS changed")
 
 
-def prune_metrics(warehouse: Warehouse, suite: Suite, clock: datetime, keep: timedelta = timedelta(days=60)) -> DataFrame:
+def prune_metrics(
+    warehouse: Warehouse, suite: Suite, clock: datetime, keep: timedelta = timedelta(days=60)
+) -> DataFrame:
     """Keep only each day's newest count and the other metrics of the recent past; return what remains.
 
     Repeated points and those of unlisted runs go too. The old table is read until the new one is complete.

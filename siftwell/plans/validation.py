@@ -138,7 +138,11 @@ def run_summaries(warehouse: Warehouse, suite: Suite, run_ids: Sequence[str] | N
         for name in (history.RUNS, history.RESULTS, history.METRICS, history.ANOMALIES)
     )
     stored = union_all(
-        [results, metrics.selectExpr("run_id", "true AS is_point"), anomalies.selectExpr("run_id", "true AS is_anomaly")]
+        [
+            results,
+            metrics.selectExpr("run_id", "true AS is_point"),
+            anomalies.selectExpr("run_id", "true AS is_anomaly"),
+        ]
     )
     counts = named(
         checks="count(id)",

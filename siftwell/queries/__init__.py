@@ -1,4 +1,4 @@
-"""Ready-made queries for the shop suite. Each takes a session and a folder of ``<table>.parquet`` tables.
+"""Ready-made queries for the shop suite. Each takes a session and a warehouse or other folder of Parquet tables.
 
 The folder is only read. A query that stores tables puts them in a new warehouse in the shared checkpoint folder
 and returns what it reads back. Clocks, cut-off dates and limits are keyword arguments.

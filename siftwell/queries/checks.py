@@ -22,7 +22,9 @@ FORMAT_RULES = (
 )
 
 
-def _check(spark: SparkSession, data_dir: str, wanted: Callable[[Rule], bool], clock: datetime = RAW_CLOCK) -> DataFrame:
+def _check(
+    spark: SparkSession, data_dir: str, wanted: Callable[[Rule], bool], clock: datetime = RAW_CLOCK
+) -> DataFrame:
     return checks.validate(RawLayer(spark, data_dir, SHOP), list(filter(wanted, SHOP.rules)), clock)
 
 

@@ -2,12 +2,11 @@
 
 from collections.abc import Sequence
 from datetime import datetime
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
-from siftwell.functions.sql import literal
 from siftwell.functions.text import fold
+from siftwell.functions.times import spans
 from siftwell.operators import defects
 from siftwell.operators.curation import cast_columns, curation_funnel, text_columns
 from siftwell.operators.frames import row_counts, union_labelled
@@ -74,13 +73,13 @@ def build_curated_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     return curation_funnel(build_curated(warehouse, SHOP), warehouse.curated_layer(SHOP))
 
 
-def incremental_curation(spark: SparkSession, data_dir: str, *, cutoffs: Sequence[datetime] = MONTHLY_CUTOFFS) -> DataFrame:
+def incremental_curation(
+    spark: SparkSession, data_dir: str, *, cutoffs: Sequence[datetime] = MONTHLY_CUTOFFS
+) -> DataFrame:
     """Curate the loads increment by increment; return the transactions with when each arrived and was admitted."""
     warehouse, raw = new_warehouse(spark), RawLayer(spark, data_dir, SHOP)
-    before = ["false", *[f"_loaded_at < {literal(cutoff)}" for cutoff in cutoffs], "true"]
-    for number, (too_early, in_time) in enumerate(pairwise(before), start=1):
-        increment = {name: rows.where(f"{in_time} AND NOT {too_early}") for name, rows in raw.items()}
-        apply_increment(warehouse, SHOP, number, increment)
+    for number, span in enumerate(spans("_loaded_at", cutoffs), start=1):
+        apply_increment(warehouse, SHOP, number, {name: rows.where(span) for name, rows in raw.items()})
     return warehouse.read(TRANSACTIONS.curated_name)
 
 

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from siftwell.operators import accuracy, diagnostics, dispositions
+from siftwell.operators import accuracy, diagnostics, dispositions, triage
+from siftwell.operators.curation import cast_columns
 from siftwell.operators.frames import union_labelled
 from siftwell.operators.volume import event_day
 from siftwell.queries.inputs import shop_curation, transactions_with
@@ -30,6 +31,17 @@ def reconcile_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return dispositions.reconcile_by_day(rows, event_day(rows, "transaction_ts"), TRANSACTIONS["total_amount"].parsed)
 
 
+def rule_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which fix would help most: the rows each rule makes invalid, and the transactions lost with dropped parents."""
+    return triage.rule_impact(shop_curation(spark, data_dir))
+
+
+def load_failure_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row rule's failures in every load, flagged where one load is much worse than the others."""
+    raw = RawLayer(spark, data_dir, SHOP)
+    return union_labelled({table.name: triage.failure_rates_by_load(raw[table.name], table) for table in SHOP.tables})
+
+
 def top_failing_values(spark: SparkSession, data_dir: str, *, top: int = 10) -> DataFrame:
     """The most frequent offending values of each validity rule."""
     return diagnostics.top_failing_values(RawLayer(spark, data_dir, SHOP), SHOP, top)
@@ -68,9 +80,11 @@ def accuracy_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def double_submitted_transactions(spark: SparkSession, data_dir: str, *, gap_seconds: int = 60) -> DataFrame:
     """Likely double charges: the same purchase under a new id within a minute."""
-    transactions = shop_curation(spark, data_dir).curated(TRANSACTIONS.name)
+    curation = shop_curation(spark, data_dir)
     purchase = ["customer_id", "product_id", "quantity", "total_amount"]
-    repeats = accuracy.near_repeats(transactions, "transaction_id", "transaction_ts", purchase, gap_seconds)
+    curated = curation.curated(TRANSACTIONS.name).selectExpr("transaction_id", "transaction_ts", *purchase)
+    landed = cast_columns(curation.raw[TRANSACTIONS.name], TRANSACTIONS)
+    repeats = accuracy.near_repeats(curated, "transaction_id", "transaction_ts", purchase, gap_seconds, landed)
     return repeats.selectExpr("transaction_id", "previous_id", "customer_id", "product_id", "gap_seconds")
 
 

@@ -8,6 +8,7 @@ from siftwell.functions.sql import literal
 from siftwell.operators import accuracy, drift, timeliness, volume
 from siftwell.operators.forecast import forecast_volume
 from siftwell.operators.frames import union_labelled
+from siftwell.operators.movers import explain_anomalies
 from siftwell.queries.inputs import shop_curation, transactions_with
 from siftwell.shop import CUSTOMERS, MAX_STALENESS_DAYS, PRODUCTS, SHOP, TRANSACTIONS
 from siftwell.sources.tables import RawLayer, read_raw
@@ -48,7 +49,7 @@ def product_volume_anomalies(spark: SparkSession, data_dir: str, *, min_distance
 def anomaly_drivers(spark: SparkSession, data_dir: str, *, top: int = 5) -> DataFrame:
     """For each volume anomaly, the customers, products, payment methods and statuses that moved most."""
     columns = ["customer_id", "product_id", "payment_method", "status"]
-    return volume.explain_anomalies(read_raw(spark, data_dir, TRANSACTIONS), _TIME, columns, top)
+    return explain_anomalies(read_raw(spark, data_dir, TRANSACTIONS), _TIME, columns, top)
 
 
 def revenue_anomalies_iqr(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +75,9 @@ def freshness_by_segment(spark: SparkSession, data_dir: str, *, clock: datetime
     """The freshness of each country's feed for each payment method."""
     transactions = transactions_with(shop_curation(spark, data_dir), CUSTOMERS.name, "country")
     segments = ["country", "payment_method"]
-    return timeliness.segment_freshness(transactions.fillna("unknown", segments), segments, _TIME, clock, MAX_STALENESS_DAYS)
+    return timeliness.segment_freshness(
+        transactions.fillna("unknown", segments), segments, _TIME, clock, MAX_STALENESS_DAYS
+    )
 
 
 def value_mix_drift(spark: SparkSession, data_dir: str, *, recent_from: datetime = RECENT_FROM) -> DataFrame:

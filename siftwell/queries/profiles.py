@@ -34,6 +34,11 @@ def suggest_rules(spark: SparkSession, data_dir: str, *, test_from: datetime = d
     return suggestions
 
 
+def discover_foreign_keys(spark: SparkSession, data_dir: str, *, min_share: float = 0.9) -> DataFrame:
+    """Links between raw columns that the data suggests, as candidates for foreign-key rules."""
+    return profiling.likely_foreign_keys(RawLayer(spark, data_dir, SHOP), SHOP, min_share)
+
+
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct values of every raw column, to spot candidate keys and collapsed columns."""
     raw = RawLayer(spark, data_dir, SHOP)
@@ -68,7 +73,9 @@ def approx_orphan_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, raw = new_warehouse(spark), RawLayer(spark, data_dir, SHOP)
 
     def screen(link: ForeignKey) -> tuple[str, DataFrame]:
-        key_filter = warehouse.replace(f"{link.parent}_key_filter", build_key_filter(raw[link.parent], link.parent_column))
+        key_filter = warehouse.replace(
+            f"{link.parent}_key_filter", build_key_filter(raw[link.parent], link.parent_column)
+        )
         return link.column, absent_keys(raw[link.table], link.column, key_filter)
 
     screened = in_parallel(spark, [partial(screen, link) for link in TRANSACTIONS.foreign_keys])

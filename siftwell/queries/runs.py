@@ -116,7 +116,10 @@ def record_run_metrics(
 
     raw_points, _ = in_parallel(
         spark,
-        [lambda: record(history.RAW, curation.raw, SHOP.rules, raw_clock), lambda: build_curated(warehouse, SHOP, curation)],
+        [
+            lambda: record(history.RAW, curation.raw, SHOP.rules, raw_clock),
+            lambda: build_curated(warehouse, SHOP, curation),
+        ],
     )
     curated_points = record(history.CURATED, warehouse.curated_layer(SHOP), SHOP.curated_rules, curated_clock)
     points = union_labelled({history.RAW: raw_points, history.CURATED: curated_points}, "dataset")

@@ -12,11 +12,14 @@ spans AS (
     FROM readings JOIN rules USING (table_name, column_name) LEFT JOIN parent_keys USING (column_name, value)
         LEFT JOIN failures USING (rule_no, _seq)
 ),
-loads AS (SELECT rule_no, _loaded_at, fails_from, fails_until, count(*) AS n, max(time) AS newest FROM spans GROUP BY ALL),
+loads AS (
+    SELECT rule_no, _loaded_at, fails_from, fails_until, count(*) AS n, max(time) AS newest FROM spans GROUP BY ALL
+),
 counted AS (
     SELECT clock, rules.rule_no, kind, threshold,
         coalesce(sum(n) FILTER (_loaded_at <= clock), 0)::BIGINT AS total_rows,
-        coalesce(sum(n) FILTER (_loaded_at <= clock AND fails_from <= clock AND (fails_until <= clock) IS NOT TRUE), 0)::BIGINT
+        coalesce(sum(n) FILTER (_loaded_at <= clock AND fails_from <= clock AND (fails_until <= clock) IS NOT TRUE),
+            0)::BIGINT
             AS failing,
         date_trunc('second', max(newest) FILTER (_loaded_at <= clock)) AS newest
     FROM daily_clocks, rules LEFT JOIN loads USING (rule_no) GROUP BY ALL

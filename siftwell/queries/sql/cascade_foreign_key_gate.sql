@@ -2,7 +2,8 @@ WITH kept_customers AS (SELECT c_custkey FROM customer WHERE isfinite(c_acctbal)
 kept_suppliers AS (SELECT s_suppkey FROM supplier WHERE isfinite(s_acctbal) AND s_acctbal > 0),
 kept_parts AS (SELECT p_partkey FROM part WHERE isfinite(p_retailprice) AND p_retailprice > 0),
 kept_orders AS (
-    SELECT o_orderkey FROM orders WHERE isfinite(o_totalprice) AND o_totalprice > 0 AND o_custkey IN (FROM kept_customers)
+    SELECT o_orderkey FROM orders
+    WHERE isfinite(o_totalprice) AND o_totalprice > 0 AND o_custkey IN (FROM kept_customers)
 ),
 judged AS (
     SELECT *, coalesce(isfinite(amount) AND amount > 0, false) AS is_valid FROM (
@@ -18,5 +19,6 @@ judged AS (
 SELECT table_name, count(is_valid) AS total_rows, count(*) FILTER (NOT is_valid) AS invalid_rows,
     count(*) FILTER (is_valid AND has_parents IS NOT TRUE) AS gated_rows,
     count(*) FILTER (is_valid AND has_parents) AS kept_rows
-FROM (SELECT unnest(['customer', 'supplier', 'part', 'orders', 'lineitem']) AS table_name) LEFT JOIN judged USING (table_name)
+FROM (SELECT unnest(['customer', 'supplier', 'part', 'orders', 'lineitem']) AS table_name)
+LEFT JOIN judged USING (table_name)
 GROUP BY table_name

@@ -7,5 +7,6 @@ SELECT table_name, column_name, count(_seq) AS total_rows, count(_seq) - count(v
     count(*) FILTER (trim(value, ' ') = '') AS blank_rows, count(DISTINCT value) AS distinct_values,
     min(length(value))::INTEGER AS min_length, max(length(value))::INTEGER AS max_length,
     top_value, coalesce(copies, 0) AS top_rows
-FROM source_columns LEFT JOIN cells USING (table_name, column_name) LEFT JOIN most_common USING (table_name, column_name)
+FROM source_columns LEFT JOIN cells USING (table_name, column_name)
+LEFT JOIN most_common USING (table_name, column_name)
 GROUP BY ALL

@@ -20,4 +20,5 @@ SELECT child_column,
     (SELECT count(DISTINCT key) FROM orphans WHERE link = child_column) AS orphan_keys,
     (SELECT count(*) FROM parents ANTI JOIN children USING (link, key) WHERE link = child_column) AS childless_parents,
     child_column NOT IN (SELECT link FROM orphans) AS passed
-FROM (SELECT unnest(['l_orderkey', 'l_partkey', 'l_suppkey', 'o_custkey', 'c_nationkey', 's_nationkey']) AS child_column)
+FROM (SELECT unnest(['l_orderkey', 'l_partkey', 'l_suppkey', 'o_custkey', 'c_nationkey', 's_nationkey'])
+    AS child_column)

@@ -35,7 +35,8 @@ readings AS NOT MATERIALIZED (
             THEN try_cast(regexp_extract(bare, '^[\d-]+([ T]\d\d:\d\d(:\d\d(\.\d{1,6})?)?)?') AS TIMESTAMP)
         END AS time
     FROM (
-        SELECT *, CASE WHEN regexp_full_match(bare, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') THEN bare END AS number_text
+        SELECT *, CASE WHEN regexp_full_match(bare, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') THEN bare END
+            AS number_text
         FROM (SELECT *, trim(if(column_name = 'price', trim(value, '$'), value), e' \t\r\n') AS bare FROM cells)
     )
 ),
@@ -125,7 +126,8 @@ typed_transactions AS (
         typed.transaction_ts, payment_method, status, _seq, _loaded_at, typed.transaction_ts::DATE AS event_day
     FROM raw_transactions JOIN (
         SELECT _seq,
-            try_cast(try_cast(max(number_text) FILTER (column_name = 'quantity') AS DECIMAL(18, 0)) AS INTEGER) AS quantity,
+            try_cast(try_cast(max(number_text) FILTER (column_name = 'quantity') AS DECIMAL(18, 0)) AS INTEGER)
+                AS quantity,
             try_cast(max(number_text) FILTER (column_name = 'unit_price') AS DECIMAL(10, 2)) AS unit_price,
             try_cast(max(number_text) FILTER (column_name = 'total_amount') AS DECIMAL(12, 2)) AS total_amount,
             max(time) FILTER (column_name = 'transaction_ts') AS transaction_ts
@@ -145,14 +147,18 @@ judged_transactions AS (
 ),
 kept_transactions AS (SELECT * EXCLUDE (first_seq, disposition) FROM judged_transactions WHERE disposition = 'curated'),
 curated_transactions AS (SELECT * EXCLUDE (_seq, _loaded_at, event_day) FROM kept_transactions),
-raw_counts AS (SELECT table_name, count(_seq) AS row_count FROM shop_tables LEFT JOIN raw_rows USING (table_name) GROUP BY ALL),
+raw_counts AS (
+    SELECT table_name, count(_seq) AS row_count FROM shop_tables LEFT JOIN raw_rows USING (table_name) GROUP BY ALL
+),
 curated_counts AS (
     SELECT 'customers' AS table_name, count(*) AS row_count FROM curated_customers
     UNION ALL SELECT 'products', count(*) FROM curated_products
     UNION ALL SELECT 'transactions', count(*) FROM curated_transactions
 ),
 -- A raw run and a curated run at the default clocks.
-clocks(dataset, clock) AS (VALUES ('raw', TIMESTAMP '2025-05-03 00:00:00'), ('curated', TIMESTAMP '2025-05-03 00:05:00')),
+clocks(dataset, clock) AS (
+    VALUES ('raw', TIMESTAMP '2025-05-03 00:00:00'), ('curated', TIMESTAMP '2025-05-03 00:05:00')
+),
 layer_transactions AS NOT MATERIALIZED (
     SELECT 'raw' AS dataset, * FROM typed_transactions UNION ALL SELECT 'curated', * FROM kept_transactions
 ),
@@ -175,7 +181,8 @@ run_results AS (
         CASE kind
             WHEN 'null share' THEN format('{}/{} null ({:.2f}%), threshold {:.0f}%',
                 failed_rows, total_rows, 100 * failure_rate, 100 * threshold)
-            WHEN 'parent' THEN format('{0} {1} values missing from {2}s.{1}', failed_rows, column_name, column_name[:-4])
+            WHEN 'parent' THEN format('{0} {1} values missing from {2}s.{1}', failed_rows, column_name,
+                column_name[:-4])
             WHEN 'fresh' THEN coalesce(format('latest transaction {:.1f}d old, threshold 2d', round(age_days, 1)),
                 'no valid transaction_ts values found')
             ELSE format('{}/{} rows failed {}', failed_rows, total_rows, check_name)

@@ -3,7 +3,8 @@ WITH shares AS (
         sum(1 - recent) OVER up_to_price / nullif(sum(1 - recent) OVER (PARTITION BY category), 0) AS earlier_share,
         sum(recent) OVER up_to_price / nullif(sum(recent) OVER (PARTITION BY category), 0) AS later_share
     FROM (
-        SELECT coalesce(category, 'unknown') AS category, unit_price, (transaction_ts >= '2025-04-14')::INTEGER AS recent
+        SELECT coalesce(category, 'unknown') AS category, unit_price,
+            (transaction_ts >= '2025-04-14')::INTEGER AS recent
         FROM curated_transactions JOIN curated_products USING (product_id) WHERE unit_price IS NOT NULL
     )
     WINDOW up_to_price AS (PARTITION BY category ORDER BY unit_price)

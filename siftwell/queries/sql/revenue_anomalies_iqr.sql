@@ -3,9 +3,11 @@ WITH daily AS (
     FROM kept_transactions GROUP BY event_day
 ),
 quartiles AS (
-    SELECT list(revenue ORDER BY revenue) AS sorted, sorted[(count(*) + 3) // 4] AS q1, sorted[(3 * count(*) + 3) // 4] AS q3
+    SELECT list(revenue ORDER BY revenue) AS sorted, sorted[(count(*) + 3) // 4] AS q1,
+        sorted[(3 * count(*) + 3) // 4] AS q3
     FROM daily
 )
 SELECT event_day, revenue, (q1 - 1.5 * (q3 - q1))::DECIMAL(30, 3) AS expected_low,
-    (q3 + 1.5 * (q3 - q1))::DECIMAL(30, 3) AS expected_high, revenue NOT BETWEEN expected_low AND expected_high AS is_anomaly
+    (q3 + 1.5 * (q3 - q1))::DECIMAL(30, 3) AS expected_high,
+        revenue NOT BETWEEN expected_low AND expected_high AS is_anomaly
 FROM daily, quartiles

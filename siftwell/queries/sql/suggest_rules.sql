@@ -14,6 +14,7 @@ SELECT table_name, column_name, coalesce(tolerance, 0)::INTEGER AS null_toleranc
     count(_seq) AS test_rows, count(_seq) - count(value) AS test_nulls,
     count(value) FILTER (NOT list_contains(allowed_values, value)) AS test_outside,
     test_outside = 0 AND 100 * test_nulls <= null_tolerance_pct * test_rows AS holds
-FROM source_columns LEFT JOIN tolerances USING (table_name, column_name) LEFT JOIN domains USING (table_name, column_name)
+FROM source_columns LEFT JOIN tolerances USING (table_name, column_name)
+LEFT JOIN domains USING (table_name, column_name)
 LEFT JOIN (FROM cells WHERE _loaded_at >= '2025-04-01') USING (table_name, column_name)
 GROUP BY table_name, column_name, tolerance, allowed_values

@@ -22,7 +22,8 @@ counted AS (
     SELECT rule_id, count(_seq) AS total_rows, count(_seq) FILTER (fails) AS failing, CASE kind
         WHEN 'null_rate' THEN failing / greatest(total_rows, 1) <= threshold
         WHEN 'freshness' THEN coalesce(
-            date_diff('second', date_trunc('second', max(plain_time)), TIMESTAMP '2025-05-03') / 86400 <= threshold, false)
+            date_diff('second', date_trunc('second', max(plain_time)), TIMESTAMP '2025-05-03') / 86400 <= threshold,
+                false)
         ELSE failing = 0 END AS passed
     FROM judged GROUP BY rule_id, kind, threshold
 )

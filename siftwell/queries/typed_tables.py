@@ -89,7 +89,9 @@ def cascade_foreign_key_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         union_labelled(judged)
         .join(kept, "table_name")
-        .selectExpr("* EXCEPT (row_count)", "total_rows - invalid_rows - row_count AS gated_rows", "row_count AS kept_rows")
+        .selectExpr(
+            "* EXCEPT (row_count)", "total_rows - invalid_rows - row_count AS gated_rows", "row_count AS kept_rows"
+        )
     )
 
 

@@ -1,15 +1,16 @@
 """Session setup, shared scratch space and concurrent Spark jobs."""
 
 import tempfile
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from siftwell.sources.folders import Folder
+from siftwell.sources.folders import ScratchFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -48,16 +49,29 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once into the shared folder and read them from there.
+    """Compute the rows once into the shared folder and read them from there until the application ends.
 
-    This cuts the lineage, survives lost executors and gives the optimizer a true size. The table is private to
-    this application and is removed when it ends.
+    This cuts the lineage, survives lost executors and gives the optimizer a true size.
     """
-    spark = rows.sparkSession
-    stage = Folder(spark, work_folder(spark, "stage"))
-    rows.write.parquet(stage.uri)
-    stage.remove_at_exit()
-    return spark.read.schema(rows.schema).parquet(stage.uri)
+    scratch = ScratchFolder(rows.sparkSession, shared_folder(rows.sparkSession))
+    stored = _write_and_read(rows, scratch)
+    scratch.remove_at_exit()
+    return stored
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, but the table lasts only for the block, so a long-running job leaves nothing behind."""
+    scratch = ScratchFolder(rows.sparkSession, shared_folder(rows.sparkSession))
+    try:
+        yield _write_and_read(rows, scratch)
+    finally:
+        scratch.remove()
+
+
+def _write_and_read(rows: DataFrame, scratch: ScratchFolder) -> DataFrame:
+    rows.write.parquet(scratch.uri)
+    return rows.sparkSession.read.schema(rows.schema).parquet(scratch.uri)
 
 
 def in_parallel[T](spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:

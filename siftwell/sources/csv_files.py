@@ -159,7 +159,7 @@ def _records_from_splits(spark: SparkSession, paths: list[str]) -> DataFrame:
         f"{_quote_count('value')} AS quotes",
     )
     marked = materialize(
-        with_running_sums(lines, ["source_file"], ["line_no"], "split_start", ["quotes"])
+        with_running_sums(lines, ["source_file"], ["line_no"], ["quotes"], "split_start")
         .selectExpr(
             "source_file",
             "split_start",
@@ -170,7 +170,7 @@ def _records_from_splits(spark: SparkSession, paths: list[str]) -> DataFrame:
         )
         .where("starts = 0 OR line != ''")
     )
-    numbered = with_running_sums(marked, ["source_file"], ["line_no"], "split_start", ["starts"]).selectExpr(
+    numbered = with_running_sums(marked, ["source_file"], ["line_no"], ["starts"], "split_start").selectExpr(
         "*", "running_starts - 1 AS record_no"
     )
     single_lines = numbered.where("starts = 1 AND ends AND record_no > 0")

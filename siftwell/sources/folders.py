@@ -1,4 +1,6 @@
-"""Folder listings on whatever file system Spark itself would use for a path."""
+"""Folders on whatever file system Spark itself would use for a path."""
+
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -22,6 +24,19 @@ class Folder:
         depth = pattern.count("/") + 1
         return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
 
+
+class ScratchFolder(Folder):
+    """A folder with a new, unique name. Nothing else can be in it, so only this kind can be moved or removed."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/siftwell-scratch-{uuid4().hex}")
+
+    def move_to(self, path: str) -> None:
+        if not self._file_system.rename(self._path, self._hadoop_path(path)):
+            raise OSError(f"could not move {self.uri} to {path}")
+
+    def remove(self) -> None:
+        self._file_system.delete(self._path, True)
+
     def remove_at_exit(self) -> None:
-        """Remove the folder when the application ends. Only for folders that this application has just made."""
         self._file_system.deleteOnExit(self._path)

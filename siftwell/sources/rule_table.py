@@ -25,12 +25,16 @@ def load_rules(rule_table: DataFrame, suite: Suite) -> list[Rule]:
     return [rule for rule in rules if rule is not None]
 
 
-def rule_table_outcomes(rule_table: DataFrame, suite: Suite, raw: Mapping[str, DataFrame], clock: datetime) -> DataFrame:
+def rule_table_outcomes(
+    rule_table: DataFrame, suite: Suite, raw: Mapping[str, DataFrame], clock: datetime
+) -> DataFrame:
     """Per enabled rule, its counts and ``outcome``: passed, failed, or error if it cannot be run."""
     unjudged = "CAST(NULL AS STRUCT<passed BOOLEAN, total_rows BIGINT, failed_rows BIGINT>)"
     parts = [rule_table.where("enabled").selectExpr("rule_id", f"inline(array({unjudged}))")]
     if rules := load_rules(rule_table, suite):
-        parts.append(validate(raw, rules, clock).selectExpr("rule_no AS rule_id", "passed", "total_rows", "failed_rows"))
+        parts.append(
+            validate(raw, rules, clock).selectExpr("rule_no AS rule_id", "passed", "total_rows", "failed_rows")
+        )
     outcome = "CASE max(passed) WHEN true THEN 'passed' WHEN false THEN 'failed' ELSE 'error' END"
     return (
         union_all(parts)

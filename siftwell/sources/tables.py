@@ -1,4 +1,4 @@
-"""Read-only access to a folder of Parquet tables, each stored as ``<name>.parquet``."""
+"""Read-only access to the tables of a warehouse, or of any folder of ``<table>.parquet`` files."""
 
 from collections.abc import Iterator, Mapping
 from functools import cache
@@ -7,12 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from siftwell import history
 from siftwell.model import Suite, Table
+from siftwell.sources.warehouse import MissingTableError, Warehouse
 
 
 def read_table(spark: SparkSession, folder: str, name: str, schema: str | None = None) -> DataFrame:
-    """One table. A declared schema saves the Spark job that would infer it."""
-    reader = spark.read.schema(schema) if schema else spark.read
-    return reader.parquet(f"{folder}/{name}.parquet")
+    """One table, which must exist. A declared schema saves the Spark job that would infer it."""
+    parts = Warehouse(spark, folder).parts(name)
+    if not parts:
+        raise MissingTableError(name, folder)
+    return (spark.read.schema(schema) if schema else spark.read).parquet(*parts.values())
 
 
 def read_raw(spark: SparkSession, folder: str, table: Table) -> DataFrame:

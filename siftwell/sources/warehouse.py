@@ -23,18 +23,21 @@ _REPLACEMENT = "all"
 class MissingTableError(LookupError):
     """A table was read before anything was written to it."""
 
+    def __init__(self, name: str, root: str):
+        super().__init__(f"there is no table {name} in {root}")
+
 
 class Warehouse:
-    """The tables under ``root``.
+    """The tables under ``root``. A plain ``<root>/<table>.parquet`` counts as a table's first content.
 
-    If ``source`` names a folder of ``<name>.parquet`` tables, the warehouse starts as a copy of it, ``without``
-    the tables named. The copy costs nothing: those tables are read where they lie, and all changes go to ``root``.
+    If ``source`` names another such folder, the warehouse starts as a copy of it, ``without`` the tables named.
+    The copy costs nothing: those tables are read where they lie, and all changes go to ``root``.
     """
 
     def __init__(self, spark: SparkSession, root: str, source: str | None = None, without: Sequence[str] = ()):
         self.spark = spark
         self._root = Folder(spark, root)
-        self._source = Folder(spark, source) if source else None
+        self._source = Warehouse(spark, source) if source else None
         self._without = without
         self._written_schemas: dict[str, StructType] = {}
 
@@ -54,9 +57,12 @@ class Warehouse:
             if label == _REPLACEMENT:
                 current.clear()
             current[label] = f"{self.root}/{name}/{folder}"
-        inherits = self._source and name not in self._without and _REPLACEMENT not in current
-        if inherits and self._source.glob(f"{name}.parquet"):
-            return {_REPLACEMENT: f"{self._source.uri}/{name}.parquet"} | current
+        if _REPLACEMENT in current:
+            return current
+        if self._root.glob(f"{name}.parquet"):
+            return {_REPLACEMENT: f"{self.root}/{name}.parquet"} | current
+        if self._source and name not in self._without:
+            return self._source.parts(name) | current
         return current
 
     def superseded(self, name: str) -> list[str]:
@@ -72,7 +78,7 @@ class Warehouse:
         """
         folders = [folder for part, folder in self.parts(name).items() if label in (None, part)]
         if not folders and schema is None:
-            raise MissingTableError(f"there is no table {name} in {self.root}")
+            raise MissingTableError(name, self.root)
         schema = schema or self._written_schemas.get(folders[0])
         return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(*folders)
 
@@ -88,15 +94,15 @@ class Warehouse:
         """One of the four history tables; empty before the first run."""
         return self.read(name, history.SCHEMAS[name])
 
-    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make the rows the whole table and return them as stored. They may be derived from the table itself."""
-        return self._store(name, rows, _REPLACEMENT, partition_by)
+        return self._store(name, rows, _REPLACEMENT)
 
     def append(self, name: str, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add the rows and return them as stored. They take the place of rows added under the same label."""
         if label is not None and (label == _REPLACEMENT or not re.fullmatch(r"[\w-]+", label)):
             raise ValueError(f"{label!r} cannot be used as a label")
-        return self._store(name, rows, label or uuid4().hex, ())
+        return self._store(name, rows, label or uuid4().hex)
 
     def save(self, name: str, writer: DataFrameWriter, label: str = _REPLACEMENT) -> str:
         """Run a prepared writer of any format into the table's next folder, and return that folder."""
@@ -105,8 +111,7 @@ class Warehouse:
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(folder)
         return folder
 
-    def _store(self, name: str, rows: DataFrame, label: str, partition_by: Sequence[str]) -> DataFrame:
-        writer = rows.write.format("parquet")
-        folder = self.save(name, writer.partitionBy(*partition_by) if partition_by else writer, label)
+    def _store(self, name: str, rows: DataFrame, label: str) -> DataFrame:
+        folder = self.save(name, rows.write.format("parquet"), label)
         self._written_schemas[folder] = rows.schema
         return self.spark.read.schema(rows.schema).parquet(folder)

@@ -10,8 +10,9 @@ from siftwell.sources.warehouse import Warehouse
 
 
 def read_raw_stream(spark: SparkSession, feed_folder: str, table: Table) -> DataFrame:
-    """The rows of the Parquet files that arrive in ``<feed folder>/raw_<table>``, in the declared raw schema."""
-    return spark.readStream.schema(table.raw_schema).parquet(f"{feed_folder}/{table.raw_name}")
+    """The rows of the Parquet files that arrive below ``<feed folder>/raw_<table>``, in the declared raw schema."""
+    reader = spark.readStream.schema(table.raw_schema).option("recursiveFileLookup", "true")
+    return reader.parquet(f"{feed_folder}/{table.raw_name}")
 
 
 def batch_label(batch_id: int) -> str:

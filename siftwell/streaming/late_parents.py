@@ -63,12 +63,12 @@ class LateParentWatch:
         early = lookup(children.select("_seq", "key", "_loaded_at"), arrivals, ["key"], "left").where(
             "parent_loaded_at IS NULL OR parent_loaded_at > _loaded_at"
         )
-        in_time = f"parent_loaded_at <= {self._deadline}"
+        in_time, overdue = f"parent_loaded_at <= {self._deadline}", f"parents_until > {self._deadline}"
         cases = with_overall(early, seen, parents_until="max(parent_loaded_at)").selectExpr(
             "_seq",
             "key",
             "_loaded_at",
-            f"CASE WHEN {in_time} THEN 'late_parent' WHEN parents_until > {self._deadline} THEN 'orphan' END AS outcome",
+            f"CASE WHEN {in_time} THEN 'late_parent' WHEN {overdue} THEN 'orphan' END AS outcome",
             f"if({in_time}, parent_loaded_at, NULL) AS parent_loaded_at",
         )
         append(self._verdicts, append(self._cases, cases).where("outcome IS NOT NULL"))

@@ -47,7 +47,8 @@ def _tallies(raw: DataFrame, table: Table) -> DataFrame:
 def _results(tallies: DataFrame, table: Table) -> DataFrame:
     """Judge the rules from the stored tallies. Counts only grow, so the greatest one stored is the current one."""
     latest = tallies.where("rule_no IS NOT NULL").groupBy("rule_no", "key").agg(*named(failed_rows="max(`count`)"))
-    every_rule = tallies.selectExpr("coalesce(max(`count`) FILTER (WHERE rule_no IS NULL), 0) AS total_rows").selectExpr(
+    size = tallies.where("rule_no IS NULL").selectExpr("coalesce(max(`count`), 0) AS total_rows")
+    every_rule = size.selectExpr(
         "total_rows", f"explode({literal([rule.number for rule in table.own_rules])}) AS rule_no", "0L AS failed_rows"
     )
     counts = (

@@ -6,11 +6,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from siftwell.functions.times import slot_number
+from siftwell.functions.times import spans
 from siftwell.model import Suite, Table
 from siftwell.operators.frames import union_all
 from siftwell.session import in_parallel
-from siftwell.sources.folders import Folder
+from siftwell.sources.folders import Folder, ScratchFolder
 from siftwell.sources.landing import unpack_export
 from siftwell.streaming.batches import catch_up, read_raw_stream
 
@@ -24,32 +24,39 @@ class Replay:
         self._spark = spark
         self._feed_folder = feed_folder
         self._raw = raw
+        for table in raw:
+            Folder(spark, f"{feed_folder}/{table.raw_name}").create()
 
     def stream(self, table: Table) -> DataFrame:
-        Folder(self._spark, f"{self._feed_folder}/{table.raw_name}").create()
+        """The stream on which the table's rows will arrive."""
         return read_raw_stream(self._spark, self._feed_folder, table)
 
     def run(self, job: DataStreamWriter, deliveries: int = DELIVERIES) -> None:
         """After each delivery the job is resumed from its checkpoint, catches up and stops again."""
-        for span in _time_spans(self._raw.values(), "_loaded_at", deliveries):
-            writes = [
-                partial(rows.where(span).write.parquet, f"{self._feed_folder}/{table.raw_name}", mode="append")
-                for table, rows in self._raw.items()
-            ]
-            in_parallel(self._spark, writes)
+        load_spans = _equal_spans(self._raw.values(), "_loaded_at", deliveries)
+        for number, parcels in enumerate(in_parallel(self._spark, [partial(self._pack, span) for span in load_spans])):
+            for table, parcel in parcels.items():
+                parcel.move_to(f"{self._feed_folder}/{table.raw_name}/delivery-{number}")
             catch_up(job)
 
+    def _pack(self, span: str) -> dict[Table, ScratchFolder]:
+        """Write one delivery next to the feeds, where no stream sees it yet."""
+        parcels = {table: ScratchFolder(self._spark, self._feed_folder) for table in self._raw}
+        for table, parcel in parcels.items():
+            self._raw[table].where(span).write.parquet(parcel.uri)
+        return parcels
 
-def replay_export(export: DataFrame, suite: Suite, landing: str, job: DataStreamWriter, deliveries: int = DELIVERIES) -> None:
+
+def replay_export(
+    export: DataFrame, suite: Suite, landing: str, job: DataStreamWriter, deliveries: int = DELIVERIES
+) -> None:
     """Lay an export out in the landing folder in a few spans of delivery time, resuming the job after each."""
-    for span in _time_spans([export], "delivered_at", deliveries):
+    for span in _equal_spans([export], "delivered_at", deliveries):
         unpack_export(export.where(span), suite, landing)
         catch_up(job)
 
 
-def _time_spans(tables: Iterable[DataFrame], column: str, count: int) -> list[str]:
-    """Conditions that cut the column's range into equal spans, earliest first."""
-    second = slot_number(column, 1)
-    seconds = union_all(rows.selectExpr(f"{second} AS second") for rows in tables)
-    first, last = seconds.selectExpr("coalesce(min(second), 0)", "coalesce(max(second), 0)").first()
-    return [f"({second} - {first}) * {count} DIV {last - first + 1} = {place}" for place in range(count)]
+def _equal_spans(tables: Iterable[DataFrame], column: str, count: int) -> list[str]:
+    times = union_all(rows.select(column) for rows in tables)
+    first, last = times.selectExpr(f"min({column})", f"max({column})").first()
+    return spans(column, [first + (last - first) * place / count for place in range(1, count)] if first else [])

@@ -11,17 +11,55 @@ from tests.builders import LOADED_AT, raw_records
 NUMBERS = [
     *["2.", ".5", "+3", "2.5", "0.4", "0.004", "0.005", "1e3", "1E-2", "1.2345e2", "00012.500", "\t7\r\n"],
     *["2147483647.4", "2147483647.5", "99999999.995", "9999999999.995", "1e30", "1e999", "1e-30", "1e-999"],
-    *["0", "-0", "-4.005", "", " ", ".", "+", "e5", "1e", "1 2", "NaN", "Infinity", "1d", "0x10", "٣", "7\u00a0", "$5$"],
+    *[
+        "0",
+        "-0",
+        "-4.005",
+        "",
+        " ",
+        ".",
+        "+",
+        "e5",
+        "1e",
+        "1 2",
+        "NaN",
+        "Infinity",
+        "1d",
+        "0x10",
+        "٣",
+        "7\u00a0",
+        "$5$",
+    ],
 ]
 TIMES = [
     *["2025-3-9", "2025-03-09 02:30", "2025-03-09T02:30:00", "2025-03-09 03:10:00", "2025-11-02 01:30:00.5"],
     *["2025-03-01 23:59:59.9999999", "2025-03-01 10:00:00Z", "2025-03-01 10:00:00.25-23:59", "\n2025-03-01\t"],
     *["0001-01-01", "1582-10-10 12:00", "2024-02-29", "0000-01-01", "2025-02-29", "2025-13-01", "2025-03-01 24:00"],
-    *["2025-03-01 10:60", "2025-03-01 10:00:60", "2025-03-01 1:00", "2025-03-01 10", "2025-03-01 10:00Z", "2025-03-01T"],
+    *[
+        "2025-03-01 10:60",
+        "2025-03-01 10:00:60",
+        "2025-03-01 1:00",
+        "2025-03-01 10",
+        "2025-03-01 10:00Z",
+        "2025-03-01T",
+    ],
     *["2025-03-01 10:00:00.", "2025-03-01  10:00", "12025-03-01", "2025", "", "now", "2025/03/01 10:00", "2025/02/30"],
     *["03/01/2025", "13/01/2025", "20250301", "20250301 10:00", "20250301\n"],
 ]
-TEXTS = ["", " ", "NULL", ' a,"b" ', '"', "back\\slash\\", "two\nlines", "cr\rlf\r\n", "\ufeffmark", "Ünï 😀", "\uffff", "${x}"]
+TEXTS = [
+    "",
+    " ",
+    "NULL",
+    ' a,"b" ',
+    '"',
+    "back\\slash\\",
+    "two\nlines",
+    "cr\rlf\r\n",
+    "\ufeffmark",
+    "Ünï 😀",
+    "\uffff",
+    "${x}",
+]
 
 
 def _later(**span: float) -> datetime:
@@ -30,7 +68,10 @@ def _later(**span: float) -> datetime:
 
 def _customers() -> list[dict]:
     changes = [{}, {"name": "Second Copy"}, {"customer_id": "c1 "}, {"customer_id": None}, {"customer_id": None}]
-    changes += [{"customer_id": "second wins", "country": "sg"}, {"customer_id": "second wins", "_loaded_at": _later(days=40)}]
+    changes += [
+        {"customer_id": "second wins", "country": "sg"},
+        {"customer_id": "second wins", "_loaded_at": _later(days=40)},
+    ]
     changes += [{"customer_id": "only invalid", "name": None, "email": " DEWI@shop.example"}]
     changes += [{"customer_id": "in time", "_loaded_at": _later(hours=72), "email": "@a.b"}]
     changes += [{"customer_id": "too late", "_loaded_at": _later(hours=72, microseconds=1), "email": "a.b@c"}]
@@ -62,12 +103,17 @@ def _transactions() -> list[dict]:
     changes += [{"quantity": "2147483647", "unit_price": "99999999.99"}, {"total_amount": "10.01"}]
     burst = ["2025-02-10 23:59:00", "2025-02-11 00:00:00", "2025-02-11 00:00:00", "2025-02-11 00:01:00.000001"]
     changes += [{"transaction_ts": text, "quantity": None} for text in burst]
-    changes += [{"transaction_ts": text} for text in ("2020-01-01 03:00", "2020-01-01 07:00", "2020-01-01 11:00:00.000001")]
+    changes += [
+        {"transaction_ts": text} for text in ("2020-01-01 03:00", "2020-01-01 07:00", "2020-01-01 11:00:00.000001")
+    ]
     changes = [{"transaction_id": f"odd {n}"} | change for n, change in enumerate(changes)]
     changes += [{"transaction_id": "orphan first", "product_id": "none"}, {"transaction_id": "orphan first"}]
     changes += [{"transaction_id": "orphan first", "_loaded_at": _later(days=45)}]
     changes += [{"transaction_id": "invalid first", "quantity": "-1"}, {"transaction_id": "invalid first"}]
-    changes += [{"transaction_id": "load beats seq", "_loaded_at": _later(days=1)}, {"transaction_id": "load beats seq"}]
+    changes += [
+        {"transaction_id": "load beats seq", "_loaded_at": _later(days=1)},
+        {"transaction_id": "load beats seq"},
+    ]
     changes += [{"transaction_id": None}, {"transaction_id": None}] + [{"transaction_id": "hot"}] * 5000
     return raw_records("transactions", changes, first_seq=10**6)
 
@@ -109,7 +155,13 @@ def _history() -> dict[str, list[dict]]:
         for k in range(min(n + 1, 3))
     ]
     points = [
-        {"run_id": run_id, "table_name": "transactions", "metric_name": name, "metric_value": value, "captured_at": start}
+        {
+            "run_id": run_id,
+            "table_name": "transactions",
+            "metric_name": name,
+            "metric_value": value,
+            "captured_at": start,
+        }
         for run_id, count in [*[(f"run {n}", count) for n, count in enumerate(counts)], ("unlisted", 5.0)]
         for name in ("row_count", "daily_transaction_count", "Row_Count")
         for value in (count, count, count - 1)
@@ -143,7 +195,9 @@ def _typed_tables() -> dict[str, list[dict]]:
         "part": [],
         "nation": [],
         "orders": [{"o_orderkey": -n, "o_custkey": -n, "o_totalprice": 1.0, "o_orderstatus": "f"} for n in range(1, 8)],
-        "lineitem": [{"l_orderkey": -5, "l_partkey": 1, "l_quantity": amount, "l_tax": amount} for amount in amounts * 2],
+        "lineitem": [
+            {"l_orderkey": -5, "l_partkey": 1, "l_quantity": amount, "l_tax": amount} for amount in amounts * 2
+        ],
         "events": [
             {"event_id": 1, "event_type": None, "ts": datetime(2024, 1, 29, 23, 59, 59, 999999)},
             {"event_id": -1, "event_type": "timeless"},
@@ -165,5 +219,7 @@ def write_tables(sample_folder: Path, folder: Path) -> str:
     }
     for name, rows in additions.items():
         sample = pq.read_table(sample_folder / f"{name}.parquet")
-        pq.write_table(pa.concat_tables([pa.Table.from_pylist(rows, sample.schema), sample]), folder / f"{name}.parquet")
+        pq.write_table(
+            pa.concat_tables([pa.Table.from_pylist(rows, sample.schema), sample]), folder / f"{name}.parquet"
+        )
     return str(folder)

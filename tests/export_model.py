@@ -47,7 +47,7 @@ def read_export(folder: str) -> list[ExportFile]:
     deliveries = pq.read_table(f"{folder}/source_files.parquet").to_pylist()
     for file in sorted(deliveries, key=lambda file: (file["delivered_at"], file["file_id"])):
         if file["table_name"] in {table.name for table in SHOP.tables}:
-            text = io.StringIO(file["csv_text"].removeprefix("﻿"), newline="")
+            text = io.StringIO(file["csv_text"].removeprefix("\ufeff"), newline="")
             header, *records = [record for record in csv.reader(text) if record] or [[]]
             names = [name.encode().lower().decode() for name in header]
             files.append(ExportFile(file["file_id"], file["table_name"], names, records))
@@ -58,7 +58,9 @@ def write_raw_layer(files: list[ExportFile], folder: Path) -> str:
     """Write the raw tables that landing the files must give, and return the folder."""
     for table in SHOP.tables:
         rows = [row for file in files if file.table_name == table.name for row in file.rows.values()]
-        columns = {name: pa.array([row[place] for row in rows], pa.string()) for place, name in enumerate(table.columns)}
+        columns = {
+            name: pa.array([row[place] for row in rows], pa.string()) for place, name in enumerate(table.columns)
+        }
         landed = {"_seq": range(len(rows))} | columns | {"_loaded_at": [datetime(2025, 5, 3)] * len(rows)}
         pq.write_table(pa.table(landed), folder / f"{table.raw_name}.parquet")
     return str(folder)

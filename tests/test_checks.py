@@ -64,7 +64,9 @@ def test_only_required_and_validity_rules_make_a_row_invalid(spark):
 
 def test_orphans_are_counted_by_row_and_repeated_or_invalid_parents_count(spark):
     buyers = [{"customer_id": key} for key in ("C1", "C9999", "C9999", None)]
-    judged = results(raw_layer(spark, customers=[{"country": "XX"}] * 2, transactions=buyers), TRANSACTIONS.foreign_keys)
+    judged = results(
+        raw_layer(spark, customers=[{"country": "XX"}] * 2, transactions=buyers), TRANSACTIONS.foreign_keys
+    )
     assert (judged[32].total_rows, judged[32].message) == (4, "2 customer_id values missing from customers.customer_id")
     assert (judged[32].passed, judged[33].passed) == (False, True)
 
@@ -106,7 +108,11 @@ def test_a_pandas_udf_can_be_a_custom_rule(spark):
     names = [{"name": "Dewi Lim"}, {"name": "dewi"}, {"name": None}]
     assert failed_rules(spark, CUSTOMERS.with_rules(rule), *names) == [[], [35], [4]]
     result = results(raw_layer(spark, customers=names), [rule])[35]
-    assert (result.dimension, result.severity, result.message) == ("validity", "medium", "1/3 rows failed 100% title case")
+    assert (result.dimension, result.severity, result.message) == (
+        "validity",
+        "medium",
+        "1/3 rows failed 100% title case",
+    )
 
 
 def test_a_missing_column_is_an_error_not_a_pass(spark):

@@ -35,13 +35,18 @@ def run(spark, warehouse, monkeypatch, capsys):
 def test_the_shop_from_generated_files_to_a_report(spark, warehouse, run, tmp_path):
     run("generate", "--landing", tmp_path / "landing")
     assert run("run", "--landing", tmp_path / "landing").count("|failed|") == 2
-    assert "|customers   |500 " in run("report", "--name", "curated_row_counts")
+    assert "|customers   |500 " in run("report", "curated_row_counts")
+    assert "|FAILED    |FAILED " in run("query", "health_summary", "--save-as", "health")
+    assert warehouse.read("health").first().total_checks == 37
     assert warehouse.history(history.ANOMALIES).count() == 2
 
 
 def test_every_command_works_on_a_suite_of_ones_own(spark, warehouse, run, tmp_path):
     suite = ("--suite", f"{__name__}:READINGS")
-    for folder, text in {"first": "1,02.03.2025\n1,2025-03-03\n2,soon\n", "second": "1,04.03.2025\n3,2025-03-05\n"}.items():
+    for folder, text in {
+        "first": "1,02.03.2025\n1,2025-03-03\n2,soon\n",
+        "second": "1,04.03.2025\n3,2025-03-05\n",
+    }.items():
         (tmp_path / folder).mkdir()
         (tmp_path / folder / "readings.csv").write_text(f"reading id,taken\n{text}")
 

@@ -33,7 +33,8 @@ def test_a_file_read_in_splits_gives_the_same_records_as_one_read_whole(spark, t
     folder = tmp_path / "a b+c%20"
     folder.mkdir()
     records = [f'{n},"line\r\n\n""{n}"",{"x" * 11 * n}\n",,P{n}\r\n\r\n{n},plain,home,Q{n}\nshort\n' for n in range(12)]
-    (folder / "products.csv").write_bytes(("﻿\nprice,product_name,category,product_id\n" + "".join(records)).encode())
+    header = "\ufeff\nprice,product_name,category,product_id\n"
+    (folder / "products.csv").write_bytes((header + "".join(records)).encode())
     (folder / "products_blank.csv").write_bytes(b"\r\n\n")
     (folder / "products_open.csv").write_bytes(b'product_id,product_name,category,price\nP1,a,,1\nP2,b,,"2\nP3,c,,3')
     found = find_files(spark.read, str(folder))

@@ -118,7 +118,9 @@ def test_a_repair_is_kept_only_if_it_makes_a_failing_cell_pass(spark):
 
 
 def test_recovered_rows_are_stored_in_the_raw_schema(spark, warehouse):
-    raw = warehouse.replace("raw_transactions", raw_table(spark, TRANSACTIONS, {"status": "COMPLETED"}, {"status": "x"}, {}))
+    raw = warehouse.replace(
+        "raw_transactions", raw_table(spark, TRANSACTIONS, {"status": "COMPLETED"}, {"status": "x"}, {})
+    )
     replay_quarantine(warehouse, TRANSACTIONS, TRANSACTION_REPAIRS)
     assert_rows(warehouse.read("recovered_transactions"), raw_table(spark, TRANSACTIONS, {}))
     assert_rows(warehouse.read("quarantined_transactions").select("_seq", "failed_rules"), [(2, [31])])
@@ -126,7 +128,9 @@ def test_recovered_rows_are_stored_in_the_raw_schema(spark, warehouse):
 
 
 def test_every_invalid_row_loses_exactly_the_rules_of_its_repaired_columns(spark, awkward_data):
-    before = dict(layer_rows(awkward_data, "SELECT _seq, failed_rules FROM invalid_rows WHERE table_name = 'transactions'"))
+    before = dict(
+        layer_rows(awkward_data, "SELECT _seq, failed_rules FROM invalid_rows WHERE table_name = 'transactions'")
+    )
     column_of = {rule.number: rule.column for rule in TRANSACTIONS.rules}
     replayed = rows_of(repair_and_replay_quarantine(spark, awkward_data))
     assert sorted(row[0] for row in replayed) == sorted(before)

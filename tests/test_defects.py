@@ -35,7 +35,12 @@ def test_defects_hit_at_their_rates_and_change_nothing_else(spark, sample_data):
             expected[3] = expected[5] = None
         assert (values, copies, labels) == (expected, 1 + ("duplicate" in labels), sorted(labels))
     hits = Counter(label for row in dirty for label in row[-1])
-    for label, rate in {"orphan_customer": 0.03, "orphan_product": 0.03, "null_amounts": 0.01, "duplicate": 0.00125}.items():
+    for label, rate in {
+        "orphan_customer": 0.03,
+        "orphan_product": 0.03,
+        "null_amounts": 0.01,
+        "duplicate": 0.00125,
+    }.items():
         assert abs(hits[label] - rate * len(clean)) <= 3 + 5 * math.sqrt(rate * len(clean))
 
 
@@ -59,7 +64,9 @@ def test_defects_apply_in_order_and_copies_get_their_own_seq(spark):
     injected = defects.inject(raw_table(spark, TRANSACTIONS, {}), TRANSACTIONS, planned, seed=1)
     raw = defects.as_raw_table(injected, TRANSACTIONS, LOADED_AT)
     assert raw.dtypes == frame(spark, TRANSACTIONS.raw_schema, []).dtypes
-    assert_rows(raw.select("_seq", "unit_price", "transaction_ts"), [(n, "$10.00", "2025-03-09 10:00:00") for n in (0, 1)])
+    assert_rows(
+        raw.select("_seq", "unit_price", "transaction_ts"), [(n, "$10.00", "2025-03-09 10:00:00") for n in (0, 1)]
+    )
 
 
 def test_clean_invented_data_breaks_no_rule(spark):
@@ -69,7 +76,9 @@ def test_clean_invented_data_breaks_no_rule(spark):
 
 def test_the_rules_catch_exactly_the_defects_of_dirty_invented_data(spark):
     dirty = {name: defects.with_copies(rows) for name, rows in dirty_shop(spark, SIZE, TODAY, 42).items()}
-    hits = Counter((name, label) for name, rows in dirty.items() for row in rows_of(rows.select("defects")) for label in row[0])
+    hits = Counter(
+        (name, label) for name, rows in dirty.items() for row in rows_of(rows.select("defects")) for label in row[0]
+    )
     failed = dict(rows_of(validate(dirty, SHOP.rules, CLOCK).where("failed_rows > 0").select("rule_no", "failed_rows")))
     assert failed == {
         1: hits["customers", "null_email"],

@@ -27,8 +27,12 @@ def is_near(estimate, exact):
 
 
 def test_distinct_estimates(spark, folder):
-    counts = layer_rows(folder, "SELECT table_name, column_name, count(value), count(DISTINCT value) FROM cells GROUP BY ALL")
-    for found, exact in zip(sorted(rows_of(profiles.approx_distinct_profile(spark, folder))), sorted(counts), strict=True):
+    counts = layer_rows(
+        folder, "SELECT table_name, column_name, count(value), count(DISTINCT value) FROM cells GROUP BY ALL"
+    )
+    for found, exact in zip(
+        sorted(rows_of(profiles.approx_distinct_profile(spark, folder))), sorted(counts), strict=True
+    ):
         assert found[:3] == exact[:3] and is_near(found[3], exact[3]) and found[3] <= found[2]
 
 
@@ -41,7 +45,8 @@ def test_empty_text_is_a_distinct_value_and_null_is_not(spark):
 def test_quantiles_are_values_of_nearly_the_right_rank(spark, folder):
     groups = """
         SELECT event_day, column_name, list(number) FROM readings JOIN typed_transactions USING (_seq)
-        WHERE column_name IN ('quantity', 'unit_price', 'total_amount') AND number > 0 AND event_day IS NOT NULL GROUP BY ALL"""
+        WHERE column_name IN ('quantity', 'unit_price', 'total_amount') AND number > 0 AND event_day IS NOT NULL
+        GROUP BY ALL"""
     found = sorted(rows_of(profiles.approx_amount_quantiles(spark, folder)))
     for row, (day, column, values) in zip(found, sorted(layer_rows(folder, groups)), strict=True):
         assert row[:3] == (day, column, len(values))
@@ -52,7 +57,9 @@ def test_quantiles_are_values_of_nearly_the_right_rank(spark, folder):
 
 
 def test_rolling_distinct_customers(spark, folder):
-    days = "SELECT event_day, list(customer_id) FROM typed_transactions WHERE event_day NOTNULL AND customer_id NOTNULL GROUP BY 1"
+    days = """
+        SELECT event_day, list(customer_id) FROM typed_transactions
+        WHERE event_day IS NOT NULL AND customer_id IS NOT NULL GROUP BY event_day"""
     customers = dict(layer_rows(folder, days))
     found = rows_of(profiles.approx_rolling_customers(spark, folder))
     assert sorted(row[:2] for row in found) == sorted((day, len(ids)) for day, ids in customers.items())
@@ -63,13 +70,17 @@ def test_rolling_distinct_customers(spark, folder):
 
 
 def test_any_range_of_days_can_be_answered_from_the_sketches(spark):
-    visits = frame(spark, "day date, who string", [(date(2025, 1, d), who) for d, who in [(1, "a"), (2, "a"), (2, "b"), (9, "c")]])
+    visits = frame(
+        spark, "day date, who string", [(date(2025, 1, d), who) for d, who in [(1, "a"), (2, "a"), (2, "b"), (9, "c")]]
+    )
     sketches = estimates.daily_sketches(visits, "day", "who")
     assert rows_of(estimates.distinct_between(sketches, date(2025, 1, 1), date(2025, 1, 8))) == [(2,)]
 
 
 def test_the_orphan_screen_reports_only_true_orphans_and_nearly_all(spark, folder):
-    exact = set(layer_rows(folder, "SELECT column_name, value, count(*) FROM failures WHERE kind = 'parent' GROUP BY ALL"))
+    exact = set(
+        layer_rows(folder, "SELECT column_name, value, count(*) FROM failures WHERE kind = 'parent' GROUP BY ALL")
+    )
     found = set(rows_of(profiles.approx_orphan_screen(spark, folder)))
     assert found <= exact and len(exact - found) <= 2
 

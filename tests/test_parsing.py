@@ -57,7 +57,9 @@ def test_times_need_a_full_real_date_and_drop_their_zone(spark):
         "2025-03-09 02:30:00": datetime(2025, 3, 9, 2, 30),
         "1500-01-01": datetime(1500, 1, 1),
     }
-    others = dict.fromkeys(["2026", "2026-08", "2026-02-30", "0000-01-01", "08/01/2026", "20260801", "2026-08-01 24:00"])
+    others = dict.fromkeys(
+        ["2026", "2026-08", "2026-02-30", "0000-01-01", "08/01/2026", "20260801", "2026-08-01 24:00"]
+    )
     assert evaluate(spark, parse_time("text"), times | others) == times | others
 
 
@@ -94,7 +96,18 @@ def test_rates_round_half_up(spark):
 
 
 def test_literals_and_names_survive_any_text(spark):
-    values = [*TEXTS, "it's", "${spark.master}", -7, 2**40, 0.1, True, date(1, 1, 1), datetime(2025, 3, 9, 2, 30), ["a"]]
+    values = [
+        *TEXTS,
+        "it's",
+        "${spark.master}",
+        -7,
+        2**40,
+        0.1,
+        True,
+        date(1, 1, 1),
+        datetime(2025, 3, 9, 2, 30),
+        ["a"],
+    ]
     row = spark.range(1).selectExpr(*[f"{literal(value)} AS {quote(f'a.`{n}')}" for n, value in enumerate(values)])
     assert rows_of(row) == [tuple(values)]
     assert row.columns[0] == "a.`0"

@@ -32,8 +32,12 @@ def test_anomalies_come_newest_first(spark, awkward_data):
 
 
 def test_the_drilldown_takes_dataset_dimensions_and_verdict(spark, awkward_data):
-    found = reports.check_drilldown(spark, awkward_data, dataset="curated", dimensions=["consistency"], failing_only=False)
-    expected = "SELECT * EXCLUDE (dataset, id, run_id) FROM newest_results WHERE (dataset, dimension) = ('curated', 'consistency')"
+    found = reports.check_drilldown(
+        spark, awkward_data, dataset="curated", dimensions=["consistency"], failing_only=False
+    )
+    expected = """
+        SELECT * EXCLUDE (dataset, id, run_id) FROM newest_results
+        WHERE dataset = 'curated' AND dimension = 'consistency'"""
     assert found.count() == 2
     assert_rows(found, layer_rows(awkward_data, expected))
     assert reports.check_drilldown(spark, awkward_data, dimensions=[]).isEmpty()

@@ -28,7 +28,9 @@ def layer_sizes(folder):
     return {dataset: tuple(counts) for dataset, *counts in layer_rows(folder, sizes)}
 
 
-@pytest.mark.parametrize(("dataset", "query"), [("raw", runs.validate_raw_layer), ("curated", runs.validate_curated_layer)])
+@pytest.mark.parametrize(
+    ("dataset", "query"), [("raw", runs.validate_raw_layer), ("curated", runs.validate_curated_layer)]
+)
 def test_a_run_stores_its_results_under_one_new_id(spark, awkward_data, dataset, query):
     stored = rows_of(query(spark, awkward_data))
     assert_rows([(row[0], *row[2:]) for row in stored], layer_rows(awkward_data, STORED_RESULTS.format(dataset)))

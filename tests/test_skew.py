@@ -5,12 +5,21 @@ import random
 
 import pytest
 
+from siftwell.operators.accuracy import near_repeats
 from siftwell.operators.joins import hot_key_lanes, lookup
 from siftwell.operators.ordered import exact_quantiles, first_per_key, with_previous, with_running_sums
 from tests.builders import frame
 from tests.comparison import assert_rows, rows_of
 
 
+@pytest.fixture(autouse=True)
+def many_tasks(spark):
+    """Keep Spark from merging these small shuffles into one task."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 @pytest.fixture
 def skewed(spark):
     """A third of the rows have key 0 and a sixth have none."""
@@ -21,7 +30,9 @@ def skewed(spark):
 @pytest.fixture
 def series(spark):
     chance = random.Random(1)
-    rows = [(chance.choice(["a", "a", "b", None]), place, chance.randint(0, 30)) for place in chance.sample(range(900), 300)]
+    rows = [
+        (chance.choice(["a", "a", "b", None]), place, chance.randint(0, 30)) for place in chance.sample(range(900), 300)
+    ]
     return frame(spark, "key string, place bigint, value bigint", rows)
 
 
@@ -40,28 +51,32 @@ def test_a_salted_lookup_equals_a_plain_join(spark, skewed, no_broadcast, how):
 
 def test_a_salted_lookup_spreads_the_hot_key_over_the_tasks(spark, skewed, no_broadcast):
     joined = lookup(skewed, spark.range(5000).selectExpr("id AS key"), ["key"])
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        tasks = [task for key, task in rows_of(joined.selectExpr("key", "spark_partition_id()")) if key == 0]
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    tasks = [task for key, task in rows_of(joined.selectExpr("key", "spark_partition_id()")) if key == 0]
     assert max(map(tasks.count, set(tasks))) < len(tasks) / 2
 
 
+def test_a_storm_of_repeats_in_one_instant_is_split_and_found_whole(spark, no_broadcast):
+    storm = spark.range(6000).selectExpr("id", "'same' AS item", "TIMESTAMP_NTZ'2025-01-06 09:59:30' AS at")
+    repeats = near_repeats(storm, "id", "at", ["item"], gap_seconds=60)
+    assert "_block" in repeats._jdf.queryExecution().optimizedPlan().toString()
+    assert_rows(repeats.select("id", "previous_id", "gap_seconds"), [(n, n - 1, 0.0) for n in range(1, 6000)])
+
+
 def test_keeping_the_first_row_discards_copies_before_the_shuffle(skewed):
     plan = first_per_key(skewed, ["key"], ["id"])._jdf.queryExecution().executedPlan().toString()
     assert "Partial" in plan[plan.index("Exchange") :]
 
 
 def test_previous_rows_are_found_across_blocks(series):
-    blockwise = with_previous(series, ["key"], ["place"], "place DIV 10", ["value"])
+    blockwise = with_previous(series, ["key"], ["place"], ["value"])
     plain = series.selectExpr("*", "lag(value) OVER (PARTITION BY key ORDER BY place)")
     assert_rows(blockwise.selectExpr(*series.columns, "previous.value AS before"), plain)
 
 
-def test_running_sums_carry_over_blocks(series):
+@pytest.mark.parametrize("block", ["place DIV 10", None])
+def test_running_sums_carry_over_blocks(series, block):
     sums = ["sum(value) OVER (PARTITION BY key ORDER BY place)", "sum(value) OVER (PARTITION BY key)"]
-    assert_rows(with_running_sums(series, ["key"], ["place"], "place DIV 10", ["value"]), series.selectExpr("*", *sums))
+    assert_rows(with_running_sums(series, ["key"], ["place"], ["value"], block), series.selectExpr("*", *sums))
 
 
 def test_exact_quantiles_pick_by_rank(series):

@@ -1,26 +1,17 @@
 """Every query that SQL can state is compared with that statement, run by DuckDB on the awkward data."""
 
-import importlib
-import pkgutil
-from collections.abc import Callable
-
 import pytest
 
-from siftwell import queries
 from siftwell.queries import sql
+from siftwell.queries.catalogue import QUERIES
 from tests.comparison import assert_matches_statement
 
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-def find_query(name: str) -> Callable:
-    modules = [importlib.import_module(f"{queries.__name__}.{m.name}") for m in pkgutil.iter_modules(queries.__path__)]
-    return next(getattr(module, name) for module in modules if hasattr(module, name))
-
-
 @pytest.mark.parametrize("name", sql.stated_queries())
 def test_query_matches_its_statement(spark, awkward_data, name):
-    result = find_query(name)(spark, awkward_data)
+    result = QUERIES[name](spark, awkward_data)
     assert_matches_statement(result, name, awkward_data)
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
@@ -28,6 +19,6 @@ def test_query_matches_its_statement(spark, awkward_data, name):
 
 @pytest.mark.parametrize("name", ["curate_transactions", "quality_by_segment", "duplicate_key_conflicts"])
 def test_salted_plans_give_the_same_rows(spark, awkward_data, no_broadcast, name):
-    result = find_query(name)(spark, awkward_data)
+    result = QUERIES[name](spark, awkward_data)
     assert "_lane" in result._jdf.queryExecution().optimizedPlan().toString()
     assert_matches_statement(result, name, awkward_data)

@@ -55,7 +55,9 @@ def crash_and_resume(warehouse, monkeypatch):
 
 
 def test_every_file_is_reported_as_the_csv_module_reads_it(spark, awkward_data):
-    expected = [(f.file_id, f.table_name, f.accepted, len(f.rows), f.rejected_records) for f in read_export(awkward_data)]
+    expected = [
+        (f.file_id, f.table_name, f.accepted, len(f.rows), f.rejected_records) for f in read_export(awkward_data)
+    ]
     assert_rows(stream_ingest_csv(spark, awkward_data), expected)
 
 
@@ -121,7 +123,9 @@ def test_rows_wait_for_their_parent_across_restarts(spark, warehouse, tmp_path,
     catch_up(job)
     assert watch.verdicts().isEmpty()
 
-    parents.deliver({}, *[{"customer_id": "late", "_loaded_at": deadline}] * 2, {"customer_id": "too late", "_loaded_at": after})
+    parents.deliver(
+        {}, *[{"customer_id": "late", "_loaded_at": deadline}] * 2, {"customer_id": "too late", "_loaded_at": after}
+    )
     feed.deliver({"_seq": 9, "customer_id": "still waiting", "_loaded_at": after})
     crash_and_resume(job, "late_customers_of_transactions_customer_id_verdicts")
     decided = [(2, "late", "late_parent", deadline), (3, "too late", "orphan", None), (4, "never", "orphan", None)]

@@ -14,7 +14,7 @@ from siftwell.operators.outlier_scores import score_transactions
 from siftwell.queries import suggestions
 from siftwell.shop import TRANSACTIONS
 from tests.builders import frame
-from tests.comparison import assert_rows, layer_rows, rows_of
+from tests.comparison import assert_rows, layer_rows
 
 
 def fold(text):
@@ -41,7 +41,9 @@ def test_clusters_match_merging_sets_one_by_one(spark, awkward_data):
 def test_long_chains_and_cycles_become_stars(spark):
     chain = random.Random(3).sample(range(200), 200)
     cycle = [*range(1000, 1100), 1000]
-    links = frame(spark, "member int, root int", [(max(pair), min(pair)) for ids in (chain, cycle) for pair in pairwise(ids)])
+    links = frame(
+        spark, "member int, root int", [(max(pair), min(pair)) for ids in (chain, cycle) for pair in pairwise(ids)]
+    )
     assert_rows(connected_components(links), [(n, 0) for n in range(1, 200)] + [(n, 1000) for n in range(1001, 1100)])
 
 
@@ -54,7 +56,9 @@ def test_categories_are_predicted_well_without_seeing_their_own_label(spark, sam
 
 
 def predictions(spark, rows):
-    predicted = predict_labels(frame(spark, "id int, name string, kind string", rows), "id", "kind", "abc", words("name"))
+    predicted = predict_labels(
+        frame(spark, "id int, name string, kind string", rows), "id", "kind", "abc", words("name")
+    )
     return {row.id: (row.prediction, row.confidence) for row in predicted.collect()}
 
 
