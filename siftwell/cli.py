@@ -16,7 +16,7 @@ from siftwell.operators.defects import with_copies
 from siftwell.operators.frames import row_counts
 from siftwell.operators.synthetic import ShopSize, dirty_shop
 from siftwell.plans import curation, dashboard, ingest, maintenance, merge, refresh, validation
-from siftwell.queries.catalogue import QUERIES
+from siftwell.queries.catalogue import QUERIES, with_settings
 from siftwell.session import build_session, utc_now
 from siftwell.shop import SHOP
 from siftwell.sources.csv_files import csv_writer
@@ -27,6 +27,7 @@ from siftwell.streaming.intake import ingest_stream
 _OPTIONS = {
     "report": {"choices": dashboard.REPORTS},
     "query": {"nargs": "?", "choices": QUERIES, "metavar": "name", "help": "leave it out to list the queries"},
+    "--set": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "a keyword argument of the query"},
     "--save-as": {"help": "table of the warehouse to replace with the whole result"},
     "--landing": {"required": True, "help": "folder of CSV files, each named after its table or in a folder that is"},
     "--output": {"required": True, "help": "folder that gets one folder of CSV files per table"},
@@ -144,7 +145,8 @@ def _query(job: _Job) -> DataFrame | None:
     if job.options.query is None:
         print(*[f"{name}: {query.__doc__.splitlines()[0]}" for name, query in QUERIES.items()], sep="\n")
         return None
-    result = QUERIES[job.options.query](job.warehouse.spark, job.options.source or job.warehouse.root)
+    query = with_settings(job.options.query, dict(setting.split("=", 1) for setting in job.options.set))
+    result = query(job.warehouse.spark, job.options.source or job.warehouse.root)
     return job.warehouse.replace(job.options.save_as, result) if job.options.save_as else result
 
 
@@ -178,7 +180,7 @@ _COMMANDS: dict[str, tuple[Callable[[_Job], DataFrame | None], tuple[str, ...]]]
     "export": (_export, ("--output",)),
     "publish": (_publish, ()),
     "report": (_report, ("report",)),
-    "query": (_query, ("query", "--save-as")),
+    "query": (_query, ("query", "--set", "--save-as")),
     "backfill": (_backfill, ("--first-date", "--last-date")),
     "tidy": (_tidy, ("--clock",)),
 }

@@ -15,7 +15,7 @@ from siftwell.functions.numbers import basis_points
 from siftwell.functions.parsing import as_time
 from siftwell.functions.sql import literal, named, quote, stack, struct
 from siftwell.functions.times import DAY, age_seconds
-from siftwell.operators.frames import union_all
+from siftwell.operators.frames import empty_frame, union_all
 from siftwell.operators.row_rules import flag_name, require_columns, with_failure_flags
 from siftwell.rules import BLOCKING_SEVERITIES, PASSED_SEVERITY, ForeignKey, Fresh, RowRule, Rule, Unique
 from siftwell.session import utc_now
@@ -30,7 +30,7 @@ RUN_STATUS = f"CASE WHEN bool_or({IS_BLOCKING}) THEN 'failed' WHEN bool_or(NOT p
 def validate(tables: Mapping[str, DataFrame], rules: Sequence[Rule], clock: datetime | None = None) -> DataFrame:
     """Judge every rule on all rows of its table, text or typed: ``rule_no`` and the ``RESULT_COLUMNS``."""
     if not rules:
-        return SparkSession.active().createDataFrame([], f"rule_no int, {history.RESULT_FIELDS}")
+        return empty_frame(SparkSession.active(), f"rule_no int, {history.RESULT_FIELDS}")
     return judge(count_failures(tables, rules, clock or utc_now()), rules)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from siftwell.functions.numbers import draw
 from siftwell.functions.parsing import parse_number
-from siftwell.functions.sql import computed_once, literal, named, quote, stack, struct
+from siftwell.functions.sql import computed_once, literal, named, quote, struct
 from siftwell.operators.frames import cells
 from siftwell.operators.row_rules import flag_name, with_failure_flags
 from siftwell.operators.volume import event_day
@@ -47,15 +47,23 @@ def daily_quantiles(
     rows: DataFrame, time_column: str, columns: Sequence[str], quantiles: Mapping[str, float], accuracy: int = 1000
 ) -> DataFrame:
     """Per day and text column, quantiles of its positive numbers, each within ``1 / accuracy`` of its rank."""
-    numbers = [struct(column_name=literal(column), value=parse_number(quote(column))) for column in columns]
-    sketch = f"percentile_approx(value, {literal(list(quantiles.values()))}, {accuracy})"
+    numbers = [f"nullif(greatest({parse_number(quote(c))}, 0), 0) AS {quote(c)}" for c in columns]
+    shares = literal(list(quantiles.values()))
+    summaries = [
+        struct(
+            column_name=literal(column),
+            value_count=f"count({quote(column)})",
+            found=f"percentile_approx({quote(column)}, {shares}, {accuracy})",
+        )
+        for column in columns
+    ]
     return (
-        rows.selectExpr(f"{computed_once(event_day(rows, time_column))} AS event_day", *map(quote, columns))
+        rows.selectExpr(f"{computed_once(event_day(rows, time_column))} AS event_day", *numbers)
         .where("event_day IS NOT NULL")
-        .selectExpr("event_day", stack(numbers))
-        .where("value > 0")
-        .groupBy("event_day", "column_name")
-        .agg(*named(value_count="count(*)", found=sketch))
+        .groupBy("event_day")
+        .agg(*named(summaries=f"array({', '.join(summaries)})"))
+        .selectExpr("event_day", "inline(summaries)")
+        .where("value_count > 0")
         .selectExpr("* EXCEPT (found)", *[f"found[{place}] AS {name}" for place, name in enumerate(quantiles)])
     )
 

@@ -3,11 +3,17 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from siftwell.functions.sql import literal, quote, stack, struct
 
 
+def empty_frame(spark: SparkSession, schema: str | StructType) -> DataFrame:
+    """No rows, in a form that the optimizer knows to be empty."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name. A column that a frame lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -1,7 +1,9 @@
 """All ready-made queries by name."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +21,8 @@ from siftwell.queries import (
     typed_tables,
 )
 
+type Query = Callable[[SparkSession, str], DataFrame]
+
 _TOPICS = (
     files,
     checks,
@@ -33,9 +37,28 @@ _TOPICS = (
     streams,
 )
 
-QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
+QUERIES: dict[str, Query] = {
     name: function
     for topic in _TOPICS
     for name, function in inspect.getmembers(topic, inspect.isfunction)
     if function.__module__ == topic.__name__ and not name.startswith("_")
 }
+
+
+def with_settings(name: str, settings: Mapping[str, str]) -> Query:
+    """A query with keyword arguments that are given as text. Each is read as the type of its default."""
+    defaults = QUERIES[name].__kwdefaults__ or {}
+    if unknown := sorted(set(settings) - set(defaults)):
+        raise ValueError(f"{name} has no setting {', '.join(unknown)}; it has: {', '.join(defaults) or 'none'}")
+    return partial(QUERIES[name], **{key: _read_like(defaults[key], text) for key, text in settings.items()})
+
+
+def _read_like(default: object, text: str) -> object:
+    match default:
+        case bool():
+            return text.lower() in ("true", "yes", "1")
+        case date():
+            return type(default).fromisoformat(text)
+        case tuple():
+            return tuple(_read_like(default[0], part) for part in text.split(","))
+    return type(default)(text)

@@ -96,7 +96,7 @@ def cascade_foreign_key_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monitor_event_feed(
-    spark: SparkSession, data_dir: str, *, clock: datetime = datetime(2024, 2, 1), max_days: float = 2
+    spark: SparkSession, data_dir: str, *, clock: datetime = datetime(2024, 2, 1), max_days: float = 2.0
 ) -> DataFrame:
     """Uniqueness, freshness and hourly volume of each event type."""
     return monitor_feeds(read_table(spark, data_dir, "events"), "event_type", "event_id", "ts", clock, max_days)

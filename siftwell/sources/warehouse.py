@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from siftwell import history
 from siftwell.model import Suite
+from siftwell.operators.frames import empty_frame
 from siftwell.sources.folders import Folder
 
 _REPLACEMENT = "all"
@@ -77,8 +78,10 @@ class Warehouse:
         With a schema, a table or part that does not exist yet is empty; without one, that is an error.
         """
         folders = [folder for part, folder in self.parts(name).items() if label in (None, part)]
-        if not folders and schema is None:
-            raise MissingTableError(name, self.root)
+        if not folders:
+            if schema is None:
+                raise MissingTableError(name, self.root)
+            return empty_frame(self.spark, schema)
         schema = schema or self._written_schemas.get(folders[0])
         return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(*folders)
 

@@ -11,40 +11,17 @@ from tests.builders import LOADED_AT, raw_records
 NUMBERS = [
     *["2.", ".5", "+3", "2.5", "0.4", "0.004", "0.005", "1e3", "1E-2", "1.2345e2", "00012.500", "\t7\r\n"],
     *["2147483647.4", "2147483647.5", "99999999.995", "9999999999.995", "1e30", "1e999", "1e-30", "1e-999"],
-    *[
-        "0",
-        "-0",
-        "-4.005",
-        "",
-        " ",
-        ".",
-        "+",
-        "e5",
-        "1e",
-        "1 2",
-        "NaN",
-        "Infinity",
-        "1d",
-        "0x10",
-        "٣",
-        "7\u00a0",
-        "$5$",
-    ],
+    *["0", "-0", "-4.005", "", " ", ".", "+", "e5", "1e", "1 2"],
+    *["NaN", "Infinity", "1d", "0x10", "٣", "7\u00a0", "$5$"],
 ]
 TIMES = [
     *["2025-3-9", "2025-03-09 02:30", "2025-03-09T02:30:00", "2025-03-09 03:10:00", "2025-11-02 01:30:00.5"],
     *["2025-03-01 23:59:59.9999999", "2025-03-01 10:00:00Z", "2025-03-01 10:00:00.25-23:59", "\n2025-03-01\t"],
-    *["0001-01-01", "1582-10-10 12:00", "2024-02-29", "0000-01-01", "2025-02-29", "2025-13-01", "2025-03-01 24:00"],
-    *[
-        "2025-03-01 10:60",
-        "2025-03-01 10:00:60",
-        "2025-03-01 1:00",
-        "2025-03-01 10",
-        "2025-03-01 10:00Z",
-        "2025-03-01T",
-    ],
-    *["2025-03-01 10:00:00.", "2025-03-01  10:00", "12025-03-01", "2025", "", "now", "2025/03/01 10:00", "2025/02/30"],
-    *["03/01/2025", "13/01/2025", "20250301", "20250301 10:00", "20250301\n"],
+    *["0001-01-01", "1582-10-10 12:00", "2024-02-29", "9999-12-31 23:59:59.999999"],
+    *["0000-01-01", "2025-02-29", "2025-13-01", "2025-03-01 24:00", "2025-03-01 10:60", "2025-03-01 10:00:60"],
+    *["2025-03-01 1:00", "2025-03-01 10", "2025-03-01 10:00Z", "2025-03-01T", "2025-03-01 10:00:00."],
+    *["2025-03-01  10:00", "12025-03-01", "2025", "", "now"],
+    *["2025/03/01 10:00", "2025/02/30", "03/01/2025", "13/01/2025", "20250301", "20250301 10:00", "20250301\n"],
 ]
 TEXTS = [
     "",

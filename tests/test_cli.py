@@ -1,10 +1,17 @@
-"""The command line, from invented CSV files to reports."""
+"""The command line and the README's examples."""
+
+import re
+from datetime import datetime
+from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
 from siftwell import Field, Required, Suite, Table, Time, Unique, VolumeWatch, Warehouse, cli, history
+from siftwell.queries.catalogue import QUERIES, with_settings
 from tests.comparison import assert_rows
 
+README = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
 READINGS = Suite(
     (
         Table(
@@ -60,3 +67,26 @@ def test_every_command_works_on_a_suite_of_ones_own(spark, warehouse, run, tmp_p
     assert_rows(spark.read.csv(exported, header=True), [("1", "2025-03-04"), ("3", "2025-03-05")])
     statuses = Warehouse(spark, warehouse.root).history(history.RUNS).select("dataset", "status")
     assert_rows(statuses, [("raw", "failed"), ("raw", "failed"), ("curated", "passed")])
+
+
+def test_query_settings_are_read_as_the_types_of_their_defaults():
+    drilldown = with_settings("check_drilldown", {"dimensions": "validity,timeliness", "failing_only": "false"})
+    assert drilldown.keywords == {"dimensions": ("validity", "timeliness"), "failing_only": False}
+    assert with_settings("check_freshness", {"clock": "2026-01-31"}).keywords == {"clock": datetime(2026, 1, 31)}
+    with pytest.raises(ValueError, match="it has: clock"):
+        with_settings("check_freshness", {"clok": "2026-01-31"})
+
+
+def test_the_readme_lists_every_query():
+    assert [name for name in QUERIES if f"| `{name}` |" not in README] == []
+
+
+def test_the_readme_example_runs(spark, tmp_path):
+    (tmp_path / "meters.csv").write_text("meter_id,site\nM0000001,north\n")
+    rows = ["reading_id,meter_id,kwh,taken_at", "1,M0000001,1.5,2025-01-06", "2,M0000002,1,2025-01-06", "3,M1,0,soon"]
+    (tmp_path / "readings.csv").write_text("\n".join(rows))
+    scope = {"spark": spark, "landing_folder": str(tmp_path), "warehouse_folder": str(tmp_path / "warehouse")}
+    for example in re.findall(r"```python\n(.*?)```", README, re.DOTALL)[:2]:
+        exec(example, scope)
+    assert_rows(scope["clean_readings"], [("1", "M0000001", Decimal("1.500"), datetime(2025, 1, 6))])
+    assert_rows(scope["results"].where("NOT passed").select("rule_no"), [(number,) for number in range(4, 9)])
