@@ -8,7 +8,7 @@ from siftwell.functions.numbers import money_range
 from siftwell.functions.sql import literal, named, quote, stack, struct
 from siftwell.functions.times import in_units, slot_number
 from siftwell.operators.frames import with_overall
-from siftwell.operators.joins import hot_key_lanes, lookup
+from siftwell.operators.joins import hot_key_lanes, lookup, measured
 from siftwell.operators.ordered import exact_quantiles, with_previous
 
 # Near repeats are sorted in slices of time this many gaps long, so about a tenth of the rows is needed twice.
@@ -47,9 +47,8 @@ def near_repeats(
     longest_gap, gap = f"INTERVAL {gap_seconds} SECONDS", f"{time} - previous.{time}"
     own_slice, next_slice = slot_number(time, width), slot_number(f"{time} + {longest_gap}", width)
     group = [*same, "_slice"]
-    storms = hot_key_lanes(
-        (rows if sample_from is None else sample_from).selectExpr("*", f"{own_slice} AS _slice"), group
-    )
+    sample_from = rows if sample_from is None else sample_from
+    storms = hot_key_lanes(sample_from.selectExpr("*", f"{own_slice} AS _slice"), group)
     sliced = rows.selectExpr("*", f"explode(sequence({own_slice}, {next_slice})) AS _slice")
     return (
         with_previous(sliced, group, [time_column, id_column], split=bool(storms))
@@ -70,7 +69,7 @@ def outside_fences(rows: DataFrame, key: str, amount: str, ranges: int = 3, min_
         .where(f"value_count >= {min_rows}")
         .selectExpr(quote(key), f"q1 - {reach} AS expected_low", f"q3 + {reach} AS expected_high")
     )
-    return lookup(rows, fences, [key]).where(f"{quote(amount)} NOT BETWEEN expected_low AND expected_high")
+    return lookup(rows, measured(fences), [key]).where(f"{quote(amount)} NOT BETWEEN expected_low AND expected_high")
 
 
 def daily_revenue_fences(rows: DataFrame, day: str, amount: str, ranges: float = 1.5) -> DataFrame:

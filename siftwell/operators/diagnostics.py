@@ -3,13 +3,14 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from siftwell.functions.parsing import decimal_places
 from siftwell.functions.sql import labels_where, literal, named, names, quote, stack, struct
 from siftwell.functions.text import fold
 from siftwell.model import LOAD_ORDER, Suite, Table
 from siftwell.operators.frames import union_all
-from siftwell.operators.joins import lookup
+from siftwell.operators.joins import lookup, measured
 from siftwell.operators.row_rules import flag_name, with_failure_flags, with_validity
 from siftwell.rules import ForeignKey
 
@@ -81,7 +82,7 @@ def foreign_key_audit(tables: Mapping[str, DataFrame], links: Sequence[ForeignKe
 
 def key_conflicts(raw: DataFrame, table: Table) -> DataFrame:
     """Per repeated key: its copies, its distinct versions, the columns they differ in and the row that is kept."""
-    repeated = raw.groupBy(table.key).count().where("`count` > 1").drop("count")
+    repeated = measured(raw.groupBy(table.key).count().where("`count` > 1").drop("count"))
     load_place = f"if(is_valid, ({names(LOAD_ORDER)}), NULL)"
     differs = {
         column: f"min({quote(column)}) != max({quote(column)}) OR count({quote(column)}) NOT IN (0, count(*))"
@@ -119,13 +120,13 @@ def duplicate_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def cast_losses(kept: DataFrame, table: Table) -> DataFrame:
-    """The cells of the given raw rows whose number is rounded, zeroed or lost to overflow when it is cast."""
-    types = kept.selectExpr(*[f"{field.parsed} AS {quote(field.name)}" for field in table.fields]).schema
+    """The cells of valid raw rows whose number is rounded, zeroed or lost to overflow when it is cast."""
+    types = StructType.fromDDL(table.curated_schema)
     exact_numbers = [
         struct(
             column_name=literal(field.name),
             raw_value=quote(field.name),
-            curated_value=field.parsed,
+            curated_value=table.parsed_when_valid(field),
             places=str(getattr(types[field.name].dataType, "scale", 0)),
         )
         for field in table.fields

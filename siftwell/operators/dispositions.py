@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from siftwell.functions.sql import named, names, quote
 from siftwell.model import LOAD_ORDER
 from siftwell.operators.curation import Curation, parent_keys
-from siftwell.operators.joins import lookup
+from siftwell.operators.joins import lookup, measured
 from siftwell.operators.ordered import first_per_key
 from siftwell.operators.row_rules import with_validity
 
@@ -29,7 +29,7 @@ def with_dispositions(
         .where("copies > 1")
         .drop("copies")
     )
-    rows = lookup(with_validity(raw, table), repeated_keys, [table.key], "left", raw)
+    rows = lookup(with_validity(raw, table), measured(repeated_keys), [table.key], "left", raw)
     cases = ["WHEN NOT is_valid THEN 'invalid'", "WHEN _first_seq != _seq THEN 'duplicate'"]
     for link in table.foreign_keys:
         parent = curation.suite[link.parent]

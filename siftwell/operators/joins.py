@@ -4,8 +4,10 @@ import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from siftwell.functions.sql import names
+from siftwell.session import materialize
 
 _SAMPLE_SHARE = 0.01
 # Below this many sampled rows a key is too small to matter, whatever its share.
@@ -19,6 +21,15 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
+def measured(rows: DataFrame) -> DataFrame:
+    """The rows with a size that the broadcast check can trust.
+
+    The optimizer takes a filtered aggregate to be as large as its input. Storing it first often shows that it is
+    tiny, which spares the other side of a join its shuffle.
+    """
+    return rows if fits_broadcast(rows) else materialize(rows)
+
+
 def hot_key_lanes(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """For each key that would overload a task, its hash and the number of lanes to spread it over.
 
@@ -47,7 +58,7 @@ def lookup(
 ) -> DataFrame:
     """Join rows to a table that has one row per key, or any number for a semi or anti join.
 
-    A small side is left to Spark's size-checked broadcast. Between large sides, the rows of each hot key are
+    A table that passes Spark's size check is broadcast. Beyond that size, the rows of each hot key are
     salted over several lanes and its table row is copied to each. Hot keys are looked for in ``sample_from``,
     which should be the stored table behind ``rows`` if those are costly to compute.
     """
@@ -55,7 +66,8 @@ def lookup(
         raise ValueError(f"a lookup cannot be a {how} join")
     keys = list(keys)
     if fits_broadcast(table):
-        return rows.join(table, keys, how)
+        # Without the hint, adaptive execution may go back to a shuffle, and that one would not be salted.
+        return rows.join(F.broadcast(table), keys, how)
     if how in ("left_semi", "left_anti"):
         table = table.select(*keys).distinct()
     hot = hot_key_lanes(rows if sample_from is None else sample_from, keys)

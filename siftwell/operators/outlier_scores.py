@@ -25,7 +25,7 @@ def score_rows(rows: DataFrame, traits: Mapping[str, str]) -> DataFrame:
     A surprise is the natural logarithm of how many times rarer the row's bin is than the fullest. A null bin means
     that the trait cannot be judged, and adds nothing.
     """
-    binned = materialize(rows.selectExpr("*", *[f"pmod({by}, {_MAX_BINS}L) AS _{name}" for name, by in traits.items()]))
+    binned = rows.selectExpr("*", *[f"pmod({by}, {_MAX_BINS}L) AS _{name}" for name, by in traits.items()])
     histograms = (
         binned.selectExpr(stack(struct(trait=literal(name), bin=f"_{name}") for name in traits))
         .where("bin IS NOT NULL")
@@ -42,9 +42,8 @@ def score_rows(rows: DataFrame, traits: Mapping[str, str]) -> DataFrame:
     return (
         with_overall(binned, histograms, **models)
         .selectExpr(*map(quote, rows.columns), *surprises)
-        .selectExpr(
-            "*", f"{score} AS outlier_score", f"if({score} > 0, array_max(array({reasons})).trait, NULL) AS main_reason"
-        )
+        .selectExpr("*", f"{score} AS outlier_score")
+        .selectExpr("*", f"if(outlier_score > 0, array_max(array({reasons})).trait, NULL) AS main_reason")
     )
 
 
@@ -63,5 +62,5 @@ def score_transactions(transactions: DataFrame) -> DataFrame:
         "product": "floor(log2(_sales))",
         "price": f"if(_sales >= {_MIN_SALES}, floor(2 * log2({price_ratio}) + 0.5), NULL)",
     }
-    scored = score_rows(lookup(transactions, products, ["product_id"]), traits)
+    scored = score_rows(lookup(transactions, materialize(products), ["product_id"]), traits)
     return scored.selectExpr(*transactions.columns, "outlier_score", "main_reason", *[f"{t}_surprise" for t in traits])

@@ -1,6 +1,6 @@
 """Exact profiles of landed text, and rules learned from them.
 
-All columns are profiled in one pass over their cells. Equal values or shapes are counted before the shuffle, so a
+All columns are profiled in one pass over their cells. Equal values are counted before anything else, so a
 dominant one shrinks to a single row. Cells carry their column's number, which is cheaper to hash than its names.
 """
 
@@ -71,11 +71,11 @@ def column_profile(raw: Mapping[str, DataFrame], suite: Suite) -> DataFrame:
 def shape_profile(raw: Mapping[str, DataFrame], suite: Suite) -> DataFrame:
     """The formats that occur in every source column, such as ``9-9-9`` or ``$9.9``, with share and an example."""
     shapes = (
-        _cells(raw, suite)
+        _value_counts(raw, suite, copies="1")
         .where("value IS NOT NULL")
         .selectExpr("*", f"{shape('value')} AS shape")
         .groupBy("column_no", "shape")
-        .agg(*named(row_count="count(*)", example="min(value)"))
+        .agg(*named(row_count="sum(copies)", example="min(value)"))
     )
     # Asking for the example here too makes both sides the same aggregation, which Spark then runs only once.
     return _with_column_totals(shapes, filled_rows="sum(row_count) FILTER (WHERE example IS NOT NULL)").selectExpr(

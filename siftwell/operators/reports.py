@@ -9,7 +9,7 @@ from siftwell import history
 from siftwell.functions.sql import literal, named
 from siftwell.operators.checks import RESULT_COLUMNS
 from siftwell.operators.frames import union_all, union_labelled, with_overall
-from siftwell.operators.joins import lookup
+from siftwell.operators.joins import lookup, measured
 from siftwell.operators.ordered import first_per_key
 from siftwell.operators.volume import DEVIATIONS
 from siftwell.rules import DIMENSIONS
@@ -33,7 +33,7 @@ def _latest(runs: DataFrame) -> DataFrame:
 
 
 def _latest_results(runs: DataFrame, results: DataFrame) -> DataFrame:
-    return with_run(results, _latest(runs), "dataset")
+    return with_run(results, measured(_latest(runs).selectExpr("run_id", "dataset")), "dataset")
 
 
 def latest_runs(runs: DataFrame) -> DataFrame:

@@ -30,9 +30,8 @@ def transactions_with(curation: Curation, parent: str, column: str, *keep: str)
     """The curated transactions with one column of a curated parent, and any ``keep`` columns of their raw rows."""
     key = curation.suite[parent].key
     details = curation.curated(parent).select(key, column)
-    return lookup(
-        curation.curated(TRANSACTIONS.name, *keep), details, [key], sample_from=curation.raw[TRANSACTIONS.name]
-    )
+    transactions = curation.curated(TRANSACTIONS.name, *keep)
+    return lookup(transactions, details, [key], sample_from=curation.raw[TRANSACTIONS.name])
 
 
 def new_warehouse(spark: SparkSession, data_dir: str | None = None, without: tuple[str, ...] = ()) -> Warehouse:

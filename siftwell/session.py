@@ -1,7 +1,7 @@
 """Session setup, shared scratch space and concurrent Spark jobs."""
 
 import tempfile
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime
@@ -29,6 +29,16 @@ def build_session(app_name: str = "siftwell") -> SparkSession:
     )
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
+    """A session like the given one but for some settings, so that one job can change them without affecting others."""
+    session = spark.newSession()
+    initial = session.conf.getAll
+    for key, value in (spark.conf.getAll | dict(settings)).items():
+        if initial.get(key) != value:
+            session.conf.set(key, value)
+    return session
+
+
 def utc_now() -> datetime:
     """The current UTC time without zone: the clock of every job that is not given one."""
     return datetime.now(UTC).replace(tzinfo=None)
@@ -73,7 +83,7 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def _write_and_read(rows: DataFrame, scratch: ScratchFolder) -> DataFrame:
-    rows.write.parquet(scratch.uri)
+    scratch.write(rows)
     return rows.sparkSession.read.schema(rows.schema).parquet(scratch.uri)
 
 

@@ -21,6 +21,8 @@ from siftwell.session import materialize
 
 # A file up to this size is cut up inside one task, with no shuffle. A larger one is read in parallel splits.
 WHOLE_FILE_BYTES = 64 * 2**20
+# What opening a file is taken to cost. Spark assumes 4 MiB, which gives tiny deliveries far too many tasks.
+_OPENING_BYTES = 64 * 2**10
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _RECORD = literal(r'(?:[^"\r\n]++|"[^"]*+"?+|\r(?!\n))++')
@@ -52,13 +54,18 @@ def scan_records(files: DataFrame, tables: Sequence[Table], whole_file_bytes: in
     An accepted record has ``fields``: the values of its table's columns in declared order. A rejected record, and
     every row of a rejected file, has a ``reason`` and its text in ``rejected_text``.
     """
-    whole = files.where(f"length <= {whole_file_bytes}").selectExpr(
-        "source_file", f"regexp_extract_all({_TEXT}, {_RECORD}, 0) AS records"
-    )
+    is_small = f"length <= {whole_file_bytes}"
+    small_bytes, large = files.selectExpr(
+        f"coalesce(sum(length + {_OPENING_BYTES}) FILTER (WHERE {is_small}), 0)",
+        f"collect_list(source_file) FILTER (WHERE NOT {is_small})",
+    ).first()
+    tasks = max(files.sparkSession.sparkContext.defaultParallelism, small_bytes // WHOLE_FILE_BYTES)
+    small = files.where(is_small).coalesce(tasks)
+    whole = small.selectExpr("source_file", f"regexp_extract_all({_TEXT}, {_RECORD}, 0) AS records")
     records = _bind_headers(whole.selectExpr("*", "get(records, 0) AS header"), tables).selectExpr(
         "* EXCEPT (records)", "posexplode_outer(records) AS (record_no, record)"
     )
-    if large := _large_files(files, whole_file_bytes):
+    if large:
         split = materialize(_records_from_splits(files.sparkSession, large))
         headers = _bind_headers(split.where("record_no = 0").selectExpr("source_file", "record AS header"), tables)
         records = union_all([records, lookup(split, headers, ["source_file"])])
@@ -141,10 +148,6 @@ def _bind_headers(files: DataFrame, tables: Sequence[Table]) -> DataFrame:
     )
 
 
-def _large_files(files: DataFrame, whole_file_bytes: int) -> list[str]:
-    return [row.source_file for row in files.where(f"length > {whole_file_bytes}").select("source_file").collect()]
-
-
 def _records_from_splits(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Number the records of files of any size, reading their splits in parallel.
 

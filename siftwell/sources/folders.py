@@ -2,7 +2,7 @@
 
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
@@ -31,6 +31,10 @@ class ScratchFolder(Folder):
     def __init__(self, spark: SparkSession, parent: str):
         super().__init__(spark, f"{parent}/siftwell-scratch-{uuid4().hex}")
 
+    def write(self, rows: DataFrame) -> None:
+        """Store the rows as Parquet. Dictionaries would nearly double the time, for short-lived files."""
+        rows.write.option("parquet.enable.dictionary", "false").parquet(self.uri)
+
     def move_to(self, path: str) -> None:
         if not self._file_system.rename(self._path, self._hadoop_path(path)):
             raise OSError(f"could not move {self.uri} to {path}")

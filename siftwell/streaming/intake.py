@@ -10,7 +10,7 @@ from siftwell.operators.frames import union_all
 from siftwell.operators.row_rules import invalid_rows, valid_rows
 from siftwell.plans.incremental import admit
 from siftwell.plans.ingest import land_files
-from siftwell.session import in_parallel, utc_now
+from siftwell.session import in_parallel, session_with, utc_now
 from siftwell.sources.csv_files import WHOLE_FILE_BYTES, find_files
 from siftwell.sources.folders import Folder
 from siftwell.sources.warehouse import Warehouse
@@ -20,7 +20,10 @@ from siftwell.streaming.batches import batch_label, for_each_batch
 def ingest_stream(warehouse: Warehouse, suite: Suite, landing: str) -> DataStreamWriter:
     """Append each CSV file that arrives below the landing folder to its raw table, exactly once."""
     Folder(warehouse.spark, landing).create()
-    files = find_files(warehouse.spark.readStream, landing)
+    # By default Spark would look up the files of a batch with one task each.
+    listing_tasks = warehouse.spark.sparkContext.defaultParallelism
+    session = session_with(warehouse.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks})
+    files = find_files(session.readStream, landing)
     # A batch is handed over with all its columns, so large files go without their content, to be read in splits.
     is_small = f"length <= {WHOLE_FILE_BYTES}"
     arrivals = union_all([files.where(is_small), files.where(f"NOT {is_small}").drop("content")])

@@ -43,7 +43,7 @@ class Replay:
         """Write one delivery next to the feeds, where no stream sees it yet."""
         parcels = {table: ScratchFolder(self._spark, self._feed_folder) for table in self._raw}
         for table, parcel in parcels.items():
-            self._raw[table].where(span).write.parquet(parcel.uri)
+            parcel.write(self._raw[table].where(span))
         return parcels
 
 

@@ -36,7 +36,11 @@ def series(spark):
     return frame(spark, "key string, place bigint, value bigint", rows)
 
 
-def test_only_keys_that_fill_several_slices_are_hot(skewed):
+def test_a_small_table_has_no_hot_keys(skewed):
+    assert hot_key_lanes(skewed, ["key"]) == {}
+
+
+def test_only_keys_that_fill_several_slices_are_hot(skewed, no_broadcast):
     assert [lanes > 4 for lanes in hot_key_lanes(skewed, ["key"]).values()] == [True, True]
     assert hot_key_lanes(skewed, ["id"]) == {}
 
