@@ -15,10 +15,14 @@ _MIN_SAMPLED_ROWS = 20
 _MIN_SLICES = 64
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of the rows' size, which it derives from file sizes."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the optimizer's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    """Whether the estimated size is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def measured(rows: DataFrame) -> DataFrame:

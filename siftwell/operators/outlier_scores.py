@@ -17,6 +17,8 @@ from siftwell.session import materialize
 _MAX_BINS = 4096
 # A product needs this many sales before its median price means anything.
 _MIN_SALES = 3
+# From this many sales on, all products are equally ordinary, so a best-seller is no outlier.
+_ESTABLISHED_SALES = 8
 
 
 def score_rows(rows: DataFrame, traits: Mapping[str, str]) -> DataFrame:
@@ -59,7 +61,7 @@ def score_transactions(transactions: DataFrame) -> DataFrame:
         "quantity": "coalesce(floor(3 * log2(quantity + 1D)), -1)",
         "hour": "hour(transaction_ts)",
         "payment_method": "xxhash64(payment_method)",
-        "product": "floor(log2(_sales))",
+        "product": f"floor(log2(least(_sales, {_ESTABLISHED_SALES})))",
         "price": f"if(_sales >= {_MIN_SALES}, floor(2 * log2({price_ratio}) + 0.5), NULL)",
     }
     scored = score_rows(lookup(transactions, materialize(products), ["product_id"]), traits)

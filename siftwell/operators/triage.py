@@ -46,24 +46,23 @@ def _lost_children(curation: Curation, link: ForeignKey) -> DataFrame:
     )
 
 
-def failure_rates_by_load(raw: DataFrame, table: Table, deviations: float = 4, min_excess: int = 5) -> DataFrame:
+def failure_rates_by_load(raw: DataFrame, table: Table, deviations: float = 4) -> DataFrame:
     """Each row rule's failures in each load, against the number that its rate in all other loads would give.
 
-    A load ``is_spike`` if it has at least twice that number, ``min_excess`` rows more, and more than so many
-    deviations of counting noise more. The three together keep both tiny and huge loads from false alarms.
+    A load ``is_spike`` if it has at least twice that number, which spares huge loads false alarms, and the excess
+    is more than so many deviations of counting noise, which spares tiny ones.
     """
     failures = [struct(rule_no=str(r.number), failed_rows=f"count_if({flag_name(r)})") for r in table.row_rules]
     # The window holds one row per load.
-    elsewhere = "(sum({0}) OVER (PARTITION BY rule_no) - {0})".format
-    excess = "(failed_rows - expected_rows)"
-    is_spike = f"{excess} >= greatest(expected_rows, {min_excess}) AND {excess} > {deviations} * sqrt(expected_rows)"
+    all_loads = "OVER (PARTITION BY rule_no)"
+    rate_elsewhere = f"try_divide(sum(failed_rows) {all_loads} - failed_rows, sum(total_rows) {all_loads} - total_rows)"
+    # Twice the square root of a count has a deviation of about 1, even if the count is small.
+    beyond_noise = f"2 * (sqrt(failed_rows) - sqrt(expected_rows)) > {deviations}"
     return (
         with_failure_flags(raw, table.row_rules)
         .groupBy("_loaded_at")
         .agg(*named(total_rows="count(*)", failures=f"array({', '.join(failures)})"))
         .selectExpr("_loaded_at", "inline(failures)", "total_rows")
-        .selectExpr(
-            "*", f"total_rows * try_divide({elsewhere('failed_rows')}, {elsewhere('total_rows')}) AS expected_rows"
-        )
-        .selectExpr("*", f"({is_spike}) IS TRUE AS is_spike")
+        .selectExpr("*", f"total_rows * {rate_elsewhere} AS expected_rows")
+        .selectExpr("*", f"(failed_rows >= 2 * expected_rows AND {beyond_noise}) IS TRUE AS is_spike")
     )

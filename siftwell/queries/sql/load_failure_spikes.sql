@@ -9,6 +9,5 @@ compared AS (
         WHERE other.rule_no = counted.rule_no AND other._loaded_at != counted._loaded_at) AS expected_rows
     FROM counted
 )
-SELECT *, coalesce(failed_rows >= 2 * expected_rows AND failed_rows >= expected_rows + 5
-    AND failed_rows > expected_rows + 4 * sqrt(expected_rows), false) AS is_spike
+SELECT *, coalesce(failed_rows >= 2 * expected_rows AND sqrt(failed_rows) > sqrt(expected_rows) + 2, false) AS is_spike
 FROM compared

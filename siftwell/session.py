@@ -14,8 +14,6 @@ from siftwell.sources.folders import ScratchFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def build_session(app_name: str = "siftwell") -> SparkSession:
     """A session for the command line. Master, sizes and the shared folder come from ``spark-submit``."""
@@ -23,7 +21,6 @@ def build_session(app_name: str = "siftwell") -> SparkSession:
         SparkSession.builder.appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.streaming.stateStore.providerClass", _STATE_ON_DISK)
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )

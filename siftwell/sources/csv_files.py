@@ -8,16 +8,15 @@ mark and empty lines are skipped, an empty field is null, and nothing is trimmed
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter
 from pyspark.sql.streaming import DataStreamReader
 
-from siftwell.functions.sql import literal, named
+from siftwell.functions.sql import literal
 from siftwell.functions.text import ascii_lower
 from siftwell.model import Table
 from siftwell.operators.frames import union_all
 from siftwell.operators.joins import lookup
-from siftwell.operators.ordered import with_running_sums
-from siftwell.session import materialize
+from siftwell.sources.csv_splits import has_unpaired_quote, records_from_splits
 
 # A file up to this size is cut up inside one task, with no shuffle. A larger one is read in parallel splits.
 WHOLE_FILE_BYTES = 64 * 2**20
@@ -66,16 +65,15 @@ def scan_records(files: DataFrame, tables: Sequence[Table], whole_file_bytes: in
         "* EXCEPT (records)", "posexplode_outer(records) AS (record_no, record)"
     )
     if large:
-        split = materialize(_records_from_splits(files.sparkSession, large))
-        headers = _bind_headers(split.where("record_no = 0").selectExpr("source_file", "record AS header"), tables)
-        records = union_all([records, lookup(split, headers, ["source_file"])])
+        split_records, headers = records_from_splits(files.sparkSession, large)
+        records = union_all([records, lookup(split_records, _bind_headers(headers, tables), ["source_file"])])
 
     widest = max(len(table.fields) for table in tables)
     values = ", ".join(f"nullif(get(cells, get(positions, {place})), '')" for place in range(widest))
     reason = f"""CASE
         WHEN file_reason IS NOT NULL THEN file_reason
         WHEN record_no = 0 THEN NULL
-        WHEN {_quote_count("record")} % 2 = 1 THEN 'unclosed quote'
+        WHEN {has_unpaired_quote("record")} THEN 'unclosed quote'
         WHEN size(cells) != width THEN size(cells) || ' fields instead of ' || width END"""
     return (
         records.selectExpr("*", f"{_split_fields('record')} AS cells")
@@ -108,10 +106,6 @@ def header_drift(files: DataFrame, tables: Sequence[Table]) -> DataFrame:
     )
 
 
-def _quote_count(text: str) -> str:
-    return f"""(octet_length({text}) - octet_length(replace({text}, '"', '')))"""
-
-
 def _split_fields(record: str) -> str:
     unquoted = """if(field LIKE '"%"', replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
     quoted = f"transform(regexp_extract_all(',' || {record}, {_FIELD}, 1), field -> {unquoted})"
@@ -146,43 +140,3 @@ def _bind_headers(files: DataFrame, tables: Sequence[Table]) -> DataFrame:
         f"""CASE WHEN header IS NULL THEN 'empty file'
                  WHEN size({missing}) > 0 THEN 'header lacks ' || array_join({missing}, ', ') END AS file_reason""",
     )
-
-
-def _records_from_splits(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Number the records of files of any size, reading their splits in parallel.
-
-    A line starts a record exactly if an even number of quotes precedes it in its file. That and the record's
-    number are running sums, with the splits as their blocks.
-    """
-    lines = spark.read.text(paths, lineSep="\n").selectExpr(
-        "url_decode(replace(_metadata.file_path, '+', '%2B')) AS source_file",
-        "_metadata.file_block_start AS split_start",
-        "monotonically_increasing_id() AS line_no",
-        "value AS line",
-        f"{_quote_count('value')} AS quotes",
-    )
-    marked = materialize(
-        with_running_sums(lines, ["source_file"], ["line_no"], ["quotes"], "split_start")
-        .selectExpr(
-            "source_file",
-            "split_start",
-            "line_no",
-            r"if(running_quotes % 2 = 0, regexp_replace(line, r'\r\z', ''), line) AS line",
-            "1 - (running_quotes - quotes) % 2 AS starts",
-            "running_quotes % 2 = 0 AS ends",
-        )
-        .where("starts = 0 OR line != ''")
-    )
-    numbered = with_running_sums(marked, ["source_file"], ["line_no"], ["starts"], "split_start").selectExpr(
-        "*", "running_starts - 1 AS record_no"
-    )
-    single_lines = numbered.where("starts = 1 AND ends AND record_no > 0")
-    # The filler gives a file of nothing but empty lines a null header.
-    fillers = spark.createDataFrame([(path, 0) for path in paths], "source_file string, record_no bigint")
-    joined = "nullif(array_join(sort_array(collect_list((split_start, line_no, line))).line, '\\n'), '')"
-    assembled = (
-        union_all([numbered.where("starts = 0 OR NOT ends OR record_no = 0"), fillers])
-        .groupBy("source_file", "record_no")
-        .agg(*named(record=joined))
-    )
-    return union_all([single_lines.selectExpr("source_file", "record_no", "line AS record"), assembled])

@@ -6,8 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from siftwell.model import Table
+from siftwell.session import session_with
 from siftwell.sources.warehouse import Warehouse
 
+_MIN_STATE_STORES = 4
+_BYTES_PER_STATE_STORE = 256 * 2**20
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def sized_for_state(spark: SparkSession, state_bytes: int = 0) -> SparkSession:
+    """A session for reading a stream whose state will be about this large; by default, bounded by the calendar.
+
+    Every shuffle partition keeps a state store and commits it in each batch, so a setting meant for large joins
+    would drown a small state in files. A large state is kept on disk. Both choices are fixed at the first start.
+    """
+    stores = max(_MIN_STATE_STORES, state_bytes // _BYTES_PER_STATE_STORE)
+    on_disk = {"spark.sql.streaming.stateStore.providerClass": _ROCKSDB} if stores > _MIN_STATE_STORES else {}
+    return session_with(spark, {"spark.sql.shuffle.partitions": stores, **on_disk})
+
 
 def read_raw_stream(spark: SparkSession, feed_folder: str, table: Table) -> DataFrame:
     """The rows of the Parquet files that arrive below ``<feed folder>/raw_<table>``, in the declared raw schema."""

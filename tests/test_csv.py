@@ -1,4 +1,4 @@
-"""Reading, landing and writing CSV files."""
+"""Reading, landing and writing CSV files. The files are made up for the tests, some broken on purpose."""
 
 from datetime import datetime
 

@@ -9,7 +9,7 @@ from siftwell.functions.times import HOUR
 from siftwell.queries.streams import stream_ingest_csv
 from siftwell.shop import CUSTOMERS, SHOP, TRANSACTIONS
 from siftwell.streaming import intake, monitors
-from siftwell.streaming.batches import catch_up, read_raw_stream
+from siftwell.streaming.batches import catch_up, read_raw_stream, sized_for_state
 from siftwell.streaming.late_parents import LateParentWatch
 from tests.builders import LOADED_AT, raw_table
 from tests.comparison import assert_rows, rows_of
@@ -79,7 +79,8 @@ def test_each_row_is_routed_once_although_its_batch_runs_twice(warehouse, feed,
     assert_rows(warehouse.read(TRANSACTIONS.quarantine_name).select("_seq", "failed_rules"), [(2, [23, 31])])
 
 
-def test_copies_in_different_batches_fail_uniqueness(warehouse, feed, crash_and_resume):
+def test_copies_in_different_batches_fail_uniqueness(spark, warehouse, tmp_path, crash_and_resume):
+    feed = Feed(sized_for_state(spark, state_bytes=3 * 2**29), tmp_path, TRANSACTIONS)
     job = monitors.check_stream(warehouse, TRANSACTIONS, feed.stream, "live")
 
     def uniqueness():
@@ -91,6 +92,8 @@ def test_copies_in_different_batches_fail_uniqueness(warehouse, feed, crash_and_
     feed.deliver({}, {"transaction_id": None})
     crash_and_resume(job, "live")
     assert uniqueness() == (4, 2)
+    assert len(list(tmp_path.glob("warehouse/checkpoints/live/state/0/[0-9]*"))) == 6
+    assert "RocksDB" in (tmp_path / "warehouse/checkpoints/live/offsets/0").read_text()
 
 
 def test_a_flag_is_withdrawn_when_late_rows_fill_the_day(warehouse, feed, crash_and_resume):
