@@ -6,27 +6,33 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from siftwell import history
 from siftwell.functions.sql import named
 from siftwell.model import Suite
-from siftwell.operators.curation import curation_funnel, text_columns
+from siftwell.operators.curation import curation_funnel
 from siftwell.operators.defects import with_copies
 from siftwell.operators.frames import row_counts
 from siftwell.operators.synthetic import ShopSize, dirty_shop
-from siftwell.plans import curation, dashboard, ingest, maintenance, merge, refresh, validation
+from siftwell.plans import curation, dashboard, incremental, ingest, maintenance, merge, refresh, validation
 from siftwell.queries.catalogue import QUERIES, with_settings
 from siftwell.session import build_session, utc_now
 from siftwell.shop import SHOP
 from siftwell.sources.csv_files import csv_writer
 from siftwell.sources.warehouse import Warehouse
-from siftwell.streaming.batches import catch_up
-from siftwell.streaming.intake import ingest_stream
+from siftwell.streaming import intake, monitors
+from siftwell.streaming.batches import catch_up, read_raw_stream, sized_for_state
 
 _OPTIONS = {
     "report": {"choices": dashboard.REPORTS},
     "query": {"nargs": "?", "choices": QUERIES, "metavar": "name", "help": "leave it out to list the queries"},
+    "stream": {"choices": ("quarantine", "curate", "checks", "volume")},
+    "number": {"type": int, "help": "the increment's number, rising in load order"},
+    "--rows": {"required": True, "help": "warehouse or folder with the increment's raw tables"},
+    "--feed": {"required": True, "help": "folder in which Parquet files arrive below raw_<table>"},
+    "--table": {"help": "which table's feed (default: the one whose volume the suite watches)"},
+    "--state-gib": {"type": int, "default": 1, "help": "expected size of all keys, for checks (default: %(default)s)"},
     "--set": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "a keyword argument of the query"},
     "--save-as": {"help": "table of the warehouse to replace with the whole result"},
     "--landing": {"required": True, "help": "folder of CSV files, each named after its table or in a folder that is"},
@@ -70,7 +76,7 @@ def _ingest(job: _Job) -> DataFrame:
 
 def _ingest_new(job: _Job) -> DataFrame:
     """Append the CSV files that have arrived since the last call to the raw tables."""
-    catch_up(ingest_stream(job.warehouse, job.suite, job.options.landing))
+    catch_up(intake.ingest_stream(job.warehouse, job.suite, job.options.landing))
     return ingest.landing_summary(job.warehouse, job.suite)
 
 
@@ -115,6 +121,33 @@ def _quarantine(job: _Job) -> DataFrame:
     return row_counts({name: job.warehouse.read(name) for name in names})
 
 
+def _increment(job: _Job) -> DataFrame:
+    """Merge one numbered increment of raw rows into the curated tables, unless that is already done."""
+    new_rows = Warehouse(job.warehouse.spark, job.options.rows).raw_layer(job.suite)
+    incremental.apply_increment(job.warehouse, job.suite, job.options.number, new_rows)
+    return row_counts(job.warehouse.curated_layer(job.suite))
+
+
+def _stream(job: _Job) -> None:
+    """Run a streaming job over what has arrived in a feed of raw rows since its last call."""
+    warehouse, table = job.warehouse, job.suite[job.options.table or job.suite.volume.table]
+
+    def feed(session: SparkSession = warehouse.spark) -> DataFrame:
+        return read_raw_stream(session, job.options.feed, table)
+
+    match job.options.stream:
+        case "quarantine":
+            catch_up(intake.quarantine_stream(warehouse, table, feed()))
+        case "curate":
+            catch_up(intake.curation_stream(warehouse, job.suite, table, feed()))
+        case "checks":
+            rows = feed(sized_for_state(warehouse.spark, job.options.state_gib * 2**30))
+            catch_up(monitors.check_stream(warehouse, table, rows, f"live_{table.name}_results"))
+        case "volume":
+            rows, time = feed(sized_for_state(warehouse.spark)), table[job.suite.volume.column]
+            catch_up(monitors.volume_stream(warehouse, rows, time, f"live_{table.name}_volume"))
+
+
 def _merge(job: _Job) -> DataFrame:
     """Upsert the CSV files in the landing folder into the curated tables."""
     export = Warehouse(job.warehouse.spark, f"{job.warehouse.root}/merged_export")
@@ -125,9 +158,8 @@ def _merge(job: _Job) -> DataFrame:
 
 def _export(job: _Job) -> None:
     """Write the curated tables as CSV."""
-    curated = job.warehouse.curated_layer(job.suite)
-    as_text = {table.name: text_columns(curated[table.name], table) for table in job.suite.tables}
-    print(*ingest.export_tables(Warehouse(job.warehouse.spark, job.options.output), as_text), sep="\n")
+    destination = Warehouse(job.warehouse.spark, job.options.output)
+    print(*ingest.export_tables(destination, job.suite, job.warehouse.curated_layer(job.suite)), sep="\n")
 
 
 def _publish(job: _Job) -> DataFrame:
@@ -176,6 +208,8 @@ _COMMANDS: dict[str, tuple[Callable[[_Job], DataFrame | None], tuple[str, ...]]]
     "run": (_run, ("--landing", "--clock")),
     "bootstrap": (_bootstrap, ("--landing",)),
     "quarantine": (_quarantine, ()),
+    "increment": (_increment, ("number", "--rows")),
+    "stream": (_stream, ("stream", "--feed", "--table", "--state-gib")),
     "merge": (_merge, ("--landing",)),
     "export": (_export, ("--output",)),
     "publish": (_publish, ()),

@@ -124,10 +124,11 @@ class VolumeWatch:
 
 @dataclass(frozen=True)
 class Suite:
-    """Tables that are validated and curated together, parents before children."""
+    """Tables that are looked after together, parents before children, and the delimiter of their CSV files."""
 
     tables: tuple[Table, ...]
     volume: VolumeWatch
+    delimiter: str = ","
 
     def __post_init__(self) -> None:
         numbers = [rule.number for rule in self.rules]

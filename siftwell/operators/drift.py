@@ -3,11 +3,10 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from siftwell.functions.numbers import money_range
 from siftwell.functions.sql import literal, named, quote
-from siftwell.operators.frames import cells, union_all
+from siftwell.operators.frames import cells, union_all, with_totals_per
 from siftwell.operators.ordered import with_running_sums
 
 PSI_LIMIT = 0.1
@@ -32,9 +31,8 @@ def population_stability(rows: DataFrame, columns: Sequence[str], is_current: st
     earlier = "((before + 0.5D) / (baseline_rows + 0.5D * classes))"
     recent = "((after + 0.5D) / (current_rows + 0.5D * classes))"
     comparable = "before + after > 0 AND baseline_rows > 0 AND current_rows > 0"
-    # The broadcast side has one row per listed column.
     return (
-        classes.join(F.broadcast(classes.groupBy("column_name").agg(*named(**totals))), "column_name")
+        with_totals_per(classes, "column_name", **totals)
         .groupBy("column_name", *totals)
         .agg(*named(psi=f"sum(if({comparable}, ({recent} - {earlier}) * ln({recent} / {earlier}), NULL))"))
         .selectExpr("*", f"psi > {PSI_LIMIT} AS drifted")

@@ -4,9 +4,10 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from siftwell.functions.sql import literal, quote, stack, struct
+from siftwell.functions.sql import literal, named, quote, stack, struct
 
 
 def empty_frame(spark: SparkSession, schema: str | StructType) -> DataFrame:
@@ -41,3 +42,12 @@ def with_overall(rows: DataFrame, source: DataFrame | None = None, /, **aggregat
     """Add aggregates over all of ``source`` (by default the rows themselves) to every row, as a scalar subquery."""
     overall = (rows if source is None else source).selectExpr(f"{struct(**aggregates)} AS _overall").scalar()
     return rows.withColumn("_overall", overall).selectExpr("* EXCEPT (_overall)", "_overall.*")
+
+
+def with_totals_per(rows: DataFrame, declared: str, **aggregates: str) -> DataFrame:
+    """Add each group's aggregates to its rows without bringing a group into one task.
+
+    The column ``declared`` must name a rule, a column or the like. There are then as few groups as declarations,
+    whatever the size of the data, which is what allows the broadcast.
+    """
+    return rows.join(F.broadcast(rows.groupBy(declared).agg(*named(**aggregates))), declared)

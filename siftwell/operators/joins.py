@@ -1,12 +1,12 @@
 """Many-to-one joins that stay balanced when one key holds a large share of the rows."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siftwell.functions.sql import names
+from siftwell.functions.sql import names, quote
 from siftwell.session import materialize
 
 _SAMPLE_SHARE = 0.01
@@ -62,13 +62,15 @@ def lookup(
 ) -> DataFrame:
     """Join rows to a table that has one row per key, or any number for a semi or anti join.
 
-    A table that passes Spark's size check is broadcast. Beyond that size, the rows of each hot key are
-    salted over several lanes and its table row is copied to each. Hot keys are looked for in ``sample_from``,
-    which should be the stored table behind ``rows`` if those are costly to compute.
+    A table that passes Spark's size check is broadcast. Beyond that size, the rows of each hot key are salted over
+    several lanes and its table row is copied to each. Hot keys are looked for in ``sample_from``, which should be
+    the stored table behind ``rows`` if those are costly to compute.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
-    keys = list(keys)
+    keys, row_types, table_types = list(keys), dict(rows.dtypes), dict(table.dtypes)
+    if any((row_types[key] == "string") != (table_types[key] == "string") for key in keys):
+        raise TypeError(f"the keys {', '.join(keys)} are text on one side only")
     if fits_broadcast(table):
         # Without the hint, adaptive execution may go back to a shuffle, and that one would not be salted.
         return rows.join(F.broadcast(table), keys, how)
@@ -78,12 +80,17 @@ def lookup(
     if not hot:
         return rows.join(table, keys, how)
 
-    key_hash = f"xxhash64({names(keys)})"
-    hashes = ", ".join(f"{value}L" for value in hot)
-    lanes_by_hash = ", ".join(f"{value}L, {count}" for value, count in hot.items())
-    lanes = f"if({key_hash} IN ({hashes}), map({lanes_by_hash})[{key_hash}], 1)"
     # Unlike a random salt, the partition id is the same when a task is retried. Unlike a hash of the row, it also
     # separates identical copies.
-    salted = rows.selectExpr("*", f"pmod(spark_partition_id(), {lanes}) AS _lane")
-    copied = table.selectExpr("*", f"explode(sequence(0, {lanes} - 1)) AS _lane")
+    salted = rows.selectExpr("*", f"pmod(spark_partition_id(), {_lanes(hot, names(keys))}) AS _lane")
+    # Equal numbers of different types have different hashes.
+    table_keys = ", ".join(f"try_cast({quote(key)} AS {row_types[key]})" for key in keys)
+    copied = table.selectExpr("*", f"explode(sequence(0, {_lanes(hot, table_keys)} - 1)) AS _lane")
     return salted.join(copied, [*keys, "_lane"], how).drop("_lane")
+
+
+def _lanes(hot: Mapping[int, int], keys: str) -> str:
+    """The expression for a key's number of lanes. The set test spares all other keys the search of the map."""
+    hashes = ", ".join(f"{key_hash}L" for key_hash in hot)
+    lanes_by_hash = ", ".join(f"{key_hash}L, {lanes}" for key_hash, lanes in hot.items())
+    return f"if(xxhash64({keys}) IN ({hashes}), map({lanes_by_hash})[xxhash64({keys})], 1)"

@@ -8,12 +8,11 @@ from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from siftwell.functions.sql import literal, named, names
 from siftwell.functions.text import shape
 from siftwell.model import Suite
-from siftwell.operators.frames import union_all
+from siftwell.operators.frames import union_all, with_totals_per
 
 
 def _declared(suite: Suite) -> list[tuple[str, str]]:
@@ -47,11 +46,6 @@ def _value_counts(raw: Mapping[str, DataFrame], suite: Suite, **weights: str) ->
     return union_all([weighted, every_column]).groupBy("column_no", "value").agg(*sums)
 
 
-def _with_column_totals(rows: DataFrame, **totals: str) -> DataFrame:
-    # The broadcast side has one row per declared column, whatever the size of the data.
-    return rows.join(F.broadcast(rows.groupBy("column_no").agg(*named(**totals))), "column_no")
-
-
 def column_profile(raw: Mapping[str, DataFrame], suite: Suite) -> DataFrame:
     """Nulls, blanks, distinct values, lengths and the most common value of every source column."""
     profile = {
@@ -78,7 +72,8 @@ def shape_profile(raw: Mapping[str, DataFrame], suite: Suite) -> DataFrame:
         .agg(*named(row_count="sum(copies)", example="min(value)"))
     )
     # Asking for the example here too makes both sides the same aggregation, which Spark then runs only once.
-    return _with_column_totals(shapes, filled_rows="sum(row_count) FILTER (WHERE example IS NOT NULL)").selectExpr(
+    filled_rows = "sum(row_count) FILTER (WHERE example IS NOT NULL)"
+    return with_totals_per(shapes, "column_no", filled_rows=filled_rows).selectExpr(
         *_column_names(suite), "shape", "row_count", "row_count / filled_rows AS row_share", "example"
     )
 
@@ -90,7 +85,7 @@ def likely_foreign_keys(raw: Mapping[str, DataFrame], suite: Suite, min_share: f
     so no two columns are ever joined.
     """
     counts = _value_counts(raw, suite, copies="1").where("value IS NOT NULL")
-    counts = _with_column_totals(counts, filled_rows="sum(copies)", uniqueness="count(*) / sum(copies)")
+    counts = with_totals_per(counts, "column_no", filled_rows="sum(copies)", uniqueness="count(*) / sum(copies)")
     # A value has at most one row per declared column here.
     parents = f"collect_list(if(uniqueness >= {min_share}, column_no, NULL)) OVER (PARTITION BY value) AS parents"
     return (
@@ -136,7 +131,7 @@ def suggest_rules(
         test_outside=f"if({is_closed}, test_rows - test_nulls - sum(tested) {common}, 0)",
     )
     return (
-        _with_column_totals(counts, **totals)
+        with_totals_per(counts, "column_no", **totals)
         .groupBy("column_no", *totals)
         .agg(*learned)
         .selectExpr(

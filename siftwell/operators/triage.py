@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from siftwell.functions.sql import literal, named, quote, struct
 from siftwell.model import LOAD_ORDER, Table
 from siftwell.operators.curation import Curation, parent_keys
-from siftwell.operators.frames import union_all
+from siftwell.operators.frames import union_all, with_totals_per
 from siftwell.operators.ordered import first_per_key
 from siftwell.operators.row_rules import flag_name, invalid_rows, with_failed_rules, with_failure_flags
 from siftwell.rules import ForeignKey
@@ -28,9 +28,7 @@ def rule_impact(curation: Curation) -> DataFrame:
         for table in tables
     ]
     losses = [_lost_children(curation, link) for table in tables for link in table.foreign_keys]
-    costs = named(
-        invalid_rows="count(causes)", sole_cause_rows="count_if(causes = 1)", lost_children="sum(children)"
-    )
+    costs = named(invalid_rows="count(causes)", sole_cause_rows="count_if(causes = 1)", lost_children="sum(children)")
     return union_all(failures + losses).groupBy("rule_no", "table_name").agg(*costs)
 
 
@@ -53,16 +51,17 @@ def failure_rates_by_load(raw: DataFrame, table: Table, deviations: float = 4) -
     is more than so many deviations of counting noise, which spares tiny ones.
     """
     failures = [struct(rule_no=str(r.number), failed_rows=f"count_if({flag_name(r)})") for r in table.row_rules]
-    # The window holds one row per load.
-    all_loads = "OVER (PARTITION BY rule_no)"
-    rate_elsewhere = f"try_divide(sum(failed_rows) {all_loads} - failed_rows, sum(total_rows) {all_loads} - total_rows)"
-    # Twice the square root of a count has a deviation of about 1, even if the count is small.
-    beyond_noise = f"2 * (sqrt(failed_rows) - sqrt(expected_rows)) > {deviations}"
-    return (
+    per_load = (
         with_failure_flags(raw, table.row_rules)
         .groupBy("_loaded_at")
         .agg(*named(total_rows="count(*)", failures=f"array({', '.join(failures)})"))
         .selectExpr("_loaded_at", "inline(failures)", "total_rows")
-        .selectExpr("*", f"total_rows * {rate_elsewhere} AS expected_rows")
+    )
+    rate_elsewhere = "try_divide(all_failed - failed_rows, all_rows - total_rows)"
+    # Twice the square root of a count has a deviation of about 1, even if the count is small.
+    beyond_noise = f"2 * (sqrt(failed_rows) - sqrt(expected_rows)) > {deviations}"
+    return (
+        with_totals_per(per_load, "rule_no", all_failed="sum(failed_rows)", all_rows="sum(total_rows)")
+        .selectExpr(*per_load.columns, f"total_rows * {rate_elsewhere} AS expected_rows")
         .selectExpr("*", f"(failed_rows >= 2 * expected_rows AND {beyond_noise}) IS TRUE AS is_spike")
     )

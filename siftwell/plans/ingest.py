@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from siftwell.functions.sql import literal, named, quote
 from siftwell.model import Suite, Table
+from siftwell.operators.curation import text_columns
 from siftwell.operators.frames import row_counts, union_all
 from siftwell.operators.joins import lookup
 from siftwell.operators.ordered import with_running_sums
@@ -41,7 +42,7 @@ def land_files(
     used_seq = 0 if append_as is None else _last_seq(warehouse)
     # The files are parsed once. With a column per table, each write below reads only its own table's values.
     by_table = [f"if(table_name = {literal(t.name)}, fields, NULL) AS {quote(t.raw_name)}" for t in suite.tables]
-    with staged(scan_records(files, suite.tables).selectExpr("* EXCEPT (fields)", *by_table)) as records:
+    with staged(scan_records(files, suite).selectExpr("* EXCEPT (fields)", *by_table)) as records:
         listed = store(LANDED_FILES, _list_files(records, used_seq))
         origins = listed.selectExpr("source_file", "file_id", "last_seq - record_count AS seq_before")
         rejected = records.where("reason IS NOT NULL").select("source_file", "record_no", "reason", "rejected_text")
@@ -106,7 +107,7 @@ def landing_summary(warehouse: Warehouse, suite: Suite) -> DataFrame:
     return union_all([sizes, warehouse.read(LANDED_FILES, LANDED_FILES_SCHEMA)]).groupBy("table_name").agg(*summary)
 
 
-def export_tables(destination: Warehouse, tables: Mapping[str, DataFrame]) -> list[str]:
-    """Replace one folder of CSV files per table of text, and return the new folders."""
-    writes = [partial(destination.save, name, csv_writer(rows)) for name, rows in tables.items()]
-    return in_parallel(destination.spark, writes)
+def export_tables(destination: Warehouse, suite: Suite, curated: Mapping[str, DataFrame]) -> list[str]:
+    """Replace one folder of CSV files per curated table, and return the new folders."""
+    writers = {t.name: csv_writer(text_columns(curated[t.name], t), suite.delimiter) for t in suite.tables}
+    return in_parallel(destination.spark, [partial(destination.save, name, writer) for name, writer in writers.items()])

@@ -1,5 +1,6 @@
 """Ready-made queries for the shop suite. Each takes a session and a warehouse or other folder of Parquet tables.
 
-The folder is only read. A query that stores tables puts them in a new warehouse in the shared checkpoint folder
-and returns what it reads back. Clocks, cut-off dates and limits are keyword arguments.
+The folder is only read. A query that stores tables returns what it reads back from them. They lie in the shared
+checkpoint folder until the application ends; to keep them, use the same job in ``plans`` or, where a query has it,
+``output_dir``. Clocks, cut-off dates and limits are keyword arguments too.
 """

@@ -55,6 +55,8 @@ def with_settings(name: str, settings: Mapping[str, str]) -> Query:
 
 def _read_like(default: object, text: str) -> object:
     match default:
+        case None:
+            return text
         case bool():
             return text.lower() in ("true", "yes", "1")
         case date():

@@ -12,7 +12,7 @@ from siftwell.operators.row_rules import valid_rows
 from siftwell.queries.inputs import RAW_CLOCK
 from siftwell.rules import Custom, ForeignKey, Fresh, InDomain, NullShare, Positive, Required, Rule, Time, Unique
 from siftwell.shop import SHOP
-from siftwell.sources.rule_table import RULE_SCHEMA, RULE_TABLE, rule_table_outcomes
+from siftwell.sources.rule_table import RULE_SCHEMA, RULE_TABLE, load_rules
 from siftwell.sources.tables import RawLayer, read_raw, read_table
 
 FORMAT_RULES = (
@@ -110,4 +110,7 @@ def check_custom_rules(spark: SparkSession, data_dir: str, *, rules: Sequence[Cu
 def validate_from_rule_table(spark: SparkSession, data_dir: str, *, clock: datetime = RAW_CLOCK) -> DataFrame:
     """The outcome of every enabled rule in the steward's table. A rule that cannot be run is an error, not a pass."""
     rule_table = read_table(spark, data_dir, RULE_TABLE, RULE_SCHEMA)
-    return rule_table_outcomes(rule_table, SHOP, RawLayer(spark, data_dir, SHOP), clock)
+    results = checks.validate(RawLayer(spark, data_dir, SHOP), load_rules(rule_table, SHOP), clock)
+    outcome = "CASE passed WHEN true THEN 'passed' WHEN false THEN 'failed' ELSE 'error' END AS outcome"
+    judged = rule_table.where("enabled").join(results, F.expr("rule_id = rule_no"), "left")
+    return judged.selectExpr("rule_id", outcome, "total_rows", "failed_rows")

@@ -74,10 +74,10 @@ def build_curated_layer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_curation(
-    spark: SparkSession, data_dir: str, *, cutoffs: Sequence[datetime] = MONTHLY_CUTOFFS
+    spark: SparkSession, data_dir: str, *, cutoffs: Sequence[datetime] = MONTHLY_CUTOFFS, output_dir: str | None = None
 ) -> DataFrame:
     """Curate the loads increment by increment; return the transactions with when each arrived and was admitted."""
-    warehouse, raw = new_warehouse(spark), RawLayer(spark, data_dir, SHOP)
+    warehouse, raw = new_warehouse(spark, output_dir=output_dir), RawLayer(spark, data_dir, SHOP)
     for number, span in enumerate(spans("_loaded_at", cutoffs), start=1):
         apply_increment(warehouse, SHOP, number, {name: rows.where(span) for name, rows in raw.items()})
     return warehouse.read(TRANSACTIONS.curated_name)
@@ -97,16 +97,17 @@ def quarantine_invalid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def repair_and_replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def repair_and_replay_quarantine(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Try safe repairs on the invalid transactions and report for each what was repaired and what still fails."""
-    judged = replay_quarantine(new_warehouse(spark, data_dir), TRANSACTIONS, TRANSACTION_REPAIRS)
+    warehouse = new_warehouse(spark, data_dir, output_dir=output_dir)
+    judged = replay_quarantine(warehouse, TRANSACTIONS, TRANSACTION_REPAIRS)
     time = f"{TRANSACTIONS['transaction_ts'].parsed} AS transaction_ts"
     return judged.selectExpr("_seq", "repaired_columns", "failed_rules", "recovered", time)
 
 
-def inject_defects(spark: SparkSession, data_dir: str, *, seed: int = 42) -> DataFrame:
+def inject_defects(spark: SparkSession, data_dir: str, *, seed: int = 42, output_dir: str | None = None) -> DataFrame:
     """Store a dirty raw copy of the curated transactions, and return each with the defects that hit it."""
-    curation, warehouse = shop_curation(spark, data_dir), new_warehouse(spark)
+    curation, warehouse = shop_curation(spark, data_dir), new_warehouse(spark, output_dir=output_dir)
     no_customer, no_product = (defects.unused_key(curation.raw[t.name], t.key) for t in (CUSTOMERS, PRODUCTS))
     planned = [
         defects.orphan_key("orphan_customer", 0.03, "customer_id", no_customer),

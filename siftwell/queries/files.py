@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from siftwell.operators.curation import text_columns
 from siftwell.plans.ingest import export_tables, ingest, landing_summary
 from siftwell.plans.merge import merge_export
 from siftwell.queries.inputs import (
@@ -27,7 +26,7 @@ def _landed_export(spark: SparkSession, data_dir: str) -> Warehouse:
 
 
 def _accepted_records(spark: SparkSession, folders: str | list[str]) -> DataFrame:
-    return scan_records(find_files(spark.read, folders), SHOP.tables).where("record_no > 0 AND reason IS NULL")
+    return scan_records(find_files(spark.read, folders), SHOP).where("record_no > 0 AND reason IS NULL")
 
 
 def scan_csv_as_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,14 +42,13 @@ def ingest_csv_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered files whose header has missing, extra or reordered columns."""
-    return header_drift(read_export(spark, data_dir).select("file_id", "table_name", "csv_text"), SHOP.tables)
+    return header_drift(read_export(spark, data_dir).select("file_id", "table_name", "csv_text"), SHOP)
 
 
 def export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the curated tables as CSV and return the records as they read back."""
-    curation = shop_curation(spark, data_dir)
-    as_text = {table.name: text_columns(curation.curated(table.name), table) for table in SHOP.tables}
-    records = _accepted_records(spark, export_tables(new_warehouse(spark), as_text))
+    folders = export_tables(new_warehouse(spark), SHOP, shop_curation(spark, data_dir).layer())
+    records = _accepted_records(spark, folders)
     return records.selectExpr("table_name", "fields[0] AS business_key", "fields")
 
 

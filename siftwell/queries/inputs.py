@@ -34,9 +34,11 @@ def transactions_with(curation: Curation, parent: str, column: str, *keep: str)
     return lookup(transactions, details, [key], sample_from=curation.raw[TRANSACTIONS.name])
 
 
-def new_warehouse(spark: SparkSession, data_dir: str | None = None, without: tuple[str, ...] = ()) -> Warehouse:
-    """A new warehouse in the shared folder: empty, or a copy of the folder's tables except those named."""
-    return Warehouse(spark, work_folder(spark, "warehouse"), source=data_dir, without=without)
+def new_warehouse(
+    spark: SparkSession, data_dir: str | None = None, without: tuple[str, ...] = (), output_dir: str | None = None
+) -> Warehouse:
+    """The warehouse that a query writes to: empty, or a copy of the folder's tables except those named."""
+    return Warehouse(spark, output_dir or work_folder(spark), source=data_dir, without=without)
 
 
 def curated_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
@@ -53,6 +55,6 @@ def read_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unpacked_export(spark: SparkSession, data_dir: str) -> str:
     """A new landing folder that holds the export as CSV files."""
-    landing = work_folder(spark, "landing")
+    landing = work_folder(spark)
     unpack_export(read_export(spark, data_dir), SHOP, landing)
     return landing

@@ -25,9 +25,11 @@ def value_shape_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.shape_profile(RawLayer(spark, data_dir, SHOP), SHOP)
 
 
-def suggest_rules(spark: SparkSession, data_dir: str, *, test_from: datetime = datetime(2025, 4, 1)) -> DataFrame:
+def suggest_rules(
+    spark: SparkSession, data_dir: str, *, test_from: datetime = datetime(2025, 4, 1), output_dir: str | None = None
+) -> DataFrame:
     """Learn null tolerances and allowed values from earlier loads, store them as rules, and try them on later ones."""
-    warehouse = new_warehouse(spark)
+    warehouse = new_warehouse(spark, output_dir=output_dir)
     learned = profiling.suggest_rules(RawLayer(spark, data_dir, SHOP), SHOP, test_from)
     suggestions = warehouse.replace("rule_suggestions", learned)
     warehouse.replace("suggested_rules", profiling.as_rule_table(suggestions, SHOP))
@@ -61,22 +63,21 @@ def approx_hot_keys(spark: SparkSession, data_dir: str, *, min_share: float = 0.
     return estimates.hot_keys(read_raw(spark, data_dir, TRANSACTIONS), columns, min_share)
 
 
-def approx_rolling_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_rolling_customers(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Distinct customers per day, week and four weeks, from one stored sketch per day."""
     sketches = estimates.daily_sketches(read_raw(spark, data_dir, TRANSACTIONS), "transaction_ts", "customer_id")
-    stored = new_warehouse(spark).replace("daily_customer_sketches", sketches)
+    stored = new_warehouse(spark, output_dir=output_dir).replace("daily_customer_sketches", sketches)
     return estimates.rolling_distinct(stored, {"customers_1d": 1, "customers_7d": 7, "customers_28d": 28})
 
 
-def approx_orphan_screen(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_orphan_screen(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Orphan keys found with a stored Bloom filter of each parent: no false alarms and very few misses."""
-    warehouse, raw = new_warehouse(spark), RawLayer(spark, data_dir, SHOP)
+    warehouse, raw = new_warehouse(spark, output_dir=output_dir), RawLayer(spark, data_dir, SHOP)
 
     def screen(link: ForeignKey) -> tuple[str, DataFrame]:
-        key_filter = warehouse.replace(
-            f"{link.parent}_key_filter", build_key_filter(raw[link.parent], link.parent_column)
-        )
-        return link.column, absent_keys(raw[link.table], link.column, key_filter)
+        key_filter = build_key_filter(raw[link.parent], link.parent_column)
+        stored = warehouse.replace(f"{link.parent}_key_filter", key_filter)
+        return link.column, absent_keys(raw[link.table], link.column, stored)
 
     screened = in_parallel(spark, [partial(screen, link) for link in TRANSACTIONS.foreign_keys])
     return union_labelled(dict(screened), "column_name")

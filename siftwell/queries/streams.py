@@ -20,12 +20,12 @@ from siftwell.streaming.replay import Replay, replay_export
 
 
 def _replay(spark: SparkSession, data_dir: str, *tables: Table) -> Replay:
-    return Replay(spark, work_folder(spark, "feed"), {table: read_raw(spark, data_dir, table) for table in tables})
+    return Replay(spark, work_folder(spark), {table: read_raw(spark, data_dir, table) for table in tables})
 
 
 def stream_ingest_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the export's files as they arrive, each exactly once, and report on every file."""
-    warehouse, landing = new_warehouse(spark), work_folder(spark, "landing")
+    warehouse, landing = new_warehouse(spark), work_folder(spark)
     replay_export(read_export(spark, data_dir), SHOP, landing, intake.ingest_stream(warehouse, SHOP, landing))
     origins = union_all(warehouse.read(table.raw_name, "_file_id bigint") for table in SHOP.tables)
     landed = origins.selectExpr("_file_id AS file_id").groupBy("file_id").count()
@@ -69,7 +69,8 @@ def stream_check_results(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the daily transaction counts and their anomaly flags current as on-time and late rows arrive."""
     warehouse, replay = new_warehouse(spark), _replay(sized_for_state(spark), data_dir, TRANSACTIONS)
-    replay.run(monitors.volume_stream(warehouse, replay.stream(TRANSACTIONS), "transaction_ts", "live_volume"))
+    time = TRANSACTIONS["transaction_ts"]
+    replay.run(monitors.volume_stream(warehouse, replay.stream(TRANSACTIONS), time, "live_volume"))
     return warehouse.read("live_volume")
 
 

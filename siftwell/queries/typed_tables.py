@@ -68,7 +68,7 @@ def foreign_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.foreign_key_audit(tables, ORDER_LINKS + NATION_LINKS)
 
 
-def cascade_foreign_key_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+def cascade_foreign_key_gate(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Store the order schema without bad amounts and all their descendants, and count what each table lost."""
     rows = _read(spark, data_dir, "customer", "supplier", "part", "orders", "lineitem")
     tables = [
@@ -79,7 +79,7 @@ def cascade_foreign_key_gate(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for name in rows
     ]
-    kept = row_counts(gate_tables(new_warehouse(spark), tables, rows))
+    kept = row_counts(gate_tables(new_warehouse(spark, output_dir=output_dir), tables, rows))
     judged = {
         table.name: with_validity(rows[table.name], table).selectExpr(
             "count(*) AS total_rows", "count_if(NOT is_valid) AS invalid_rows"

@@ -5,7 +5,6 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime
-from uuid import uuid4
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -53,9 +52,12 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def work_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, unused path in the shared folder."""
-    return f"{shared_folder(spark)}/siftwell-{purpose}-{uuid4().hex}"
+def work_folder(spark: SparkSession) -> str:
+    """A new, empty folder in the shared one, which is removed when the application ends."""
+    scratch = ScratchFolder(spark, shared_folder(spark))
+    scratch.create()
+    scratch.remove_at_exit()
+    return scratch.uri
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -1,19 +1,19 @@
 """CSV files read as text, each by its own header, and written so that they read back without loss.
 
 Spark's CSV reader applies one layout to all files by position and cannot number records. Deliveries differ in
-column order and width, so records are cut with built-in string functions instead. The dialect: commas between
-fields, LF or CRLF between records, double quotes around either, a quote within them doubled. A leading byte order
-mark and empty lines are skipped, an empty field is null, and nothing is trimmed.
+column order and width, so records are cut with built-in string functions instead. The dialect: a comma or another
+delimiter between fields, LF or CRLF between records, double quotes around either, a quote within them doubled. A
+leading byte order mark and empty lines are skipped, an empty field is null, and nothing is trimmed.
 """
 
-from collections.abc import Sequence
+import re
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter
 from pyspark.sql.streaming import DataStreamReader
 
 from siftwell.functions.sql import literal
 from siftwell.functions.text import ascii_lower
-from siftwell.model import Table
+from siftwell.model import Suite
 from siftwell.operators.frames import union_all
 from siftwell.operators.joins import lookup
 from siftwell.sources.csv_splits import has_unpaired_quote, records_from_splits
@@ -25,7 +25,6 @@ _OPENING_BYTES = 64 * 2**10
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _RECORD = literal(r'(?:[^"\r\n]++|"[^"]*+"?+|\r(?!\n))++')
-_FIELD = literal(r',((?:[^",]++|"[^"]*+"?+)*+)')
 _TEXT = "CAST(if(startswith(content, X'EFBBBF'), substr(content, 4), content) AS STRING)"
 
 
@@ -35,10 +34,11 @@ def find_files(reader: DataFrameReader | DataStreamReader, folder: str | list[st
     return files.load(folder).selectExpr("path AS source_file", "length", "content")
 
 
-def csv_writer(rows: DataFrame) -> DataFrameWriter:
+def csv_writer(rows: DataFrame, delimiter: str = ",") -> DataFrameWriter:
     """A writer for the dialect that ``scan_records`` reads, with a header in every file."""
     return rows.write.format("csv").options(
         header="true",
+        sep=delimiter,
         encoding="UTF-8",
         escape='"',
         emptyValue="",
@@ -47,28 +47,13 @@ def csv_writer(rows: DataFrame) -> DataFrameWriter:
     )
 
 
-def scan_records(files: DataFrame, tables: Sequence[Table], whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
-    """One row per record of the files that belong to the tables, and one with ``record_no`` 0 for each header.
+def scan_records(files: DataFrame, suite: Suite, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+    """One row per record of the files of the suite's tables, and one with ``record_no`` 0 for each header.
 
     An accepted record has ``fields``: the values of its table's columns in declared order. A rejected record, and
     every row of a rejected file, has a ``reason`` and its text in ``rejected_text``.
     """
-    is_small = f"length <= {whole_file_bytes}"
-    small_bytes, large = files.selectExpr(
-        f"coalesce(sum(length + {_OPENING_BYTES}) FILTER (WHERE {is_small}), 0)",
-        f"collect_list(source_file) FILTER (WHERE NOT {is_small})",
-    ).first()
-    tasks = max(files.sparkSession.sparkContext.defaultParallelism, small_bytes // WHOLE_FILE_BYTES)
-    small = files.where(is_small).coalesce(tasks)
-    whole = small.selectExpr("source_file", f"regexp_extract_all({_TEXT}, {_RECORD}, 0) AS records")
-    records = _bind_headers(whole.selectExpr("*", "get(records, 0) AS header"), tables).selectExpr(
-        "* EXCEPT (records)", "posexplode_outer(records) AS (record_no, record)"
-    )
-    if large:
-        split_records, headers = records_from_splits(files.sparkSession, large)
-        records = union_all([records, lookup(split_records, _bind_headers(headers, tables), ["source_file"])])
-
-    widest = max(len(table.fields) for table in tables)
+    widest = max(len(table.fields) for table in suite.tables)
     values = ", ".join(f"nullif(get(cells, get(positions, {place})), '')" for place in range(widest))
     reason = f"""CASE
         WHEN file_reason IS NOT NULL THEN file_reason
@@ -76,7 +61,8 @@ def scan_records(files: DataFrame, tables: Sequence[Table], whole_file_bytes: in
         WHEN {has_unpaired_quote("record")} THEN 'unclosed quote'
         WHEN size(cells) != width THEN size(cells) || ' fields instead of ' || width END"""
     return (
-        records.selectExpr("*", f"{_split_fields('record')} AS cells")
+        _numbered_records(files, suite, whole_file_bytes)
+        .selectExpr("*", f"{_split_fields('record', suite.delimiter)} AS cells")
         .selectExpr("*", f"{reason} AS reason")
         .selectExpr(
             "source_file",
@@ -89,12 +75,12 @@ def scan_records(files: DataFrame, tables: Sequence[Table], whole_file_bytes: in
     )
 
 
-def header_drift(files: DataFrame, tables: Sequence[Table]) -> DataFrame:
+def header_drift(files: DataFrame, suite: Suite) -> DataFrame:
     """The files, given by ``table_name`` and ``csv_text``, whose header is not exactly the declared columns."""
     text = "if(startswith(csv_text, '\\uFEFF'), substr(csv_text, 2), csv_text)"
     headers = files.selectExpr("* EXCEPT (csv_text)", f"nullif(regexp_extract({text}, {_RECORD}, 0), '') AS header")
     return (
-        _with_header_names(headers, tables)
+        _with_header_names(headers, suite)
         .where("header_names != declared")
         .selectExpr(
             "* EXCEPT (header, header_names, declared)",
@@ -106,34 +92,60 @@ def header_drift(files: DataFrame, tables: Sequence[Table]) -> DataFrame:
     )
 
 
-def _split_fields(record: str) -> str:
+def _numbered_records(files: DataFrame, suite: Suite, whole_file_bytes: int) -> DataFrame:
+    """The text of every ``record`` with its ``record_no`` and what its file's header says."""
+    is_small = f"length <= {whole_file_bytes}"
+    # Only names of large files are fetched: a part of the listing that Spark has just made here anyway.
+    small_bytes, large_files = files.selectExpr(
+        f"coalesce(sum(length + {_OPENING_BYTES}) FILTER (WHERE {is_small}), 0)",
+        f"collect_list(source_file) FILTER (WHERE NOT {is_small})",
+    ).first()
+    small_files = (
+        files.where(is_small)
+        .coalesce(max(files.sparkSession.sparkContext.defaultParallelism, small_bytes // WHOLE_FILE_BYTES))
+        .selectExpr("source_file", f"regexp_extract_all({_TEXT}, {_RECORD}, 0) AS records")
+        .selectExpr("*", "get(records, 0) AS header")
+    )
+    records = _bind_headers(small_files, suite).selectExpr(
+        "* EXCEPT (records)", "posexplode_outer(records) AS (record_no, record)"
+    )
+    if not large_files:
+        return records
+    split_records, headers = records_from_splits(files.sparkSession, large_files)
+    return union_all([records, lookup(split_records, _bind_headers(headers, suite), ["source_file"])])
+
+
+def _split_fields(record: str, delimiter: str) -> str:
+    """A record's fields without their quotes. Most records have no quote and are simply split."""
+    separator = re.escape(delimiter)
+    field = literal(rf'{separator}((?:[^"{separator}]++|"[^"]*+"?+)*+)')
     unquoted = """if(field LIKE '"%"', replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
-    quoted = f"transform(regexp_extract_all(',' || {record}, {_FIELD}, 1), field -> {unquoted})"
-    return f"""if(contains({record}, '"'), {quoted}, split({record}, ','))"""
+    quoted = f"transform(regexp_extract_all({literal(delimiter)} || {record}, {field}, 1), field -> {unquoted})"
+    return f"""if(contains({record}, '"'), {quoted}, split({record}, {literal(separator)}))"""
 
 
-def _with_header_names(files: DataFrame, tables: Sequence[Table]) -> DataFrame:
+def _with_header_names(files: DataFrame, suite: Suite) -> DataFrame:
     """Keep the files of known tables; add their ``header_names`` and ``declared`` columns, both in lower case."""
-    declared = ", ".join(f"{literal(t.name)}, {literal([column.lower() for column in t.columns])}" for t in tables)
-    return files.selectExpr(
-        "*",
-        f"map({declared})[table_name] AS declared",
-        f"coalesce({_split_fields(ascii_lower('header'))}, array()) AS header_names",
-    ).where("declared IS NOT NULL")
+    columns = ", ".join(
+        f"{literal(table.name)}, array({', '.join(ascii_lower(literal(column)) for column in table.columns)})"
+        for table in suite.tables
+    )
+    header_names = f"coalesce({_split_fields(ascii_lower('header'), suite.delimiter)}, array()) AS header_names"
+    return files.selectExpr("*", f"map({columns})[table_name] AS declared", header_names).where("declared IS NOT NULL")
 
 
-def _bind_headers(files: DataFrame, tables: Sequence[Table]) -> DataFrame:
-    """Find each file's table, the ``positions`` of that table's columns, and any reason to reject the file.
+def _table_of_file(suite: Suite) -> str:
+    """A file belongs to the table that its name begins with, or else to the nearest folder named after a table."""
+    tables = "|".join(sorted((re.escape(table.name) for table in suite.tables), key=len, reverse=True))
+    by_name = f"regexp_extract(source_file, {literal(f'/({tables})[_.-][^/]*$')}, 1)"
+    by_folder = f"regexp_extract(source_file, {literal(f'^.*/({tables})/')}, 1)"
+    return f"coalesce(nullif({by_name}, ''), {by_folder})"
 
-    A file belongs to the table that its name begins with, or else to the nearest folder named after a table.
-    """
-    choices = "|".join(rf"\Q{name}\E" for name in sorted((table.name for table in tables), key=len, reverse=True))
-    by_name = f"regexp_extract(source_file, {literal(f'/({choices})[_.-][^/]*$')}, 1)"
-    by_folder = f"regexp_extract(source_file, {literal(f'^.*/({choices})/')}, 1)"
+
+def _bind_headers(files: DataFrame, suite: Suite) -> DataFrame:
+    """Find each file's table, the ``positions`` of that table's columns, and any reason to reject the file."""
     missing = "array_except(declared, header_names)"
-    return _with_header_names(
-        files.selectExpr("*", f"coalesce(nullif({by_name}, ''), {by_folder}) AS table_name"), tables
-    ).selectExpr(
+    return _with_header_names(files.selectExpr("*", f"{_table_of_file(suite)} AS table_name"), suite).selectExpr(
         "* EXCEPT (header, header_names, declared)",
         "size(header_names) AS width",
         "transform(declared, name -> CAST(array_position(header_names, name) AS INT) - 1) AS positions",

@@ -1,14 +1,8 @@
 """Rules that a data steward keeps as rows of a table."""
 
-from collections.abc import Mapping
-from datetime import datetime
-
 from pyspark.sql import DataFrame, Row
 
-from siftwell.functions.sql import named
 from siftwell.model import Suite
-from siftwell.operators.checks import validate
-from siftwell.operators.frames import union_all
 from siftwell.rules import ForeignKey, Fresh, InDomain, NullShare, Positive, Required, Rule, Time, Unique
 
 RULE_TABLE = "check_rules"
@@ -25,24 +19,6 @@ def load_rules(rule_table: DataFrame, suite: Suite) -> list[Rule]:
     return [rule for rule in rules if rule is not None]
 
 
-def rule_table_outcomes(
-    rule_table: DataFrame, suite: Suite, raw: Mapping[str, DataFrame], clock: datetime
-) -> DataFrame:
-    """Per enabled rule, its counts and ``outcome``: passed, failed, or error if it cannot be run."""
-    unjudged = "CAST(NULL AS STRUCT<passed BOOLEAN, total_rows BIGINT, failed_rows BIGINT>)"
-    parts = [rule_table.where("enabled").selectExpr("rule_id", f"inline(array({unjudged}))")]
-    if rules := load_rules(rule_table, suite):
-        parts.append(
-            validate(raw, rules, clock).selectExpr("rule_no AS rule_id", "passed", "total_rows", "failed_rows")
-        )
-    outcome = "CASE max(passed) WHEN true THEN 'passed' WHEN false THEN 'failed' ELSE 'error' END"
-    return (
-        union_all(parts)
-        .groupBy("rule_id")
-        .agg(*named(outcome=outcome, total_rows="max(total_rows)", failed_rows="max(failed_rows)"))
-    )
-
-
 def _to_rule(row: Row, known: set[tuple[str, str]]) -> Rule | None:
     """None if the kind, a table or a column is unknown, or a needed parameter is null."""
     if (row.table_name, row.column_name) not in known:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from siftwell.functions.sql import literal, named, names, quote, stack, struct
-from siftwell.model import Table
+from siftwell.model import Field, Table
 from siftwell.operators.checks import judge
 from siftwell.operators.row_rules import flag_name, with_failure_flags
 from siftwell.operators.timeliness import activity_spans, silences
@@ -59,7 +59,7 @@ def _results(tallies: DataFrame, table: Table) -> DataFrame:
     return judge(counts, table.own_rules)
 
 
-def volume_stream(warehouse: Warehouse, rows: DataFrame, time_column: str, output: str) -> DataStreamWriter:
+def volume_stream(warehouse: Warehouse, rows: DataFrame, time: Field, output: str) -> DataStreamWriter:
     """Keep the rows per day in ``<output>_counts``, and each day's expected range and anomaly flag in ``output``."""
     count_table = f"{output}_counts"
 
@@ -70,7 +70,8 @@ def volume_stream(warehouse: Warehouse, rows: DataFrame, time_column: str, outpu
         flagged = with_z_scores(counts).select("event_day", "row_count", "expected_low", "expected_high", "is_anomaly")
         warehouse.replace(output, flagged)
 
-    return for_each_batch(daily_counts(rows, time_column), warehouse, output, refresh, mode="update")
+    daily = daily_counts(rows, time.name, formats=time.formats)
+    return for_each_batch(daily, warehouse, output, refresh, mode="update")
 
 
 def gap_stream(

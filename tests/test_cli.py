@@ -1,13 +1,13 @@
 """The command line and the README's examples."""
 
 import re
-from datetime import datetime
+from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 
 import pytest
 
-from siftwell import Field, Required, Suite, Table, Time, Unique, VolumeWatch, Warehouse, cli, history
+from siftwell import Field, Required, Suite, Table, Time, Unique, VolumeWatch, cli, history
 from siftwell.queries.catalogue import QUERIES, with_settings
 from tests.comparison import assert_rows
 
@@ -25,7 +25,9 @@ READINGS = Suite(
         ),
     ),
     VolumeWatch("readings", "taken", "daily_readings"),
+    delimiter=";",
 )
+OWN_SUITE = ("--suite", f"{__name__}:READINGS")
 
 
 @pytest.fixture
@@ -48,31 +50,46 @@ def test_the_shop_from_generated_files_to_a_report(spark, warehouse, run, tmp_pa
     assert warehouse.history(history.ANOMALIES).count() == 2
 
 
-def test_every_command_works_on_a_suite_of_ones_own(spark, warehouse, run, tmp_path):
-    suite = ("--suite", f"{__name__}:READINGS")
-    for folder, text in {
-        "first": "1,02.03.2025\n1,2025-03-03\n2,soon\n",
-        "second": "1,04.03.2025\n3,2025-03-05\n",
-    }.items():
+@pytest.fixture
+def deliveries(tmp_path):
+    """Two landing folders with one file of readings each."""
+    texts = {"first": '1;02.03.2025\n1;2025-03-03\n2;"so;on"\n', "second": "1;04.03.2025\n3,5;2025-03-05\n"}
+    for folder, text in texts.items():
         (tmp_path / folder).mkdir()
-        (tmp_path / folder / "readings.csv").write_text(f"reading id,taken\n{text}")
+        (tmp_path / folder / "readings.csv").write_text(f"reading id;taken\n{text}")
+    return [tmp_path / folder for folder in texts]
+
 
-    run("ingest", "--landing", tmp_path / "first", *suite)
-    assert "2/3 rows failed field_uniqueness" in run("validate", *suite)
+def test_the_batch_commands_work_on_a_suite_of_ones_own(spark, warehouse, run, deliveries, tmp_path):
+    run("ingest", "--landing", deliveries[0], *OWN_SUITE)
+    assert "2/3 rows failed field_uniqueness" in run("validate", *OWN_SUITE)
     for command in ("curate", "revalidate", "quarantine", "backfill", "tidy", "publish"):
-        run(command, *suite)
-    run("merge", "--landing", tmp_path / "second", *suite)
-    exported = run("export", "--output", tmp_path / "out", *suite).strip()
+        run(command, *OWN_SUITE)
+    run("merge", "--landing", deliveries[1], *OWN_SUITE)
+    exported = run("export", "--output", tmp_path / "out", *OWN_SUITE).strip()
 
-    assert_rows(spark.read.csv(exported, header=True), [("1", "2025-03-04"), ("3", "2025-03-05")])
-    statuses = Warehouse(spark, warehouse.root).history(history.RUNS).select("dataset", "status")
+    assert_rows(spark.read.csv(exported, header=True, sep=";"), [("1", "2025-03-04"), ("3,5", "2025-03-05")])
+    statuses = warehouse.history(history.RUNS).select("dataset", "status")
     assert_rows(statuses, [("raw", "failed"), ("raw", "failed"), ("curated", "passed")])
 
 
+def test_the_incremental_commands_work_on_a_suite_of_ones_own(warehouse, run, deliveries):
+    run("ingest-new", "--landing", deliveries[0], *OWN_SUITE)
+    run("increment", 1, "--rows", warehouse.root, *OWN_SUITE)
+    for job in ("quarantine", "curate", "checks", "volume"):
+        run("stream", job, "--feed", warehouse.root, *OWN_SUITE)
+
+    assert_rows(warehouse.read("curated_readings"), [("1", date(2025, 3, 2), 1, 1)])
+    assert_rows(warehouse.read("quarantined_readings").select("taken"), [("so;on",)])
+    assert_rows(warehouse.read("live_readings_results").select("rule_no", "failed_rows"), [(1, 0), (2, 2), (5, 1)])
+    assert_rows(warehouse.read("live_readings_volume").selectExpr("day(event_day)", "row_count"), [(2, 1), (3, 1)])
+
+
 def test_query_settings_are_read_as_the_types_of_their_defaults():
     drilldown = with_settings("check_drilldown", {"dimensions": "validity,timeliness", "failing_only": "false"})
     assert drilldown.keywords == {"dimensions": ("validity", "timeliness"), "failing_only": False}
     assert with_settings("check_freshness", {"clock": "2026-01-31"}).keywords == {"clock": datetime(2026, 1, 31)}
+    assert with_settings("latest_daily_series", {"dataset": "raw"}).keywords == {"dataset": "raw"}
     with pytest.raises(ValueError, match="it has: clock"):
         with_settings("check_freshness", {"clok": "2026-01-31"})
 

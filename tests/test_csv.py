@@ -7,7 +7,7 @@ import pytest
 from siftwell.plans.ingest import LANDED_FILES, REJECTED_RECORDS, ingest
 from siftwell.queries import files
 from siftwell.queries.inputs import unpacked_export
-from siftwell.shop import PRODUCTS, SHOP
+from siftwell.shop import SHOP
 from siftwell.sources.csv_files import find_files, scan_records
 from tests.comparison import assert_rows, layer_rows, rows_of
 from tests.export_model import read_export
@@ -38,9 +38,9 @@ def test_a_file_read_in_splits_gives_the_same_records_as_one_read_whole(spark, t
     (folder / "products_blank.csv").write_bytes(b"\r\n\n")
     (folder / "products_open.csv").write_bytes(b'product_id,product_name,category,price\nP1,a,,1\nP2,b,,"2\nP3,c,,3')
     found = find_files(spark.read, str(folder))
-    whole = rows_of(scan_records(found, [PRODUCTS]))
+    whole = rows_of(scan_records(found, SHOP))
     assert len(whole) == 37 + 1 + 3
-    assert_rows(scan_records(found, [PRODUCTS], whole_file_bytes=0), whole)
+    assert_rows(scan_records(found, SHOP, whole_file_bytes=0), whole)
 
 
 def test_landing_keeps_export_order_and_can_be_repeated(spark, warehouse, awkward_data, landed_export):

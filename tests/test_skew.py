@@ -46,8 +46,8 @@ def test_only_keys_that_fill_several_slices_are_hot(skewed, no_broadcast):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_salted_lookup_equals_a_plain_join(spark, skewed, no_broadcast, how):
-    table = spark.range(4000).selectExpr("id AS key", "-id AS detail")
+def test_a_salted_lookup_equals_a_plain_join_even_across_key_types(spark, skewed, no_broadcast, how):
+    table = spark.range(4000).selectExpr("CAST(id AS INT) AS key", "-id AS detail")
     assert sorted(rows_of(lookup(skewed, table, ["key"], how)), key=repr) == sorted(
         rows_of(skewed.join(table, ["key"], how)), key=repr
     )

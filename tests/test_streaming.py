@@ -97,7 +97,7 @@ def test_copies_in_different_batches_fail_uniqueness(spark, warehouse, tmp_path,
 
 
 def test_a_flag_is_withdrawn_when_late_rows_fill_the_day(warehouse, feed, crash_and_resume):
-    job = monitors.volume_stream(warehouse, feed.stream, "transaction_ts", "live")
+    job = monitors.volume_stream(warehouse, feed.stream, TRANSACTIONS["transaction_ts"], "live")
     thin_day = {"transaction_ts": "2025-01-01"}
     feed.deliver(thin_day, *[{"transaction_ts": f"2025-02-{day}"} for day in range(1, 13)] * 3)
     catch_up(job)
