@@ -8,7 +8,7 @@ from siftwell.functions.parsing import as_text
 from siftwell.functions.sql import named, quote
 from siftwell.model import LOAD_ORDER, Suite, Table
 from siftwell.operators.frames import union_all, union_labelled
-from siftwell.operators.joins import lookup
+from siftwell.operators.joins import lookup, narrowed
 from siftwell.operators.ordered import first_per_key
 from siftwell.operators.row_rules import valid_rows
 from siftwell.rules import ForeignKey
@@ -60,8 +60,8 @@ def with_parents_found(
     """Add ``has_parents``: whether ``gate_on_parents`` would keep the row."""
     marked = rows.selectExpr("*", "true AS has_parents")
     for link in links:
-        keys = parent_keys(parents[link.parent], link, "true AS _found").distinct()
-        marked = lookup(marked, keys, link.columns, "left", sample_from).selectExpr(
+        keys = narrowed(parent_keys(parents[link.parent], link, "true AS _found"), sample_from, link.columns[0])
+        marked = lookup(marked, keys.distinct(), link.columns, "left", sample_from).selectExpr(
             *map(quote, rows.columns), "has_parents AND _found IS NOT NULL AS has_parents"
         )
     return marked
@@ -89,17 +89,23 @@ class Curation:
         """The first valid raw row of each key."""
         return keep_first(self.valid(name), self.suite[name])
 
-    def kept(self, name: str) -> DataFrame:
-        """The raw rows behind the curated table."""
-        links = self.suite[name].foreign_keys
-        rows = self.deduplicated(name)
-        for link in links:
-            rows = gate_on_parents(rows, [link], {link.parent: self._parent_rows(link)}, self.raw[name])
+    def kept(self, name: str, parent_columns: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
+        """The raw rows behind the curated table.
+
+        ``parent_columns`` names columns of curated parents to add, by parent table. The gate's own join brings them.
+        """
+        rows, raw = self.deduplicated(name), self.raw[name]
+        for link in self.suite[name].foreign_keys:
+            if wanted := (parent_columns or {}).get(link.parent):
+                details = parent_keys(self.curated(link.parent), link, *map(quote, wanted))
+                rows = lookup(rows, details, link.columns, sample_from=raw)
+            else:
+                rows = gate_on_parents(rows, [link], {link.parent: self._parent_rows(link)}, raw)
         return rows
 
-    def curated(self, name: str, *keep: str) -> DataFrame:
-        """The curated table, with any ``keep`` expressions over its raw rows."""
-        return cast_valid_rows(self.kept(name), self.suite[name], *keep)
+    def curated(self, name: str) -> DataFrame:
+        """The curated table."""
+        return cast_valid_rows(self.kept(name), self.suite[name])
 
     def layer(self) -> dict[str, DataFrame]:
         """All curated tables by name."""

@@ -34,6 +34,17 @@ def measured(rows: DataFrame) -> DataFrame:
     return rows if fits_broadcast(rows) else materialize(rows)
 
 
+def narrowed(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """A large table that a few new rows are about to be joined to, reduced to their keys so that it is not shuffled.
+
+    If the rows' keys are too many to broadcast, the table is returned whole.
+    """
+    keys = rows.selectExpr(quote(key))
+    if fits_broadcast(table) or not fits_broadcast(keys):
+        return table
+    return table.join(F.broadcast(keys), key, "left_semi")
+
+
 def hot_key_lanes(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """For each key that would overload a task, its hash and the number of lanes to spread it over.
 

@@ -9,6 +9,7 @@ from siftwell.functions.sql import quote
 from siftwell.model import LOAD_ORDER, Suite, Table
 from siftwell.operators.curation import cast_valid_rows, with_parents_found
 from siftwell.operators.frames import union_all
+from siftwell.operators.joins import narrowed
 from siftwell.operators.ordered import first_per_key
 from siftwell.operators.row_rules import valid_rows
 from siftwell.plans.curation import curated_parents, generations
@@ -21,7 +22,7 @@ DONE_INCREMENTS = "done_increments"
 def apply_increment(warehouse: Warehouse, suite: Suite, number: int, new_rows: Mapping[str, DataFrame]) -> bool:
     """Merge one increment of raw rows into the curated tables, parents first. False if it was already done.
 
-    As long as increments follow load order, the tables then equal a full build from all rows so far.
+    If all rows came as increments, in load order, the tables then equal a full build from all rows so far.
     """
     label = f"increment-{number}"
     if label in warehouse.parts(DONE_INCREMENTS):
@@ -45,8 +46,9 @@ def admit(warehouse: Warehouse, suite: Suite, table: Table, new_rows: DataFrame,
     offered = valid_rows(new_rows, table).selectExpr(*raw_columns, f"{increment} AS arrived_in")
     if table.foreign_keys:
         offered = union_all([warehouse.read(waiting_name, f"{table.raw_schema}, arrived_in int"), offered])
+    stored = warehouse.read(table.curated_name, table.curated_schema)
+    stored_keys = narrowed(stored.selectExpr(quote(table.key)), offered, table.key)
     # Both sides have one row per key, so this join cannot be skewed.
-    stored_keys = warehouse.read(table.curated_name, table.curated_schema).select(table.key)
     unseen = first_per_key(offered, [table.key], ["arrived_in", *LOAD_ORDER]).join(stored_keys, table.key, "left_anti")
     stamps = ("arrived_in", f"{increment} AS admitted_in")
     if not table.foreign_keys:

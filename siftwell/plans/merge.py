@@ -9,6 +9,7 @@ from siftwell.functions.sql import labels_where, names, quote
 from siftwell.model import Suite, Table
 from siftwell.operators.curation import cast_valid_rows, keep_first, with_parents_found
 from siftwell.operators.frames import union_all, union_labelled
+from siftwell.operators.joins import narrowed
 from siftwell.operators.row_rules import invalid_rows, valid_rows
 from siftwell.plans.curation import curated_parents, generations
 from siftwell.session import in_parallel
@@ -40,9 +41,8 @@ def _merge_table(warehouse: Warehouse, suite: Suite, table: Table, records: Data
     target = warehouse.read(table.curated_name, table.curated_schema)
     updates = cast_valid_rows(keep_first(valid_rows(records, table), table), table)
     stored = target.selectExpr(quote(table.key), f"struct({names(table.columns)}) AS stored")
-    compared = with_parents_found(
-        updates.join(stored, table.key, "left"), table.foreign_keys, curated_parents(warehouse, suite, table), records
-    )
+    paired = updates.join(narrowed(stored, records, table.key), table.key, "left")
+    compared = with_parents_found(paired, table.foreign_keys, curated_parents(warehouse, suite, table), records)
     comparable = "has_parents AND stored IS NOT NULL"
     changed = labels_where({c: f"{comparable} AND NOT ({quote(c)} <=> stored.{quote(c)})" for c in table.columns})
     action = """CASE WHEN NOT has_parents THEN 'rejected' WHEN stored IS NULL THEN 'inserted'

@@ -8,7 +8,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 
 from siftwell import history
-from siftwell.functions.sql import literal, named
+from siftwell.functions.sql import literal, named, names
 from siftwell.model import Suite
 from siftwell.operators import checks
 from siftwell.operators.curation import Curation
@@ -19,6 +19,9 @@ from siftwell.rules import Rule
 from siftwell.session import utc_now
 from siftwell.sources.warehouse import Warehouse
 
+# The columns that name a daily series. It has one point per day, so a window over it is bounded by the calendar.
+_SERIES = ("table_name", "metric_name")
+
 
 class Run:
     """One validation of one dataset at a clock. It is closed last, so a stopped run stays visible as running."""
@@ -57,17 +60,14 @@ class Run:
 
     def record_anomalies(self, points: DataFrame) -> DataFrame:
         """Store the outliers among daily points, with ids that continue the history in day order."""
-        series = points.selectExpr("* EXCEPT (metric_value)", "CAST(metric_value AS BIGINT) AS row_count")
-        outliers = with_z_scores(series.drop("run_id")).where("is_anomaly")
-        # The list of days is bounded by the calendar.
-        numbered = with_overall(outliers, days="sort_array(collect_list(captured_at))")
+        series = points.selectExpr(*_SERIES, "captured_at", "CAST(metric_value AS BIGINT) AS row_count")
+        outliers = with_z_scores(series, _SERIES).where("is_anomaly")
         return self._append(
             history.ANOMALIES,
-            self._with_last_id(history.ANOMALIES, numbered),
-            "last_id + array_position(days, captured_at) AS id",
+            self._with_last_id(history.ANOMALIES, outliers),
+            f"last_id + row_number() OVER (PARTITION BY {names(_SERIES)} ORDER BY captured_at) AS id",
             "run_id",
-            "table_name",
-            "metric_name",
+            *_SERIES,
             "CAST(row_count AS DOUBLE) AS observed_value",
             "expected_low",
             "expected_high",

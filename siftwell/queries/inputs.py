@@ -5,8 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from siftwell import history
-from siftwell.operators.curation import Curation
-from siftwell.operators.joins import lookup
+from siftwell.operators.curation import Curation, cast_valid_rows
 from siftwell.plans.curation import build_curated
 from siftwell.session import work_folder
 from siftwell.shop import SHOP, TRANSACTIONS
@@ -28,10 +27,7 @@ def shop_curation(spark: SparkSession, data_dir: str) -> Curation:
 
 def transactions_with(curation: Curation, parent: str, column: str, *keep: str) -> DataFrame:
     """The curated transactions with one column of a curated parent, and any ``keep`` columns of their raw rows."""
-    key = curation.suite[parent].key
-    details = curation.curated(parent).select(key, column)
-    transactions = curation.curated(TRANSACTIONS.name, *keep)
-    return lookup(transactions, details, [key], sample_from=curation.raw[TRANSACTIONS.name])
+    return cast_valid_rows(curation.kept(TRANSACTIONS.name, {parent: [column]}), TRANSACTIONS, column, *keep)
 
 
 def new_warehouse(

@@ -22,7 +22,10 @@ def _as_tuple(columns: str | tuple[str, ...]) -> tuple[str, ...]:
 
 @dataclass(frozen=True)
 class Rule:
-    """A numbered rule on a column. ``Unique`` and ``ForeignKey`` also take a tuple of columns."""
+    """A numbered rule on a column. ``Unique`` and ``ForeignKey`` also take a tuple of columns.
+
+    Each kind sets the ``check_name``, ``dimension`` and ``severity`` under which its results are stored.
+    """
 
     number: int
     table: str

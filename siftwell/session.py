@@ -13,16 +13,19 @@ from siftwell.sources.folders import ScratchFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # A job runs many small, similar plans. These three cut what each costs before it reads a row.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.icu.caseMappings.enabled": "false",
+}
 
-def build_session(app_name: str = "siftwell") -> SparkSession:
+
+def build_session() -> SparkSession:
     """A session for the command line. Master, sizes and the shared folder come from ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .getOrCreate()
-    )
+    return SparkSession.builder.appName("siftwell").config(map=SESSION_SETTINGS).getOrCreate()
 
 
 def session_with(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:

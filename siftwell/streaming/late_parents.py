@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from siftwell.functions.sql import named, quote
 from siftwell.operators.frames import union_all, with_overall
-from siftwell.operators.joins import lookup
+from siftwell.operators.joins import lookup, narrowed
 from siftwell.rules import ForeignKey
 from siftwell.sources.warehouse import Warehouse
 from siftwell.streaming.batches import batch_label, for_each_batch
@@ -57,12 +57,11 @@ class LateParentWatch:
         append = partial(self._warehouse.append, label=batch_label(batch_id))
         append(self._arrivals, batch.where("is_parent").groupBy("key").agg(*named(parent_loaded_at="min(_loaded_at)")))
         seen = self._warehouse.read(self._arrivals, _ARRIVAL_SCHEMA)
-        arrivals = seen.groupBy("key").agg(*named(parent_loaded_at="min(parent_loaded_at)"))
-
         children = union_all([self._waiting(batch_label(batch_id - 1)), batch.where("NOT is_parent")])
-        early = lookup(children.select("_seq", "key", "_loaded_at"), arrivals, ["key"], "left").where(
-            "parent_loaded_at IS NULL OR parent_loaded_at > _loaded_at"
-        )
+        arrivals = narrowed(seen, children, "key").groupBy("key").agg(*named(parent_loaded_at="min(parent_loaded_at)"))
+        paired = lookup(children.select("_seq", "key", "_loaded_at"), arrivals, ["key"], "left")
+
+        early = paired.where("parent_loaded_at IS NULL OR parent_loaded_at > _loaded_at")
         in_time, overdue = f"parent_loaded_at <= {self._deadline}", f"parents_until > {self._deadline}"
         cases = with_overall(early, seen, parents_until="max(parent_loaded_at)").selectExpr(
             "_seq",

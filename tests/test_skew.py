@@ -6,7 +6,7 @@ import random
 import pytest
 
 from siftwell.operators.accuracy import near_repeats
-from siftwell.operators.joins import hot_key_lanes, lookup
+from siftwell.operators.joins import hot_key_lanes, lookup, measured, narrowed
 from siftwell.operators.ordered import exact_quantiles, first_per_key, with_previous, with_running_sums
 from tests.builders import frame
 from tests.comparison import assert_rows, rows_of
@@ -59,6 +59,15 @@ def test_a_salted_lookup_spreads_the_hot_key_over_the_tasks(spark, skewed, no_br
     assert max(map(tasks.count, set(tasks))) < len(tasks) / 2
 
 
+def test_a_large_table_is_not_shuffled_for_a_few_keys(spark):
+    large = spark.range(2_000_000).selectExpr("id AS key")
+    few = measured(large.where("key % 1000000 = 7"))
+    for joined in (narrowed(large, few, "key"), lookup(large, few, ["key"])):
+        assert "Exchange hashpartitioning" not in joined._jdf.queryExecution().executedPlan().toString()
+        assert_rows(joined, [(7,), (1_000_007,)])
+    assert narrowed(large, large, "key") is large
+
+
 def test_a_storm_of_repeats_in_one_instant_is_split_and_found_whole(spark, no_broadcast):
     storm = spark.range(6000).selectExpr("id", "'same' AS item", "TIMESTAMP_NTZ'2025-01-06 09:59:30' AS at")
     repeats = near_repeats(storm, "id", "at", ["item"], gap_seconds=60)
