@@ -10,6 +10,7 @@ from siftwell.operators.curation import Curation, parent_keys
 from siftwell.operators.joins import lookup, measured
 from siftwell.operators.ordered import first_per_key
 from siftwell.operators.row_rules import with_validity
+from siftwell.rules import ForeignKey
 
 
 def with_dispositions(
@@ -22,36 +23,41 @@ def with_dispositions(
     last ``curated``. ``parent_columns`` names columns of curated parents to bring along, by parent table.
     """
     table, raw = curation.suite[name], curation.raw[name]
-    repeated_keys = (
-        curation.valid(name)
-        .groupBy(table.key)
-        .agg(*named(copies="count(*)", _first_seq=f"min_by(_seq, ({names(LOAD_ORDER)}))"))
-        .where("copies > 1")
-        .drop("copies")
-    )
-    rows = lookup(with_validity(raw, table), measured(repeated_keys), [table.key], "left", raw)
+    parent_columns = parent_columns or {}
+    rows = lookup(with_validity(raw, table), _repeated_keys(curation, name), [table.key], "left", raw)
     cases = ["WHEN NOT is_valid THEN 'invalid'", "WHEN _first_seq != _seq THEN 'duplicate'"]
     for link in table.foreign_keys:
-        parent = curation.suite[link.parent]
-        if parent.foreign_keys or link.parent_columns != (parent.key,):
-            raise ValueError("dispositions need foreign keys that name the business key of a table without parents")
         noun = link.columns[0].removesuffix("_id")
         is_curated = quote(f"_{noun}_is_curated")
-        best_rows = first_per_key(
-            with_validity(curation.raw[parent.name], parent), [parent.key], ["is_valid DESC", *LOAD_ORDER]
-        )
-        brought = [f"if(is_valid, {c}, NULL) AS {c}" for c in map(quote, (parent_columns or {}).get(parent.name, ()))]
-        parents = parent_keys(best_rows, link, f"is_valid AS {is_curated}", *brought)
+        parents = _parent_states(curation, link, is_curated, parent_columns.get(link.parent, ()))
         rows = lookup(rows, parents, link.columns, "left", raw)
         cases += [f"WHEN {is_curated} IS NULL THEN 'unknown_{noun}'", f"WHEN NOT {is_curated} THEN 'dropped_{noun}'"]
     return rows.selectExpr(
         *map(quote, raw.columns),
-        *[quote(column) for columns in (parent_columns or {}).values() for column in columns],
+        *[quote(column) for columns in parent_columns.values() for column in columns],
         f"CASE {' '.join(cases)} ELSE 'curated' END AS disposition",
         "if(is_valid AND _first_seq != _seq, _first_seq, NULL) AS first_seq",
     )
 
 
+def _repeated_keys(curation: Curation, name: str) -> DataFrame:
+    """The keys with more than one valid row, each with the ``_first_seq`` in load order."""
+    summary = named(copies="count(*)", _first_seq=f"min_by(_seq, ({names(LOAD_ORDER)}))")
+    per_key = curation.valid(name).groupBy(curation.suite[name].key).agg(*summary)
+    return measured(per_key.where("copies > 1").drop("copies"))
+
+
+def _parent_states(curation: Curation, link: ForeignKey, is_curated: str, columns: Sequence[str]) -> DataFrame:
+    """One row per raw parent key: whether it is curated and, if so, the given columns of its curated row."""
+    parent = curation.suite[link.parent]
+    if parent.foreign_keys or link.parent_columns != (parent.key,):
+        raise ValueError("dispositions need foreign keys that name the business key of a table without parents")
+    judged = with_validity(curation.raw[parent.name], parent)
+    best_rows = first_per_key(judged, [parent.key], ["is_valid DESC", *LOAD_ORDER])
+    details = [f"if(is_valid, {column}, NULL) AS {column}" for column in map(quote, columns)]
+    return parent_keys(best_rows, link, f"is_valid AS {is_curated}", *details)
+
+
 def quality_by_segment(dispositions: DataFrame, segments: Sequence[str]) -> DataFrame:
     """Raw, invalid and curated rows for each combination of segment values, with all subtotals marked ``all``."""
     counts = {

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from siftwell.functions.numbers import money_range
-from siftwell.functions.sql import literal, named, quote
-from siftwell.operators.frames import cells, union_all, with_totals_per
+from siftwell.functions.sql import named, quote
+from siftwell.operators.frames import cells, union_all, value_list, with_totals_per
 from siftwell.operators.ordered import with_running_sums
 
 PSI_LIMIT = 0.1
@@ -21,7 +21,7 @@ def population_stability(rows: DataFrame, columns: Sequence[str], is_current: st
 
     Every value is a class, null included. Half a row is added to each, so that a class in one period only counts.
     """
-    every_column = rows.sparkSession.range(1, numPartitions=1).selectExpr(f"explode({literal(columns)}) AS column_name")
+    every_column = value_list(rows.sparkSession, "column_name", columns)
     classes = (
         union_all([cells(rows, columns, f"{is_current} AS is_current"), every_column])
         .groupBy("column_name", "value")

@@ -1,11 +1,11 @@
 """A forecast of daily volume that spikes, outages and stray dates cannot pull off course."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
 from siftwell.functions.sql import literal, named
-from siftwell.operators.frames import union_all, with_overall
+from siftwell.operators.frames import union_all, value_list, with_overall
 from siftwell.session import materialize
 
 # Growth is measured between days of the same weekday that lie this many observations apart.
@@ -22,30 +22,11 @@ def forecast_volume(daily: DataFrame, first_day: date, last_day: date) -> DataFr
     The logarithm of the count is modelled as steady growth plus a level for each weekday. Growth, levels and
     spread are all medians. The range is never narrower than counting noise alone would make it.
     """
-    start = literal(first_day)
     daily = materialize(daily)
-    training = daily.where(f"event_day < {start}").selectExpr(
-        "weekday(event_day) AS weekday", f"datediff(event_day, {start}) AS day_no", "ln(row_count) AS volume"
-    )
-    same_weekday = "OVER (PARTITION BY weekday ORDER BY day_no)"
-    slopes = ", ".join(
-        f"(volume - lag(volume, {lag}) {same_weekday}) / (day_no - lag(day_no, {lag}) {same_weekday})"
-        for lag in _GROWTH_LAGS
-    )
-    paired = training.selectExpr(f"array({slopes}) AS slopes").selectExpr("explode(slopes) AS slope")
-    growth = literal(paired.selectExpr("coalesce(median(slope), 0)").first()[0])
-    fitted = training.selectExpr("*", f"volume - {growth} * day_no AS detrended").selectExpr(
-        "*", "median(detrended) OVER (PARTITION BY weekday) AS level"
-    )
-
-    calendar = daily.sparkSession.range(1, numPartitions=1).selectExpr(
-        f"explode(sequence({start}, {literal(last_day)}, INTERVAL 1 DAY)) AS event_day", "0L AS row_count"
-    )
-    observed = daily.where(f"event_day BETWEEN {start} AND {literal(last_day)}")
-    period = union_all([calendar, observed]).groupBy("event_day").agg(*named(row_count="sum(row_count)"))
-    modelled = with_overall(
-        period,
-        fitted,
+    model = with_overall(
+        _with_calendar(_every_day(daily, first_day, last_day), first_day),
+        _fit(_with_calendar(daily, first_day).where("day_no < 0")),
+        growth="max(growth)",
         levels="map_from_entries(collect_set((weekday, level)))",
         usual_level="median(detrended)",
         spread=f"{_MAD_TO_DEVIATION} * median(abs(detrended - level))",
@@ -53,11 +34,10 @@ def forecast_volume(daily: DataFrame, first_day: date, last_day: date) -> DataFr
         highest="max(volume) + 1",
     )
     # The clamp stops growth that was learned from a few old days from being carried across years.
-    volume = f"least(greatest(coalesce(levels[weekday(event_day)], usual_level) + {growth} * day_no, lowest), highest)"
+    volume = "least(greatest(coalesce(levels[weekday], usual_level) + growth * day_no, lowest), highest)"
     reach = f"greatest({_RANGE_DEVIATIONS} * greatest(spread, 1 / sqrt(expected_rows)), {_MIN_RELATIVE_RANGE})"
     return (
-        modelled.selectExpr("*", f"datediff(event_day, {start}) AS day_no")
-        .selectExpr("event_day", "row_count", f"exp({volume}) AS expected_rows", "spread")
+        model.selectExpr("event_day", "row_count", f"exp({volume}) AS expected_rows", "spread")
         .selectExpr(
             "* EXCEPT (spread)",
             f"expected_rows / exp({reach}) AS expected_low",
@@ -65,3 +45,29 @@ def forecast_volume(daily: DataFrame, first_day: date, last_day: date) -> DataFr
         )
         .selectExpr("*", "row_count < expected_low OR row_count > expected_high AS is_anomaly")
     )
+
+
+def _every_day(daily: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """The period's counts, with 0 for a day without rows."""
+    days = [first_day + timedelta(days=offset) for offset in range((last_day - first_day).days + 1)]
+    observed = daily.where(f"event_day BETWEEN {literal(first_day)} AND {literal(last_day)}")
+    both = union_all([value_list(daily.sparkSession, "event_day", days), observed])
+    return both.groupBy("event_day").agg(*named(row_count="coalesce(sum(row_count), 0)"))
+
+
+def _with_calendar(daily: DataFrame, origin: date) -> DataFrame:
+    return daily.selectExpr("*", "weekday(event_day) AS weekday", f"datediff(event_day, {literal(origin)}) AS day_no")
+
+
+def _fit(training: DataFrame) -> DataFrame:
+    """Each day's log ``volume``, the daily ``growth``, the volume ``detrended`` and its weekday's ``level``."""
+    training = training.selectExpr("weekday", "day_no", "ln(row_count) AS volume")
+    same_weekday = "OVER (PARTITION BY weekday ORDER BY day_no)"
+    slopes = ", ".join(
+        f"(volume - lag(volume, {lag}) {same_weekday}) / (day_no - lag(day_no, {lag}) {same_weekday})"
+        for lag in _GROWTH_LAGS
+    )
+    all_slopes = training.selectExpr(f"array({slopes}) AS slopes").selectExpr("explode(slopes) AS slope")
+    growth = literal(all_slopes.selectExpr("coalesce(median(slope), 0)").first()[0])
+    detrended = training.selectExpr("*", f"{growth} AS growth", f"volume - {growth} * day_no AS detrended")
+    return detrended.selectExpr("*", "median(detrended) OVER (PARTITION BY weekday) AS level")

@@ -15,6 +15,16 @@ def empty_frame(spark: SparkSession, schema: str | StructType) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def one_row(spark: SparkSession, *expressions: str) -> DataFrame:
+    """A single row of constants."""
+    return spark.range(1, numPartitions=1).selectExpr(*expressions)
+
+
+def value_list(spark: SparkSession, column: str, values: Sequence[object]) -> DataFrame:
+    """One row per value. United with other rows before a grouping, it keeps the groups that would be empty."""
+    return one_row(spark, f"explode({literal(values)}) AS {column}")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name. A column that a frame lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

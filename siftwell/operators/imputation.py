@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from siftwell.functions.sql import literal, named, quote, struct
 from siftwell.functions.text import ascii_lower
 from siftwell.operators.frames import with_overall
-from siftwell.operators.joins import lookup
+from siftwell.operators.joins import lookup, measured
 from siftwell.session import materialize
 
 # A clue's label counts are smoothed with this many rows spread like the labels overall.
@@ -32,37 +32,48 @@ def amount_band(amount: str) -> str:
 
 def predict_labels(rows: DataFrame, key: str, label: str, labels: Sequence[str], clues: str) -> DataFrame:
     """Per key: its ``label``, the ``prediction`` among ``labels`` from the ``clues`` array, and its ``confidence``."""
-    places = range(len(labels))
-    own = [f"CAST(label <=> {literal(value)} AS INT)" for value in labels]
     rows = materialize(rows.selectExpr(quote(key), f"{quote(label)} AS label", f"array_distinct({clues}) AS clues"))
-    held = rows.selectExpr(quote(key), "label", "explode_outer(clues) AS clue")
-    clue_counts = held.groupBy("clue").agg(*named(**{f"seen_{p}": f"sum({own[p]})" for p in places}))
-    counted = with_overall(
-        lookup(held, clue_counts, ["clue"], "left"), rows, **{f"overall_{p}": f"sum({own[p]})" for p in places}
-    ).selectExpr(
-        quote(key),
-        "label",
-        *[f"coalesce(seen_{p} - {own[p]}, 0) AS seen_{p}" for p in places],
-        *[f"overall_{p} - {own[p]} AS overall_{p}" for p in places],
-    )
-
-    seen, overall = (" + ".join(f"{count}_{p}" for p in places) for count in ("seen", "overall"))
-    scores = {}
-    for p in places:
-        # A label that no other row has gets a null prior, and with it a null score.
-        prior = f"try_divide(nullif(overall_{p}, 0), {overall})"
-        lift = f"(seen_{p} / {prior} + {_SMOOTHING_ROWS}) / ({seen} + {_SMOOTHING_ROWS})"
-        scores[f"score_{p}"] = f"ln(max({prior})) + sum(CAST(ln({lift}) * {_FIXED_POINT} AS BIGINT)) / {_FIXED_POINT}"
-    candidates = ", ".join(struct(score=f"score_{p}", label=literal(labels[p])) for p in places)
-    odds = " + ".join(f"coalesce(exp(score_{p} - best.score), 0)" for p in places)
+    places = range(len(labels))
+    scores = {f"score_{place}": _log_odds(place, places) for place in places}
+    candidates = ", ".join(struct(score=score, label=literal(value)) for score, value in zip(scores, labels))
+    odds_against_best = " + ".join(f"coalesce(exp({score} - best.score), 0)" for score in scores)
     return (
-        counted.groupBy(key, "label")
+        _clues_with_counts(rows, key, labels)
+        .groupBy(key, "label")
         .agg(*named(**scores))
         .selectExpr("*", f"array_max(array({candidates})) AS best")
         .selectExpr(
             quote(key),
             "label",
             "if(best.score IS NULL, NULL, best.label) AS prediction",
-            f"try_divide(1, {odds}) AS confidence",
+            f"try_divide(1, {odds_against_best}) AS confidence",
         )
     )
+
+
+def _clues_with_counts(rows: DataFrame, key: str, labels: Sequence[str]) -> DataFrame:
+    """Each clue of each row, with counts of the other rows that have the n-th label.
+
+    ``seen_<n>`` counts those that share the clue, and ``overall_<n>`` all of them.
+    """
+    has_label = {place: f"CAST(label <=> {literal(value)} AS INT)" for place, value in enumerate(labels)}
+    clues = rows.selectExpr(quote(key), "label", "explode_outer(clues) AS clue")
+    seen = clues.groupBy("clue").agg(*named(**{f"seen_{place}": f"sum({own})" for place, own in has_label.items()}))
+    overall = {f"overall_{place}": f"sum({own})" for place, own in has_label.items()}
+    return with_overall(lookup(clues, measured(seen), ["clue"], "left"), rows, **overall).selectExpr(
+        quote(key),
+        "label",
+        *[f"coalesce(seen_{place} - {own}, 0) AS seen_{place}" for place, own in has_label.items()],
+        *[f"overall_{place} - {own} AS overall_{place}" for place, own in has_label.items()],
+    )
+
+
+def _log_odds(place: int, places: range) -> str:
+    """One label's score as an aggregate over a row's clues: its prior, times how much each clue raises it.
+
+    A label that no other row has gets a null prior, and with it a null score.
+    """
+    seen, overall = (" + ".join(f"{count}_{other}" for other in places) for count in ("seen", "overall"))
+    prior = f"try_divide(nullif(overall_{place}, 0), {overall})"
+    lift = f"(seen_{place} / {prior} + {_SMOOTHING_ROWS}) / ({seen} + {_SMOOTHING_ROWS})"
+    return f"ln(max({prior})) + sum(CAST(ln({lift}) * {_FIXED_POINT} AS BIGINT)) / {_FIXED_POINT}"

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from siftwell.functions.sql import literal, named, names
 from siftwell.functions.text import shape
 from siftwell.model import Suite
-from siftwell.operators.frames import union_all, with_totals_per
+from siftwell.operators.frames import union_all, value_list, with_totals_per
 
 
 def _declared(suite: Suite) -> list[tuple[str, str]]:
@@ -39,10 +39,8 @@ def _cells(raw: Mapping[str, DataFrame], suite: Suite, *keep: str) -> DataFrame:
 def _value_counts(raw: Mapping[str, DataFrame], suite: Suite, **weights: str) -> DataFrame:
     """The summed weights per column and ``value``. A weightless null keeps the columns of empty tables listed."""
     weighted = _cells(raw, suite, *[f"CAST({weight} AS INT) AS {name}" for name, weight in weights.items()])
-    every_column = weighted.sparkSession.range(len(_declared(suite)), numPartitions=1).selectExpr(
-        "CAST(id AS INT) AS column_no", *[f"0 AS {name}" for name in weights]
-    )
-    sums = named(**{name: f"sum({name})" for name in weights})
+    every_column = value_list(weighted.sparkSession, "column_no", list(range(len(_declared(suite)))))
+    sums = named(**{name: f"coalesce(sum({name}), 0)" for name in weights})
     return union_all([weighted, every_column]).groupBy("column_no", "value").agg(*sums)
 
 

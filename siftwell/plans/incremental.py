@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from siftwell.functions.sql import quote
 from siftwell.model import LOAD_ORDER, Suite, Table
 from siftwell.operators.curation import cast_valid_rows, with_parents_found
-from siftwell.operators.frames import union_all
+from siftwell.operators.frames import one_row, union_all
 from siftwell.operators.joins import narrowed
 from siftwell.operators.ordered import first_per_key
 from siftwell.operators.row_rules import valid_rows
@@ -29,8 +29,7 @@ def apply_increment(warehouse: Warehouse, suite: Suite, number: int, new_rows: M
         return False
     for tables in generations(suite.tables):
         in_parallel(warehouse.spark, [partial(admit, warehouse, suite, t, new_rows[t.name], number) for t in tables])
-    done = warehouse.spark.range(1, numPartitions=1).selectExpr(f"{number} AS increment")
-    warehouse.append(DONE_INCREMENTS, done, label)
+    warehouse.append(DONE_INCREMENTS, one_row(warehouse.spark, f"{number} AS increment"), label)
     return True
 
 

@@ -12,7 +12,7 @@ from siftwell.functions.sql import literal, named, names
 from siftwell.model import Suite
 from siftwell.operators import checks
 from siftwell.operators.curation import Curation
-from siftwell.operators.frames import union_all, with_overall
+from siftwell.operators.frames import one_row, union_all, with_overall
 from siftwell.operators.reports import with_run
 from siftwell.operators.volume import daily_counts, with_z_scores
 from siftwell.rules import Rule
@@ -81,15 +81,14 @@ class Run:
         self._log(finished_at=self.clock + timedelta(seconds=time.monotonic() - self._began))
 
     def _log(self, finished_at: datetime | None) -> None:
-        self._append(
-            history.RUNS,
-            self.warehouse.spark.range(1, numPartitions=1),
-            "run_id",
+        entry = one_row(
+            self.warehouse.spark,
             f"{literal(self.clock)} AS started_at",
             f"CAST({literal(finished_at)} AS TIMESTAMP_NTZ) AS finished_at",
             f"{literal(self.dataset)} AS dataset",
             f"{literal(self.status)} AS status",
         )
+        self._append(history.RUNS, entry, "run_id", *entry.columns)
 
     def _with_last_id(self, name: str, rows: DataFrame) -> DataFrame:
         return with_overall(rows, self.warehouse.history(name), last_id="coalesce(max(id), 0)")

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from siftwell.functions.sql import literal, named, names, quote, stack, struct
 from siftwell.model import Field, Table
 from siftwell.operators.checks import judge
+from siftwell.operators.frames import union_all, value_list
 from siftwell.operators.row_rules import flag_name, with_failure_flags
 from siftwell.operators.timeliness import activity_spans, silences
 from siftwell.operators.volume import daily_counts, with_z_scores
@@ -25,38 +26,42 @@ def check_stream(warehouse: Warehouse, table: Table, raw: DataFrame, output: str
 
     def refresh(changed: DataFrame, batch_id: int) -> None:
         # Keys seen only once stay in the state store and are never written out.
-        warehouse.append(tally_table, changed.where("key IS NULL OR `count` > 1"), batch_label(batch_id))
+        warehouse.append(tally_table, changed.where("unique_rule IS NULL OR copies > 1"), batch_label(batch_id))
         warehouse.replace(output, _results(warehouse.read(tally_table, changed.schema), table))
 
     return for_each_batch(_tallies(raw, table), warehouse, output, refresh, mode="update")
 
 
 def _tallies(raw: DataFrame, table: Table) -> DataFrame:
-    """Running counts: of all rows (no rule), of each row rule's failures (no key), and of each unique rule's keys."""
-    no_key = "CAST(NULL AS ARRAY<STRING>)"
-    marks = [struct(rule_no="CAST(NULL AS INT)", key=no_key, applies="true")]
-    marks += [struct(rule_no=str(rule.number), key=no_key, applies=flag_name(rule)) for rule in table.row_rules]
+    """The running ``copies`` of each ``key`` of each ``unique_rule``.
+
+    Every row is also counted once without a rule, under the comma-separated numbers of the row rules it fails.
+    """
+    failed = ", ".join(f"if({flag_name(rule)}, '{rule.number}', NULL)" for rule in table.row_rules) or "NULL"
+    marks = [struct(unique_rule="CAST(NULL AS INT)", key=f"concat_ws(',', {failed})")]
     for rule in table.rules:
         if isinstance(rule, Unique):
             is_filled = " AND ".join(f"{quote(column)} IS NOT NULL" for column in rule.columns)
-            marks.append(struct(rule_no=str(rule.number), key=f"array({names(rule.columns)})", applies=is_filled))
+            key = names(rule.columns) if len(rule.columns) == 1 else f"to_json(array({names(rule.columns)}))"
+            marks.append(struct(unique_rule=str(rule.number), key=f"if({is_filled}, {key}, NULL)"))
     marked = with_failure_flags(raw, table.row_rules).selectExpr(stack(marks))
-    return marked.where("applies").groupBy("rule_no", "key").count()
+    return marked.where("key IS NOT NULL").groupBy("unique_rule", "key").agg(*named(copies="count(*)"))
 
 
 def _results(tallies: DataFrame, table: Table) -> DataFrame:
     """Judge the rules from the stored tallies. Counts only grow, so the greatest one stored is the current one."""
-    latest = tallies.where("rule_no IS NOT NULL").groupBy("rule_no", "key").agg(*named(failed_rows="max(`count`)"))
-    size = tallies.where("rule_no IS NULL").selectExpr("coalesce(max(`count`), 0) AS total_rows")
-    every_rule = size.selectExpr(
-        "total_rows", f"explode({literal([rule.number for rule in table.own_rules])}) AS rule_no", "0L AS failed_rows"
-    )
-    counts = (
-        every_rule.unionByName(latest, allowMissingColumns=True)
-        .groupBy("rule_no")
-        .agg(*named(total_rows="max(total_rows)", failed_rows="sum(failed_rows)", age_seconds="CAST(NULL AS BIGINT)"))
+    current = tallies.groupBy("unique_rule", "key").agg(*named(copies="max(copies)"))
+    repeats = current.where("unique_rule IS NOT NULL").selectExpr("unique_rule AS rule_no", "copies AS failed_rows")
+    fails = "array_contains(split(key, ','), CAST(rule_no AS STRING))"
+    rows = (
+        current.where("unique_rule IS NULL")
+        .selectExpr("*", f"explode({literal([rule.number for rule in table.own_rules])}) AS rule_no")
+        .selectExpr("rule_no", "copies AS total_rows", f"if({fails}, copies, 0) AS failed_rows")
     )
-    return judge(counts, table.own_rules)
+    every_rule = value_list(tallies.sparkSession, "rule_no", [rule.number for rule in table.own_rules])
+    sums = {count: f"coalesce(sum({count}), 0)" for count in ("total_rows", "failed_rows")}
+    counts = union_all([every_rule, rows, repeats]).groupBy("rule_no").agg(*named(**sums))
+    return judge(counts.selectExpr("*", "CAST(NULL AS BIGINT) AS age_seconds"), table.own_rules)
 
 
 def volume_stream(warehouse: Warehouse, rows: DataFrame, time: Field, output: str) -> DataStreamWriter:

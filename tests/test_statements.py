@@ -1,5 +1,8 @@
 """Every query that SQL can state is compared with that statement, run by DuckDB on the awkward data."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
 from siftwell.queries import sql
@@ -7,6 +10,23 @@ from siftwell.queries.catalogue import QUERIES
 from tests.comparison import assert_matches_statement
 
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+ALWAYS_FILLED = (
+    "check_duplicate_rows",
+    "column_profile",
+    "curation_yield",
+    "foreign_key_audit",
+    "health_summary",
+    "stream_check_results",
+    "value_mix_drift",
+)
+
+
+@pytest.fixture(scope="module")
+def empty_data(awkward_data, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
+    for table in Path(awkward_data).glob("*.parquet"):
+        pq.write_table(pq.read_schema(table).empty_table(), folder / table.name)
+    return str(folder)
 
 
 @pytest.mark.parametrize("name", sql.stated_queries())
@@ -22,3 +42,8 @@ def test_salted_plans_give_the_same_rows(spark, awkward_data, no_broadcast, name
     result = QUERIES[name](spark, awkward_data)
     assert "_lane" in result._jdf.queryExecution().optimizedPlan().toString()
     assert_matches_statement(result, name, awkward_data)
+
+
+@pytest.mark.parametrize("name", ALWAYS_FILLED)
+def test_summaries_keep_their_rows_on_empty_tables(spark, empty_data, name):
+    assert_matches_statement(QUERIES[name](spark, empty_data), name, empty_data)
