@@ -23,14 +23,16 @@ WHOLE_FILE_BYTES = 64 * 2**20
 # What opening a file is taken to cost. Spark assumes 4 MiB, which gives tiny deliveries far too many tasks.
 _OPENING_BYTES = 64 * 2**10
 
+# A CSV file that Spark's text writer has laid out is a folder of that name with one part in it.
+_NAMES = "{*.csv,part-*.txt}"
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _RECORD = literal(r'(?:[^"\r\n]++|"[^"]*+"?+|\r(?!\n))++')
 _TEXT = "CAST(if(startswith(content, X'EFBBBF'), substr(content, 4), content) AS STRING)"
 
 
 def find_files(reader: DataFrameReader | DataStreamReader, folder: str | list[str]) -> DataFrame:
-    """The ``*.csv`` files anywhere below the folder, as a batch or a stream. Spark skips files of zero bytes."""
-    files = reader.format("binaryFile").schema(_FILE_SCHEMA).options(recursiveFileLookup="true", pathGlobFilter="*.csv")
+    """The CSV files anywhere below the folder, as a batch or a stream. Spark skips files of zero bytes."""
+    files = reader.format("binaryFile").schema(_FILE_SCHEMA).options(recursiveFileLookup="true", pathGlobFilter=_NAMES)
     return files.load(folder).selectExpr("path AS source_file", "length", "content")
 
 
@@ -137,7 +139,7 @@ def _with_header_names(files: DataFrame, suite: Suite) -> DataFrame:
 def _table_of_file(suite: Suite) -> str:
     """A file belongs to the table that its name begins with, or else to the nearest folder named after a table."""
     tables = "|".join(sorted((re.escape(table.name) for table in suite.tables), key=len, reverse=True))
-    by_name = f"regexp_extract(source_file, {literal(f'/({tables})[_.-][^/]*$')}, 1)"
+    by_name = f"regexp_extract(source_file, {literal(f'[/=]({tables})[_.-][^/]*(/part-[^/]*txt)?$')}, 1)"
     by_folder = f"regexp_extract(source_file, {literal(f'^.*/({tables})/')}, 1)"
     return f"coalesce(nullif({by_name}, ''), {by_folder})"
 

@@ -1,14 +1,13 @@
 """The landing folder: a source's export laid out as one CSV file per delivery.
 
 A file is named ``<table>_<delivered at>_<file id>.csv``, so its origin and its place in the export can be read
-from its name. Files named otherwise can be landed too; they come first, in the order of their paths.
+from its path. Files named otherwise can be landed too; they come first, in the order of their paths.
 """
 
-import re
 from collections.abc import Iterator
+from pathlib import Path
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
@@ -16,40 +15,25 @@ from siftwell.functions.sql import literal
 from siftwell.model import Suite
 from siftwell.sources.folders import Folder
 
-EXPORT_TABLE = "source_files"
-EXPORT_SCHEMA = "file_id bigint, file_name string, table_name string, delivered_at timestamp_ntz, csv_text string"
-
 _FILES_PER_FOLDER = 100_000
-_ORIGIN = literal(r"_([0-9]{20})_(-?[0-9]{1,19})\.csv$")
+_ORIGIN = literal(r"_([0-9]{20})_(-?[0-9]{1,19})\.csv(?:/|$)")
+_PATH_END = "substring_index(source_file, '/', -2)"
 
 # Expressions over ``source_file``. The stamp is the delivery time as 20 digits, which sort as the times do.
-DELIVERY_STAMP = f"regexp_extract(source_file, {_ORIGIN}, 1)"
-FILE_ID = f"try_cast(nullif(regexp_extract(substring_index(source_file, '/', -1), {_ORIGIN}, 2), '') AS BIGINT)"
+DELIVERY_STAMP = f"regexp_extract({_PATH_END}, {_ORIGIN}, 1)"
+FILE_ID = f"try_cast(nullif(regexp_extract({_PATH_END}, {_ORIGIN}, 2), '') AS BIGINT)"
+
+EXPORT_TABLE = "source_files"
+EXPORT_SCHEMA = "file_id bigint, file_name string, table_name string, delivered_at timestamp_ntz, csv_text string"
 
 
-def unpack_export(export: DataFrame, suite: Suite, folder: str) -> int:
-    """Write the export's files for the suite's tables into the folder, on the executors; return their number.
+def unpack_export(export: DataFrame, suite: Suite, folder: str) -> None:
+    """Write the export's files for the suite's tables into the folder, on the executors.
 
-    A file gets its final name only when it is complete, so a watching stream never sees half of one and a
-    retried task only writes the same bytes again.
+    On HDFS and object stores this is left to Spark's text writer, which makes each a folder with a single part.
     """
     landing = Folder(export.sparkSession, folder)
     landing.create()
-    location = re.sub("^file:", "", re.sub("^s3a:", "s3:", landing.uri))
-
-    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = fs.FileSystem.from_uri(location)
-        attempt = TaskContext.get().taskAttemptId()
-        for batch in batches:
-            for shard in batch["shard"].unique():
-                file_system.create_dir(f"{root}/{shard}")
-            for shard, name, text in zip(batch["shard"], batch["name"], batch["csv_text"]):
-                hidden = f"{root}/{shard}/.{name}.{attempt}"
-                with file_system.open_output_stream(hidden) as stream:
-                    stream.write(text.as_buffer())
-                file_system.move(hidden, f"{root}/{shard}/{name}")
-            yield pa.record_batch({"files": [batch.num_rows]})
-
     stamp = "rpad(regexp_replace(CAST(delivered_at AS STRING), '[^0-9]', ''), 20, '0')"
     files = export.where(f"array_contains({literal([table.name for table in suite.tables])}, table_name)").selectExpr(
         f"file_id DIV {_FILES_PER_FOLDER} AS shard",
@@ -57,4 +41,27 @@ def unpack_export(export: DataFrame, suite: Suite, folder: str) -> int:
         # Spark does not list files of zero bytes. One empty line reads the same, and gets the file reported.
         r"if(csv_text = '', '\n', csv_text) AS csv_text",
     )
-    return files.mapInArrow(write_files, "files bigint").selectExpr("coalesce(sum(files), 0)").first()[0]
+    if landing.uri.startswith("file:"):
+        _write_to_mounted_folder(files, Path(landing.uri.removeprefix("file:")))
+    else:
+        files.write.partitionBy("shard", "name").mode("append").text(landing.uri)
+
+
+def _write_to_mounted_folder(files: DataFrame, root: Path) -> None:
+    """Write plain files directly, which on a mounted file system is many times faster than Spark's writer.
+
+    A file gets its final name only when it is complete, so a watching stream never sees half of one and a retried
+    task only writes the same bytes again.
+    """
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        attempt = TaskContext.get().taskAttemptId()
+        for batch in batches:
+            for shard, name, text in zip(batch["shard"], batch["name"], batch["csv_text"]):
+                unfinished = root / str(shard) / f".{name}.{attempt}"
+                unfinished.parent.mkdir(exist_ok=True)
+                unfinished.write_bytes(text.as_buffer())
+                unfinished.replace(unfinished.with_name(str(name)))
+            yield batch.select(["name"])
+
+    files.mapInArrow(write, "name string").write.format("noop").mode("append").save()

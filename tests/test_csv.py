@@ -1,6 +1,7 @@
 """Reading, landing and writing CSV files. The files are made up for the tests, some broken on purpose."""
 
 from datetime import datetime
+from uuid import uuid4
 
 import pytest
 
@@ -20,7 +21,19 @@ def tiny_splits(spark):
     spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
-def test_records_match_the_csv_module(spark, awkward_data):
+@pytest.fixture(params=["mounted", "hadoop"])
+def any_file_system(request, spark, tmp_path):
+    """The shared folder as a local path, or behind a scheme that only Hadoop can resolve."""
+    local = spark.conf.get("spark.checkpoint.dir")
+    if request.param == "hadoop":
+        cluster = uuid4().hex
+        spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{cluster}.link./shared", tmp_path.as_uri())
+        spark._jconf.setConfString("spark.checkpoint.dir", f"viewfs://{cluster}/shared")
+    yield
+    spark._jconf.setConfString("spark.checkpoint.dir", local)
+
+
+def test_records_match_the_csv_module(spark, awkward_data, any_file_system):
     expected = [
         (file.file_id, number, file.table_name, row)
         for file in read_export(awkward_data)
@@ -77,7 +90,7 @@ def test_rejected_files_and_records_are_kept_with_their_reason(warehouse, tmp_pa
     assert warehouse.read("raw_customers").isEmpty()
 
 
-def test_the_landing_summary_counts_files_and_records(spark, awkward_data):
+def test_the_landing_summary_counts_files_and_records(spark, awkward_data, any_file_system):
     expected = []
     for table in SHOP.tables:
         own = [file for file in read_export(awkward_data) if file.table_name == table.name]
