@@ -1,9 +1,8 @@
 """CSV files read as text, each by its own header, and written so that they read back without loss.
 
 Spark's CSV reader applies one layout to all files by position and cannot number records. Deliveries differ in
-column order and width, so records are cut with built-in string functions instead. The dialect: a comma or another
-delimiter between fields, LF or CRLF between records, double quotes around either, a quote within them doubled. A
-leading byte order mark and empty lines are skipped, an empty field is null, and nothing is trimmed.
+column order and width, so records are cut with built-in string functions instead. A leading byte order mark and
+empty lines are skipped, an empty field is null, and nothing is trimmed.
 """
 
 import re
@@ -11,12 +10,13 @@ import re
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter
 from pyspark.sql.streaming import DataStreamReader
 
+from siftwell.functions.csv_text import leaves_quote_open, record_pattern, split_fields
 from siftwell.functions.sql import literal
 from siftwell.functions.text import ascii_lower
 from siftwell.model import Suite
 from siftwell.operators.frames import union_all
 from siftwell.operators.joins import lookup
-from siftwell.sources.csv_splits import has_unpaired_quote, records_from_splits
+from siftwell.sources.csv_splits import records_from_splits
 
 # A file up to this size is cut up inside one task, with no shuffle. A larger one is read in parallel splits.
 WHOLE_FILE_BYTES = 64 * 2**20
@@ -26,7 +26,6 @@ _OPENING_BYTES = 64 * 2**10
 # A CSV file that Spark's text writer has laid out is a folder of that name with one part in it.
 _NAMES = "{*.csv,part-*.txt}"
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_RECORD = literal(r'(?:[^"\r\n]++|"[^"]*+"?+|\r(?!\n))++')
 _TEXT = "CAST(if(startswith(content, X'EFBBBF'), substr(content, 4), content) AS STRING)"
 
 
@@ -60,11 +59,11 @@ def scan_records(files: DataFrame, suite: Suite, whole_file_bytes: int = WHOLE_F
     reason = f"""CASE
         WHEN file_reason IS NOT NULL THEN file_reason
         WHEN record_no = 0 THEN NULL
-        WHEN {has_unpaired_quote("record")} THEN 'unclosed quote'
+        WHEN {leaves_quote_open("record", suite.delimiter)} THEN 'unclosed quote'
         WHEN size(cells) != width THEN size(cells) || ' fields instead of ' || width END"""
     return (
         _numbered_records(files, suite, whole_file_bytes)
-        .selectExpr("*", f"{_split_fields('record', suite.delimiter)} AS cells")
+        .selectExpr("*", f"{split_fields('record', suite.delimiter)} AS cells")
         .selectExpr("*", f"{reason} AS reason")
         .selectExpr(
             "source_file",
@@ -80,7 +79,8 @@ def scan_records(files: DataFrame, suite: Suite, whole_file_bytes: int = WHOLE_F
 def header_drift(files: DataFrame, suite: Suite) -> DataFrame:
     """The files, given by ``table_name`` and ``csv_text``, whose header is not exactly the declared columns."""
     text = "if(startswith(csv_text, '\\uFEFF'), substr(csv_text, 2), csv_text)"
-    headers = files.selectExpr("* EXCEPT (csv_text)", f"nullif(regexp_extract({text}, {_RECORD}, 0), '') AS header")
+    first_record = f"regexp_extract({text}, {record_pattern(suite.delimiter)}, 0)"
+    headers = files.selectExpr("* EXCEPT (csv_text)", f"nullif({first_record}, '') AS header")
     return (
         _with_header_names(headers, suite)
         .where("header_names != declared")
@@ -105,7 +105,7 @@ def _numbered_records(files: DataFrame, suite: Suite, whole_file_bytes: int) ->
     small_files = (
         files.where(is_small)
         .coalesce(max(files.sparkSession.sparkContext.defaultParallelism, small_bytes // WHOLE_FILE_BYTES))
-        .selectExpr("source_file", f"regexp_extract_all({_TEXT}, {_RECORD}, 0) AS records")
+        .selectExpr("source_file", f"regexp_extract_all({_TEXT}, {record_pattern(suite.delimiter)}, 0) AS records")
         .selectExpr("*", "get(records, 0) AS header")
     )
     records = _bind_headers(small_files, suite).selectExpr(
@@ -113,26 +113,17 @@ def _numbered_records(files: DataFrame, suite: Suite, whole_file_bytes: int) ->
     )
     if not large_files:
         return records
-    split_records, headers = records_from_splits(files.sparkSession, large_files)
+    split_records, headers = records_from_splits(files.sparkSession, large_files, suite.delimiter)
     return union_all([records, lookup(split_records, _bind_headers(headers, suite), ["source_file"])])
 
 
-def _split_fields(record: str, delimiter: str) -> str:
-    """A record's fields without their quotes. Most records have no quote and are simply split."""
-    separator = re.escape(delimiter)
-    field = literal(rf'{separator}((?:[^"{separator}]++|"[^"]*+"?+)*+)')
-    unquoted = """if(field LIKE '"%"', replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
-    quoted = f"transform(regexp_extract_all({literal(delimiter)} || {record}, {field}, 1), field -> {unquoted})"
-    return f"""if(contains({record}, '"'), {quoted}, split({record}, {literal(separator)}))"""
-
-
 def _with_header_names(files: DataFrame, suite: Suite) -> DataFrame:
     """Keep the files of known tables; add their ``header_names`` and ``declared`` columns, both in lower case."""
     columns = ", ".join(
         f"{literal(table.name)}, array({', '.join(ascii_lower(literal(column)) for column in table.columns)})"
         for table in suite.tables
     )
-    header_names = f"coalesce({_split_fields(ascii_lower('header'), suite.delimiter)}, array()) AS header_names"
+    header_names = f"coalesce({split_fields(ascii_lower('header'), suite.delimiter)}, array()) AS header_names"
     return files.selectExpr("*", f"map({columns})[table_name] AS declared", header_names).where("declared IS NOT NULL")
 
 

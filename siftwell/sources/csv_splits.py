@@ -1,40 +1,43 @@
 """Records of CSV files of any size, read in parallel splits although quotes may hold line breaks.
 
-A line starts a record exactly if an even number of quotes precedes it in its file. A split cannot know that number,
+A line starts a record unless it begins within a quoted field. A split cannot know whether its own first line does,
 so it counts its records both ways. One summary row per split then settles which count is right.
+
+Lines and whole splits act on that state in the same way, which two running windows can follow. Some ``force`` it to
+0 or 1 whatever it was, and the others keep it or ``flip`` it.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
+from siftwell.functions.csv_text import leaves_quote_open
 from siftwell.functions.sql import named
 from siftwell.operators.frames import union_all
 from siftwell.operators.joins import lookup
 from siftwell.session import materialize
 
 _SPLIT = ["file_url", "split_start"]
-_STARTS = "if(outside = 0, starts_if_even, starts_if_odd)"
-
-
-def has_unpaired_quote(text: str) -> str:
-    """Whether the text holds an odd number of double quotes."""
-    return f"""(contains({text}, '"') AND (octet_length({text}) - octet_length(replace({text}, '"'))) % 2 = 1)"""
+_LINES_OF_SPLIT = "PARTITION BY file_url, split_start ORDER BY line_no"
+_SPLITS_OF_FILE = "PARTITION BY file_url ORDER BY split_start"
+_EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+_RECORDS_BEGUN = "if(split_quoted = 1, records_if_quoted, records_if_not)"
 
 
-def records_from_splits(spark: SparkSession, paths: list[str]) -> tuple[DataFrame, DataFrame]:
+def records_from_splits(spark: SparkSession, paths: list[str], delimiter: str) -> tuple[DataFrame, DataFrame]:
     """Every ``record`` with its ``source_file`` and ``record_no``, and each file's ``header``, which is record 0."""
-    lines = materialize(_count_both_ways(spark, paths))
+    lines = materialize(_count_both_ways(_read_lines(spark, paths, delimiter)))
     splits = materialize(_settle_splits(lines))
-    ends = "(parity + flips) % 2 = outside"
     numbered = (
         lookup(lines, splits, _SPLIT)
-        .where("parity != outside OR is_filled")
+        .selectExpr("*", f"{_begins_quoted('split_quoted')} = 1 AS begins_quoted")
+        .selectExpr("*", "if(begins_quoted, stays_open, opens) AS ends_quoted")
+        .where("begins_quoted OR is_filled")
         .selectExpr(
             "source_file",
             "split_start",
             "line_no",
-            rf"if({ends} AND endswith(line, '\r'), left(line, length(line) - 1), line) AS line",
-            f"earlier_records + {_STARTS} - 1 AS record_no",
-            "parity = outside AND flips = 0 AS is_whole",
+            r"if(NOT ends_quoted AND endswith(line, '\r'), left(line, length(line) - 1), line) AS line",
+            f"earlier_records + {_RECORDS_BEGUN} - 1 AS record_no",
+            "NOT (begins_quoted OR ends_quoted) AS is_whole",
         )
     )
     # The extra row gives a file of nothing but empty lines a null header.
@@ -46,39 +49,62 @@ def records_from_splits(spark: SparkSession, paths: list[str]) -> tuple[DataFram
     return union_all([whole, assembled]), headers
 
 
-def _count_both_ways(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Each line with the ``parity`` of the quotes before it in its split, and the records begun at either parity."""
-    so_far = "OVER (PARTITION BY file_url, split_start ORDER BY line_no ROWS UNBOUNDED PRECEDING)"
-    return (
-        spark.read.text(paths, lineSep="\n")
-        .selectExpr(
-            "_metadata.file_path AS file_url",
-            "_metadata.file_block_start AS split_start",
-            "monotonically_increasing_id() AS line_no",
-            "value AS line",
-            r"value NOT IN ('', '\r') AS is_filled",
-            f"CAST({has_unpaired_quote('value')} AS INT) AS flips",
-        )
-        .selectExpr("*", f"(sum(flips) {so_far} - flips) % 2 AS parity")
-        .selectExpr(
-            "*",
-            f"count_if(is_filled AND parity = 0) {so_far} AS starts_if_even",
-            f"count_if(is_filled AND parity = 1) {so_far} AS starts_if_odd",
-        )
+def _read_lines(spark: SparkSession, paths: list[str], delimiter: str) -> DataFrame:
+    """Each line with its place and what it does to the state."""
+    lines = spark.read.text(paths, lineSep="\n").selectExpr(
+        "_metadata.file_path AS file_url",
+        "_metadata.file_block_start AS split_start",
+        "monotonically_increasing_id() AS line_no",
+        "value AS line",
+        r"value NOT IN ('', '\r') AS is_filled",
+        f"{leaves_quote_open('value', delimiter)} AS opens",
+        f"{leaves_quote_open('value', delimiter, begins_quoted=True)} AS stays_open",
+    )
+    return lines.selectExpr(
+        "*",
+        "if(opens = stays_open, CAST(opens AS INT), NULL) AS force",
+        "CAST(opens AND NOT stays_open AS INT) AS flip",
+    )
+
+
+def _with_earlier_effects(steps: DataFrame, window: str) -> DataFrame:
+    """Add the earlier steps' ``flips`` and, if one of them forced the state, the ``base`` to count them from."""
+    earlier = f"OVER ({window} {_EARLIER})"
+    flipped = steps.selectExpr("*", f"coalesce(sum(flip) {earlier}, 0) AS flips")
+    return flipped.selectExpr("*", f"last((force + flips) % 2) IGNORE NULLS {earlier} AS base")
+
+
+def _begins_quoted(initial: str) -> str:
+    """A step's state, 0 or 1, given the state before the first step."""
+    return f"(coalesce(base, {initial}) + flips) % 2"
+
+
+def _count_both_ways(lines: DataFrame) -> DataFrame:
+    """Add the number of records that the split has begun up to each line, for either state at its start."""
+    so_far = f"OVER ({_LINES_OF_SPLIT} ROWS UNBOUNDED PRECEDING)"
+    return _with_earlier_effects(lines, _LINES_OF_SPLIT).selectExpr(
+        "*",
+        f"count_if(is_filled AND {_begins_quoted('1')} = 0) {so_far} AS records_if_quoted",
+        f"count_if(is_filled AND {_begins_quoted('0')} = 0) {so_far} AS records_if_not",
     )
 
 
 def _settle_splits(lines: DataFrame) -> DataFrame:
-    """Per split, the parity that means ``outside`` quotes and its file's ``earlier_records``."""
-    earlier = "OVER (PARTITION BY file_url ORDER BY split_start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    """Per split, its true state ``split_quoted`` and its file's ``earlier_records``."""
+    summary = named(
+        flip="sum(flip)",
+        force="max_by(coalesce(force, (base + flips + flip) % 2), line_no)",
+        records_if_quoted="max(records_if_quoted)",
+        records_if_not="max(records_if_not)",
+    )
+    splits = lines.groupBy(*_SPLIT).agg(*summary).selectExpr("* EXCEPT (flip)", "if(force IS NULL, flip, 0) AS flip")
     return (
-        lines.groupBy(*_SPLIT)
-        .agg(*named(flips="sum(flips)", starts_if_even="max(starts_if_even)", starts_if_odd="max(starts_if_odd)"))
-        .selectExpr("*", f"coalesce(sum(flips) {earlier}, 0) % 2 AS outside")
+        _with_earlier_effects(splits, _SPLITS_OF_FILE)
+        .selectExpr("*", f"{_begins_quoted('0')} AS split_quoted")
         .selectExpr(
             *_SPLIT,
             "url_decode(replace(file_url, '+', '%2B')) AS source_file",
-            "outside",
-            f"coalesce(sum({_STARTS}) {earlier}, 0) AS earlier_records",
+            "split_quoted",
+            f"coalesce(sum({_RECORDS_BEGUN}) OVER ({_SPLITS_OF_FILE} {_EARLIER}), 0) AS earlier_records",
         )
     )

@@ -1,5 +1,8 @@
 """Reading, landing and writing CSV files. The files are made up for the tests, some broken on purpose."""
 
+import csv
+import io
+import random
 from datetime import datetime
 from uuid import uuid4
 
@@ -56,6 +59,24 @@ def test_a_file_read_in_splits_gives_the_same_records_as_one_read_whole(spark, t
     assert_rows(scan_records(found, SHOP, whole_file_bytes=0), whole)
 
 
+@pytest.mark.parametrize("whole_file_bytes", [0, 2**20])
+def test_random_quoting_reads_as_in_the_csv_module(spark, tmp_path, tiny_splits, whole_file_bytes):
+    chance = random.Random(11)
+
+    def field():
+        text = "".join(chance.choices(["a", "é", '"', '"', ",", "\n", "\r\n"], k=chance.randint(0, 6)))
+        return chance.choice(['"' + text.replace('"', '""') + '"'] * 3 + ['27" wide', 'a""', "", "plain"])
+
+    lines = [",".join(field() for _ in range(chance.choice([0, 3, 4, 4, 4]))) for _ in range(150)]
+    text = "".join(line + chance.choice(["\n", "\r\n"]) for line in ["product_id,product_name,category,price", *lines])
+    (tmp_path / "products.csv").write_bytes(text.encode())
+
+    records = enumerate(filter(None, csv.reader(io.StringIO(text, newline=""))))
+    expected = [(n, [value or None for value in row] if n and len(row) == 4 else None) for n, row in records]
+    found = scan_records(find_files(spark.read, str(tmp_path)), SHOP, whole_file_bytes)
+    assert_rows(found.select("record_no", "fields"), expected)
+
+
 def test_landing_keeps_export_order_and_can_be_repeated(spark, warehouse, awkward_data, landed_export):
     landing = unpacked_export(spark, awkward_data)
     for _ in range(2):
