@@ -177,7 +177,8 @@ def _query(job: _Job) -> DataFrame | None:
     if job.options.query is None:
         print(*[f"{name}: {query.__doc__.splitlines()[0]}" for name, query in QUERIES.items()], sep="\n")
         return None
-    query = with_settings(job.options.query, dict(setting.split("=", 1) for setting in job.options.set))
+    settings = dict(setting.split("=", 1) for setting in job.options.set)
+    query = with_settings(job.options.query, settings, job.options.clock or utc_now())
     result = query(job.warehouse.spark, job.options.source or job.warehouse.root)
     return job.warehouse.replace(job.options.save_as, result) if job.options.save_as else result
 
@@ -214,7 +215,7 @@ _COMMANDS: dict[str, tuple[Callable[[_Job], DataFrame | None], tuple[str, ...]]]
     "export": (_export, ("--output",)),
     "publish": (_publish, ()),
     "report": (_report, ("report",)),
-    "query": (_query, ("query", "--set", "--save-as")),
+    "query": (_query, ("query", "--clock", "--set", "--save-as")),
     "backfill": (_backfill, ("--first-date", "--last-date")),
     "tidy": (_tidy, ("--clock",)),
 }

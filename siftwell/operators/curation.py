@@ -92,7 +92,8 @@ class Curation:
     def kept(self, name: str, parent_columns: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
         """The raw rows behind the curated table.
 
-        ``parent_columns`` names columns of curated parents to add, by parent table. The gate's own join brings them.
+        ``parent_columns`` names columns of curated parents to add, by parent table. The gate's own join brings them,
+        so the foreign key must name that parent's business key.
         """
         rows, raw = self.deduplicated(name), self.raw[name]
         for link in self.suite[name].foreign_keys:

@@ -142,3 +142,14 @@ def cast_losses(kept: DataFrame, table: Table) -> DataFrame:
         .where(f"raw_value IS NOT NULL AND ({is_changed})")
         .selectExpr("* EXCEPT (places)", f"{loss} AS loss")
     )
+
+
+def vanished_keys(curated: DataFrame, export: DataFrame, table: Table) -> DataFrame:
+    """The curated keys that a newer export does not confirm: ``absent`` from it, or there but ``now_invalid``."""
+    exported = with_validity(export, table).groupBy(table.key).agg(*named(is_valid="bool_or(is_valid)"))
+    return (
+        curated.select(table.key)
+        .join(exported, table.key, "left")
+        .where("is_valid IS NOT TRUE")
+        .selectExpr(f"{quote(table.key)} AS business_key", "if(is_valid IS NULL, 'absent', 'now_invalid') AS finding")
+    )

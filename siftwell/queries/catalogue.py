@@ -2,7 +2,7 @@
 
 import inspect
 from collections.abc import Callable, Mapping
-from datetime import date
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,12 +45,13 @@ QUERIES: dict[str, Query] = {
 }
 
 
-def with_settings(name: str, settings: Mapping[str, str]) -> Query:
-    """A query with keyword arguments that are given as text. Each is read as the type of its default."""
+def with_settings(name: str, settings: Mapping[str, str], clock: datetime) -> Query:
+    """A query that judges by the clock, with keyword arguments given as text and read as their defaults' types."""
     defaults = QUERIES[name].__kwdefaults__ or {}
     if unknown := sorted(set(settings) - set(defaults)):
         raise ValueError(f"{name} has no setting {', '.join(unknown)}; it has: {', '.join(defaults) or 'none'}")
-    return partial(QUERIES[name], **{key: _read_like(defaults[key], text) for key, text in settings.items()})
+    clocks = {key: clock for key in defaults if key.endswith("clock")}
+    return partial(QUERIES[name], **clocks | {key: _read_like(defaults[key], text) for key, text in settings.items()})
 
 
 def _read_like(default: object, text: str) -> object:

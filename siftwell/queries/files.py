@@ -1,7 +1,12 @@
 """CSV in and out."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from siftwell.functions.sql import literal
+from siftwell.operators.diagnostics import vanished_keys
+from siftwell.operators.frames import union_labelled
 from siftwell.plans.ingest import export_tables, ingest, landing_summary
 from siftwell.plans.merge import merge_export
 from siftwell.queries.inputs import (
@@ -58,3 +63,13 @@ def merge_export_into_curated(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, [lambda: curated_warehouse(spark, data_dir), lambda: _landed_export(spark, data_dir)]
     )
     return merge_export(targets, SHOP, export.raw_layer(SHOP))
+
+
+def keys_gone_from_export(
+    spark: SparkSession, data_dir: str, *, transactions_since: datetime = datetime(2025, 4, 7)
+) -> DataFrame:
+    """Curated keys that the export should hold but lacks or has spoilt, which a merge would leave in unnoticed."""
+    export = _landed_export(spark, data_dir).raw_layer(SHOP)
+    expected = shop_curation(spark, data_dir).layer()
+    expected["transactions"] = expected["transactions"].where(f"transaction_ts >= {literal(transactions_since)}")
+    return union_labelled({t.name: vanished_keys(expected[t.name], export[t.name], t) for t in SHOP.tables})

@@ -18,8 +18,7 @@ loads AS (
 counted AS (
     SELECT clock, rules.rule_no, kind, threshold,
         coalesce(sum(n) FILTER (_loaded_at <= clock), 0)::BIGINT AS total_rows,
-        coalesce(sum(n) FILTER (_loaded_at <= clock AND fails_from <= clock AND (fails_until <= clock) IS NOT TRUE),
-            0)::BIGINT
+        sum(if(_loaded_at <= clock AND fails_from <= clock AND (fails_until <= clock) IS NOT TRUE, n, 0))::BIGINT
             AS failing,
         date_trunc('second', max(newest) FILTER (_loaded_at <= clock)) AS newest
     FROM daily_clocks, rules LEFT JOIN loads USING (rule_no) GROUP BY ALL

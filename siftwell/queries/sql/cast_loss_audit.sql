@@ -10,5 +10,5 @@ WITH numbers AS (
 SELECT table_name, business_key, column_name, value AS raw_value, cast_value AS curated_value,
     CASE WHEN cast_value IS NULL THEN 'overflow' WHEN cast_value = 0 THEN 'zeroed' ELSE 'rounded' END AS loss
 FROM numbers JOIN readings USING (table_name, business_key, column_name) SEMI JOIN first_rows USING (table_name, _seq)
-WHERE value IS NOT NULL AND (cast_value IS NULL OR cast_value = 0 OR cast_value != try_cast(number_text
-    AS DECIMAL(38, 26)))
+WHERE value IS NOT NULL
+    AND (cast_value IS NULL OR cast_value = 0 OR cast_value != try_cast(number_text AS DECIMAL(38, 26)))

@@ -14,8 +14,8 @@ shares AS (
 )
 SELECT column_name, count(earlier) AS classes, coalesce(sum(earlier), 0)::BIGINT AS baseline_rows,
     coalesce(sum(later), 0)::BIGINT AS current_rows,
-    if(baseline_rows > 0 AND current_rows > 0, sum((later_share - earlier_share) * ln(later_share / earlier_share)),
-        NULL) AS psi,
+    if(baseline_rows > 0 AND current_rows > 0,
+        sum((later_share - earlier_share) * ln(later_share / earlier_share)), NULL) AS psi,
     psi > 0.1 AS drifted
 FROM (SELECT unnest(['payment_method', 'status', 'quantity']) AS column_name) LEFT JOIN shares USING (column_name)
 GROUP BY column_name

@@ -102,6 +102,7 @@ def _source_files() -> list[dict]:
         "\ufeff",
         "\r\n\n",
         header,
+        f"{header}\nname 1,Kettle,home,free\n",
         f"\ufeff\n\r\n{header}\r\n\r\nP1,Kettle,home,$10\n\nF2,\"a\r\n\r\nb\",,1\r\n \n,,,\nF3,c\\,\"\",2",
         'PRICE,"Product_Id",x,category,product_name,price,x\n3,F4,,home," ""q"", ",4,\n""\n1,2\n1,2,3,4,5,6,7,8\n',
         f' {header}\nF5,padded header,home,1\n',

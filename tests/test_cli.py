@@ -86,12 +86,18 @@ def test_the_incremental_commands_work_on_a_suite_of_ones_own(warehouse, run, de
 
 
 def test_query_settings_are_read_as_the_types_of_their_defaults():
-    drilldown = with_settings("check_drilldown", {"dimensions": "validity,timeliness", "failing_only": "false"})
-    assert drilldown.keywords == {"dimensions": ("validity", "timeliness"), "failing_only": False}
-    assert with_settings("check_freshness", {"clock": "2026-01-31"}).keywords == {"clock": datetime(2026, 1, 31)}
-    assert with_settings("latest_daily_series", {"dataset": "raw"}).keywords == {"dataset": "raw"}
-    with pytest.raises(ValueError, match="it has: clock"):
-        with_settings("check_freshness", {"clok": "2026-01-31"})
+    clock = datetime(2026, 2, 1)
+
+    def keywords(name, **settings):
+        return with_settings(name, settings, clock).keywords
+
+    drilldown = keywords("check_drilldown", dimensions="validity,timeliness", failing_only="false")
+    assert drilldown == {"dimensions": ("validity", "timeliness"), "failing_only": False}
+    assert keywords("price_drift", recent_from="2026-01-31") == {"recent_from": datetime(2026, 1, 31)}
+    assert keywords("latest_daily_series", dataset="raw") == {"dataset": "raw"}
+    assert keywords("check_freshness") == {"clock": clock}
+    with pytest.raises(ValueError, match="it has: top"):
+        keywords("top_failing_values", tops="3")
 
 
 def test_the_readme_lists_every_query():

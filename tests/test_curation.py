@@ -11,7 +11,7 @@ from siftwell.plans.curation import build_curated, replay_quarantine
 from siftwell.plans.incremental import apply_increment
 from siftwell.plans.merge import merge_export
 from siftwell.queries.curation import TRANSACTION_REPAIRS, repair_and_replay_quarantine
-from siftwell.queries.files import merge_export_into_curated
+from siftwell.queries.files import keys_gone_from_export, merge_export_into_curated
 from siftwell.shop import SHOP, TRANSACTIONS
 from tests.builders import raw_layer, raw_table
 from tests.comparison import assert_rows, layer_rows, rows_of
@@ -101,6 +101,19 @@ def test_merging_the_export_matches_a_row_by_row_upsert(spark, awkward_data, lan
     assert_rows(merge_export_into_curated(spark, awkward_data), expected)
 
 
+def test_keys_that_the_export_does_not_confirm_are_listed(spark, awkward_data, landed_export):
+    due = """
+        SELECT 'customers', customer_id FROM curated_customers
+        UNION ALL SELECT 'products', product_id FROM curated_products
+        UNION ALL SELECT 'transactions', transaction_id FROM kept_transactions WHERE event_day >= '2025-04-07'"""
+    exported = set(layer_rows(landed_export, "SELECT table_name, business_key FROM raw_rows"))
+    confirmed = set(layer_rows(landed_export, "SELECT table_name, business_key FROM valid_rows"))
+    gone = set(layer_rows(awkward_data, due)) - confirmed
+    assert gone & exported and gone - exported
+    expected = [(*key, "now_invalid" if key in exported else "absent") for key in gone]
+    assert_rows(keys_gone_from_export(spark, awkward_data), expected)
+
+
 def test_a_repair_is_kept_only_if_it_makes_a_failing_cell_pass(spark):
     rows = raw_table(
         spark,

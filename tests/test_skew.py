@@ -59,6 +59,23 @@ def test_a_salted_lookup_spreads_the_hot_key_over_the_tasks(spark, skewed, no_br
     assert max(map(tasks.count, set(tasks))) < len(tasks) / 2
 
 
+def test_a_salted_lookup_survives_the_loss_of_half_its_shuffle_output(spark, skewed, no_broadcast):
+    joined = lookup(skewed, spark.range(5000).selectExpr("id AS key"), ["key"]).selectExpr("id", "spark_partition_id()")
+    context = spark.sparkContext._jsc.sc()
+    first_shuffle = context.newShuffleId() + 1
+    before = sorted(rows_of(joined))
+
+    outputs, executor = context.env().mapOutputTracker(), context.env().blockManager().shuffleServerId()
+    for shuffle in range(first_shuffle, context.newShuffleId()):
+        tasks = outputs.getNumAvailableOutputs(shuffle)
+        for task in range(0, tasks, 2):
+            outputs.unregisterMapOutput(shuffle, task, executor)
+        assert outputs.getNumAvailableOutputs(shuffle) < tasks
+
+    # Every row must come back, and in the same task: tasks that had already finished are not run again.
+    assert sorted(rows_of(joined)) == before
+
+
 def test_a_large_table_is_not_shuffled_for_a_few_keys(spark):
     large = spark.range(2_000_000).selectExpr("id AS key")
     few = measured(large.where("key % 1000000 = 7"))
