@@ -15,6 +15,7 @@ from siftwell.model import Suite, Table
 from siftwell.operators.checks import judge
 from siftwell.operators.curation import parent_keys
 from siftwell.operators.frames import union_all
+from siftwell.operators.joins import lookup
 from siftwell.operators.row_rules import flag_name, with_failure_flags
 from siftwell.rules import ForeignKey, Fresh, RowRule, Unique
 
@@ -51,16 +52,11 @@ def results_by_load_date(raw: Mapping[str, DataFrame], suite: Suite) -> DataFram
 
 def _row_changes(rows: DataFrame, table: Table) -> DataFrame:
     """For every rule of the table: the rows added on each date, those that fail by themselves, the newest time."""
-    changes = [
-        struct(
-            rule_no=str(rule.number),
-            failing=f"count_if({flag_name(rule)})" if isinstance(rule, RowRule) else "0L",
-            newest=f"max({parse_time(quote(rule.column), rule.formats)})"
-            if isinstance(rule, Fresh)
-            else "CAST(NULL AS TIMESTAMP_NTZ)",
-        )
-        for rule in table.rules
-    ]
+    changes = []
+    for rule in table.rules:
+        failing = f"count_if({flag_name(rule)})" if isinstance(rule, RowRule) else "0L"
+        newest = f"max({parse_time(quote(rule.column), rule.formats)})" if isinstance(rule, Fresh) else "NULL"
+        changes.append(struct(rule_no=str(rule.number), failing=failing, newest=f"CAST({newest} AS TIMESTAMP_NTZ)"))
     return (
         with_failure_flags(rows.selectExpr("*", _LOAD_DATE), table.row_rules)
         .groupBy("load_date")
@@ -83,21 +79,13 @@ def _repeat_changes(rows: DataFrame, rule: Unique) -> DataFrame:
 
 
 def _orphan_changes(raw: Mapping[str, DataFrame], link: ForeignKey) -> DataFrame:
-    """Children fail from their own date until their parent's. The window holds one row per load date of a key."""
-    children = raw[link.table].selectExpr(*map(quote, link.columns), _LOAD_DATE, "false AS is_parent")
-    parents = parent_keys(raw[link.parent], link, _LOAD_DATE, "true AS is_parent")
-    parent_date = f"min(if(has_parent, load_date, NULL)) OVER (PARTITION BY {names(link.columns)}) AS parent_date"
-    begin_and_end = [
-        struct(load_date="load_date", failing="children"),
-        struct(load_date="parent_date", failing="-children"),
-    ]
+    """A child fails from its own date until its parent's."""
+    children = raw[link.table].selectExpr(*map(quote, link.columns), _LOAD_DATE).dropna()
+    parents = parent_keys(raw[link.parent], link, _LOAD_DATE).groupBy(*link.columns)
+    begin, end = struct(load_date="load_date", failing="1L"), struct(load_date="parent_date", failing="-1L")
     return (
-        union_all([children, parents])
-        .dropna()
-        .groupBy(*link.columns, "load_date")
-        .agg(*named(children="count_if(NOT is_parent)", has_parent="bool_or(is_parent)"))
-        .selectExpr("*", parent_date)
+        lookup(children, parents.agg(*named(parent_date="min(load_date)")), link.columns, "left")
         .where("parent_date IS NULL OR load_date < parent_date")
-        .selectExpr(f"{link.number} AS rule_no", stack(begin_and_end))
+        .selectExpr(f"{link.number} AS rule_no", stack([begin, end]))
         .where("load_date IS NOT NULL")
     )

@@ -9,6 +9,7 @@ from siftwell.operators.frames import union_all, with_totals_per
 from siftwell.operators.ordered import first_per_key
 from siftwell.operators.row_rules import flag_name, invalid_rows, with_failed_rules, with_failure_flags
 from siftwell.rules import ForeignKey
+from siftwell.session import materialize
 
 
 def rule_impact(curation: Curation) -> DataFrame:
@@ -27,19 +28,23 @@ def rule_impact(curation: Curation) -> DataFrame:
         )
         for table in tables
     ]
-    losses = [_lost_children(curation, link) for table in tables for link in table.foreign_keys]
+    losses = []
+    for table in [table for table in tables if table.foreign_keys]:
+        keys = dict.fromkeys(quote(column) for link in table.foreign_keys for column in link.columns)
+        children = materialize(curation.deduplicated(table.name).selectExpr(*keys))
+        losses += [_lost_children(curation, link, children) for link in table.foreign_keys]
     costs = named(invalid_rows="count(causes)", sole_cause_rows="count_if(causes = 1)", lost_children="sum(children)")
     return union_all(failures + losses).groupBy("rule_no", "table_name").agg(*costs)
 
 
-def _lost_children(curation: Curation, link: ForeignKey) -> DataFrame:
+def _lost_children(curation: Curation, link: ForeignKey, children: DataFrame) -> DataFrame:
     """The number of ``children`` behind each rule of each dropped parent. Both sides have one row per key."""
     parent = curation.suite[link.parent]
     judged = with_failed_rules(curation.raw[parent.name], parent)
     best_rows = first_per_key(judged, link.parent_columns, ["size(failed_rules) > 0", *LOAD_ORDER])
     dropped = parent_keys(best_rows.where("size(failed_rules) > 0"), link, "failed_rules")
-    children = curation.deduplicated(link.table).groupBy(*map(quote, link.columns)).agg(*named(children="count(*)"))
-    return children.join(dropped, list(link.columns)).selectExpr(
+    per_parent = children.groupBy(*map(quote, link.columns)).agg(*named(children="count(*)"))
+    return per_parent.join(dropped, list(link.columns)).selectExpr(
         f"{literal(parent.name)} AS table_name", "explode(failed_rules) AS rule_no", "children"
     )
 

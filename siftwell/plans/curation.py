@@ -1,6 +1,7 @@
 """Jobs that store clean tables, and the rows that did not make it into them."""
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from datetime import datetime
 from functools import partial
 from graphlib import TopologicalSorter
 
@@ -8,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from siftwell.model import Suite, Table
 from siftwell.operators.curation import Curation, cast_valid_rows, gate_on_parents
+from siftwell.operators.defects import as_raw_table
 from siftwell.operators.repair import repair_rows
 from siftwell.operators.row_rules import invalid_rows, valid_rows
 from siftwell.plans.validation import validate_raw
@@ -64,12 +66,11 @@ def gate_tables(warehouse: Warehouse, tables: Sequence[Table], rows: Mapping[str
 
 def quarantine(warehouse: Warehouse, tables: Sequence[Table]) -> None:
     """Split each raw table into ``valid_<table>`` and ``quarantined_<table>``, which names the rules a row broke."""
-    writes = []
+    outputs = {}
     for table in tables:
         raw = warehouse.read(table.raw_name)
-        writes.append(partial(warehouse.replace, table.valid_name, valid_rows(raw, table)))
-        writes.append(partial(warehouse.replace, table.quarantine_name, invalid_rows(raw, table)))
-    in_parallel(warehouse.spark, writes)
+        outputs |= {table.valid_name: valid_rows(raw, table), table.quarantine_name: invalid_rows(raw, table)}
+    warehouse.replace_all(outputs)
 
 
 def replay_quarantine(warehouse: Warehouse, table: Table, repairs: Mapping[str, Callable[[str], str]]) -> DataFrame:
@@ -84,5 +85,14 @@ def replay_quarantine(warehouse: Warehouse, table: Table, repairs: Mapping[str,
         f"recovered_{table.name}": judged.where("recovered").drop("repaired_columns", "failed_rules", "recovered"),
         table.quarantine_name: judged.where("NOT recovered").drop("repaired_columns", "recovered"),
     }
-    in_parallel(warehouse.spark, [partial(warehouse.replace, name, rows) for name, rows in outputs.items()])
+    warehouse.replace_all(outputs)
     return judged
+
+
+def store_dirty_copy(warehouse: Warehouse, table: Table, injected: DataFrame, loaded_at: datetime) -> None:
+    """Make rows with injected defects the raw table, and list the rows that were hit in ``defects_<table>``."""
+    outputs = {
+        table.raw_name: as_raw_table(injected, table, loaded_at),
+        f"defects_{table.name}": injected.where("size(defects) > 0").select(table.key, "defects"),
+    }
+    warehouse.replace_all(outputs)

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from siftwell.functions.text import fold
 from siftwell.functions.times import spans
 from siftwell.operators import defects
-from siftwell.operators.curation import cast_columns, curation_funnel, text_columns
+from siftwell.operators.curation import cast_columns, cast_valid_rows, curation_funnel, text_columns
 from siftwell.operators.frames import row_counts, union_labelled
 from siftwell.operators.repair import with_iso_date, without_dollars
-from siftwell.plans.curation import build_curated, quarantine, replay_quarantine
+from siftwell.plans.curation import build_curated, quarantine, replay_quarantine, store_dirty_copy
 from siftwell.plans.incremental import apply_increment
 from siftwell.queries.inputs import NO_HISTORY, RAW_CLOCK, new_warehouse, shop_curation
+from siftwell.session import materialize
 from siftwell.shop import CUSTOMERS, PRODUCTS, SHOP, TRANSACTIONS
 from siftwell.sources.tables import RawLayer, read_raw
 
@@ -116,6 +117,6 @@ def inject_defects(spark: SparkSession, data_dir: str, *, seed: int = 42, output
         defects.duplicate(0.00125),
     ]
     clean = text_columns(curation.curated(TRANSACTIONS.name), TRANSACTIONS)
-    labelled = warehouse.replace("injected_transactions", defects.inject(clean, TRANSACTIONS, planned, seed))
-    warehouse.replace(TRANSACTIONS.raw_name, defects.as_raw_table(labelled, TRANSACTIONS, RAW_CLOCK))
-    return cast_columns(labelled, TRANSACTIONS, "copies", "defects")
+    labelled = materialize(defects.inject(clean, TRANSACTIONS, planned, seed))
+    store_dirty_copy(warehouse, TRANSACTIONS, labelled, RAW_CLOCK)
+    return cast_valid_rows(labelled, TRANSACTIONS, "copies", "defects")

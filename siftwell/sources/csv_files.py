@@ -96,15 +96,16 @@ def header_drift(files: DataFrame, suite: Suite) -> DataFrame:
 
 def _numbered_records(files: DataFrame, suite: Suite, whole_file_bytes: int) -> DataFrame:
     """The text of every ``record`` with its ``record_no`` and what its file's header says."""
-    is_small = f"length <= {whole_file_bytes}"
+    is_small, cores = f"length <= {whole_file_bytes}", files.sparkSession.sparkContext.defaultParallelism
     # Only names of large files are fetched: a part of the listing that Spark has just made here anyway.
-    small_bytes, large_files = files.selectExpr(
+    sizes = files.coalesce(cores).selectExpr(
         f"coalesce(sum(length + {_OPENING_BYTES}) FILTER (WHERE {is_small}), 0)",
         f"collect_list(source_file) FILTER (WHERE NOT {is_small})",
-    ).first()
+    )
+    small_bytes, large_files = sizes.first()
     small_files = (
         files.where(is_small)
-        .coalesce(max(files.sparkSession.sparkContext.defaultParallelism, small_bytes // WHOLE_FILE_BYTES))
+        .coalesce(max(cores, small_bytes // WHOLE_FILE_BYTES))
         .selectExpr("source_file", f"regexp_extract_all({_TEXT}, {record_pattern(suite.delimiter)}, 0) AS records")
         .selectExpr("*", "get(records, 0) AS header")
     )

@@ -7,7 +7,8 @@ Nothing is ever deleted; ``superseded`` lists what a retention policy may expire
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -16,6 +17,7 @@ from pyspark.sql.types import StructType
 from siftwell import history
 from siftwell.model import Suite
 from siftwell.operators.frames import empty_frame
+from siftwell.session import in_parallel
 from siftwell.sources.folders import Folder
 
 _REPLACEMENT = "all"
@@ -101,6 +103,10 @@ class Warehouse:
         """Make the rows the whole table and return them as stored. They may be derived from the table itself."""
         return self._store(name, rows, _REPLACEMENT)
 
+    def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
+        """Replace several tables at the same time, each by itself."""
+        in_parallel(self.spark, [partial(self.replace, name, rows) for name, rows in tables.items()])
+
     def append(self, name: str, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add the rows and return them as stored. They take the place of rows added under the same label."""
         if label is not None and (label == _REPLACEMENT or not re.fullmatch(r"[\w-]+", label)):

@@ -5,14 +5,15 @@ from decimal import Decimal
 
 import pytest
 
-from siftwell import Curation
+from siftwell import Curation, Warehouse
 from siftwell.operators.repair import repair_rows
-from siftwell.plans.curation import build_curated, replay_quarantine
+from siftwell.plans.curation import build_curated, quarantine, replay_quarantine
 from siftwell.plans.incremental import apply_increment
 from siftwell.plans.merge import merge_export
 from siftwell.queries.curation import TRANSACTION_REPAIRS, repair_and_replay_quarantine
 from siftwell.queries.files import keys_gone_from_export, merge_export_into_curated
 from siftwell.shop import SHOP, TRANSACTIONS
+from siftwell.sources.tables import RawLayer
 from tests.builders import raw_layer, raw_table
 from tests.comparison import assert_rows, layer_rows, rows_of
 
@@ -40,6 +41,22 @@ def test_a_key_whose_first_copy_lacks_a_curated_parent_disappears(spark):
     assert rows_of(Curation(SHOP, raw).curated("transactions").select("transaction_id")) == [("kept",)]
 
 
+def test_every_raw_row_ends_unchanged_among_the_valid_or_the_quarantined(spark, awkward_data, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), awkward_data)
+    quarantine(warehouse, SHOP.tables)
+    for table in SHOP.tables:
+        both = warehouse.read(table.valid_name).union(warehouse.read(table.quarantine_name).drop("failed_rules"))
+        assert_rows(both, warehouse.read(table.raw_name))
+
+
+def test_building_again_from_differently_split_rows_stores_the_same_tables(spark, awkward_data, warehouse):
+    raw = RawLayer(spark, awkward_data, SHOP)
+    for layout in (raw, {name: rows.repartition(5) for name, rows in raw.items()}):
+        build_curated(warehouse, SHOP, Curation(SHOP, layout))
+    for table in SHOP.tables:
+        assert_rows(warehouse.read(table.curated_name), layer_rows(awkward_data, f"FROM {table.curated_name}"))
+
+
 def test_an_increment_can_be_repeated_after_a_stop(spark, warehouse, monkeypatch):
     first = raw_layer(spark, transactions=[{}, {"transaction_id": "waits", "customer_id": "C2"}])
     second = raw_layer(

@@ -19,11 +19,11 @@ CLOCK = datetime(2025, 7, 1)
 SIZE = ShopSize(transactions=3000)
 
 
-def test_defects_hit_at_their_rates_and_change_nothing_else(spark, sample_data):
+def test_defects_hit_at_their_rates_and_change_nothing_else(spark, sample_data, warehouse):
     folder = str(sample_data / "sf0.01")
     clean = {row[0]: row for row in layer_rows(folder, "FROM curated_transactions")}
     parents = {key for (key,) in layer_rows(folder, "SELECT value FROM parent_keys")}
-    dirty = rows_of(inject_defects(spark, folder))
+    dirty = rows_of(inject_defects(spark, folder, output_dir=warehouse.root))
     assert sorted(row[0] for row in dirty) == sorted(clean)
     for *values, copies, labels in dirty:
         expected = list(clean[values[0]])
@@ -34,6 +34,8 @@ def test_defects_hit_at_their_rates_and_change_nothing_else(spark, sample_data):
         if "null_amounts" in labels:
             expected[3] = expected[5] = None
         assert (values, copies, labels) == (expected, 1 + ("duplicate" in labels), sorted(labels))
+    assert warehouse.read("raw_transactions").count() == sum(row[-2] for row in dirty)
+    assert_rows(warehouse.read("defects_transactions"), [(row[0], row[-1]) for row in dirty if row[-1]])
     hits = Counter(label for row in dirty for label in row[-1])
     for label, rate in {
         "orphan_customer": 0.03,

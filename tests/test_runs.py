@@ -7,7 +7,7 @@ import pytest
 from siftwell import Warehouse, history
 from siftwell.operators.row_rules import MissingColumnError
 from siftwell.plans import maintenance
-from siftwell.plans.validation import validate_raw
+from siftwell.plans.validation import Run, validate_raw
 from siftwell.queries import runs
 from siftwell.shop import SHOP
 from tests.builders import raw_layer
@@ -74,6 +74,20 @@ def test_stopped_attempts_leave_a_consistent_history(spark, awkward_data):
     )
 
 
+def test_an_anomaly_is_logged_but_does_not_fail_the_run(spark, warehouse):
+    days = [*range(1, 12), *[12] * 40]
+    sales = [{"transaction_id": f"T{n}", "transaction_ts": f"2025-03-{day}"} for n, day in enumerate(days)]
+    clock = datetime(2025, 3, 13)
+    run = Run(warehouse, history.RAW, clock).record(SHOP, raw_layer(spark, transactions=sales), SHOP.rules)
+
+    stored = {name: Warehouse(spark, warehouse.root).read(name) for name in history.SCHEMAS}
+    assert all(rows.dtypes == warehouse.history(name).dtypes for name, rows in stored.items())
+    log = stored[history.RUNS].selectExpr("run_id", "status", "finished_at > started_at")
+    assert_rows(log, [(run.run_id, "passed", True)])
+    anomalies = stored[history.ANOMALIES].select("id", "run_id", "observed_value", "observed_at", "detected_at")
+    assert_rows(anomalies, [(1, run.run_id, 40.0, datetime(2025, 3, 12), clock)])
+
+
 def test_a_missing_column_stops_the_run_and_leaves_it_open(spark, warehouse):
     for name, rows in raw_layer(spark).items():
         warehouse.replace(SHOP[name].raw_name, rows.drop("email"))
