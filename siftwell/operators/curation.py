@@ -48,10 +48,9 @@ def gate_on_parents(
 ) -> DataFrame:
     """The rows that have all their parents. A null key names none, and repeated parents multiply nothing."""
     sample_from = rows if sample_from is None else sample_from
-    gated = rows
     for link in links:
-        gated = lookup(gated, parent_keys(parents[link.parent], link), link.columns, "left_semi", sample_from)
-    return gated.selectExpr(*map(quote, rows.columns)) if links else rows
+        rows = lookup(rows, parent_keys(parents[link.parent], link), link.columns, "left_semi", sample_from)
+    return rows
 
 
 def with_parents_found(

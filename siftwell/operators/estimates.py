@@ -1,4 +1,4 @@
-"""Cheap first looks at tables too large to profile exactly on every load. None of them shuffles the rows."""
+"""Cheap first looks at tables too large to profile exactly on every load. They shuffle summaries, not rows."""
 
 from collections.abc import Mapping, Sequence
 from datetime import date

@@ -12,7 +12,8 @@ from siftwell.session import materialize
 _SAMPLE_SHARE = 0.01
 # Below this many sampled rows a key is too small to matter, whatever its share.
 _MIN_SAMPLED_ROWS = 20
-_MIN_SLICES = 64
+_MIN_SLICES = 256
+_FILTERING_JOINS = ("left_semi", "left_anti")
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -71,33 +72,41 @@ def lookup(
     how: str = "inner",
     sample_from: DataFrame | None = None,
 ) -> DataFrame:
-    """Join rows to a table that has one row per key, or any number for a semi or anti join.
+    """Join rows to a table that has one row per key, or any number for a semi or anti join. The rows' columns lead.
 
     A table that passes Spark's size check is broadcast. Beyond that size, the rows of each hot key are salted over
     several lanes and its table row is copied to each. Hot keys are looked for in ``sample_from``, which should be
     the stored table behind ``rows`` if those are costly to compute.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
+    if how not in ("inner", "left", *_FILTERING_JOINS):
         raise ValueError(f"a lookup cannot be a {how} join")
     keys, row_types, table_types = list(keys), dict(rows.dtypes), dict(table.dtypes)
     if any((row_types[key] == "string") != (table_types[key] == "string") for key in keys):
         raise TypeError(f"the keys {', '.join(keys)} are text on one side only")
+
     if fits_broadcast(table):
         # Without the hint, adaptive execution may go back to a shuffle, and that one would not be salted.
-        return rows.join(F.broadcast(table), keys, how)
-    if how in ("left_semi", "left_anti"):
-        table = table.select(*keys).distinct()
-    hot = hot_key_lanes(rows if sample_from is None else sample_from, keys)
-    if not hot:
-        return rows.join(table, keys, how)
-
-    # Unlike a random salt, the partition id is the same when a task is retried. Unlike a hash of the row, it also
-    # separates identical copies.
-    salted = rows.selectExpr("*", f"pmod(spark_partition_id(), {_lanes(hot, names(keys))}) AS _lane")
+        joined = rows.join(F.broadcast(table), keys, how)
+    else:
+        unique = table.select(*keys).distinct() if how in _FILTERING_JOINS else table
+        hot = hot_key_lanes(rows if sample_from is None else sample_from, keys)
+        joined = _salted_join(rows, unique, keys, how, hot) if hot else rows.join(unique, keys, how)
+    return joined.selectExpr(*map(quote, row_types if how in _FILTERING_JOINS else row_types | table_types))
+
+
+def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, hot: Mapping[int, int]) -> DataFrame:
+    """The salt is made from a row's first other column, usually its id, and from its partition.
+
+    The partition separates even identical copies. Unlike a random number, both stay the same when a task is retried.
+    """
+    types = dict(rows.dtypes)
+    others = [quote(column) for column, data_type in types.items() if column not in keys and "map<" not in data_type]
+    salt = f"xxhash64({', '.join(['spark_partition_id()', *others[:1]])})"
+    salted = rows.selectExpr("*", f"pmod({salt}, {_lanes(hot, names(keys))}) AS _lane")
     # Equal numbers of different types have different hashes.
-    table_keys = ", ".join(f"try_cast({quote(key)} AS {row_types[key]})" for key in keys)
-    copied = table.selectExpr("*", f"explode(sequence(0, {_lanes(hot, table_keys)} - 1)) AS _lane")
-    return salted.join(copied, [*keys, "_lane"], how).drop("_lane")
+    table_keys = ", ".join(f"try_cast({quote(key)} AS {types[key]})" for key in keys)
+    copied = table.selectExpr("*", f"explode(sequence(0L, {_lanes(hot, table_keys)} - 1)) AS _lane")
+    return salted.join(copied, [*keys, "_lane"], how)
 
 
 def _lanes(hot: Mapping[int, int], keys: str) -> str:

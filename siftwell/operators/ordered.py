@@ -42,8 +42,12 @@ def with_previous(
     if not split:
         return rows.selectExpr("*", f"lag({row}) OVER (PARTITION BY {names(keys)} ORDER BY {names(order)}) AS previous")
     rows = _in_blocks(rows, keys, order).selectExpr("*", f"{row} AS _row")
+    # Only the first and the last group of a range can reach into another.
+    place = f"struct({names(keys)}, _row)"
+    ends = rows.groupBy("_block").agg(*named(ends=f"array(min({place}), max({place}))"))
     carried = (
-        rows.groupBy(*keys, "_block")
+        ends.selectExpr("_block", "inline(ends)")
+        .groupBy(*keys, "_block")
         .agg(*named(_row="max(_row)"))
         .selectExpr(
             *map(quote, keys),

@@ -1,4 +1,7 @@
-"""The views of the run history that a quality dashboard shows."""
+"""The views of the run history that a quality dashboard shows.
+
+Sort orders end with an id. A sort cannot divide equal keys among tasks, and many runs share the same day.
+"""
 
 from collections.abc import Sequence
 
@@ -20,7 +23,7 @@ NEWEST_RUN_FIRST = ("started_at DESC", "run_id DESC")
 
 def with_run(rows: DataFrame, runs: DataFrame, *run_columns: str) -> DataFrame:
     """The history rows that belong to one of the runs, followed by the named columns of that run."""
-    return lookup(rows, runs.selectExpr("run_id", *run_columns), ["run_id"]).selectExpr(*rows.columns, *run_columns)
+    return lookup(rows, runs.selectExpr("run_id", *run_columns), ["run_id"])
 
 
 def points_of(metrics: DataFrame, runs: DataFrame, metric_name: str) -> DataFrame:
@@ -44,12 +47,12 @@ def latest_runs(runs: DataFrame) -> DataFrame:
 def run_history(runs: DataFrame) -> DataFrame:
     """All runs, oldest first, with their status in capitals."""
     shown = runs.selectExpr("run_id", "dataset", "upper(status) AS status", "started_at", "finished_at")
-    return shown.orderBy("started_at")
+    return shown.orderBy(*RUN_ORDER)
 
 
 def latest_check_results(runs: DataFrame, results: DataFrame) -> DataFrame:
     """Every result of each dataset's newest run. An older run never stands in for one without results."""
-    order = map(F.asc_nulls_last, ("dataset", "dimension", "table_name", "column_name"))
+    order = map(F.asc_nulls_last, ("dataset", "dimension", "table_name", "column_name", "id"))
     return _latest_results(runs, results).selectExpr("dataset", *results.columns).orderBy(*order)
 
 
@@ -60,7 +63,7 @@ def check_drilldown(
     chosen = results.where(f"array_contains({literal(dimensions)}, dimension) AND NOT (passed AND {failing_only})")
     latest = _latest_results(runs.where(f"dataset = {literal(dataset)}"), chosen)
     # The severities' alphabetical order is also their order of urgency.
-    return latest.selectExpr(*RESULT_COLUMNS).orderBy("passed", F.asc_nulls_last("severity"))
+    return latest.orderBy("passed", F.asc_nulls_last("severity"), "id").selectExpr(*RESULT_COLUMNS)
 
 
 def checks_by_dimension(runs: DataFrame, results: DataFrame) -> DataFrame:
@@ -123,12 +126,12 @@ def report_facets(runs: DataFrame, results: DataFrame, metrics: DataFrame) -> Da
 
 def metrics_history(runs: DataFrame, metrics: DataFrame) -> DataFrame:
     """Every metric point with the dataset of its run, oldest first."""
-    return with_run(metrics, runs, "dataset").orderBy("captured_at")
+    return with_run(metrics, runs, "dataset").orderBy("captured_at", "run_id")
 
 
 def recent_anomalies(runs: DataFrame, anomalies: DataFrame) -> DataFrame:
     """The anomalies of all runs with their dataset, newest first."""
-    return with_run(anomalies, runs, "dataset").orderBy(F.desc("detected_at"))
+    return with_run(anomalies, runs, "dataset").orderBy(F.desc("detected_at"), "id")
 
 
 def row_count_trend(runs: DataFrame, metrics: DataFrame) -> DataFrame:
@@ -136,7 +139,7 @@ def row_count_trend(runs: DataFrame, metrics: DataFrame) -> DataFrame:
     return (
         points_of(metrics, runs, history.ROW_COUNT)
         .selectExpr("table_name", "captured_at", "metric_value AS row_count", "dataset", "run_id")
-        .orderBy("table_name", "captured_at")
+        .orderBy("table_name", "captured_at", "run_id")
     )
 
 

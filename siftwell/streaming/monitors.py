@@ -1,6 +1,6 @@
 """Streams that keep check results, daily volumes and feed gaps current.
 
-The counting happens in Spark's state store, so a batch costs in proportion to its own size, not to the history.
+The counting happens in Spark's state store, so no batch reads earlier rows again, only counts made from them.
 """
 
 from collections.abc import Sequence

@@ -48,13 +48,15 @@ def test_only_keys_that_fill_several_slices_are_hot(skewed, no_broadcast):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_a_plain_join_even_across_key_types(spark, skewed, no_broadcast, how):
     table = spark.range(4000).selectExpr("CAST(id AS INT) AS key", "-id AS detail")
-    assert sorted(rows_of(lookup(skewed, table, ["key"], how)), key=repr) == sorted(
-        rows_of(skewed.join(table, ["key"], how)), key=repr
-    )
+    salted = lookup(skewed, table, ["key"], how)
+    assert salted.columns[:2] == skewed.columns
+    assert_rows(salted, skewed.join(table, ["key"], how).select(*salted.columns))
 
 
-def test_a_salted_lookup_spreads_the_hot_key_over_the_tasks(spark, skewed, no_broadcast):
-    joined = lookup(skewed, spark.range(5000).selectExpr("id AS key"), ["key"])
+@pytest.mark.parametrize("layout", ["one partition", "identical copies"])
+def test_a_salted_lookup_spreads_the_hot_key_over_the_tasks(spark, skewed, no_broadcast, layout):
+    rows = skewed.coalesce(1) if layout == "one partition" else skewed.drop("id")
+    joined = lookup(rows, spark.range(5000).selectExpr("id AS key"), ["key"])
     tasks = [task for key, task in rows_of(joined.selectExpr("key", "spark_partition_id()")) if key == 0]
     assert max(map(tasks.count, set(tasks))) < len(tasks) / 2
 
