@@ -1,7 +1,7 @@
 """Safe spelling of names and values in Spark SQL expressions."""
 
 from collections.abc import Iterable
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ def names(columns: Iterable[str]) -> str:
 
 
 def literal(value: object) -> str:
-    """A Python value as a literal. A datetime becomes a timestamp without zone, a list or tuple an array."""
+    """A Python value as a literal. A datetime becomes a timestamp without zone, in UTC if it had one."""
     match value:
         case None:
             return "NULL"
@@ -29,6 +29,8 @@ def literal(value: object) -> str:
         case str():
             # An unescaped ${...} would be replaced by Spark's variable substitution.
             return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
+        case datetime() if value.tzinfo:
+            return literal(value.astimezone(UTC).replace(tzinfo=None))
         case datetime():
             return f"TIMESTAMP_NTZ'{value.isoformat()}'"
         case date():

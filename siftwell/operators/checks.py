@@ -136,6 +136,7 @@ def judge(counts: DataFrame, rules: Sequence[Rule], keep: Sequence[str] = ()) ->
 
 
 def _describe(rule: Rule) -> str:
+    """What a result says about its rule, with the message as a pattern for ``format_string``."""
     message = rule.message.replace("%", "%%")
     for place, blank in enumerate(("<failed>", "<total>", "<percent>", "<days>"), start=1):
         message = message.replace(blank, f"%{place}$s")

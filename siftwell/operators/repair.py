@@ -37,6 +37,7 @@ def repair_rows(rows: DataFrame, table: Table, repairs: Mapping[str, Callable[[s
     def with_values(values: Mapping[str, str]) -> list[str]:
         return [f"{values.get(column, quote(column))} AS {quote(column)}" for column in rows.columns]
 
+    # Every failing cell is replaced by its repair, with the old value set aside; then the cells are judged again.
     tried = with_failure_flags(rows, rules).selectExpr(
         *with_values({c: f"if({fails[c]}, {repairs[c](quote(c))}, {quote(c)})" for c in columns}),
         *[f"if({fails[c]}, {quote(c)}, NULL) AS {failing_value[c]}" for c in columns],

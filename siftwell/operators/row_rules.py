@@ -63,4 +63,5 @@ def with_failed_rules(rows: DataFrame, table: Table) -> DataFrame:
 
 def invalid_rows(rows: DataFrame, table: Table) -> DataFrame:
     """The invalid rows, unchanged, with their ``failed_rules``."""
+    # Filtering first spares the many valid rows the building of an empty list.
     return with_failed_rules(with_validity(rows, table).where("NOT is_valid").drop("is_valid"), table)

@@ -22,7 +22,7 @@ def rule_impact(curation: Curation) -> DataFrame:
     failures = [
         invalid_rows(curation.raw[table.name], table).selectExpr(
             f"{literal(table.name)} AS table_name",
-            "explode(failed_rules) AS rule_no",
+            "explode_outer(failed_rules) AS rule_no",
             "size(failed_rules) AS causes",
             "0L AS children",
         )

@@ -99,6 +99,7 @@ def clipped_anomalies(daily: DataFrame, deviations: float = DEVIATIONS) -> DataF
         ).first()
         if not length:
             break
+        # A count stays if abs(length * count - total) <= reach, which whole numbers decide exactly.
         scaled_variance = length * int(squares) - total**2
         mean, deviation = total / length, math.sqrt(scaled_variance) / length
         reach = math.isqrt(math.floor(Fraction(str(deviations)) ** 2 * scaled_variance))

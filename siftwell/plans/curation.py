@@ -13,7 +13,7 @@ from siftwell.operators.defects import as_raw_table
 from siftwell.operators.repair import repair_rows
 from siftwell.operators.row_rules import invalid_rows, valid_rows
 from siftwell.plans.validation import validate_raw
-from siftwell.session import in_parallel, materialize
+from siftwell.session import in_parallel, materialize, staged
 from siftwell.sources.warehouse import Warehouse
 
 
@@ -78,9 +78,11 @@ def replay_quarantine(warehouse: Warehouse, table: Table, repairs: Mapping[str,
 
     Returns all of them, with ``repaired_columns``, ``failed_rules`` and ``recovered``. The raw table is not changed.
     """
-    raw = warehouse.read(table.raw_name)
-    repaired = repair_rows(invalid_rows(raw, table).drop("failed_rules"), table, repairs)
-    judged = materialize(repaired.selectExpr("*", "size(failed_rules) = 0 AS recovered"))
+    invalid = invalid_rows(warehouse.read(table.raw_name), table).drop("failed_rules")
+    # In one stage with the repairs, the scan of all rows would become a method too long for the JVM to compile.
+    with staged(invalid) as quarantined:
+        repaired = repair_rows(quarantined, table, repairs)
+        judged = materialize(repaired.selectExpr("*", "size(failed_rules) = 0 AS recovered"))
     outputs = {
         f"recovered_{table.name}": judged.where("recovered").drop("repaired_columns", "failed_rules", "recovered"),
         table.quarantine_name: judged.where("NOT recovered").drop("repaired_columns", "recovered"),

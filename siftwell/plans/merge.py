@@ -38,6 +38,7 @@ def merge_export(warehouse: Warehouse, suite: Suite, export: Mapping[str, DataFr
 
 
 def _merge_table(warehouse: Warehouse, suite: Suite, table: Table, records: DataFrame) -> None:
+    """Store each update's action first, then rewrite the target with the inserted and updated rows."""
     target = warehouse.read(table.curated_name, table.curated_schema)
     updates = cast_valid_rows(keep_first(valid_rows(records, table), table), table)
     stored = target.selectExpr(quote(table.key), f"struct({names(table.columns)}) AS stored")

@@ -44,6 +44,7 @@ class Run:
         return self
 
     def open(self) -> None:
+        """Log the run as running."""
         self._log(finished_at=None)
 
     def record_results(self, tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -> DataFrame:
@@ -77,6 +78,7 @@ class Run:
         )
 
     def close(self, results: DataFrame) -> None:
+        """Log the status that the results support. The end time is the clock plus the time the run took."""
         self.status = checks.run_status(results).first().status
         self._log(finished_at=self.clock + timedelta(seconds=time.monotonic() - self._began))
 

@@ -10,7 +10,8 @@ from siftwell.session import session_with
 from siftwell.sources.warehouse import Warehouse
 
 _MIN_STATE_STORES = 4
-_BYTES_PER_STATE_STORE = 256 * 2**20
+_BYTES_PER_STATE_STORE = 16 * 2**20
+_MAX_BYTES_IN_MEMORY = 2**30
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -18,10 +19,12 @@ def sized_for_state(spark: SparkSession, state_bytes: int = 0) -> SparkSession:
     """A session for reading a stream whose state will be about this large; by default, bounded by the calendar.
 
     Every shuffle partition keeps a state store and commits it in each batch, so a setting meant for large joins
-    would drown a small state in files. A large state is kept on disk. Both choices are fixed at the first start.
+    would drown a small state in files. A large state gets all partitions and is kept on disk. Both choices are
+    fixed at the job's first start.
     """
-    stores = max(_MIN_STATE_STORES, state_bytes // _BYTES_PER_STATE_STORE)
-    on_disk = {"spark.sql.streaming.stateStore.providerClass": _ROCKSDB} if stores > _MIN_STATE_STORES else {}
+    wanted = max(_MIN_STATE_STORES, state_bytes // _BYTES_PER_STATE_STORE)
+    stores = min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    on_disk = {"spark.sql.streaming.stateStore.providerClass": _ROCKSDB} if state_bytes >= _MAX_BYTES_IN_MEMORY else {}
     return session_with(spark, {"spark.sql.shuffle.partitions": stores, **on_disk})
 
 

@@ -1,11 +1,10 @@
 """Reading text as numbers and times, and spelling values in SQL."""
 
+import random
 from datetime import date, datetime
 from decimal import ROUND_HALF_UP, Decimal, localcontext
 
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 
 from siftwell.functions.numbers import basis_points
 from siftwell.functions.parsing import as_text, decimal_places, parse_as, parse_number, parse_time
@@ -32,13 +31,13 @@ def test_integers_round_half_away_from_zero_and_overflow_to_null(spark):
     assert evaluate(spark, parse_as("text", "int"), expected) == expected
 
 
-@settings(max_examples=3, deadline=None, derandomize=True, database=None)
-@given(st.randoms(use_true_random=True))
-def test_decimals_agree_with_exact_arithmetic(spark, random):
+def test_decimals_agree_with_exact_arithmetic(spark):
+    chance = random.Random(2)
+
     def digits():
-        return "".join(random.choices("000459", k=random.randint(1, 10)))
+        return "".join(chance.choices("000459", k=chance.randint(1, 10)))
 
-    texts = [f"{random.choice('+-')}{digits()}.{digits()}{random.choice(['', 'e3', 'E-4'])}" for _ in range(300)]
+    texts = [f"{chance.choice('+-')}{digits()}.{digits()}{chance.choice(['', 'e3', 'E-4'])}" for _ in range(900)]
     rounded = evaluate(spark, parse_as("text", "decimal(10,2)"), texts)
     places = evaluate(spark, decimal_places("text"), texts)
     with localcontext(prec=60):
@@ -111,3 +110,7 @@ def test_literals_and_names_survive_any_text(spark):
     row = spark.range(1).selectExpr(*[f"{literal(value)} AS {quote(f'a.`{n}')}" for n, value in enumerate(values)])
     assert rows_of(row) == [tuple(values)]
     assert row.columns[0] == "a.`0"
+
+
+def test_a_clock_with_a_zone_is_taken_in_utc():
+    assert literal(datetime.fromisoformat("2025-05-03T07:00+07:00")) == literal(datetime(2025, 5, 3))

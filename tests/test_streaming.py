@@ -79,8 +79,13 @@ def test_each_row_is_routed_once_although_its_batch_runs_twice(warehouse, feed,
     assert_rows(warehouse.read(TRANSACTIONS.quarantine_name).select("_seq", "failed_rules"), [(2, [23, 31])])
 
 
+def test_a_small_state_gets_few_stores_without_changing_the_callers_session(spark):
+    assert sized_for_state(spark).conf.get("spark.sql.shuffle.partitions") == "4"
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_copies_in_different_batches_fail_uniqueness(spark, warehouse, tmp_path, crash_and_resume):
-    feed = Feed(sized_for_state(spark, state_bytes=3 * 2**29), tmp_path, TRANSACTIONS)
+    feed = Feed(sized_for_state(spark, state_bytes=2**40), tmp_path, TRANSACTIONS)
     job = monitors.check_stream(warehouse, TRANSACTIONS, feed.stream, "live")
 
     def uniqueness():
@@ -92,7 +97,7 @@ def test_copies_in_different_batches_fail_uniqueness(spark, warehouse, tmp_path,
     feed.deliver({}, {"transaction_id": None})
     crash_and_resume(job, "live")
     assert uniqueness() == (4, 2)
-    assert len(list(tmp_path.glob("warehouse/checkpoints/live/state/0/[0-9]*"))) == 6
+    assert len(list(tmp_path.glob("warehouse/checkpoints/live/state/0/[0-9]*"))) == 8
     assert "RocksDB" in (tmp_path / "warehouse/checkpoints/live/offsets/0").read_text()
 
 
