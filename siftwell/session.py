@@ -33,7 +33,8 @@ def session_with(spark: SparkSession, settings: Mapping[str, object]) -> SparkSe
     session = spark.newSession()
     initial = session.conf.getAll
     for key, value in (spark.conf.getAll | dict(settings)).items():
-        if initial.get(key) != value:
+        # A session reused through getOrCreate also lists start-up settings, which cannot be set again.
+        if initial.get(key) != value and (session.conf.isModifiable(key) or not key.startswith("spark.")):
             session.conf.set(key, value)
     return session
 

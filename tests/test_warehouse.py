@@ -4,10 +4,11 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import SparkSession
 
 from siftwell import Warehouse
 from siftwell.plans.maintenance import compact
-from siftwell.session import materialize, shared_folder
+from siftwell.session import materialize, session_with, shared_folder
 from siftwell.sources.warehouse import MissingTableError
 from tests.builders import frame
 
@@ -72,3 +73,10 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_a_derived_session_inherits_runtime_settings_and_skips_start_up_ones(spark, no_broadcast):
+    reused = SparkSession.builder.config("spark.executor.memory", "3g").getOrCreate()
+    derived = session_with(reused, {"spark.sql.shuffle.partitions": 3})
+    assert derived.conf.get("spark.sql.autoBroadcastJoinThreshold") == "-1"
+    assert derived.conf.get("spark.sql.shuffle.partitions") == "3"
