@@ -18,6 +18,15 @@ class Folder:
     def create(self) -> None:
         self._file_system.mkdirs(self._path)
 
+    def add_file(self, name: str, content: bytes) -> str:
+        """Write a small file that does not exist yet, and return its path."""
+        stream = self._file_system.create(self._hadoop_path(self._path, name), False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+        return f"{self.uri}/{name}"
+
     def glob(self, pattern: str) -> list[str]:
         """The sorted paths below this folder that match the pattern, relative to it."""
         matches = self._file_system.globStatus(self._hadoop_path(self._path, pattern)) or []
