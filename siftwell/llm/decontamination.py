@@ -23,6 +23,7 @@ from siftwell.session import materialize
 
 _SEPARATORS = "".join(sorted(set(map(chr, range(128))) - set(string.ascii_letters + string.digits)))
 _GRAMS_PER_WINDOW = 4
+_SEED_FIELDS = ["fingerprint", "span", "position", "before", "after"]
 _SEEDS = (
     "n_words long, "
     "seeds array<struct<fingerprint: long, span: int, position: long, before: array<long>, after: array<long>>>"
@@ -127,7 +128,7 @@ def _seed_columns(words: Words, found: Iterable[tuple[int, np.ndarray, np.ndarra
             hashes = words.hashes.take(places, mode="clip").view(np.int64) * inside
             sides.append(to_lists(hashes.ravel(), np.arange(len(positions) + 1) * len(steps)))
         columns = [fingerprints.view(np.int64), np.full(len(owner), span, np.int32), positions - words.offsets[owner]]
-        parts.append(pa.StructArray.from_arrays(columns + sides, ["fingerprint", "span", "position", "before", "after"]))
+        parts.append(pa.StructArray.from_arrays(columns + sides, _SEED_FIELDS))
         owners.append(owner)
     if not parts:
         return words.counts, [[]] * len(words.counts)

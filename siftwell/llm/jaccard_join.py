@@ -150,7 +150,8 @@ class JaccardJoin:
         guests = divided.selectExpr("leader AS node", "tile").distinct()
         leaders = lookup(guests, divided.select("node", "shingles", "signatures"), ["node"])
         at_home = placed.unionByName(leaders, allowMissingColumns=True)
-        links = self._compare(at_home.selectExpr("*", "node AS component", "true AS seeks"), Tile.spanning_links, schema)
+        at_home = at_home.selectExpr("*", "node AS component", "true AS seeks")
+        links = self._compare(at_home, Tile.spanning_links, schema)
         if divided.isEmpty():
             return materialize(links)
         stars = connected_components(links.distinct())
@@ -313,5 +314,5 @@ def _with_visitors(placed: DataFrame, tile_weight: int) -> DataFrame:
     copies = materialize(visits.groupBy("tile").agg(*named(copies=f"ceil(sum(weight) / {tile_weight})")))
     visitors = lookup(lookup(visits, copies, ["tile"]), placed.drop("tile", "weight"), ["node"], sample_from=visits)
     visitors = visitors.selectExpr("*", "pmod(xxhash64(node, tile), copies) AS copy", "true AS seeks")
-    visited = lookup(placed, copies, ["tile"]).selectExpr("*", "explode(sequence(0, copies - 1)) AS copy", "false AS seeks")
-    return visited.unionByName(visitors).withColumn("tile", F.xxhash64("tile", "copy"))
+    visited = lookup(placed, copies, ["tile"]).selectExpr("*", "explode(sequence(0, copies - 1)) AS copy")
+    return visited.withColumn("seeks", F.lit(False)).unionByName(visitors).withColumn("tile", F.xxhash64("tile", "copy"))

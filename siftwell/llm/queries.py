@@ -5,11 +5,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siftwell.llm.class_lm import score_texts, train_class_model
 from siftwell.llm.decontamination import find_contamination
 from siftwell.llm.jaccard_join import JaccardJoin
 from siftwell.llm.language import identify_language, train_language_model
+from siftwell.llm.main_text import extract_main_text, train_block_classifier
+from siftwell.llm.neighbours import NeighbourIndex
 from siftwell.llm.packing import plan_batches
+from siftwell.llm.secret_scan import PATTERNS, TAGGED, scan_secrets, train_secret_tagger
 from siftwell.llm.token_counts import count_tokens
+from siftwell.llm.toxicity import learn_lexicon, score_toxicity
 from siftwell.sources.tables import read_table
 
 CONTEXT_TOKENS = 4096
@@ -42,6 +47,13 @@ def training_batches(spark: SparkSession, sf_dir: str, model_path: str | None =
     return plan_batches(counted, CONTEXT_TOKENS)
 
 
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every web page, and its length."""
+    pages = read_table(spark, sf_dir, "pages")
+    extracted = extract_main_text(pages, train_block_classifier(pages))
+    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
+
+
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The language of every document, from a model that has learned on three quarters of them."""
     documents = read_table(spark, sf_dir, "documents")
@@ -49,11 +61,62 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return identified.select("doc_id", held_out(4), "lang_pred", F.col("lang_score").alias("score"))
 
 
+def nearest_neighbours(spark: SparkSession, sf_dir: str, k: int = 20) -> DataFrame:
+    """The nearest neighbours of every twentieth vector among all, with the recall measured against brute force."""
+    vectors = read_table(spark, sf_dir, "embeddings")
+    queries = vectors.where("vec_id % 20 = 0")
+    index = NeighbourIndex(vectors)
+    calibration = index.calibrate(queries, k)
+    return index.search(queries, k, calibration.candidates).withColumn("sample_recall", F.lit(calibration.recall))
+
+
+def document_toxicity(spark: SparkSession, sf_dir: str, threshold: float = 0.3) -> DataFrame:
+    """The toxicity of every document, by a lexicon learned from the labels of three quarters of them."""
+    documents = read_table(spark, sf_dir, "documents")
+    lexicon = learn_lexicon(documents, read_table(spark, sf_dir, "labels").where(~held_out(4)))
+    score = F.col("toxicity")
+    return score_toxicity(documents, lexicon).select(
+        "doc_id", held_out(4), score.alias("score"), (score >= threshold).cast("int").alias("predicted")
+    )
+
+
 def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document with the least id among the exact and near copies that it is connected to."""
     return JaccardJoin().components(read_table(spark, sf_dir, "documents"))
 
 
+def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where every document holds secrets, with counts and a digest of those that the fixed patterns find."""
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
+
+    documents = read_table(spark, sf_dir, "documents")
+    matched = f"filter(secrets, span -> span.kind != '{TAGGED}')"
+    return scan_secrets(documents, train_secret_tagger(documents)).selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(secrets, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in PATTERNS),
+        f"sha2({listed(matched)}, 256) AS base_sha256",
+        f"{listed('secrets')} AS spans",
+    )
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The probability of every document under a class-based model and a unigram one, both from six sevenths of them."""
+    documents = read_table(spark, sf_dir, "documents")
+    model = train_class_model(documents.where(~held_out(7)))
+    return score_texts(documents, model).select(
+        "doc_id",
+        held_out(7),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+        "perplexity",
+    )
+
+
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of every document lie in passages of the benchmark, and a digest of the items they are from."""
     found = find_contamination(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))

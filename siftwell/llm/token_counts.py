@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from siftwell.llm.arrays import ranges
-from siftwell.llm.tasks import spread, with_text_columns
+from siftwell.llm.tasks import Columns, spread, with_text_columns
 from siftwell.llm.text import code_points
 from siftwell.llm.transducer import END, START, Transducer, Vocabulary, read_vocabulary
 
@@ -30,9 +30,11 @@ def count_tokens(documents: DataFrame, model_path: str, text_column: str = "text
     only where the job is started.
     """
     counter = documents.sparkSession.sparkContext.broadcast(TokenCounter(read_vocabulary(model_path)))
-    return with_text_columns(
-        spread(documents), text_column, lambda texts: [counter.value.count(texts)], "n_tokens long", _WINDOW_SYMBOLS // 2
-    )
+
+    def count(texts: list[bytes]) -> Columns:
+        return [counter.value.count(texts)]
+
+    return with_text_columns(spread(documents), text_column, count, "n_tokens long", _WINDOW_SYMBOLS // 2)
 
 
 def compose_prefixes(exits: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
