@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from siftwell.functions.csv_text import split_fields
 from siftwell.functions.parsing import decimal_places
 from siftwell.functions.sql import labels_where, literal, named, names, quote, stack, struct
 from siftwell.functions.text import fold
@@ -144,12 +145,22 @@ def cast_losses(kept: DataFrame, table: Table) -> DataFrame:
     )
 
 
-def vanished_keys(curated: DataFrame, export: DataFrame, table: Table) -> DataFrame:
-    """The curated keys that a newer export does not confirm: ``absent`` from it, or there but ``now_invalid``."""
-    exported = with_validity(export, table).groupBy(table.key).agg(*named(is_valid="bool_or(is_valid)"))
+def vanished_keys(
+    curated: DataFrame, export: DataFrame, rejected: DataFrame, table: Table, delimiter: str
+) -> DataFrame:
+    """The curated keys that a newer export does not confirm, each with a ``finding``.
+
+    It is ``now_invalid`` if the key has only invalid rows, ``rejected`` if it came only in rejected files or records,
+    and else ``absent``. The columns of a rejected record cannot be trusted, so the key may be any of its fields.
+    """
+    fields = f"explode({split_fields('rejected_text', delimiter)}) AS field"
+    unlanded = rejected.where(f"table_name = {literal(table.name)}").selectExpr(fields)
+    key = quote(table.key)
+    delivered = union_all([with_validity(export, table), unlanded.selectExpr(f"""btrim(field, '"') AS {key}""")])
+    finding = "CASE bool_or(is_valid) WHEN true THEN 'confirmed' WHEN false THEN 'now_invalid' ELSE 'rejected' END"
     return (
         curated.select(table.key)
-        .join(exported, table.key, "left")
-        .where("is_valid IS NOT TRUE")
-        .selectExpr(f"{quote(table.key)} AS business_key", "if(is_valid IS NULL, 'absent', 'now_invalid') AS finding")
+        .join(delivered.groupBy(table.key).agg(*named(finding=finding)), table.key, "left")
+        .selectExpr(f"{key} AS business_key", "coalesce(finding, 'absent') AS finding")
+        .where("finding != 'confirmed'")
     )

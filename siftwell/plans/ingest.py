@@ -12,9 +12,10 @@ from siftwell.operators.curation import text_columns
 from siftwell.operators.frames import row_counts, union_all
 from siftwell.operators.joins import lookup
 from siftwell.operators.ordered import with_running_sums
-from siftwell.session import in_parallel, staged, utc_now
-from siftwell.sources.csv_files import csv_writer, find_files, scan_records
+from siftwell.session import in_parallel, materialize, scratch_scope, utc_now
+from siftwell.sources.csv_files import AFTER_UNCLOSED_QUOTE, Delivery, csv_writer, read_delivery
 from siftwell.sources.landing import DELIVERY_STAMP, FILE_ID
+from siftwell.sources.outbox import Outbox
 from siftwell.sources.warehouse import Warehouse
 
 LANDED_FILES = "landed_files"
@@ -25,69 +26,87 @@ LANDED_FILES_SCHEMA = (
 REJECTED_RECORDS = "rejected_records"
 
 
-def ingest(warehouse: Warehouse, suite: Suite, landing: str, loaded_at: datetime | None = None) -> None:
-    """Replace the raw tables with the accepted records of the CSV files below the landing folder."""
-    land_files(warehouse, suite, find_files(warehouse.spark.read, landing), loaded_at or utc_now())
+class IncompleteDeliveryError(RuntimeError):
+    """A delivery that had to be complete has no accepted file for some tables."""
 
+    def __init__(self, tables: list[str]):
+        super().__init__(f"the delivery has no accepted file for {', '.join(tables)}")
+        self.tables = tables
 
-def land_files(
-    warehouse: Warehouse, suite: Suite, files: DataFrame, loaded_at: datetime, append_as: str | None = None
+
+@scratch_scope()
+def ingest(
+    warehouse: Warehouse, suite: Suite, landing: str, loaded_at: datetime | None = None, strict: bool = False
+) -> None:
+    """Replace the raw tables with the accepted records of the CSV files below the landing folder.
+
+    A table without an accepted file becomes empty. With ``strict`` that is an error instead, and no table changes.
+    """
+    delivery = read_delivery(warehouse.spark, landing, suite)
+    if strict:
+        require_complete(delivery, suite)
+    land(warehouse, suite, delivery, loaded_at or utc_now())
+
+
+def require_complete(delivery: Delivery, suite: Suite) -> None:
+    """Stop unless every table has an accepted file, if only one with nothing but its header."""
+    delivered = {row[0] for row in delivery.files.where("reason IS NULL").select("table_name").distinct().collect()}
+    if missing := [table.name for table in suite.tables if table.name not in delivered]:
+        raise IncompleteDeliveryError(missing)
+
+
+def land(
+    warehouse: Warehouse, suite: Suite, delivery: Delivery, loaded_at: datetime, append_as: str | None = None
 ) -> None:
-    """Store the files' records, replacing the raw tables or, with ``append_as``, adding to them under that label.
+    """Store the records, replacing the raw tables or, with ``append_as``, adding to them under that label.
 
     Raw rows get ``_loaded_at``, a ``_seq`` that rises in export order, and their origin. Every file is listed in
     ``landed_files``, and whatever is rejected goes to ``rejected_records`` with the reason.
     """
     store = warehouse.replace if append_as is None else partial(warehouse.append, label=append_as)
-    used_seq = 0 if append_as is None else _last_seq(warehouse)
-    # The files are parsed once. With a column per table, each write below reads only its own table's values.
-    by_table = [f"if(table_name = {literal(t.name)}, fields, NULL) AS {quote(t.raw_name)}" for t in suite.tables]
-    with staged(scan_records(files, suite).selectExpr("* EXCEPT (fields)", *by_table)) as records:
-        listed = store(LANDED_FILES, _list_files(records, used_seq))
-        origins = listed.selectExpr("source_file", "file_id", "last_seq - record_count AS seq_before")
-        rejected = records.where("reason IS NOT NULL").select("source_file", "record_no", "reason", "rejected_text")
-        outputs = {table.raw_name: _raw_rows(records, origins, table, loaded_at) for table in suite.tables}
-        outputs[REJECTED_RECORDS] = rejected
-        in_parallel(warehouse.spark, [partial(store, name, rows) for name, rows in outputs.items()])
+    files = materialize(_in_export_order(delivery.files, 0 if append_as is None else _last_seq(warehouse)))
+    origins = files.selectExpr("source_file", "file_id", "last_seq - record_count AS seq_before")
+
+    def store_rows(table: Table) -> None:
+        store(table.raw_name, _raw_rows(delivery.records, origins, table, loaded_at))
+
+    def store_verdicts() -> None:
+        rejected = store(REJECTED_RECORDS, delivery.records.where("reason IS NOT NULL").drop("fields"))
+        store(LANDED_FILES, _with_verdicts(files, rejected))
+
+    in_parallel(warehouse.spark, [store_verdicts, *(partial(store_rows, table) for table in suite.tables)])
 
 
 def _last_seq(warehouse: Warehouse) -> int:
     return warehouse.read(LANDED_FILES, LANDED_FILES_SCHEMA).selectExpr("coalesce(max(last_seq), 0)").first()[0]
 
 
-def _list_files(records: DataFrame, used_seq: int) -> DataFrame:
-    """One row per file. Its records get the ``_seq`` numbers that end with ``last_seq``."""
-    summary = named(
-        reason="max(reason) FILTER (WHERE has_header)",
-        rejected="sum(if(reason IS NULL, 0, records))",
-        record_count="sum(records)",
-    )
-    files = (
-        records.groupBy("source_file", "table_name", "reason")
-        .agg(*named(records="count_if(record_no > 0)", has_header="bool_or(record_no = 0)"))
-        .groupBy("source_file", "table_name")
-        .agg(*summary)
-        .selectExpr("*", f"{DELIVERY_STAMP} AS stamp", f"{FILE_ID} AS file_id")
-    )
-    export_order = ["stamp", "file_id", "source_file"]
-    numbered = with_running_sums(files, ["table_name"], export_order, ["record_count"], "(stamp, file_id DIV 4096)")
-    return numbered.selectExpr(
+def _in_export_order(files: DataFrame, used_seq: int) -> DataFrame:
+    """A file's records get the ``_seq`` numbers that end with its ``last_seq``."""
+    placed = files.selectExpr("*", f"{DELIVERY_STAMP} AS stamp", f"{FILE_ID} AS file_id")
+    numbered = with_running_sums(placed, ["table_name"], ["stamp", "file_id", "source_file"], ["record_count"])
+    return numbered.selectExpr(*files.columns, "file_id", f"{used_seq} + running_record_count AS last_seq")
+
+
+def _with_verdicts(files: DataFrame, rejected: DataFrame) -> DataFrame:
+    counts = rejected.where(f"reason != '{AFTER_UNCLOSED_QUOTE}'").groupBy("source_file").count()
+    return files.join(counts, "source_file", "left").selectExpr(
         "source_file",
         "file_id",
         "table_name",
         "reason IS NULL AS accepted",
         "reason",
-        "if(reason IS NULL, rejected, 0) AS rejected_records",
+        "if(reason IS NULL, coalesce(`count`, 0), 0) AS rejected_records",
         "record_count",
-        f"{used_seq} + running_record_count AS last_seq",
+        "last_seq",
     )
 
 
 def _raw_rows(records: DataFrame, origins: DataFrame, table: Table, loaded_at: datetime) -> DataFrame:
-    fields = quote(table.raw_name)
-    return lookup(records.where(f"{fields} IS NOT NULL"), origins, ["source_file"]).selectExpr(
+    accepted = records.where(f"table_name = {literal(table.name)} AND record_no > 0 AND reason IS NULL")
+    return lookup(accepted, origins, ["source_file"]).selectExpr(
         "seq_before + record_no AS _seq",
-        *[f"{fields}[{place}] AS {quote(column)}" for place, column in enumerate(table.columns)],
+        *[f"fields[{place}] AS {quote(column)}" for place, column in enumerate(table.columns)],
         f"{literal(loaded_at)} AS _loaded_at",
         "source_file AS _source_file",
         "file_id AS _file_id",
@@ -107,7 +126,7 @@ def landing_summary(warehouse: Warehouse, suite: Suite) -> DataFrame:
     return union_all([sizes, warehouse.read(LANDED_FILES, LANDED_FILES_SCHEMA)]).groupBy("table_name").agg(*summary)
 
 
-def export_tables(destination: Warehouse, suite: Suite, curated: Mapping[str, DataFrame]) -> list[str]:
-    """Replace one folder of CSV files per curated table, and return the new folders."""
+def export_tables(outbox: Outbox, suite: Suite, curated: Mapping[str, DataFrame]) -> list[str]:
+    """Replace the CSV files in ``<outbox>/<table>`` for each curated table, and return those folders."""
     writers = {t.name: csv_writer(text_columns(curated[t.name], t), suite.delimiter) for t in suite.tables}
-    return in_parallel(destination.spark, [partial(destination.save, name, writer) for name, writer in writers.items()])
+    return in_parallel(outbox.spark, [partial(outbox.put, name, writer) for name, writer in writers.items()])

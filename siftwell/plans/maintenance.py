@@ -77,4 +77,4 @@ def compact(warehouse: Warehouse, *names: str) -> None:
     """Rewrite tables as one part of evenly sized files, after many runs or batches have each added a small one."""
     for name in names:
         if len(warehouse.parts(name)) > 1:
-            warehouse.replace(name, warehouse.read(name).hint("rebalance"))
+            warehouse.replace(name, warehouse.read(name).hint("rebalance"), warehouse.notes(name))

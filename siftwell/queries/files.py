@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from siftwell.functions.sql import literal
 from siftwell.operators.diagnostics import vanished_keys
 from siftwell.operators.frames import union_labelled
-from siftwell.plans.ingest import export_tables, ingest, landing_summary
+from siftwell.plans.ingest import REJECTED_RECORDS, export_tables, ingest, landing_summary
 from siftwell.plans.merge import merge_export
 from siftwell.queries.inputs import (
     RAW_CLOCK,
@@ -17,10 +17,11 @@ from siftwell.queries.inputs import (
     shop_curation,
     unpacked_export,
 )
-from siftwell.session import in_parallel
+from siftwell.session import in_parallel, work_folder
 from siftwell.shop import SHOP
-from siftwell.sources.csv_files import find_files, header_drift, scan_records
+from siftwell.sources.csv_files import header_drift, read_delivery
 from siftwell.sources.landing import FILE_ID
+from siftwell.sources.outbox import Outbox
 from siftwell.sources.warehouse import Warehouse
 
 
@@ -30,8 +31,8 @@ def _landed_export(spark: SparkSession, data_dir: str) -> Warehouse:
     return warehouse
 
 
-def _accepted_records(spark: SparkSession, folders: str | list[str]) -> DataFrame:
-    return scan_records(find_files(spark.read, folders), SHOP).where("record_no > 0 AND reason IS NULL")
+def _accepted_records(spark: SparkSession, folder: str) -> DataFrame:
+    return read_delivery(spark, folder, SHOP).records.where("record_no > 0 AND reason IS NULL")
 
 
 def scan_csv_as_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,10 +51,11 @@ def csv_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return header_drift(read_export(spark, data_dir).select("file_id", "table_name", "csv_text"), SHOP)
 
 
-def export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the curated tables as CSV and return the records as they read back."""
-    folders = export_tables(new_warehouse(spark), SHOP, shop_curation(spark, data_dir).layer())
-    records = _accepted_records(spark, folders)
+def export_csv(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Replace a folder of CSV files for each curated table, and return the records as they read back."""
+    output_dir = output_dir or work_folder(spark)
+    export_tables(Outbox(spark, output_dir), SHOP, shop_curation(spark, data_dir).layer())
+    records = _accepted_records(spark, output_dir)
     return records.selectExpr("table_name", "fields[0] AS business_key", "fields")
 
 
@@ -68,8 +70,10 @@ def merge_export_into_curated(spark: SparkSession, data_dir: str) -> DataFrame:
 def keys_gone_from_export(
     spark: SparkSession, data_dir: str, *, transactions_since: datetime = datetime(2025, 4, 7)
 ) -> DataFrame:
-    """Curated keys that the export should hold but lacks or has spoilt, which a merge would leave in unnoticed."""
-    export = _landed_export(spark, data_dir).raw_layer(SHOP)
-    expected = shop_curation(spark, data_dir).layer()
+    """Curated keys that the export should confirm but does not: absent, now invalid, or only in rejected records."""
+    landed, expected = _landed_export(spark, data_dir), shop_curation(spark, data_dir).layer()
     expected["transactions"] = expected["transactions"].where(f"transaction_ts >= {literal(transactions_since)}")
-    return union_labelled({t.name: vanished_keys(expected[t.name], export[t.name], t) for t in SHOP.tables})
+    export, rejected = landed.raw_layer(SHOP), landed.read(REJECTED_RECORDS)
+    return union_labelled(
+        {t.name: vanished_keys(expected[t.name], export[t.name], rejected, t, SHOP.delimiter) for t in SHOP.tables}
+    )

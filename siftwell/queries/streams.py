@@ -6,7 +6,6 @@ from siftwell.functions.sql import literal, named
 from siftwell.functions.times import HOUR
 from siftwell.model import Table
 from siftwell.operators.frames import union_all
-from siftwell.operators.joins import estimated_bytes
 from siftwell.plans.curation import build_curated
 from siftwell.plans.ingest import LANDED_FILES, LANDED_FILES_SCHEMA
 from siftwell.queries.inputs import new_warehouse, read_export, shop_curation
@@ -14,7 +13,6 @@ from siftwell.session import work_folder
 from siftwell.shop import CUSTOMERS, PAYMENT_METHODS, PRODUCTS, SHOP, TRANSACTIONS
 from siftwell.sources.tables import read_raw
 from siftwell.streaming import intake, monitors
-from siftwell.streaming.batches import sized_for_state
 from siftwell.streaming.late_parents import LateParentWatch
 from siftwell.streaming.replay import Replay, replay_export
 
@@ -59,25 +57,24 @@ def stream_curate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_check_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the transactions' 16 own check results current, including key uniqueness across batches."""
-    # A key in the state store takes about as much room as a few compressed rows.
-    session = sized_for_state(spark, 4 * estimated_bytes(read_raw(spark, data_dir, TRANSACTIONS)))
-    warehouse, replay = new_warehouse(spark), _replay(session, data_dir, TRANSACTIONS)
+    warehouse, replay = new_warehouse(spark), _replay(spark, data_dir, TRANSACTIONS)
     replay.run(monitors.check_stream(warehouse, TRANSACTIONS, replay.stream(TRANSACTIONS), "live_results"))
     return warehouse.read("live_results")
 
 
 def stream_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the daily transaction counts and their anomaly flags current as on-time and late rows arrive."""
-    warehouse, replay = new_warehouse(spark), _replay(sized_for_state(spark), data_dir, TRANSACTIONS)
-    time = TRANSACTIONS["transaction_ts"]
-    replay.run(monitors.volume_stream(warehouse, replay.stream(TRANSACTIONS), time, "live_volume"))
+    warehouse, replay = new_warehouse(spark), _replay(spark, data_dir, TRANSACTIONS)
+    rows = replay.stream(TRANSACTIONS, calendar_state=True)
+    replay.run(monitors.volume_stream(warehouse, rows, TRANSACTIONS["transaction_ts"], "live_volume"))
     return warehouse.read("live_volume")
 
 
 def stream_feed_gaps(spark: SparkSession, data_dir: str, *, gap_hours: int = 4) -> DataFrame:
     """Watch each payment method's feed for silences, correcting them when late rows fill one."""
-    warehouse, replay = new_warehouse(spark), _replay(sized_for_state(spark), data_dir, TRANSACTIONS)
-    payments = replay.stream(TRANSACTIONS).where(f"array_contains({literal(PAYMENT_METHODS)}, payment_method)")
+    warehouse, replay = new_warehouse(spark), _replay(spark, data_dir, TRANSACTIONS)
+    rows = replay.stream(TRANSACTIONS, calendar_state=True)
+    payments = rows.where(f"array_contains({literal(PAYMENT_METHODS)}, payment_method)")
     time = TRANSACTIONS["transaction_ts"].parsed
     replay.run(monitors.gap_stream(warehouse, payments, ["payment_method"], time, gap_hours * HOUR, "live_gaps"))
     return warehouse.read("live_gaps")

@@ -1,15 +1,20 @@
 """Session setup, shared scratch space and concurrent Spark jobs."""
 
+import io
 import tempfile
+import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from datetime import UTC, datetime
+from pathlib import Path
+from weakref import WeakSet
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from siftwell.sources.folders import ScratchFolder
+from siftwell.sources.folders import Folder, ScratchFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -22,6 +27,9 @@ SESSION_SETTINGS = {
     "spark.sql.icu.caseMappings.enabled": "false",
 }
 
+_scoped_scratch: ContextVar[list[ScratchFolder] | None] = ContextVar("scoped_scratch", default=None)
+_supplied_contexts: WeakSet[SparkContext] = WeakSet()
+
 
 def build_session() -> SparkSession:
     """A session for the command line. Master, sizes and the shared folder come from ``spark-submit``."""
@@ -52,7 +60,9 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="siftwell-"))
+    fallback = ScratchFolder(spark, Path(tempfile.gettempdir()).as_uri())
+    context.setCheckpointDir(fallback.uri)
+    fallback.remove_at_exit()
     return context.getCheckpointDir()
 
 
@@ -65,19 +75,36 @@ def work_folder(spark: SparkSession) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once into the shared folder and read them from there until the application ends.
+    """Compute the rows once into the shared folder and read them from there.
 
-    This cuts the lineage, survives lost executors and gives the optimizer a true size.
+    This cuts the lineage, survives lost executors and gives the optimizer a true size. The table lasts until the
+    enclosing ``scratch_scope`` or else the application ends.
     """
     scratch = ScratchFolder(rows.sparkSession, shared_folder(rows.sparkSession))
+    if (scope := _scoped_scratch.get()) is not None:
+        scope.append(scratch)
     stored = _write_and_read(rows, scratch)
-    scratch.remove_at_exit()
+    if scope is None:
+        scratch.remove_at_exit()
     return stored
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove what is materialized within the block at its end, so that a long-running job leaves nothing behind."""
+    made: list[ScratchFolder] = []
+    token = _scoped_scratch.set(made)
+    try:
+        yield
+    finally:
+        _scoped_scratch.reset(token)
+        for scratch in made:
+            scratch.remove()
+
+
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like ``materialize``, but the table lasts only for the block, so a long-running job leaves nothing behind."""
+    """Like ``materialize``, but this one table lasts only for the block."""
     scratch = ScratchFolder(rows.sparkSession, shared_folder(rows.sparkSession))
     try:
         yield _write_and_read(rows, scratch)
@@ -90,8 +117,22 @@ def _write_and_read(rows: DataFrame, scratch: ScratchFolder) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(scratch.uri)
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Send this library to the executors once, unless it already came as an archive through ``--py-files``."""
+    package = Path(__file__).parent
+    if spark.sparkContext in _supplied_contexts or not package.is_dir():
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for module in package.rglob("*.py"):
+            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    folder = work_folder(spark)
+    spark.sparkContext.addPyFile(Folder(spark, folder).write_file(f"{Path(folder).name}.zip", content.getvalue()))
+    _supplied_contexts.add(spark.sparkContext)
+
+
 def in_parallel[T](spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions at the same time, so that one job's last tasks do not idle the cluster."""
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
         return [future.result() for future in futures]

@@ -6,74 +6,118 @@ empty lines are skipped, an empty field is null, and nothing is trimmed.
 """
 
 import re
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from siftwell.functions.csv_text import leaves_quote_open, record_pattern, split_fields
-from siftwell.functions.sql import literal
+from siftwell.functions.sql import computed_once, literal, named
 from siftwell.functions.text import ascii_lower
 from siftwell.model import Suite
 from siftwell.operators.frames import union_all
 from siftwell.operators.joins import lookup
-from siftwell.sources.csv_splits import records_from_splits
+from siftwell.session import materialize
+from siftwell.sources.csv_splits import records_of
+from siftwell.sources.folders import literal_path
 
-# A file up to this size is cut up inside one task, with no shuffle. A larger one is read in parallel splits.
-WHOLE_FILE_BYTES = 64 * 2**20
-# What opening a file is taken to cost. Spark assumes 4 MiB, which gives tiny deliveries far too many tasks.
-_OPENING_BYTES = 64 * 2**10
+# The reason given for each further line of a record whose quote never closes.
+AFTER_UNCLOSED_QUOTE = "after an unclosed quote"
 
 # A CSV file that Spark's text writer has laid out is a folder of that name with one part in it.
-_NAMES = "{*.csv,part-*.txt}"
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_TEXT = "CAST(if(startswith(content, X'EFBBBF'), substr(content, 4), content) AS STRING)"
+_NAMES = "{*.[cC][sS][vV],part-*.txt}"
+_LISTED_FILES_PER_TASK = 5000
 
 
-def find_files(reader: DataFrameReader | DataStreamReader, folder: str | list[str]) -> DataFrame:
-    """The CSV files anywhere below the folder, as a batch or a stream. Spark skips files of zero bytes."""
-    files = reader.format("binaryFile").schema(_FILE_SCHEMA).options(recursiveFileLookup="true", pathGlobFilter=_NAMES)
-    return files.load(folder).selectExpr("path AS source_file", "length", "content")
+@dataclass(frozen=True)
+class Delivery:
+    """The files of a suite's tables and their records.
 
+    ``files`` has ``source_file``, ``table_name``, ``record_count`` and, if the file is rejected, a ``reason``.
+    ``records`` has one row per record, and one with ``record_no`` 0 for each header. An accepted record has
+    ``fields``: the values of its table's columns in declared order. A rejected record, and every row of a rejected
+    file, has a ``reason`` and its text in ``rejected_text``.
+    """
 
-def csv_writer(rows: DataFrame, delimiter: str = ",") -> DataFrameWriter:
-    """A writer for the dialect that ``scan_records`` reads, with a header in every file."""
-    return rows.write.format("csv").options(
-        header="true",
-        sep=delimiter,
-        encoding="UTF-8",
-        escape='"',
-        emptyValue="",
-        ignoreLeadingWhiteSpace="false",
-        ignoreTrailingWhiteSpace="false",
+    files: DataFrame
+    records: DataFrame
+
+
+def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """The lines of the CSV files anywhere below the folder, with the split they are in, as a batch or a stream."""
+    lines = reader.options(recursiveFileLookup="true", pathGlobFilter=_NAMES).text(literal_path(folder), lineSep="\n")
+    return lines.selectExpr(
+        "_metadata.file_path AS file_url",
+        "_metadata.file_size",
+        "_metadata.file_block_start AS split_start",
+        "value AS line",
     )
 
 
-def scan_records(files: DataFrame, suite: Suite, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
-    """One row per record of the files of the suite's tables, and one with ``record_no`` 0 for each header.
+def listed_files(lines: DataFrame) -> DataFrame:
+    """The ``file_url`` of every file that Spark has listed for a batch scan, also of the empty ones that it skips.
 
-    An accepted record has ``fields``: the values of its table's columns in declared order. A rejected record, and
-    every row of a rejected file, has a ``reason`` and its text in ``rejected_text``.
+    The listing goes from Spark's file index straight into a DataFrame, without passing through Python.
     """
+    spark = lines.sparkSession
+    listing = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(lines._jdf.inputFiles())
+    strings = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    urls = spark._jsc.sc().parallelize(listing, listing.size() // _LISTED_FILES_PER_TASK + 1, strings.clsTag())
+    return DataFrame(spark._jsparkSession.createDataset(urls, strings).toDF(), spark).toDF("file_url")
+
+
+def read_delivery(spark: SparkSession, folder: str, suite: Suite) -> Delivery:
+    """All CSV files below the folder. A file is read in the same way whatever its size."""
+    lines = read_lines(spark.read, folder)
+    return parse_delivery(lines, listed_files(lines), suite)
+
+
+def parse_delivery(lines: DataFrame, listed: DataFrame, suite: Suite) -> Delivery:
+    """The delivery made of the lines of ``read_lines`` and of the listed files, among which may be empty ones."""
+    records, summaries = records_of(lines, suite.delimiter)
+    # Spark spells a local URL with one slash in some places and with three in others.
+    source_file = "url_decode(replace(regexp_replace(file_url, '^([a-z]+):///', '$1:/'), '+', '%2B')) AS source_file"
+    files = (
+        union_all([summaries.selectExpr("*", source_file), listed.selectExpr(source_file)])
+        .groupBy("source_file")
+        .agg(*named(file_url="max(file_url)", header="max(header)", record_count="greatest(sum(records) - 1, 0)"))
+    )
+    files = materialize(_bind_headers(files, suite))
+
     widest = max(len(table.fields) for table in suite.tables)
     values = ", ".join(f"nullif(get(cells, get(positions, {place})), '')" for place in range(widest))
     reason = f"""CASE
         WHEN file_reason IS NOT NULL THEN file_reason
-        WHEN record_no = 0 THEN NULL
+        WHEN is_tail THEN '{AFTER_UNCLOSED_QUOTE}'
         WHEN {leaves_quote_open("record", suite.delimiter)} THEN 'unclosed quote'
         WHEN size(cells) != width THEN size(cells) || ' fields instead of ' || width END"""
-    return (
-        _numbered_records(files, suite, whole_file_bytes)
+    judged = (
+        lookup(records, files, ["file_url"])
         .selectExpr("*", f"{split_fields('record', suite.delimiter)} AS cells")
-        .selectExpr("*", f"{reason} AS reason")
+        .selectExpr("*", f"{computed_once(reason)} AS reason")
         .selectExpr(
             "source_file",
             "table_name",
-            "CAST(coalesce(record_no, 0) AS BIGINT) AS record_no",
+            "record_no",
             f"if(record_no > 0 AND reason IS NULL, slice(array({values}), 1, size(positions)), NULL) AS fields",
             "reason",
             "if(reason IS NULL, NULL, record) AS rejected_text",
         )
     )
+    return Delivery(files.selectExpr("source_file", "table_name", "record_count", "file_reason AS reason"), judged)
+
+
+def csv_writer(rows: DataFrame, delimiter: str = ",") -> DataFrameWriter:
+    """A writer for the dialect that ``read_delivery`` reads, with a header in every file."""
+    return rows.write.format("csv").options(
+        header="true",
+        sep=delimiter,
+        encoding="UTF-8",
+        escape='"',
+        emptyValue="",
+        ignoreLeadingWhiteSpace="false",
+        ignoreTrailingWhiteSpace="false",
+    )
 
 
 def header_drift(files: DataFrame, suite: Suite) -> DataFrame:
@@ -94,30 +138,6 @@ def header_drift(files: DataFrame, suite: Suite) -> DataFrame:
     )
 
 
-def _numbered_records(files: DataFrame, suite: Suite, whole_file_bytes: int) -> DataFrame:
-    """The text of every ``record`` with its ``record_no`` and what its file's header says."""
-    is_small, cores = f"length <= {whole_file_bytes}", files.sparkSession.sparkContext.defaultParallelism
-    # Only names of large files are fetched: a part of the listing that Spark has just made here anyway.
-    sizes = files.coalesce(cores).selectExpr(
-        f"coalesce(sum(length + {_OPENING_BYTES}) FILTER (WHERE {is_small}), 0)",
-        f"collect_list(source_file) FILTER (WHERE NOT {is_small})",
-    )
-    small_bytes, large_files = sizes.first()
-    small_files = (
-        files.where(is_small)
-        .coalesce(max(cores, small_bytes // WHOLE_FILE_BYTES))
-        .selectExpr("source_file", f"regexp_extract_all({_TEXT}, {record_pattern(suite.delimiter)}, 0) AS records")
-        .selectExpr("*", "get(records, 0) AS header")
-    )
-    records = _bind_headers(small_files, suite).selectExpr(
-        "* EXCEPT (records)", "posexplode_outer(records) AS (record_no, record)"
-    )
-    if not large_files:
-        return records
-    split_records, headers = records_from_splits(files.sparkSession, large_files, suite.delimiter)
-    return union_all([records, lookup(split_records, _bind_headers(headers, suite), ["source_file"])])
-
-
 def _with_header_names(files: DataFrame, suite: Suite) -> DataFrame:
     """Keep the files of known tables; add their ``header_names`` and ``declared`` columns, both in lower case."""
     columns = ", ".join(

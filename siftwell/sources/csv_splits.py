@@ -1,110 +1,129 @@
 """Records of CSV files of any size, read in parallel splits although quotes may hold line breaks.
 
 A line starts a record unless it begins within a quoted field. A split cannot know whether its own first line does,
-so it counts its records both ways. One summary row per split then settles which count is right.
-
-Lines and whole splits act on that state in the same way, which two running windows can follow. Some ``force`` it to
-0 or 1 whatever it was, and the others keep it or ``flip`` it.
+so it counts its records both ways as it is read. One summary row per split then settles which count is right. Only
+those summaries, the headers and the lines of records that span several are ever shuffled.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from siftwell.functions.csv_text import leaves_quote_open
 from siftwell.functions.sql import named
 from siftwell.operators.frames import union_all
 from siftwell.operators.joins import lookup
-from siftwell.session import materialize
+from siftwell.session import materialize, ship_library
 
-_SPLIT = ["file_url", "split_start"]
-_LINES_OF_SPLIT = "PARTITION BY file_url, split_start ORDER BY line_no"
 _SPLITS_OF_FILE = "PARTITION BY file_url ORDER BY split_start"
-_EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-_RECORDS_BEGUN = "if(split_quoted = 1, records_if_quoted, records_if_not)"
+_EARLIER = f"OVER ({_SPLITS_OF_FILE} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+_ALL = f"OVER ({_SPLITS_OF_FILE} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
 
 
-def records_from_splits(spark: SparkSession, paths: list[str], delimiter: str) -> tuple[DataFrame, DataFrame]:
-    """Every ``record`` with its ``source_file`` and ``record_no``, and each file's ``header``, which is record 0."""
-    lines = materialize(_count_both_ways(_read_lines(spark, paths, delimiter)))
-    splits = materialize(_settle_splits(lines))
+def records_of(lines: DataFrame, delimiter: str) -> tuple[DataFrame, DataFrame]:
+    """From ``file_url``, ``file_size``, ``split_start`` and ``line``, in the order of a text scan: records and files.
+
+    Records have ``file_url``, ``record_no`` and ``record``; the header is number 0. The lines after a quote that never
+    closes are not joined: each is a row under that record's number, marked ``is_tail``. The second result has, on
+    separate rows, each file's ``header`` and each split's ``records`` including the header.
+    """
+    lines = materialize(_counted_both_ways(lines, delimiter))
+    splits = materialize(_settled_splits(lines))
+    # A line's progress is four times the records begun, plus 2 if it begins within a quote and 1 if it ends in one.
+    ends_in_crlf = r"progress & 1 = 0 AND NOT is_unended AND endswith(line, '\r')"
     numbered = (
-        lookup(lines, splits, _SPLIT)
-        .selectExpr("*", f"{_begins_quoted('split_quoted')} = 1 AS begins_quoted")
-        .selectExpr("*", "if(begins_quoted, stays_open, opens) AS ends_quoted")
-        .where("begins_quoted OR is_filled")
+        lookup(lines.drop("file_size"), splits.drop("records"), ["file_url", "split_start"])
+        .selectExpr("*", "if(split_quoted, if_quoted, if_not) AS progress", "line_no <=> unended_line AS is_unended")
+        .where(r"line NOT IN ('', '\r') OR progress & 2 = 2 OR is_unended")
         .selectExpr(
-            "source_file",
-            "split_start",
-            "line_no",
-            r"if(NOT ends_quoted AND endswith(line, '\r'), left(line, length(line) - 1), line) AS line",
-            f"earlier_records + {_RECORDS_BEGUN} - 1 AS record_no",
-            "NOT (begins_quoted OR ends_quoted) AS is_whole",
+            "file_url",
+            r"earlier_records + progress DIV 4 - int(line != '\r' OR progress & 2 = 2) AS record_no",
+            f"if({ends_in_crlf}, left(line, length(line) - 1), line) AS record",
+            "(split_start, line_no) AS place",
+            "progress & 3 AS quoting",
+            "unclosed_record",
         )
+        .selectExpr("*", "record_no <=> unclosed_record AS is_unclosed")
+        .selectExpr("*", "is_unclosed AND quoting > 1 AS is_tail")
     )
-    # The extra row gives a file of nothing but empty lines a null header.
-    pieces = [numbered.where("NOT is_whole OR record_no = 0"), splits.selectExpr("source_file", "0L AS record_no")]
-    joined = r"nullif(array_join(sort_array(collect_list((split_start, line_no, line))).line, '\n'), '')"
-    assembled = materialize(union_all(pieces).groupBy("source_file", "record_no").agg(*named(record=joined)))
-    whole = numbered.where("is_whole AND record_no > 0").selectExpr("source_file", "record_no", "line AS record")
-    headers = materialize(assembled.where("record_no = 0").selectExpr("source_file", "record AS header"))
-    return union_all([whole, assembled]), headers
-
-
-def _read_lines(spark: SparkSession, paths: list[str], delimiter: str) -> DataFrame:
-    """Each line with its place and what it does to the state."""
-    lines = spark.read.text(paths, lineSep="\n").selectExpr(
-        "_metadata.file_path AS file_url",
-        "_metadata.file_block_start AS split_start",
-        "monotonically_increasing_id() AS line_no",
-        "value AS line",
-        r"value NOT IN ('', '\r') AS is_filled",
-        f"{leaves_quote_open('value', delimiter)} AS opens",
-        f"{leaves_quote_open('value', delimiter, begins_quoted=True)} AS stays_open",
+    to_join = "(record_no = 0 AND NOT is_tail) OR (quoting > 0 AND NOT is_unclosed)"
+    whole_text = r"array_join(sort_array(collect_list((place, record))).record, '\n')"
+    joined = numbered.where(to_join).groupBy("file_url", "record_no").agg(*named(record=whole_text, is_tail="false"))
+    joined = materialize(joined)
+    headers = joined.where("record_no = 0").selectExpr("file_url", "record AS header")
+    records = union_all([numbered.where(f"NOT ({to_join})").select(*joined.columns), joined])
+    return records, union_all([headers, splits.select("file_url", "records")])
+
+
+def _counted_both_ways(lines: DataFrame, delimiter: str) -> DataFrame:
+    """Add each line's progress for either state at the start of its split. Only three bits per line go to Python."""
+    ship_library(lines.sparkSession)
+    opens, stays_open = (leaves_quote_open("line", delimiter, begins_quoted) for begins_quoted in (False, True))
+    effect = F.expr(rf"tinyint(int({opens}) + 2 * int({stays_open}) + 4 * int(line NOT IN ('', '\r')))")
+    progress = F.arrow_udf(_follow_quotes, "if_not long, if_quoted long")(F.xxhash64("file_url", "split_start"), effect)
+    placed = lines.selectExpr("*", "monotonically_increasing_id() AS line_no")
+    return placed.select("*", F.inline(F.array(progress))).selectExpr(
+        "*", "octet_length(line) + 1 AS line_bytes", r"line = '\r' AS is_return"
     )
-    return lines.selectExpr(
-        "*",
-        "if(opens = stays_open, CAST(opens AS INT), NULL) AS force",
-        "CAST(opens AND NOT stays_open AS INT) AS flip",
-    )
-
-
-def _with_earlier_effects(steps: DataFrame, window: str) -> DataFrame:
-    """Add the earlier steps' ``flips`` and, if one of them forced the state, the ``base`` to count them from."""
-    earlier = f"OVER ({window} {_EARLIER})"
-    flipped = steps.selectExpr("*", f"coalesce(sum(flip) {earlier}, 0) AS flips")
-    return flipped.selectExpr("*", f"last((force + flips) % 2) IGNORE NULLS {earlier} AS base")
 
 
-def _begins_quoted(initial: str) -> str:
-    """A step's state, 0 or 1, given the state before the first step."""
-    return f"(coalesce(base, {initial}) + flips) % 2"
-
-
-def _count_both_ways(lines: DataFrame) -> DataFrame:
-    """Add the number of records that the split has begun up to each line, for either state at its start."""
-    so_far = f"OVER ({_LINES_OF_SPLIT} ROWS UNBOUNDED PRECEDING)"
-    return _with_earlier_effects(lines, _LINES_OF_SPLIT).selectExpr(
-        "*",
-        f"count_if(is_filled AND {_begins_quoted('1')} = 0) {so_far} AS records_if_quoted",
-        f"count_if(is_filled AND {_begins_quoted('0')} = 0) {so_far} AS records_if_not",
-    )
-
-
-def _settle_splits(lines: DataFrame) -> DataFrame:
-    """Per split, its true state ``split_quoted`` and its file's ``earlier_records``."""
+def _follow_quotes(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    last_split, carried = None, [0, 0]
+    for splits, effects in batches:
+        splits, effects = splits.to_numpy(), effects.to_numpy()
+        restarts = np.append(True, splits[1:] != splits[:-1])
+        progress = [
+            _progress(effects, restarts, quoted, carried[quoted] if splits[0] == last_split else quoted)
+            for quoted in (0, 1)
+        ]
+        last_split, carried = splits[-1], [column[-1] for column in progress]
+        yield pa.StructArray.from_arrays(progress, ["if_not", "if_quoted"])
+
+
+def _progress(effects: np.ndarray, restarts: np.ndarray, quoted: int, before_first: int) -> np.ndarray:
+    """A line forces the state, keeps it or flips it. So the state follows from the flips since it was last forced."""
+    opens, stays_open, is_filled = effects & 1, effects >> 1 & 1, effects >> 2
+    lines = np.arange(len(effects))
+    initial = np.where(lines == 0, before_first & 1, quoted)
+    last_forced = np.maximum.accumulate(lines * (restarts | (opens == stays_open)))
+    flips = np.cumsum(opens > stays_open)
+    ends_quoted = (np.where(initial, stays_open, opens)[last_forced] + flips - flips[last_forced]) & 1
+    begins_quoted = np.where(restarts, initial, np.roll(ends_quoted, 1))
+
+    begun = np.append(0, np.cumsum(is_filled > begins_quoted))
+    first_line = np.maximum.accumulate(lines * restarts)
+    records = begun[1:] - begun[first_line] + (first_line == 0) * (before_first >> 2)
+    return records << 2 | begins_quoted << 1 | ends_quoted
+
+
+def _settled_splits(lines: DataFrame) -> DataFrame:
+    """Per split, its true state ``split_quoted`` and its file's ``earlier_records``. Splits act as lines do."""
     summary = named(
-        flip="sum(flip)",
-        force="max_by(coalesce(force, (base + flips + flip) % 2), line_no)",
-        records_if_quoted="max(records_if_quoted)",
-        records_if_not="max(records_if_not)",
+        size="max(file_size)",
+        bytes="sum(line_bytes)",
+        last_line="max(line_no)",
+        **{column: f"max_by({column}, line_no)" for column in ("if_not", "if_quoted", "is_return")},
     )
-    splits = lines.groupBy(*_SPLIT).agg(*summary).selectExpr("* EXCEPT (flip)", "if(force IS NULL, flip, 0) AS flip")
+    # The scan hides a byte order mark of three bytes, and whether the last line had its line feed.
+    is_unended = f"split_start = max(split_start) {_ALL} AND size - sum(bytes) {_ALL} IN (-1, 2)"
+    forced = "if(if_not & 1 = if_quoted & 1, if_not + flips, NULL)"
     return (
-        _with_earlier_effects(splits, _SPLITS_OF_FILE)
-        .selectExpr("*", f"{_begins_quoted('0')} AS split_quoted")
+        lines.groupBy("file_url", "split_start")
+        .agg(*summary)
+        .selectExpr("*", f"count_if(if_not & 1 > if_quoted & 1) {_EARLIER} AS flips", f"{is_unended} AS is_unended")
+        .selectExpr("*", f"(coalesce(last({forced}) IGNORE NULLS {_EARLIER}, 0) + flips) & 1 = 1 AS split_quoted")
+        .selectExpr("*", "if(split_quoted, if_quoted, if_not) AS progress")
+        .selectExpr("*", "progress DIV 4 + int(is_unended AND is_return AND progress & 2 = 0) AS records")
         .selectExpr(
-            *_SPLIT,
-            "url_decode(replace(file_url, '+', '%2B')) AS source_file",
+            "file_url",
+            "split_start",
             "split_quoted",
-            f"coalesce(sum({_RECORDS_BEGUN}) OVER ({_SPLITS_OF_FILE} {_EARLIER}), 0) AS earlier_records",
+            "records",
+            f"coalesce(sum(records) {_EARLIER}, 0) AS earlier_records",
+            "if(is_unended, last_line, NULL) AS unended_line",
+            f"if(last(progress) {_ALL} & 1 = 1, sum(records) {_ALL} - 1, NULL) AS unclosed_record",
         )
     )

@@ -1,10 +1,16 @@
 """Folders on whatever file system Spark itself would use for a path."""
 
+import re
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+def literal_path(path: str) -> str:
+    """A path as Spark's readers must be given it, since they take it for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Folder:
     """A folder on a local disk, HDFS or an object store. It need not exist yet."""
 
@@ -18,36 +24,54 @@ class Folder:
     def create(self) -> None:
         self._file_system.mkdirs(self._path)
 
-    def add_file(self, name: str, content: bytes) -> str:
-        """Write a small file that does not exist yet, and return its path."""
-        stream = self._file_system.create(self._hadoop_path(self._path, name), False)
+    def has(self, name: str) -> bool:
+        return self._file_system.exists(self._hadoop_path(self._path, name))
+
+    def write_file(self, name: str, content: bytes) -> str:
+        """Write a small file and return its path."""
+        stream = self._file_system.create(self._hadoop_path(self._path, name))
         try:
             stream.write(content)
         finally:
             stream.close()
         return f"{self.uri}/{name}"
 
+    def read_file(self, name: str) -> bytes:
+        """The content of a small file; nothing if there is none."""
+        if not self.has(name):
+            return b""
+        stream = self._file_system.open(self._hadoop_path(self._path, name))
+        try:
+            return stream.readAllBytes()
+        finally:
+            stream.close()
+
     def glob(self, pattern: str) -> list[str]:
         """The sorted paths below this folder that match the pattern, relative to it."""
-        matches = self._file_system.globStatus(self._hadoop_path(self._path, pattern)) or []
+        matches = self._file_system.globStatus(self._hadoop_path(f"{literal_path(self.uri)}/{pattern}")) or []
         depth = pattern.count("/") + 1
         return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
 
+    def move_to(self, path: str) -> None:
+        """Give the folder a path that is not in use yet."""
+        target = self._hadoop_path(path)
+        self._file_system.mkdirs(target.getParent())
+        if self._file_system.exists(target) or not self._file_system.rename(self._path, target):
+            raise OSError(f"could not move {self.uri} to {path}")
+        self._path, self.uri = target, path
+
 
 class ScratchFolder(Folder):
-    """A folder with a new, unique name. Nothing else can be in it, so only this kind can be moved or removed."""
+    """A folder with a new, unique name. Nothing else can be in it, so only this kind can be removed."""
 
-    def __init__(self, spark: SparkSession, parent: str):
-        super().__init__(spark, f"{parent}/siftwell-scratch-{uuid4().hex}")
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = "siftwell-scratch"):
+        self.name = f"{prefix}-{uuid4().hex}"
+        super().__init__(spark, f"{parent}/{self.name}")
 
     def write(self, rows: DataFrame) -> None:
         """Store the rows as Parquet. Dictionaries would nearly double the time, for short-lived files."""
         rows.write.option("parquet.enable.dictionary", "false").parquet(self.uri)
 
-    def move_to(self, path: str) -> None:
-        if not self._file_system.rename(self._path, self._hadoop_path(path)):
-            raise OSError(f"could not move {self.uri} to {path}")
-
     def remove(self) -> None:
         self._file_system.delete(self._path, True)
 

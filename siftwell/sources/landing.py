@@ -10,6 +10,7 @@ from pathlib import Path
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from siftwell.functions.sql import literal
 from siftwell.model import Suite
@@ -38,13 +39,14 @@ def unpack_export(export: DataFrame, suite: Suite, folder: str) -> None:
     files = export.where(f"array_contains({literal([table.name for table in suite.tables])}, table_name)").selectExpr(
         f"file_id DIV {_FILES_PER_FOLDER} AS shard",
         f"concat_ws('_', table_name, {stamp}, file_id) || '.csv' AS name",
-        # Spark does not list files of zero bytes. One empty line reads the same, and gets the file reported.
-        r"if(csv_text = '', '\n', csv_text) AS csv_text",
+        "csv_text",
     )
     if landing.uri.startswith("file:"):
         _write_to_mounted_folder(files, Path(landing.uri.removeprefix("file:")))
     else:
-        files.write.partitionBy("shard", "name").mode("append").text(landing.uri)
+        # The writer ends each file with a line feed, which must not turn a final carriage return into a line end.
+        guarded = files.withColumn("csv_text", F.expr(r"if(endswith(csv_text, '\r'), csv_text || '\r', csv_text)"))
+        guarded.write.partitionBy("shard", "name").mode("append").text(landing.uri)
 
 
 def _write_to_mounted_folder(files: DataFrame, root: Path) -> None:

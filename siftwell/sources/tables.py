@@ -12,10 +12,10 @@ from siftwell.sources.warehouse import MissingTableError, Warehouse
 
 def read_table(spark: SparkSession, folder: str, name: str, schema: str | None = None) -> DataFrame:
     """One table, which must exist. A declared schema saves the Spark job that would infer it."""
-    parts = Warehouse(spark, folder).parts(name)
-    if not parts:
+    warehouse = Warehouse(spark, folder)
+    if schema and not warehouse.exists(name):
         raise MissingTableError(name, folder)
-    return (spark.read.schema(schema) if schema else spark.read).parquet(*parts.values())
+    return warehouse.read(name, schema)
 
 
 def read_raw(spark: SparkSession, folder: str, table: Table) -> DataFrame:

@@ -1,26 +1,30 @@
 """Named Parquet tables that a stopped job can never leave half written.
 
-Spark's overwrite mode deletes a table before it writes the new rows, and its append mode doubles rows when a
-job is repeated. So every write here goes to a new folder, ``<root>/<table>/<number>-<label>``, which counts only
-once Spark has put its ``_SUCCESS`` marker in it. A table is its last replacement plus what was appended since.
-Nothing is ever deleted; ``superseded`` lists what a retention policy may expire. One job writes at a time.
+Spark's overwrite mode deletes a table before it writes the new rows, and its append mode doubles rows when a job is
+repeated. So every write here goes to a new folder, and then adds a small numbered file, ``_versions/<number>``, that
+names the folders which now make up the table. ``_latest`` remembers that number, so neither a read nor a write
+lists anything, however many came before. One job writes to a table at a time.
 """
 
+import json
 import re
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
 from functools import partial
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from siftwell import history
 from siftwell.model import Suite
 from siftwell.operators.frames import empty_frame
 from siftwell.session import in_parallel
-from siftwell.sources.folders import Folder
+from siftwell.sources.folders import Folder, ScratchFolder, literal_path
 
 _REPLACEMENT = "all"
+_PARTS_PER_MERGE = 16
 
 
 class MissingTableError(LookupError):
@@ -30,6 +34,16 @@ class MissingTableError(LookupError):
         super().__init__(f"there is no table {name} in {root}")
 
 
+@dataclass(frozen=True)
+class _Version:
+    """A table's own folders by label, whether they supersede what it started as, and what its writers have noted."""
+
+    folders: dict[str, str] = field(default_factory=dict)
+    stands_alone: bool = False
+    schema: dict | None = None
+    notes: dict = field(default_factory=dict)
+
+
 class Warehouse:
     """The tables under ``root``. A plain ``<root>/<table>.parquet`` counts as a table's first content.
 
@@ -42,51 +56,54 @@ class Warehouse:
         self._root = Folder(spark, root)
         self._source = Warehouse(spark, source) if source else None
         self._without = without
-        self._written_schemas: dict[str, StructType] = {}
+        self._written: dict[str, list[ScratchFolder]] = defaultdict(list)
 
     @property
     def root(self) -> str:
         return self._root.uri
 
+    def names(self) -> list[str]:
+        """The tables that have been written here."""
+        return [path.partition("/")[0] for path in self._root.glob("*/_versions")]
+
     def exists(self, name: str) -> bool:
         return bool(self.parts(name))
 
     def parts(self, name: str) -> dict[str, str]:
         """The folders that make up the table now, by label, oldest first."""
-        current: dict[str, str] = {}
-        for marker in self._root.glob(f"{name}/[0-9]*-*/_SUCCESS"):
-            folder = marker.split("/")[1]
-            label = folder.partition("-")[2]
-            if label == _REPLACEMENT:
-                current.clear()
-            current[label] = f"{self.root}/{name}/{folder}"
-        if _REPLACEMENT in current:
-            return current
-        if self._root.glob(f"{name}.parquet"):
-            return {_REPLACEMENT: f"{self.root}/{name}.parquet"} | current
-        if self._source and name not in self._without:
-            return self._source.parts(name) | current
-        return current
+        return self._contents(name)[0]
 
-    def superseded(self, name: str) -> list[str]:
-        """The table's folders that are no longer read: replaced ones and those of stopped writes."""
-        current = set(self.parts(name).values())
-        folders = [f"{self.root}/{folder}" for folder in self._root.glob(f"{name}/[0-9]*-*")]
-        return [folder for folder in folders if folder not in current]
+    def notes(self, name: str) -> dict:
+        """What writers have stored along with the table's rows since it was last replaced."""
+        return self._newest(name)[1].notes
 
-    def read(self, name: str, schema: str | StructType | None = None, label: str | None = None) -> DataFrame:
-        """The table as it is now, or only its part with the given label. Later writes do not change the result.
+    def read(
+        self, name: str, schema: str | StructType | None = None, labels: Collection[str] | None = None
+    ) -> DataFrame:
+        """The table as it is now, or only its parts with the given labels. Later writes do not change the result.
 
         With a schema, a table or part that does not exist yet is empty; without one, that is an error.
         """
-        folders = [folder for part, folder in self.parts(name).items() if label in (None, part)]
+        parts, stored_schema = self._contents(name)
+        folders = [literal_path(folder) for label, folder in parts.items() if labels is None or label in labels]
         if not folders:
             if schema is None:
                 raise MissingTableError(name, self.root)
             return empty_frame(self.spark, schema)
-        schema = schema or self._written_schemas.get(folders[0])
+        schema = schema or (stored_schema and StructType.fromJson(stored_schema))
         return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(*folders)
 
+    def parts_holding(self, name: str, select: Callable[[DataFrame], DataFrame]) -> list[str]:
+        """The labels of the parts from which ``select`` keeps any row."""
+        parts = self.parts(name)
+        if not parts:
+            return []
+        rows = self.read(name).selectExpr("*", "split_part(_metadata.file_path, '/', -2) AS _folder")
+        found = {row[0] for row in select(rows).select("_folder").distinct().collect()}
+        labels = {folder.rpartition("/")[2]: label for label, folder in parts.items()}
+        # Only the plain Parquet folder that a table started as can have folders within it.
+        return list({labels.get(folder, _REPLACEMENT) for folder in found})
+
     def raw_layer(self, suite: Suite) -> dict[str, DataFrame]:
         """The raw tables with the columns they really have, so that a missing one is noticed."""
         return {table.name: self.read(table.raw_name) for table in suite.tables}
@@ -99,28 +116,129 @@ class Warehouse:
         """One of the four history tables; empty before the first run."""
         return self.read(name, history.SCHEMAS[name])
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, notes: Mapping | None = None) -> DataFrame:
         """Make the rows the whole table and return them as stored. They may be derived from the table itself."""
-        return self._store(name, rows, _REPLACEMENT)
+        return self._store(name, rows, _REPLACEMENT, (), notes)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace several tables at the same time, each by itself."""
         in_parallel(self.spark, [partial(self.replace, name, rows) for name, rows in tables.items()])
 
-    def append(self, name: str, rows: DataFrame, label: str | None = None) -> DataFrame:
-        """Add the rows and return them as stored. They take the place of rows added under the same label."""
+    def replace_by_split(self, rows: DataFrame, columns: Mapping[str, Sequence[str]]) -> None:
+        """Replace several tables, each with its ``columns``, in one pass over rows that name their ``target_table``."""
+        parcel = ScratchFolder(self.spark, self.root)
+        try:
+            rows.write.partitionBy("target_table").parquet(parcel.uri)
+            for name, own_columns in columns.items():
+                folder, share = self._new_folder(name), Folder(self.spark, f"{parcel.uri}/target_table={name}")
+                share.create()
+                share.move_to(folder.uri)
+                self.commit(name, folder, StructType([rows.schema[column] for column in own_columns]))
+        finally:
+            parcel.remove()
+
+    def append(
+        self,
+        name: str,
+        rows: DataFrame,
+        label: str | None = None,
+        instead_of: Collection[str] = (),
+        notes: Mapping | None = None,
+    ) -> DataFrame:
+        """Add the rows and return them as stored. In the same step, parts with this or the named labels are dropped."""
         if label is not None and (label == _REPLACEMENT or not re.fullmatch(r"[\w-]+", label)):
             raise ValueError(f"{label!r} cannot be used as a label")
-        return self._store(name, rows, label or uuid4().hex)
+        return self._store(name, rows, label or uuid4().hex, instead_of, notes)
+
+    def commit(
+        self,
+        name: str,
+        folder: ScratchFolder,
+        schema: StructType,
+        label: str = _REPLACEMENT,
+        instead_of: Collection[str] = (),
+        notes: Mapping | None = None,
+    ) -> None:
+        """Make a completely written folder count as part of the table. This is the last step of every write."""
+        number, last = self._newest(name)
+        if label == _REPLACEMENT:
+            last = _Version(stands_alone=True)
+        kept = {other: path for other, path in last.folders.items() if other != label and other not in instead_of}
+        version = _Version(
+            kept | {label: folder.name},
+            last.stands_alone or _REPLACEMENT in instead_of,
+            last.schema or schema.jsonValue(),
+            last.notes | dict(notes or {}),
+        )
+        self._root.write_file(f"{name}/_versions/{number + 1}", json.dumps(asdict(version)).encode() + b"\n")
+        self._root.write_file(f"{name}/_latest", b"%d" % (number + 1))
+
+    def merge_small_parts(self, name: str, schema: str | StructType, keep: str | None = None) -> None:
+        """Merge every 16 appended parts into one, and every 16 of those, so that a table of n appends has few parts.
+
+        Their labels are lost, so a job that may be repeated must ``keep`` its own.
+        """
+        levels = defaultdict(list)
+        for label in self._newest(name)[1].folders.keys() - {_REPLACEMENT, keep}:
+            levels[int(label.split("-")[1]) if label.startswith("merged-") else 0].append(label)
+        for level, labels in levels.items():
+            if len(labels) >= _PARTS_PER_MERGE:
+                merged = self.read(name, schema, labels).hint("rebalance")
+                self.append(name, merged, f"merged-{level + 1}-{uuid4().hex}", labels)
+
+    def superseded(self, name: str) -> list[str]:
+        """The table's folders that are no longer read: replaced ones and those of stopped writes."""
+        current = set(self.parts(name).values())
+        folders = [f"{self.root}/{folder}" for folder in self._root.glob(f"{name}/rows-*")]
+        return [folder for folder in folders if folder not in current]
 
-    def save(self, name: str, writer: DataFrameWriter, label: str = _REPLACEMENT) -> str:
-        """Run a prepared writer of any format into the table's next folder, and return that folder."""
-        used = [int(folder.split("/")[1].partition("-")[0]) for folder in self._root.glob(f"{name}/[0-9]*-*")]
-        folder = f"{self.root}/{name}/{max(used, default=0) + 1:08d}-{label}"
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(folder)
+    def free_replaced(self, *names: str) -> int:
+        """Remove the superseded folders that this very object wrote, of all tables or those named. Returns how many.
+
+        DataFrames that were read before a replacement can no longer be used. Folders of earlier applications are
+        never removed; ``superseded`` lists them for a retention policy.
+        """
+        freed = 0
+        for name in names or list(self._written):
+            current = set(self.parts(name).values())
+            for folder in [folder for folder in self._written[name] if folder.uri not in current]:
+                folder.remove()
+                self._written[name].remove(folder)
+                freed += 1
+        return freed
+
+    def _newest(self, name: str) -> tuple[int, _Version]:
+        """The highest version number in use, and the last version that was written to its end."""
+        number = int(self._root.read_file(f"{name}/_latest") or 0)
+        while self._root.has(f"{name}/_versions/{number + 1}"):
+            number += 1
+        for complete in range(number, 0, -1):
+            if (content := self._root.read_file(f"{name}/_versions/{complete}")).endswith(b"\n"):
+                return number, _Version(**json.loads(content))
+        return number, _Version()
+
+    def _contents(self, name: str) -> tuple[dict[str, str], dict | None]:
+        _, version = self._newest(name)
+        own = {label: f"{self.root}/{name}/{folder}" for label, folder in version.folders.items()}
+        if version.stands_alone:
+            return own, version.schema
+        if self._root.has(f"{name}.parquet"):
+            return {_REPLACEMENT: f"{self.root}/{name}.parquet"} | own, None
+        inherited, schema = self._source._contents(name) if self._source and name not in self._without else ({}, None)
+        return inherited | own, schema if inherited else version.schema
+
+    def _new_folder(self, name: str) -> ScratchFolder:
+        self._written[name].append(folder := ScratchFolder(self.spark, f"{self.root}/{name}", "rows"))
         return folder
 
-    def _store(self, name: str, rows: DataFrame, label: str) -> DataFrame:
-        folder = self.save(name, rows.write.format("parquet"), label)
-        self._written_schemas[folder] = rows.schema
-        return self.spark.read.schema(rows.schema).parquet(folder)
+    def _store(
+        self, name: str, rows: DataFrame, label: str, instead_of: Collection[str], notes: Mapping | None
+    ) -> DataFrame:
+        if instead_of and (inherited := self.parts(name).keys() - self._newest(name)[1].folders) & set(instead_of):
+            # What a table started as can only be given up as a whole, so the rest of it is copied.
+            rows = rows.unionByName(self.read(name, rows.schema, inherited - set(instead_of)))
+            instead_of = [*instead_of, _REPLACEMENT]
+        folder = self._new_folder(name)
+        rows.write.parquet(folder.uri)
+        self.commit(name, folder, rows.schema, label, instead_of, notes)
+        return self.spark.read.schema(rows.schema).parquet(literal_path(folder.uri))

@@ -6,31 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from siftwell.model import Table
-from siftwell.session import session_with
+from siftwell.session import scratch_scope, session_with
 from siftwell.sources.warehouse import Warehouse
 
-_MIN_STATE_STORES = 4
-_BYTES_PER_STATE_STORE = 16 * 2**20
-_MAX_BYTES_IN_MEMORY = 2**30
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_FEW_STORES = {"spark.sql.shuffle.partitions": 4}
 
 
-def sized_for_state(spark: SparkSession, state_bytes: int = 0) -> SparkSession:
-    """A session for reading a stream whose state will be about this large; by default, bounded by the calendar.
+def read_raw_stream(spark: SparkSession, feed_folder: str, table: Table, calendar_state: bool = False) -> DataFrame:
+    """The rows of the Parquet files that arrive below ``<feed folder>/raw_<table>``, in the declared raw schema.
 
-    Every shuffle partition keeps a state store and commits it in each batch, so a setting meant for large joins
-    would drown a small state in files. A large state gets all partitions and is kept on disk. Both choices are
-    fixed at the job's first start.
+    A job's state stores are fixed at its first start, however the feed grows. So state is kept on disk, in all the
+    configured shuffle partitions. Only a job with one entry per span of time may ask for ``calendar_state``: a few
+    stores in memory, since each commits files in every batch. The caller's session is not changed.
     """
-    wanted = max(_MIN_STATE_STORES, state_bytes // _BYTES_PER_STATE_STORE)
-    stores = min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    on_disk = {"spark.sql.streaming.stateStore.providerClass": _ROCKSDB} if state_bytes >= _MAX_BYTES_IN_MEMORY else {}
-    return session_with(spark, {"spark.sql.shuffle.partitions": stores, **on_disk})
-
-
-def read_raw_stream(spark: SparkSession, feed_folder: str, table: Table) -> DataFrame:
-    """The rows of the Parquet files that arrive below ``<feed folder>/raw_<table>``, in the declared raw schema."""
-    reader = spark.readStream.schema(table.raw_schema).option("recursiveFileLookup", "true")
+    session = session_with(spark, _FEW_STORES if calendar_state else {_STATE_PROVIDER: _ON_DISK})
+    reader = session.readStream.schema(table.raw_schema).option("recursiveFileLookup", "true")
     return reader.parquet(f"{feed_folder}/{table.raw_name}")
 
 
@@ -39,12 +31,19 @@ def batch_label(batch_id: int) -> str:
     return f"batch-{batch_id}"
 
 
+def checkpoint_folder(warehouse: Warehouse, job: str) -> str:
+    return f"{warehouse.root}/checkpoints/{job}"
+
+
 def for_each_batch(
     stream: DataFrame, warehouse: Warehouse, job: str, handle: Callable[[DataFrame, int], None], mode: str = "append"
 ) -> DataStreamWriter:
-    """A writer that hands every batch to ``handle`` and keeps its checkpoint next to the tables it maintains."""
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{warehouse.root}/checkpoints/{job}")
-    return writer.foreachBatch(handle)
+    """A writer that hands every batch to ``handle`` and keeps its checkpoint next to the tables it maintains.
+
+    Whatever a batch materializes is removed when it ends.
+    """
+    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint_folder(warehouse, job))
+    return writer.foreachBatch(scratch_scope()(handle))
 
 
 def catch_up(job: DataStreamWriter) -> None:

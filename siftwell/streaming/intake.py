@@ -2,19 +2,20 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from siftwell.model import Suite, Table
-from siftwell.operators.frames import union_all
 from siftwell.operators.row_rules import invalid_rows, valid_rows
 from siftwell.plans.incremental import admit
-from siftwell.plans.ingest import land_files
+from siftwell.plans.ingest import land
 from siftwell.session import in_parallel, session_with, utc_now
-from siftwell.sources.csv_files import WHOLE_FILE_BYTES, find_files
-from siftwell.sources.folders import Folder
+from siftwell.sources.csv_files import parse_delivery, read_lines
+from siftwell.sources.folders import Folder, literal_path
 from siftwell.sources.warehouse import Warehouse
-from siftwell.streaming.batches import batch_label, for_each_batch
+from siftwell.streaming.batches import batch_label, checkpoint_folder, for_each_batch
+
+_INGEST_JOB = "ingest"
 
 
 def ingest_stream(warehouse: Warehouse, suite: Suite, landing: str) -> DataStreamWriter:
@@ -23,15 +24,19 @@ def ingest_stream(warehouse: Warehouse, suite: Suite, landing: str) -> DataStrea
     # By default Spark would look up the files of a batch with one task each.
     listing_tasks = warehouse.spark.sparkContext.defaultParallelism
     session = session_with(warehouse.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks})
-    files = find_files(session.readStream, landing)
-    # A batch is handed over with all its columns, so large files go without their content, to be read in splits.
-    is_small = f"length <= {WHOLE_FILE_BYTES}"
-    arrivals = union_all([files.where(is_small), files.where(f"NOT {is_small}").drop("content")])
 
-    def land(batch: DataFrame, batch_id: int) -> None:
-        land_files(warehouse, suite, batch, utc_now(), append_as=batch_label(batch_id))
+    def land_batch(lines: DataFrame, batch_id: int) -> None:
+        delivery = parse_delivery(lines, _files_of_batch(lines.sparkSession, warehouse, batch_id), suite)
+        land(warehouse, suite, delivery, utc_now(), append_as=batch_label(batch_id))
+
+    return for_each_batch(read_lines(session.readStream, landing), warehouse, _INGEST_JOB, land_batch)
+
 
-    return for_each_batch(arrivals, warehouse, "ingest", land)
+def _files_of_batch(spark: SparkSession, warehouse: Warehouse, batch_id: int) -> DataFrame:
+    """Empty files give no lines. The only trace of them is in the log that Spark's file source keeps of each batch."""
+    log = f"{literal_path(checkpoint_folder(warehouse, _INGEST_JOB))}/sources/0/{{{batch_id},{batch_id}.compact}}"
+    entries = spark.read.schema("path string, batchId long").json(log)
+    return entries.where(f"batchId = {batch_id}").selectExpr("path AS file_url")
 
 
 def quarantine_stream(warehouse: Warehouse, table: Table, raw: DataFrame) -> DataStreamWriter:

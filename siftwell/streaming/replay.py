@@ -27,9 +27,9 @@ class Replay:
         for table in raw:
             Folder(spark, f"{feed_folder}/{table.raw_name}").create()
 
-    def stream(self, table: Table) -> DataFrame:
+    def stream(self, table: Table, calendar_state: bool = False) -> DataFrame:
         """The stream on which the table's rows will arrive."""
-        return read_raw_stream(self._spark, self._feed_folder, table)
+        return read_raw_stream(self._spark, self._feed_folder, table, calendar_state)
 
     def run(self, job: DataStreamWriter, deliveries: int = DELIVERIES) -> None:
         """After each delivery the job is resumed from its checkpoint, catches up and stops again."""

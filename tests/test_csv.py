@@ -8,19 +8,28 @@ from uuid import uuid4
 
 import pytest
 
-from siftwell.plans.ingest import LANDED_FILES, REJECTED_RECORDS, ingest
+from siftwell import Curation
+from siftwell.plans.ingest import LANDED_FILES, REJECTED_RECORDS, IncompleteDeliveryError, export_tables, ingest
 from siftwell.queries import files
 from siftwell.queries.inputs import unpacked_export
 from siftwell.shop import SHOP
-from siftwell.sources.csv_files import find_files, scan_records
+from siftwell.sources.csv_files import read_delivery
+from siftwell.sources.outbox import Outbox
+from siftwell.streaming.batches import catch_up
+from siftwell.streaming.intake import ingest_stream
+from tests.builders import raw_layer
 from tests.comparison import assert_rows, layer_rows, rows_of
 from tests.export_model import read_export
 
+HEADER = "product_id,product_name,category,price\n"
+
 
 @pytest.fixture
 def tiny_splits(spark):
     spark.conf.set("spark.sql.files.maxPartitionBytes", "97")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
     yield
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
@@ -45,22 +54,24 @@ def test_records_match_the_csv_module(spark, awkward_data, any_file_system):
     assert_rows(files.scan_csv_as_text(spark, awkward_data), expected)
 
 
-def test_a_file_read_in_splits_gives_the_same_records_as_one_read_whole(spark, tmp_path, tiny_splits):
-    folder = tmp_path / "a b+c%20"
+def test_a_file_gives_the_same_records_however_it_is_split(spark, tmp_path, request):
+    folder = tmp_path / "a b+c%20[1]"
     folder.mkdir()
     records = [f'{n},"line\r\n\n""{n}"",{"x" * 11 * n}\n",,P{n}\r\n\r\n{n},plain,home,Q{n}\nshort\n' for n in range(12)]
     header = "\ufeff\nprice,product_name,category,product_id\n"
-    (folder / "products.csv").write_bytes((header + "".join(records)).encode())
+    (folder / "products.csv").write_bytes((header + "".join(records) + "\r").encode())
     (folder / "products_blank.csv").write_bytes(b"\r\n\n")
-    (folder / "products_open.csv").write_bytes(b'product_id,product_name,category,price\nP1,a,,1\nP2,b,,"2\nP3,c,,3')
-    found = find_files(spark.read, str(folder))
-    whole = rows_of(scan_records(found, SHOP))
-    assert len(whole) == 37 + 1 + 3
-    assert_rows(scan_records(found, SHOP, whole_file_bytes=0), whole)
+    (folder / "products_open.csv").write_text(HEADER + 'P1,a,,1\nP2,b,,"2' + "\nP3,c,,3" * 40)
+    whole = rows_of(read_delivery(spark, str(folder), SHOP).records)
+    assert len(whole) == 38 + 43
+    request.getfixturevalue("tiny_splits")
+    assert_rows(read_delivery(spark, str(folder), SHOP).records, whole)
 
 
-@pytest.mark.parametrize("whole_file_bytes", [0, 2**20])
-def test_random_quoting_reads_as_in_the_csv_module(spark, tmp_path, tiny_splits, whole_file_bytes):
+@pytest.mark.parametrize("split", [False, True])
+def test_random_quoting_reads_as_in_the_csv_module(spark, tmp_path, request, split):
+    if split:
+        request.getfixturevalue("tiny_splits")
     chance = random.Random(11)
 
     def field():
@@ -73,7 +84,7 @@ def test_random_quoting_reads_as_in_the_csv_module(spark, tmp_path, tiny_splits,
 
     records = enumerate(filter(None, csv.reader(io.StringIO(text, newline=""))))
     expected = [(n, [value or None for value in row] if n and len(row) == 4 else None) for n, row in records]
-    found = scan_records(find_files(spark.read, str(tmp_path)), SHOP, whole_file_bytes)
+    found = read_delivery(spark, str(tmp_path), SHOP).records
     assert_rows(found.select("record_no", "fields"), expected)
 
 
@@ -91,16 +102,17 @@ def test_landing_keeps_export_order_and_can_be_repeated(spark, warehouse, awkwar
 def test_rejected_files_and_records_are_kept_with_their_reason(warehouse, tmp_path):
     folder = tmp_path / "landing" / "products"
     folder.mkdir(parents=True)
-    (folder / "a.csv").write_text('product_id,product_name,category,price\nP1,Kettle,home,1\nP2,short\nP3,x,home,"1\n')
+    (folder / "a.csv").write_text(HEADER + 'P1,Kettle,home,1\nP2,short\nP3,x,home,"1\nP6,y,home,1\n')
     (folder / "b.csv").write_text("product_id,price\nP4,1\n")
     (folder.parent / "refunds.csv").write_text("product_id,product_name,category,price\nP5,x,home,1\n")
     ingest(warehouse, SHOP, str(folder.parent))
     lacks = "header lacks product_name, category"
     assert_rows(
-        warehouse.read(REJECTED_RECORDS).drop("source_file"),
+        warehouse.read(REJECTED_RECORDS).select("record_no", "reason", "rejected_text"),
         [
             (2, "2 fields instead of 4", "P2,short"),
-            (3, "unclosed quote", 'P3,x,home,"1\n'),
+            (3, "unclosed quote", 'P3,x,home,"1'),
+            (3, "after an unclosed quote", "P6,y,home,1"),
             (0, lacks, "product_id,price"),
             (1, lacks, "P4,1"),
         ],
@@ -111,6 +123,65 @@ def test_rejected_files_and_records_are_kept_with_their_reason(warehouse, tmp_pa
     assert warehouse.read("raw_customers").isEmpty()
 
 
+@pytest.mark.parametrize("as_stream", [False, True])
+def test_every_delivered_file_is_accounted_for(warehouse, tmp_path, tiny_splits, as_stream):
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    texts = {
+        "products_[1].csv": HEADER + "bracket,a,home,1\n" * 20,
+        "products_1.csv": HEADER + "plain,a,home,1\n" * 30,
+        "products_c é.CSV": HEADER + "upper,a,home,1\r\n",
+        "products_cr.csv": "\ufeffprice,category,product_name,product_id\n1,home,a,P1\r",
+        "products_empty é+.csv": "",
+    }
+    for name, text in texts.items():
+        (folder / name).write_bytes(text.encode())
+    if as_stream:
+        catch_up(ingest_stream(warehouse, SHOP, str(folder)))
+    else:
+        ingest(warehouse, SHOP, str(folder))
+
+    landed = warehouse.read("raw_products").groupBy("product_id").count()
+    assert_rows(landed, [("bracket", 20), ("plain", 30), ("upper", 1), ("P1\r", 1)])
+    listed = warehouse.read(LANDED_FILES).selectExpr("substring_index(source_file, '/', -1)", "reason")
+    assert_rows(listed, [(name, None if text else "empty file") for name, text in texts.items()])
+
+
+def test_whole_lines_reach_the_raw_table_without_a_shuffle(spark, tmp_path, tiny_splits):
+    (tmp_path / "products.csv").write_text(HEADER + 'P1,"a,b",home,1\n' * 50)
+    plan = read_delivery(spark, str(tmp_path), SHOP).records._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning" not in plan and "Sort" not in plan
+
+
+def test_a_strict_ingest_changes_nothing_unless_every_table_has_a_file(warehouse, tmp_path):
+    for table in SHOP.tables:
+        (tmp_path / f"{table.name}.csv").write_text(",".join(table.columns) + "\nP1,a,home,1")
+    ingest(warehouse, SHOP, str(tmp_path), strict=True)
+    (tmp_path / "products.csv").write_text(HEADER)
+    (tmp_path / "customers.csv").write_text("")
+    (tmp_path / "transactions.csv").write_text("transaction_id\nT1")
+    with pytest.raises(IncompleteDeliveryError, match="for customers, transactions$"):
+        ingest(warehouse, SHOP, str(tmp_path), strict=True)
+    assert warehouse.read("raw_products").count() == 1
+
+
+def test_a_second_export_takes_the_place_of_the_first(spark, tmp_path):
+    for keys in (["P1", "P2"], ["P3"]):
+        raw = raw_layer(spark, products=[{"product_id": key} for key in keys])
+        export_tables(Outbox(spark, str(tmp_path)), SHOP, Curation(SHOP, raw).layer())
+    assert_rows(spark.read.csv(str(tmp_path / "products"), header=True).select("product_id"), [("P3",)])
+    scanned = read_delivery(spark, str(tmp_path), SHOP).records.where("record_no > 0")
+    assert_rows(scanned.selectExpr("fields[0]"), [("C1",), ("P3",)])
+
+
+def test_an_export_does_not_touch_a_folder_of_someone_else(spark, tmp_path):
+    (tmp_path / "products").mkdir()
+    (tmp_path / "products" / "mine.txt").write_text("keep")
+    with pytest.raises(FileExistsError):
+        export_tables(Outbox(spark, str(tmp_path)), SHOP, Curation(SHOP, raw_layer(spark)).layer())
+    assert [file.name for file in (tmp_path / "products").iterdir()] == ["mine.txt"]
+
+
 def test_the_landing_summary_counts_files_and_records(spark, awkward_data, any_file_system):
     expected = []
     for table in SHOP.tables:

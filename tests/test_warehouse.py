@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 from siftwell import Warehouse
 from siftwell.plans.maintenance import compact
 from siftwell.session import materialize, session_with, shared_folder
+from siftwell.sources.folders import Folder
 from siftwell.sources.warehouse import MissingTableError
 from tests.builders import frame
 
@@ -64,6 +65,59 @@ def test_changes_never_reach_the_source_folder(spark, tmp_path):
     assert stored(Warehouse(spark, str(tmp_path / "other"), source)) == [1]
 
 
+def test_reads_and_appends_do_not_list_past_writes(spark, warehouse, tmp_path, monkeypatch):
+    warehouse.replace("t", numbers(spark, 1))
+    table = tmp_path / "warehouse" / "t"
+    for number in range(2, 10_002):
+        (table / f"rows-{number}").mkdir()
+        (table / "_versions" / str(number)).write_bytes((table / "_versions" / "1").read_bytes())
+    Folder(spark, str(table)).write_file("_latest", b"10001")
+
+    probes, has = [], Folder.has
+    monkeypatch.delattr(Folder, "glob")
+    monkeypatch.setattr(Folder, "has", lambda folder, name: probes.append(name) or has(folder, name))
+    later = Warehouse(spark, warehouse.root)
+    later.append("t", numbers(spark, 2))
+    assert stored(later) == [1, 2] and len(probes) < 10
+
+
+def test_a_stop_while_a_version_is_written_loses_no_earlier_one(spark, warehouse):
+    warehouse.replace("t", numbers(spark, 1))
+    warehouse.append("t", numbers(spark, 2))
+    table = Folder(spark, f"{warehouse.root}/t")
+    table.write_file("_latest", b"")
+    table.write_file("_versions/3", b'{"folders": {"all')
+    assert stored(warehouse) == [1, 2]
+    warehouse.append("t", numbers(spark, 3))
+    assert stored(warehouse) == [1, 2, 3]
+
+
+def test_many_appends_are_merged_into_few_parts(spark, warehouse):
+    for number in range(18):
+        warehouse.append("t", numbers(spark, number), f"n{number}", notes={"last": number})
+        warehouse.merge_small_parts("t", "n bigint", keep=f"n{number}")
+    assert stored(warehouse) == list(range(18))
+    assert len(warehouse.parts("t")) == 3 and warehouse.notes("t") == {"last": 17}
+
+
+def test_only_replaced_rows_of_the_same_application_are_freed(spark, warehouse):
+    Warehouse(spark, warehouse.root).replace("t", numbers(spark, 1))
+    earlier = list(warehouse.parts("t").values())
+    warehouse.replace("t", numbers(spark, 2))
+    warehouse.replace("t", numbers(spark, 3))
+    warehouse.append("t", numbers(spark, 4))
+    assert (warehouse.free_replaced(), warehouse.free_replaced()) == (1, 0)
+    assert stored(warehouse) == [3, 4] and warehouse.superseded("t") == earlier
+
+
+def test_giving_up_one_part_of_the_source_keeps_its_others(spark, warehouse, tmp_path):
+    warehouse.replace("t", numbers(spark, 1))
+    warehouse.append("t", numbers(spark, 2))
+    copy = Warehouse(spark, str(tmp_path / "copy"), warehouse.root)
+    copy.append("t", numbers(spark, 3), instead_of=copy.parts_holding("t", lambda rows: rows.where("n = 2")))
+    assert (stored(copy), stored(warehouse)) == ([1, 3], [1, 2])
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     files = materialize(numbers(spark, 1)).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
