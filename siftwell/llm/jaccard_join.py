@@ -96,12 +96,11 @@ class JaccardJoin:
         A set is named by the least id that has it. Unlike the components, this can be quadratic in the near copies.
         """
         members = self._members(documents)
-        placed = self._placed(documents, members)
+        placed = self._placed(documents, members).selectExpr("*", "node AS component")
         schema = "one binary, other binary, similarity double"
-        at_home = placed.selectExpr("*", "node AS component", "true AS seeks")
-        found = self._compare(at_home, Tile.pairs, schema).unionByName(
-            self._compare(_with_visitors(at_home.where("divided"), self.tile_shingles), Tile.pairs, schema)
-        )
+        at_home = self._compare(placed.selectExpr("*", "true AS seeks"), Tile.pairs, schema)
+        abroad = self._compare(_with_visitors(placed.where("divided"), self.tile_shingles), Tile.pairs, schema)
+        found = at_home.unionByName(abroad)
         pairs = materialize(found.selectExpr("least(one, other) AS one", "greatest(one, other) AS other", "similarity"))
         pairs, ids = pairs.distinct(), members.groupBy("node").agg(*named(id="min(id)"))
         for end in ("one", "other"):
@@ -315,4 +314,5 @@ def _with_visitors(placed: DataFrame, tile_weight: int) -> DataFrame:
     visitors = lookup(lookup(visits, copies, ["tile"]), placed.drop("tile", "weight"), ["node"], sample_from=visits)
     visitors = visitors.selectExpr("*", "pmod(xxhash64(node, tile), copies) AS copy", "true AS seeks")
     visited = lookup(placed, copies, ["tile"]).selectExpr("*", "explode(sequence(0, copies - 1)) AS copy")
-    return visited.withColumn("seeks", F.lit(False)).unionByName(visitors).withColumn("tile", F.xxhash64("tile", "copy"))
+    meeting = visited.withColumn("seeks", F.lit(False)).unionByName(visitors)
+    return meeting.withColumn("tile", F.xxhash64("tile", "copy"))
