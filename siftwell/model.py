@@ -40,6 +40,11 @@ class Table:
         for rule in self.rules:
             if rule.table != self.name or not set(rule.columns) <= set(self.columns):
                 raise ValueError(f"rule {rule.number} is not about a column of {self.name}")
+            if isinstance(rule, Positive | Time | Fresh) and self[rule.column].type != "string":
+                field = self[rule.column]
+                # Otherwise a value could pass the rule and still be cast to null.
+                if (getattr(rule, "strip", ""), tuple(getattr(rule, "formats", ()))) != (field.strip, field.formats):
+                    raise ValueError(f"rule {rule.number} must have the same strip and formats as {field.name}")
 
     def __getitem__(self, column: str) -> Field:
         return {field.name: field for field in self.fields}[column]
@@ -68,6 +73,10 @@ class Table:
     def quarantine_name(self) -> str:
         return f"quarantined_{self.name}"
 
+    @property
+    def waiting_name(self) -> str:
+        return f"waiting_{self.name}"
+
     @property
     def raw_schema(self) -> str:
         text_columns = ", ".join(f"{quote(column)} string" for column in self.columns)
@@ -102,7 +111,7 @@ class Table:
         """
         rules = [rule for rule in self.gate_rules if rule.column == field.name]
         if field.type in TIME_TYPES:
-            accepted = not field.formats and any(isinstance(rule, Time) and not rule.formats for rule in rules)
+            accepted = not field.formats and any(isinstance(rule, Time) for rule in rules)
         else:
             accepted = any(isinstance(rule, Positive) and rule.strip == field.strip for rule in rules)
         text = strip_ends(quote(field.name), field.strip)

@@ -7,11 +7,12 @@ from graphlib import TopologicalSorter
 
 from pyspark.sql import DataFrame
 
+from siftwell.functions.sql import literal
 from siftwell.model import Suite, Table
-from siftwell.operators.curation import Curation, cast_valid_rows, gate_on_parents
+from siftwell.operators.curation import Curation, cast_valid_rows, gate_on_parents, with_parents_found
 from siftwell.operators.defects import as_raw_table
 from siftwell.operators.repair import repair_rows
-from siftwell.operators.row_rules import invalid_rows, valid_rows
+from siftwell.operators.row_rules import invalid_rows, valid_rows, with_failed_rules
 from siftwell.plans.validation import validate_raw
 from siftwell.session import in_parallel, materialize, staged
 from siftwell.sources.warehouse import Warehouse
@@ -33,10 +34,19 @@ def curated_parents(warehouse: Warehouse, suite: Suite, table: Table) -> dict[st
 
 
 def replace_curated_table(warehouse: Warehouse, curation: Curation, table: Table) -> None:
-    """Replace one curated table, gated on its parents as they are stored."""
+    """Replace one curated table, gated on its parents as they are stored.
+
+    First rows that lack a parent go to ``waiting_<table>`` in the same pass, so that increments can follow.
+    """
+    firsts = curation.deduplicated(table.name)
+    if not table.foreign_keys:
+        warehouse.replace(table.curated_name, cast_valid_rows(firsts, table))
+        return
     parents = curated_parents(warehouse, curation.suite, table)
-    kept = gate_on_parents(curation.deduplicated(table.name), table.foreign_keys, parents, curation.raw[table.name])
-    warehouse.replace(table.curated_name, cast_valid_rows(kept, table))
+    judged = with_parents_found(firsts, table.foreign_keys, parents, curation.raw[table.name])
+    target = f"if(has_parents, {literal(table.curated_name)}, {literal(table.waiting_name)}) AS target_table"
+    columns = dict.fromkeys([table.waiting_name, table.curated_name], table.columns)
+    warehouse.replace_by_split(cast_valid_rows(judged, table, target), columns)
 
 
 def build_curated(
@@ -66,11 +76,15 @@ def gate_tables(warehouse: Warehouse, tables: Sequence[Table], rows: Mapping[str
 
 def quarantine(warehouse: Warehouse, tables: Sequence[Table]) -> None:
     """Split each raw table into ``valid_<table>`` and ``quarantined_<table>``, which names the rules a row broke."""
-    outputs = {}
-    for table in tables:
+
+    def split(table: Table) -> None:
         raw = warehouse.read(table.raw_name)
-        outputs |= {table.valid_name: valid_rows(raw, table), table.quarantine_name: invalid_rows(raw, table)}
-    warehouse.replace_all(outputs)
+        judged = with_failed_rules(raw, table)
+        target = f"if(size(failed_rules) = 0, {literal(table.valid_name)}, {literal(table.quarantine_name)})"
+        columns = {table.valid_name: raw.columns, table.quarantine_name: judged.columns}
+        warehouse.replace_by_split(judged.selectExpr("*", f"{target} AS target_table"), columns)
+
+    in_parallel(warehouse.spark, [partial(split, table) for table in tables])
 
 
 def replay_quarantine(warehouse: Warehouse, table: Table, repairs: Mapping[str, Callable[[str], str]]) -> DataFrame:

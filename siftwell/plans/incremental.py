@@ -6,23 +6,24 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from siftwell.functions.sql import quote
-from siftwell.model import LOAD_ORDER, Suite, Table
-from siftwell.operators.curation import cast_valid_rows, with_parents_found
+from siftwell.model import Suite, Table
+from siftwell.operators.curation import cast_columns, cast_valid_rows, gate_on_parents, keep_first, with_parents_found
 from siftwell.operators.frames import one_row, union_all
 from siftwell.operators.joins import narrowed
-from siftwell.operators.ordered import first_per_key
 from siftwell.operators.row_rules import valid_rows
 from siftwell.plans.curation import curated_parents, generations
-from siftwell.session import in_parallel, staged
+from siftwell.session import in_parallel, materialize, scratch_scope
 from siftwell.sources.warehouse import Warehouse
 
 DONE_INCREMENTS = "done_increments"
 
+_SEARCHED_PARENTS = "searched_parents"
+
 
 def apply_increment(warehouse: Warehouse, suite: Suite, number: int, new_rows: Mapping[str, DataFrame]) -> bool:
     """Merge one increment of raw rows into the curated tables, parents first. False if it was already done.
 
-    If all rows came as increments, in load order, the tables then equal a full build from all rows so far.
+    As long as increments follow load order, also after a full build, the tables equal a full build from all rows.
     """
     label = f"increment-{number}"
     if label in warehouse.parts(DONE_INCREMENTS):
@@ -33,28 +34,58 @@ def apply_increment(warehouse: Warehouse, suite: Suite, number: int, new_rows: M
     return True
 
 
+@scratch_scope()
 def admit(warehouse: Warehouse, suite: Suite, table: Table, new_rows: DataFrame, increment: int) -> None:
     """Add the new keys among raw rows to the curated table, stamped with ``arrived_in`` and ``admitted_in``.
 
-    A key's first valid row is final. If it lacks a curated parent, it stays in ``waiting_<table>`` until the parent
-    comes. Keys already stored are skipped, and rows leave the waiting table only after they are stored, so
+    A key's first valid row is final. If it lacks a curated parent, it is added to ``waiting_<table>``, which is never
+    rewritten here and is searched only for the keys of parents that are new. Keys already stored are skipped, so
     repeating the call after a stop at any point neither loses nor doubles a row.
     """
-    waiting_name = f"waiting_{table.name}"
-    raw_columns = ["_seq", *map(quote, table.columns), "_loaded_at"]
-    offered = valid_rows(new_rows, table).selectExpr(*raw_columns, f"{increment} AS arrived_in")
-    if table.foreign_keys:
-        offered = union_all([warehouse.read(waiting_name, f"{table.raw_schema}, arrived_in int"), offered])
-    stored = warehouse.read(table.curated_name, table.curated_schema)
-    stored_keys = narrowed(stored.selectExpr(quote(table.key)), offered, table.key)
-    # Both sides have one row per key, so this join cannot be skewed.
-    unseen = first_per_key(offered, [table.key], ["arrived_in", *LOAD_ORDER]).join(stored_keys, table.key, "left_anti")
-    stamps = ("arrived_in", f"{increment} AS admitted_in")
+    stamped_schema = f"{table.curated_schema}, arrived_in int"
+    curated = warehouse.read(table.curated_name, table.curated_schema)
+    waiting = warehouse.read(table.waiting_name, stamped_schema)
+    firsts = cast_valid_rows(keep_first(valid_rows(new_rows, table), table), table, f"{increment} AS arrived_in")
+    unseen = _without_keys(firsts, union_all([curated, waiting]), table, new_rows)
+    admitted = [*map(quote, table.columns), "arrived_in", f"{increment} AS admitted_in"]
     if not table.foreign_keys:
-        warehouse.append(table.curated_name, cast_valid_rows(unseen, table, *stamps))
+        warehouse.append(table.curated_name, unseen.selectExpr(*admitted))
         return
 
+    offered = unseen.selectExpr("*", "true AS is_new")
+    parent_parts = {link.parent: warehouse.parts(suite[link.parent].curated_name) for link in table.foreign_keys}
+    searched = set(warehouse.notes(table.waiting_name).get(_SEARCHED_PARENTS, ()))
+    called = []
+    for link in table.foreign_keys:
+        if labels := [label for label, folder in parent_parts[link.parent].items() if folder not in searched]:
+            new_parents = warehouse.read(suite[link.parent].curated_name, labels=labels)
+            called.append(gate_on_parents(waiting, [link], {link.parent: new_parents}))
+    if called:
+        candidates = materialize(union_all(called).distinct())
+        offered = union_all([offered, _without_keys(candidates, curated, table, candidates)])
+        new_rows = union_all([cast_columns(new_rows, table), candidates])
+
     parents = curated_parents(warehouse, suite, table)
-    with staged(with_parents_found(unseen, table.foreign_keys, parents, offered)) as judged:
-        warehouse.append(table.curated_name, cast_valid_rows(judged.where("has_parents"), table, *stamps))
-        warehouse.replace(waiting_name, judged.where("NOT has_parents").selectExpr(*raw_columns, "arrived_in"))
+    judged = materialize(with_parents_found(offered, table.foreign_keys, parents, new_rows))
+    warehouse.append(table.curated_name, judged.where("has_parents").selectExpr(*admitted))
+    orphans = judged.where("is_new AND NOT has_parents").drop("is_new", "has_parents")
+    searched = [folder for parts in parent_parts.values() for folder in parts.values()]
+    warehouse.append(table.waiting_name, orphans, notes={_SEARCHED_PARENTS: searched})
+
+
+def still_waiting(warehouse: Warehouse, table: Table) -> DataFrame:
+    """The rows of ``waiting_<table>`` that have not been admitted since."""
+    waiting = warehouse.read(table.waiting_name, f"{table.curated_schema}, arrived_in int")
+    return _without_keys(waiting, warehouse.read(table.curated_name, table.curated_schema), table, waiting)
+
+
+def forget_admitted(warehouse: Warehouse, suite: Suite) -> None:
+    """Rewrite each waiting table that increments have added to with only the rows that still wait."""
+    for table in suite.tables:
+        if len(warehouse.parts(table.waiting_name)) > 1:
+            warehouse.replace(table.waiting_name, still_waiting(warehouse, table), warehouse.notes(table.waiting_name))
+
+
+def _without_keys(rows: DataFrame, stored: DataFrame, table: Table, sized_like: DataFrame) -> DataFrame:
+    """Both sides have at most two rows per key, so this join cannot be skewed."""
+    return rows.join(narrowed(stored.selectExpr(quote(table.key)), sized_like, table.key), table.key, "left_anti")

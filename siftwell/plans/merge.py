@@ -9,7 +9,7 @@ from siftwell.functions.sql import labels_where, names, quote
 from siftwell.model import Suite, Table
 from siftwell.operators.curation import cast_valid_rows, keep_first, with_parents_found
 from siftwell.operators.frames import union_all, union_labelled
-from siftwell.operators.joins import narrowed
+from siftwell.operators.joins import measured, narrowed
 from siftwell.operators.row_rules import invalid_rows, valid_rows
 from siftwell.plans.curation import curated_parents, generations
 from siftwell.session import in_parallel
@@ -38,7 +38,7 @@ def merge_export(warehouse: Warehouse, suite: Suite, export: Mapping[str, DataFr
 
 
 def _merge_table(warehouse: Warehouse, suite: Suite, table: Table, records: DataFrame) -> None:
-    """Store each update's action first, then rewrite the target with the inserted and updated rows."""
+    """Store each update's action first, then apply the inserts and updates, if there are any."""
     target = warehouse.read(table.curated_name, table.curated_schema)
     updates = cast_valid_rows(keep_first(valid_rows(records, table), table), table)
     stored = target.selectExpr(quote(table.key), f"struct({names(table.columns)}) AS stored")
@@ -52,5 +52,15 @@ def _merge_table(warehouse: Warehouse, suite: Suite, table: Table, records: Data
         *map(quote, table.columns), f"{action} AS action", "changed_columns"
     )
     changes = warehouse.replace(f"merged_{table.name}", decided).where("action IN ('inserted', 'updated')")
-    untouched = target.join(changes.select(table.key), table.key, "left_anti")
-    warehouse.replace(table.curated_name, union_all([untouched, changes.select(*table.columns)]))
+    if not changes.isEmpty():
+        updated = changes.where("action = 'updated'")
+        exchange_rows(warehouse, table.curated_name, table.key, updated, changes.select(*map(quote, table.columns)))
+
+
+def exchange_rows(warehouse: Warehouse, name: str, key: str, leaving: DataFrame, entering: DataFrame) -> None:
+    """In one step, drop the rows with the keys of ``leaving`` and add others. Other parts are not rewritten."""
+    keys = measured(leaving.selectExpr(quote(key)))
+    labels = warehouse.parts_holding(name, lambda rows: rows.join(keys, key, "left_semi"))
+    if labels:
+        entering = union_all([warehouse.read(name, labels=labels).join(keys, key, "left_anti"), entering])
+    warehouse.append(name, entering, instead_of=labels)
