@@ -6,10 +6,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from siftwell.functions.sql import named, quote
-from siftwell.operators.frames import union_all, with_overall
+from siftwell.functions.sql import literal, named, quote
+from siftwell.operators.frames import union_all
 from siftwell.operators.joins import lookup, narrowed
 from siftwell.rules import ForeignKey
+from siftwell.session import materialize
 from siftwell.sources.warehouse import Warehouse
 from siftwell.streaming.batches import batch_label, for_each_batch
 
@@ -51,23 +52,34 @@ class LateParentWatch:
         return stored.selectExpr("_seq", f"key AS {quote(self._link.column)}", "outcome", "parent_loaded_at")
 
     def _waiting(self, label: str) -> DataFrame:
-        return self._warehouse.read(self._cases, _CASE_SCHEMA, label).where("outcome IS NULL")
+        return self._warehouse.read(self._cases, _CASE_SCHEMA, [label]).where("outcome IS NULL")
 
     def _judge(self, batch: DataFrame, batch_id: int) -> None:
-        append = partial(self._warehouse.append, label=batch_label(batch_id))
-        append(self._arrivals, batch.where("is_parent").groupBy("key").agg(*named(parent_loaded_at="min(_loaded_at)")))
-        seen = self._warehouse.read(self._arrivals, _ARRIVAL_SCHEMA)
+        warehouse, label = self._warehouse, batch_label(batch_id)
+        append = partial(warehouse.append, label=label)
+        warehouse.merge_small_parts(self._arrivals, _ARRIVAL_SCHEMA, keep=label)
+        warehouse.merge_small_parts(self._verdicts, _CASE_SCHEMA, keep=label)
+        new = materialize(batch.where("is_parent").groupBy("key").agg(*named(parent_loaded_at="min(_loaded_at)")))
+        # How far the parent feed has come is noted with the arrivals, so that they need no second scan.
+        noted = f"CAST({literal(warehouse.notes(self._arrivals).get('until'))} AS TIMESTAMP_NTZ)"
+        (until,) = new.selectExpr(f"CAST(greatest(max(parent_loaded_at), {noted}) AS STRING)").first()
+        append(self._arrivals, new, notes={"until": until})
+
+        seen = warehouse.read(self._arrivals, _ARRIVAL_SCHEMA)
         children = union_all([self._waiting(batch_label(batch_id - 1)), batch.where("NOT is_parent")])
         arrivals = narrowed(seen, children, "key").groupBy("key").agg(*named(parent_loaded_at="min(parent_loaded_at)"))
         paired = lookup(children.select("_seq", "key", "_loaded_at"), arrivals, ["key"], "left")
 
         early = paired.where("parent_loaded_at IS NULL OR parent_loaded_at > _loaded_at")
-        in_time, overdue = f"parent_loaded_at <= {self._deadline}", f"parents_until > {self._deadline}"
-        cases = with_overall(early, seen, parents_until="max(parent_loaded_at)").selectExpr(
+        in_time = f"parent_loaded_at <= {self._deadline}"
+        overdue = f"CAST({literal(until)} AS TIMESTAMP_NTZ) > {self._deadline}"
+        cases = early.selectExpr(
             "_seq",
             "key",
             "_loaded_at",
             f"CASE WHEN {in_time} THEN 'late_parent' WHEN {overdue} THEN 'orphan' END AS outcome",
             f"if({in_time}, parent_loaded_at, NULL) AS parent_loaded_at",
         )
-        append(self._verdicts, append(self._cases, cases).where("outcome IS NOT NULL"))
+        settled = warehouse.parts(self._cases).keys() - {batch_label(batch_id - 1)}
+        append(self._verdicts, append(self._cases, cases, instead_of=settled).where("outcome IS NOT NULL"))
+        warehouse.free_replaced(self._arrivals, self._cases)

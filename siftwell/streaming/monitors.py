@@ -17,26 +17,31 @@ from siftwell.operators.timeliness import activity_spans, silences
 from siftwell.operators.volume import daily_counts, with_z_scores
 from siftwell.rules import Unique
 from siftwell.sources.warehouse import Warehouse
-from siftwell.streaming.batches import batch_label, for_each_batch
+from siftwell.streaming.batches import for_each_batch
 
 
 def check_stream(warehouse: Warehouse, table: Table, raw: DataFrame, output: str) -> DataStreamWriter:
-    """Keep the results of a table's row and uniqueness rules, over all rows so far, in the table ``output``."""
-    tally_table = f"{output}_tallies"
+    """Keep the results of a table's row and uniqueness rules, over all rows so far, in the table ``output``.
 
-    def refresh(changed: DataFrame, batch_id: int) -> None:
-        # Keys seen only once stay in the state store and are never written out.
-        warehouse.append(tally_table, changed.where("unique_rule IS NULL OR copies > 1"), batch_label(batch_id))
-        warehouse.replace(output, _results(warehouse.read(tally_table, changed.schema), table))
+    A batch brings its own rows and, from the state store, how often each of their keys has now been seen. That is
+    enough to add to the stored totals, so a batch costs the same however many came before.
+    """
+    marks = _marks(raw, table)
+    seen = marks.where("unique_rule IS NOT NULL").groupBy("unique_rule", "key").agg(*named(copies="count(*)"))
 
-    return for_each_batch(_tallies(raw, table), warehouse, output, refresh, mode="update")
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        if warehouse.notes(output).get("batch_id") == batch_id:
+            # The totals already hold this batch, but the state store commits it only if it is read.
+            batch.write.format("noop").mode("append").save()
+            return
+        so_far = warehouse.read(output, "rule_no int, total_rows bigint, failed_rows bigint")
+        warehouse.replace(output, _results(so_far, batch, table), {"batch_id": batch_id})
 
+    return for_each_batch(union_all([seen, marks]), warehouse, output, refresh, mode="update")
 
-def _tallies(raw: DataFrame, table: Table) -> DataFrame:
-    """The running ``copies`` of each ``key`` of each ``unique_rule``.
 
-    Every row is also counted once without a rule, under the comma-separated numbers of the row rules it fails.
-    """
+def _marks(raw: DataFrame, table: Table) -> DataFrame:
+    """Each row's ``key`` under each ``unique_rule`` and, without a rule, the numbers of the row rules that it fails."""
     failed = ", ".join(f"if({flag_name(rule)}, '{rule.number}', NULL)" for rule in table.row_rules) or "NULL"
     marks = [struct(unique_rule="CAST(NULL AS INT)", key=f"concat_ws(',', {failed})")]
     for rule in table.rules:
@@ -44,23 +49,21 @@ def _tallies(raw: DataFrame, table: Table) -> DataFrame:
             is_filled = " AND ".join(f"{quote(column)} IS NOT NULL" for column in rule.columns)
             key = names(rule.columns) if len(rule.columns) == 1 else f"to_json(array({names(rule.columns)}))"
             marks.append(struct(unique_rule=str(rule.number), key=f"if({is_filled}, {key}, NULL)"))
-    marked = with_failure_flags(raw, table.row_rules).selectExpr(stack(marks))
-    return marked.where("key IS NOT NULL").groupBy("unique_rule", "key").agg(*named(copies="count(*)"))
-
-
-def _results(tallies: DataFrame, table: Table) -> DataFrame:
-    """Judge the rules from the stored tallies. Counts only grow, so the greatest one stored is the current one."""
-    current = tallies.groupBy("unique_rule", "key").agg(*named(copies="max(copies)"))
-    repeats = current.where("unique_rule IS NOT NULL").selectExpr("unique_rule AS rule_no", "copies AS failed_rows")
-    fails = "array_contains(split(key, ','), CAST(rule_no AS STRING))"
-    rows = (
-        current.where("unique_rule IS NULL")
-        .selectExpr("*", f"explode({literal([rule.number for rule in table.own_rules])}) AS rule_no")
-        .selectExpr("rule_no", "copies AS total_rows", f"if({fails}, copies, 0) AS failed_rows")
-    )
-    every_rule = value_list(tallies.sparkSession, "rule_no", [rule.number for rule in table.own_rules])
+    return with_failure_flags(raw, table.row_rules).selectExpr(stack(marks)).where("key IS NOT NULL")
+
+
+def _results(so_far: DataFrame, batch: DataFrame, table: Table) -> DataFrame:
+    """Judge the rules by the earlier totals plus the batch. A key's second copy also makes its first one fail."""
+    changes = batch.groupBy("unique_rule", "key").agg(*named(copies="max(copies)", added="count_if(copies IS NULL)"))
+    numbers = [rule.number for rule in table.own_rules]
+    failed = """CASE WHEN unique_rule IS NOT NULL THEN if(copies > 1, added + int(copies - added = 1), 0)
+                     WHEN array_contains(split(key, ','), CAST(rule_no AS STRING)) THEN added END"""
+    additions = changes.selectExpr(
+        "*", f"explode(if(unique_rule IS NULL, {literal(numbers)}, array(unique_rule))) AS rule_no"
+    ).selectExpr("rule_no", "if(unique_rule IS NULL, added, 0) AS total_rows", f"{failed} AS failed_rows")
     sums = {count: f"coalesce(sum({count}), 0)" for count in ("total_rows", "failed_rows")}
-    counts = union_all([every_rule, rows, repeats]).groupBy("rule_no").agg(*named(**sums))
+    every_rule = value_list(batch.sparkSession, "rule_no", numbers)
+    counts = union_all([so_far, every_rule, additions]).groupBy("rule_no").agg(*named(**sums))
     return judge(counts.selectExpr("*", "CAST(NULL AS BIGINT) AS age_seconds"), table.own_rules)
 
 

@@ -1,15 +1,18 @@
 """Streaming jobs under late rows, restarts and batches that are run twice."""
 
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from siftwell import Warehouse
 from siftwell.functions.times import HOUR
 from siftwell.queries.streams import stream_ingest_csv
+from siftwell.session import session_with
 from siftwell.shop import CUSTOMERS, SHOP, TRANSACTIONS
 from siftwell.streaming import intake, monitors
-from siftwell.streaming.batches import catch_up, read_raw_stream, sized_for_state
+from siftwell.streaming.batches import catch_up, read_raw_stream
 from siftwell.streaming.late_parents import LateParentWatch
 from tests.builders import LOADED_AT, raw_table
 from tests.comparison import assert_rows, rows_of
@@ -38,16 +41,15 @@ def crash_and_resume(warehouse, monkeypatch):
     """Run a job that dies right after it has written the named table, and then resume it."""
 
     def run(job, fatal_table):
-        save = warehouse.save
+        commit = warehouse.commit
 
-        def save_and_die(name, *arguments):
-            folder = save(name, *arguments)
+        def commit_and_die(name, *arguments):
+            commit(name, *arguments)
             if name == fatal_table:
                 raise InterruptedError
-            return folder
 
         with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
-            patched.setattr(warehouse, "save", save_and_die)
+            patched.setattr(warehouse, "commit", commit_and_die)
             catch_up(job)
         catch_up(job)
 
@@ -79,13 +81,25 @@ def test_each_row_is_routed_once_although_its_batch_runs_twice(warehouse, feed,
     assert_rows(warehouse.read(TRANSACTIONS.quarantine_name).select("_seq", "failed_rules"), [(2, [23, 31])])
 
 
-def test_a_small_state_gets_few_stores_without_changing_the_callers_session(spark):
-    assert sized_for_state(spark).conf.get("spark.sql.shuffle.partitions") == "4"
+def test_a_calendar_state_gets_few_stores_without_changing_the_callers_session(spark, feed, tmp_path):
+    stream = read_raw_stream(spark, str(tmp_path), TRANSACTIONS, calendar_state=True)
+    assert stream.sparkSession.conf.get("spark.sql.shuffle.partitions") == "4"
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
-def test_copies_in_different_batches_fail_uniqueness(spark, warehouse, tmp_path, crash_and_resume):
-    feed = Feed(sized_for_state(spark, state_bytes=2**40), tmp_path, TRANSACTIONS)
+def test_batches_leave_no_scratch_and_report_empty_files_after_the_log_is_compacted(spark, warehouse, tmp_path):
+    session = session_with(spark, {"spark.sql.streaming.fileSource.log.compactInterval": 2})
+    job = intake.ingest_stream(Warehouse(session, warehouse.root), SHOP, str(tmp_path / "landing"))
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.rglob("*.parquet"))
+    for number in range(2):
+        (tmp_path / "landing" / f"products_{number}.csv").touch()
+        catch_up(job)
+    assert_rows(warehouse.read("landed_files").select("reason"), [("empty file",)] * 2)
+    assert set(shared.rglob("*.parquet")) == before
+
+
+def test_a_feed_that_starts_with_two_rows_keeps_its_keys_on_disk(warehouse, feed, tmp_path, crash_and_resume):
     job = monitors.check_stream(warehouse, TRANSACTIONS, feed.stream, "live")
 
     def uniqueness():
@@ -97,6 +111,9 @@ def test_copies_in_different_batches_fail_uniqueness(spark, warehouse, tmp_path,
     feed.deliver({}, {"transaction_id": None})
     crash_and_resume(job, "live")
     assert uniqueness() == (4, 2)
+    feed.deliver({}, {"transaction_id": "T2"}, {"transaction_id": "T2"}, {"transaction_id": "T3"})
+    catch_up(job)
+    assert uniqueness() == (8, 5)
     assert len(list(tmp_path.glob("warehouse/checkpoints/live/state/0/[0-9]*"))) == 8
     assert "RocksDB" in (tmp_path / "warehouse/checkpoints/live/offsets/0").read_text()
 
