@@ -27,14 +27,24 @@ IS_BLOCKING = f"NOT passed AND array_contains({literal(BLOCKING_SEVERITIES)}, se
 RUN_STATUS = f"CASE WHEN bool_or({IS_BLOCKING}) THEN 'failed' WHEN bool_or(NOT passed) THEN 'warning' ELSE 'passed' END"
 
 
-def validate(tables: Mapping[str, DataFrame], rules: Sequence[Rule], clock: datetime | None = None) -> DataFrame:
-    """Judge every rule on all rows of its table, text or typed: ``rule_no`` and the ``RESULT_COLUMNS``."""
+def validate(
+    tables: Mapping[str, DataFrame],
+    rules: Sequence[Rule],
+    clock: datetime | None = None,
+    tallies: Mapping[str, DataFrame] | None = None,
+) -> DataFrame:
+    """Judge every rule on all rows of its table, text or typed: ``rule_no`` and the ``RESULT_COLUMNS``.
+
+    A caller that has the ``tally`` of a table for these rules already can hand it in, which spares a scan.
+    """
     if not rules:
         return empty_frame(SparkSession.active(), f"rule_no int, {history.RESULT_FIELDS}")
-    return judge(count_failures(tables, rules, clock or utc_now()), rules)
+    return judge(count_failures(tables, rules, clock or utc_now(), tallies or {}), rules)
 
 
-def count_failures(tables: Mapping[str, DataFrame], rules: Sequence[Rule], clock: datetime) -> DataFrame:
+def count_failures(
+    tables: Mapping[str, DataFrame], rules: Sequence[Rule], clock: datetime, tallies: Mapping[str, DataFrame]
+) -> DataFrame:
     """Per ``rule_no``: ``total_rows``, ``failed_rows`` and, for a freshness rule, the ``age_seconds`` of the data."""
     if len({rule.number for rule in rules}) < len(rules):
         raise ValueError("each rule needs its own number")
@@ -48,7 +58,10 @@ def count_failures(tables: Mapping[str, DataFrame], rules: Sequence[Rule], clock
             types = dict(tables[rule.table].dtypes)
             by_key_type[tuple(types[column] for column in rule.columns)].append(rule)
 
-    counts = union_all(_count_in_one_pass(tables[name], group, clock) for name, group in by_table.items())
+    counts = union_all(
+        _per_rule(tallies[name] if name in tallies else tally(tables[name], group), group, clock)
+        for name, group in by_table.items()
+    )
     if not by_key_type:
         return counts
     failing_keys = [_failing_keys(tables, group) for group in by_key_type.values()]
@@ -59,37 +72,51 @@ def count_failures(tables: Mapping[str, DataFrame], rules: Sequence[Rule], clock
     )
 
 
-def _count_in_one_pass(rows: DataFrame, rules: Sequence[Rule], clock: datetime) -> DataFrame:
-    """One row per rule of a table. Key rules get only the table's size here."""
+def tally(rows: DataFrame, rules: Sequence[Rule], **groups: str) -> DataFrame:
+    """From one scan of a table: its ``total_rows`` and what its row and freshness rules measure, per named group."""
     types = dict(rows.dtypes)
-    measures, results = ["count(*) AS total_rows"], []
+    measures = {"total_rows": "count(*)"}
     for place, rule in enumerate(rules):
-        failed, newest = "0L", "CAST(NULL AS TIMESTAMP_NTZ)"
         if isinstance(rule, RowRule):
-            failed = f"failed_{place}"
-            measures.append(f"count_if({flag_name(rule)}) AS {failed}")
+            measures[f"failed_{place}"] = f"count_if({flag_name(rule)})"
         elif isinstance(rule, Fresh):
-            newest = f"newest_{place}"
-            measures.append(f"max({as_time(quote(rule.column), types[rule.column], rule.formats)}) AS {newest}")
-        results.append(struct(rule_no=literal(rule.number), failed_rows=failed, newest=newest))
-    return (
-        with_failure_flags(rows, [rule for rule in rules if isinstance(rule, RowRule)])
-        .selectExpr(*measures)
-        .selectExpr("total_rows", stack(results))
-        .selectExpr("rule_no", "total_rows", "failed_rows", f"{age_seconds('newest', literal(clock))} AS age_seconds")
-    )
+            measures[f"newest_{place}"] = f"max(_time_{place})"
+            time = as_time(quote(rule.column), types[rule.column], rule.formats)
+            rows = rows.selectExpr("*", f"{time} AS _time_{place}")
+    flagged = with_failure_flags(rows, [rule for rule in rules if isinstance(rule, RowRule)])
+    return flagged.select("*", *named(**groups)).groupBy(*groups).agg(*named(**measures))
+
+
+def _per_rule(measured: DataFrame, rules: Sequence[Rule], clock: datetime) -> DataFrame:
+    """One row per rule of a table, from its tally. Key rules get only the table's size here."""
+    results = [
+        struct(
+            rule_no=literal(rule.number),
+            total_rows="coalesce(sum(total_rows), 0)",
+            failed_rows=f"coalesce(sum(failed_{place}), 0)" if isinstance(rule, RowRule) else "0L",
+            newest=f"max(newest_{place})" if isinstance(rule, Fresh) else "CAST(NULL AS TIMESTAMP_NTZ)",
+        )
+        for place, rule in enumerate(rules)
+    ]
+    age = f"{age_seconds('newest', literal(clock))} AS age_seconds"
+    return measured.selectExpr(stack(results)).selectExpr("rule_no", "total_rows", "failed_rows", age)
 
 
 def _failing_keys(tables: Mapping[str, DataFrame], rules: Sequence[Unique | ForeignKey]) -> DataFrame:
     """``rule_no`` and ``failed_rows`` of each repeated or orphaned key, for rules whose keys have the same types."""
     parts = [f"part_{place}" for place in range(len(rules[0].columns))]
 
-    def keys_of(rule: Rule, table: str, columns: Sequence[str], is_parent: bool) -> DataFrame:
-        key = [f"{quote(column)} AS {part}" for column, part in zip(columns, parts, strict=True)]
-        return tables[table].selectExpr(f"{rule.number} AS rule_no", *key, f"{is_parent} AS is_parent")
+    def key_of(rule: Rule, columns: Sequence[str], is_parent: bool) -> str:
+        key = dict(zip(parts, map(quote, columns), strict=True))
+        return struct(rule_no=literal(rule.number), **key, is_parent=literal(is_parent))
 
-    keys = [keys_of(rule, rule.table, rule.columns, False) for rule in rules]
-    keys += [keys_of(rule, rule.parent, rule.parent_columns, True) for rule in rules if isinstance(rule, ForeignKey)]
+    # One scan of a table gives all its keys.
+    by_table = defaultdict(list)
+    for rule in rules:
+        by_table[rule.table].append(key_of(rule, rule.columns, False))
+        if isinstance(rule, ForeignKey):
+            by_table[rule.parent].append(key_of(rule, rule.parent_columns, True))
+    keys = [tables[name].selectExpr(stack(own)) for name, own in by_table.items()]
     # Without a parent row, a unique key may occur once and a foreign key not at all.
     allowed = ", ".join(f"{rule.number}, {int(isinstance(rule, Unique))}" for rule in rules)
     return (

@@ -3,6 +3,7 @@
 import time
 from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -12,11 +13,11 @@ from siftwell.functions.sql import literal, named, names
 from siftwell.model import Suite
 from siftwell.operators import checks
 from siftwell.operators.curation import Curation
-from siftwell.operators.frames import one_row, union_all, with_overall
+from siftwell.operators.frames import one_row, union_all
 from siftwell.operators.reports import with_run
-from siftwell.operators.volume import daily_counts, with_z_scores
+from siftwell.operators.volume import event_day, with_z_scores
 from siftwell.rules import Rule
-from siftwell.session import utc_now
+from siftwell.session import in_parallel, materialize, scratch_scope, utc_now
 from siftwell.sources.warehouse import Warehouse
 
 # The columns that name a daily series. It has one point per day, so a window over it is bounded by the calendar.
@@ -34,40 +35,46 @@ class Run:
         self.status = "running"
         self._began = time.monotonic()
 
+    @scratch_scope()
     def record(self, suite: Suite, tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -> "Run":
         """Take all steps in order. Failed checks set the status and stop nothing."""
         self.open()
-        results = self.record_results(tables, rules)
-        points = self.record_metrics(suite, tables, results)
-        self.record_anomalies(points.where(f"metric_name = {literal(suite.volume.metric_name)}"))
+        by_day = materialize(daily_tally(suite, tables, rules))
+        results = self.record_results(tables, rules, {suite.volume.table: by_day})
+        daily = daily_points(suite, by_day)
+        steps = [partial(self.record_metrics, results, daily), partial(self.record_anomalies, daily)]
+        in_parallel(self.warehouse.spark, steps)
         self.close(results)
         return self
 
     def open(self) -> None:
         """Log the run as running."""
+        for name, schema in history.SCHEMAS.items():
+            self.warehouse.merge_small_parts(name, schema)
         self._log(finished_at=None)
 
-    def record_results(self, tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -> DataFrame:
+    def record_results(
+        self, tables: Mapping[str, DataFrame], rules: Sequence[Rule], tallies: Mapping[str, DataFrame] | None = None
+    ) -> DataFrame:
         """Store one result per rule, with ids that continue the history in the order of the rules."""
         place = f"array_position({literal([rule.number for rule in rules])}, rule_no)"
-        results = self._with_last_id(history.RESULTS, checks.validate(tables, rules, self.clock))
-        return self._append(history.RESULTS, results, f"last_id + {place} AS id", "run_id", *checks.RESULT_COLUMNS)
+        results = checks.validate(tables, rules, self.clock, tallies)
+        return self._append_numbered(history.RESULTS, results, len(rules), place, *checks.RESULT_COLUMNS)
 
-    def record_metrics(self, suite: Suite, tables: Mapping[str, DataFrame], results: DataFrame) -> DataFrame:
-        """Store two points per checked table, and the watched table's count for every day."""
+    def record_metrics(self, results: DataFrame, daily: DataFrame) -> DataFrame:
+        """Store two points per checked table, and the daily points."""
         per_table = checks.table_metrics(results).selectExpr("*", f"{literal(self.clock)} AS captured_at")
-        points = union_all([per_table, daily_points(suite, tables)])
-        return self._append(history.METRICS, points, "run_id", *per_table.columns)
+        return self._append(history.METRICS, union_all([per_table, daily]), "run_id", *per_table.columns)
 
     def record_anomalies(self, points: DataFrame) -> DataFrame:
         """Store the outliers among daily points, with ids that continue the history in day order."""
         series = points.selectExpr(*_SERIES, "captured_at", "CAST(metric_value AS BIGINT) AS row_count")
         outliers = with_z_scores(series, _SERIES).where("is_anomaly")
-        return self._append(
+        return self._append_numbered(
             history.ANOMALIES,
-            self._with_last_id(history.ANOMALIES, outliers),
-            f"last_id + row_number() OVER (PARTITION BY {names(_SERIES)} ORDER BY captured_at) AS id",
-            "run_id",
+            outliers,
+            outliers.count(),
+            f"row_number() OVER (PARTITION BY {names(_SERIES)} ORDER BY captured_at)",
             *_SERIES,
             "CAST(row_count AS DOUBLE) AS observed_value",
             "expected_low",
@@ -92,24 +99,33 @@ class Run:
         )
         self._append(history.RUNS, entry, "run_id", *entry.columns)
 
-    def _with_last_id(self, name: str, rows: DataFrame) -> DataFrame:
-        return with_overall(rows, self.warehouse.history(name), last_id="coalesce(max(id), 0)")
+    def _append_numbered(self, name: str, rows: DataFrame, count: int, place: str, *columns: str) -> DataFrame:
+        """The last id is noted with the table, so only the first run after a replacement has to search for it."""
+        last_id = self.warehouse.notes(name).get("last_id")
+        if last_id is None:
+            (last_id,) = self.warehouse.history(name).selectExpr("coalesce(max(id), 0)").first()
+        return self._append(name, rows, f"{last_id}L + {place} AS id", "run_id", *columns, last_id=last_id + count)
 
-    def _append(self, name: str, rows: DataFrame, *columns: str) -> DataFrame:
+    def _append(self, name: str, rows: DataFrame, *columns: str, **notes: int) -> DataFrame:
         # The run id is the label, so the closing row of the run log takes the place of the opening one.
         stamped = rows.selectExpr("*", f"{literal(self.run_id)} AS run_id").selectExpr(*columns)
-        return self.warehouse.append(name, stamped, label=self.run_id)
-
-
-def daily_points(suite: Suite, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The watched table's rows per day as metric points, each captured at its day's midnight."""
-    watch = suite.volume
-    formats = suite[watch.table][watch.column].formats
-    return daily_counts(tables[watch.table], watch.column, formats=formats).selectExpr(
-        f"{literal(watch.table)} AS table_name",
-        f"{literal(watch.metric_name)} AS metric_name",
-        "CAST(row_count AS DOUBLE) AS metric_value",
-        "CAST(event_day AS TIMESTAMP_NTZ) AS captured_at",
+        return self.warehouse.append(name, stamped, label=self.run_id, notes=notes)
+
+
+def daily_tally(suite: Suite, tables: Mapping[str, DataFrame], rules: Sequence[Rule] = ()) -> DataFrame:
+    """The watched table's tally by day, which gives its row rules' counts and its daily series in one scan."""
+    watch, rows = suite.volume, tables[suite.volume.table]
+    day = event_day(rows, watch.column, suite[watch.table][watch.column].formats)
+    return checks.tally(rows, [rule for rule in rules if rule.table == watch.table], _day=day)
+
+
+def daily_points(suite: Suite, by_day: DataFrame) -> DataFrame:
+    """The rows per day of a ``daily_tally`` as metric points, each captured at its day's midnight."""
+    return by_day.where("_day IS NOT NULL").selectExpr(
+        f"{literal(suite.volume.table)} AS table_name",
+        f"{literal(suite.volume.metric_name)} AS metric_name",
+        "CAST(total_rows AS DOUBLE) AS metric_value",
+        "CAST(_day AS TIMESTAMP_NTZ) AS captured_at",
     )
 
 
@@ -128,16 +144,22 @@ def validate_curated(
 
 def stored_results(warehouse: Warehouse, run_id: str | None = None) -> DataFrame:
     """The stored results of one run, or of all, with their run's ``dataset`` and ``run_status``."""
-    runs, results = (warehouse.read(name, history.SCHEMAS[name], run_id) for name in (history.RUNS, history.RESULTS))
+    runs, results = (_rows_of_runs(warehouse, name, run_id and [run_id]) for name in (history.RUNS, history.RESULTS))
     return with_run(results, runs, "dataset", "status").withColumnRenamed("status", "run_status")
 
 
+def _rows_of_runs(warehouse: Warehouse, name: str, run_ids: Sequence[str] | None) -> DataFrame:
+    """Recent runs still have parts of their own, and then nothing else is read."""
+    if run_ids is None:
+        return warehouse.history(name)
+    if warehouse.parts(name).keys() >= set(run_ids):
+        return warehouse.read(name, history.SCHEMAS[name], run_ids)
+    return warehouse.history(name).where(f"run_id IN ({', '.join(map(literal, run_ids))})")
+
+
 def run_summaries(warehouse: Warehouse, suite: Suite, run_ids: Sequence[str] | None = None) -> DataFrame:
     """The given runs, or all, each with the number of rows it stored in the other history tables."""
-    runs, results, metrics, anomalies = (
-        warehouse.history(name).where("true" if run_ids is None else f"run_id IN ({', '.join(map(literal, run_ids))})")
-        for name in (history.RUNS, history.RESULTS, history.METRICS, history.ANOMALIES)
-    )
+    runs, results, metrics, anomalies = (_rows_of_runs(warehouse, name, run_ids) for name in history.SCHEMAS)
     stored = union_all(
         [
             results,

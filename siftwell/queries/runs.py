@@ -9,10 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from siftwell import history
 from siftwell.operators.checks import RESULT_COLUMNS, validate
 from siftwell.operators.frames import row_counts, union_labelled
+from siftwell.operators.history_audit import audit
 from siftwell.plans import maintenance
 from siftwell.plans.curation import build_curated, replace_curated_table
 from siftwell.plans.refresh import bootstrap, core_tables, land_and_refresh, refresh
-from siftwell.plans.validation import Run, daily_points, run_summaries, stored_results, validate_curated, validate_raw
+from siftwell.plans.validation import (
+    Run,
+    daily_points,
+    daily_tally,
+    run_summaries,
+    stored_results,
+    validate_curated,
+    validate_raw,
+)
 from siftwell.queries.inputs import (
     CURATED_CLOCK,
     NO_HISTORY,
@@ -25,6 +34,7 @@ from siftwell.queries.inputs import (
 from siftwell.rules import Rule
 from siftwell.session import in_parallel, materialize
 from siftwell.shop import CUSTOMERS, SHOP
+from siftwell.sources.tables import read_history
 from siftwell.sources.warehouse import Warehouse
 
 
@@ -112,7 +122,9 @@ def record_run_metrics(
     curation = shop_curation(spark, data_dir)
 
     def record(dataset: str, tables: Mapping[str, DataFrame], rules: Sequence[Rule], clock: datetime) -> DataFrame:
-        return Run(warehouse, dataset, clock).record_metrics(SHOP, tables, validate(tables, rules, clock))
+        by_day = materialize(daily_tally(SHOP, tables, rules))
+        results = validate(tables, rules, clock, {SHOP.volume.table: by_day})
+        return Run(warehouse, dataset, clock).record_metrics(results, daily_points(SHOP, by_day))
 
     raw_points, _ = in_parallel(
         spark,
@@ -131,8 +143,9 @@ def volume_anomalies(spark: SparkSession, data_dir: str, *, clock: datetime = RA
     warehouse, curation = new_warehouse(spark, data_dir), shop_curation(spark, data_dir)
     watched = SHOP.volume.table
     layers = {history.RAW: curation.raw, history.CURATED: {watched: curation.curated(watched)}}
-    series = in_parallel(spark, [partial(materialize, daily_points(SHOP, tables)) for tables in layers.values()])
-    logged = {name: Run(warehouse, name, clock).record_anomalies(points) for name, points in zip(layers, series)}
+    tallies = in_parallel(spark, [partial(materialize, daily_tally(SHOP, tables)) for tables in layers.values()])
+    series = {name: daily_points(SHOP, by_day) for name, by_day in zip(layers, tallies)}
+    logged = {name: Run(warehouse, name, clock).record_anomalies(points) for name, points in series.items()}
     return union_labelled(logged, "dataset").selectExpr(
         "dataset", "observed_at", "id", "observed_value", "expected_low", "expected_high", "z_score"
     )
@@ -152,3 +165,8 @@ def close_abandoned_runs(spark: SparkSession, data_dir: str, *, clock: datetime
 def prune_metrics_history(spark: SparkSession, data_dir: str, *, clock: datetime = RAW_CLOCK) -> DataFrame:
     """Prune the metric history to the current daily series and 60 days of table metrics; return what remains."""
     return maintenance.prune_metrics(new_warehouse(spark, data_dir), SHOP, clock)
+
+
+def audit_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Faults in the history itself: rows of unlisted runs, retried writes, missing records and wrong statuses."""
+    return audit(dict(zip(history.SCHEMAS, read_history(spark, data_dir, *history.SCHEMAS))))

@@ -5,11 +5,14 @@ from datetime import date, datetime
 import pytest
 
 from siftwell import Warehouse, history
+from siftwell.operators.checks import validate
 from siftwell.operators.row_rules import MissingColumnError
 from siftwell.plans import maintenance
-from siftwell.plans.validation import Run, validate_raw
+from siftwell.plans.validation import Run, daily_tally, validate_raw
 from siftwell.queries import runs
+from siftwell.session import materialize
 from siftwell.shop import SHOP
+from siftwell.sources.tables import RawLayer
 from tests.builders import raw_layer
 from tests.comparison import assert_rows, layer_rows, rows_of
 
@@ -113,3 +116,12 @@ def test_backfilling_a_date_again_replaces_only_that_date(spark, warehouse):
     stored = maintenance.backfill(warehouse, SHOP, first_date=date(2025, 3, 3))
     uniqueness = stored.where("rule_no = 3").select("load_date", "total_rows", "failed_rows")
     assert_rows(uniqueness, [(date(2025, 3, 2), 1, 0), (date(2025, 3, 3), 3, 3)])
+
+
+def test_a_raw_run_scans_each_table_only_twice(spark, awkward_data):
+    raw = RawLayer(spark, awkward_data, SHOP)
+    by_day = daily_tally(SHOP, raw, SHOP.rules)
+    results = validate(raw, SHOP.rules, tallies={"transactions": materialize(by_day)})
+    plans = [rows._jdf.queryExecution().sparkPlan().collectLeaves() for rows in (by_day, results)]
+    scanned = [leaves.apply(n).relation().inputFiles()[0] for leaves in plans for n in range(leaves.size())]
+    assert [sum(table.raw_name in path for path in scanned) for table in SHOP.tables] == [2, 2, 2]
