@@ -9,17 +9,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from siftwell.functions.sql import literal, named, quote, stack, struct
-from siftwell.operators.frames import with_overall
+from siftwell.operators.frames import with_totals_per
 from siftwell.operators.joins import lookup
 from siftwell.session import materialize
 
-# Bins are whole numbers taken modulo this, which bounds the model whatever the traits are.
-_MAX_BINS = 4096
-# A product needs this many sales before its median price means anything.
-_MIN_SALES = 3
-# From this many sales on, all products are equally ordinary, so a best-seller is no outlier.
-_ESTABLISHED_SALES = 8
-
 
 def score_rows(rows: DataFrame, traits: Mapping[str, str]) -> DataFrame:
     """Add ``<trait>_surprise`` for each named bin expression, their sum ``outlier_score``, and ``main_reason``.
@@ -27,30 +20,30 @@ def score_rows(rows: DataFrame, traits: Mapping[str, str]) -> DataFrame:
     A surprise is the natural logarithm of how many times rarer the row's bin is than the fullest. A null bin means
     that the trait cannot be judged, and adds nothing.
     """
-    binned = rows.selectExpr("*", *[f"pmod({by}, {_MAX_BINS}L) AS _{name}" for name, by in traits.items()])
-    histograms = (
-        binned.selectExpr(stack(struct(trait=literal(name), bin=f"_{name}") for name in traits))
-        .where("bin IS NOT NULL")
-        .groupBy("trait", "bin")
-        .count()
-        .selectExpr("trait", "(bin, ln(max(`count`) OVER (PARTITION BY trait) / `count`)) AS entry")
-    )
-    models = {
-        f"_{name}_model": f"map_from_entries(collect_list(entry) FILTER (WHERE trait = '{name}'))" for name in traits
-    }
-    surprises = [f"coalesce(_{name}_model[_{name}], 0) AS {name}_surprise" for name in traits]
+    binned = rows.selectExpr("*", *[f"CAST({by} AS BIGINT) AS _{name}" for name, by in traits.items()])
+    bins = binned.selectExpr(stack(struct(trait=literal(name), bin=f"_{name}") for name in traits))
+    histograms = with_totals_per(bins.dropna().groupBy("trait", "bin").count(), "trait", fullest="max(`count`)")
+    model = materialize(histograms.selectExpr("trait", "bin", "ln(fullest / `count`) AS surprise"))
+    judged = binned
+    for name in traits:
+        own = model.where(f"trait = {literal(name)}").selectExpr(f"bin AS _{name}", f"surprise AS {name}_surprise")
+        judged = lookup(judged, own, [f"_{name}"], "left", binned)
+    surprises = [f"coalesce({name}_surprise, 0) AS {name}_surprise" for name in traits]
     reasons = ", ".join(struct(surprise=f"{name}_surprise", trait=literal(name)) for name in traits)
     score = " + ".join(f"{name}_surprise" for name in traits)
     return (
-        with_overall(binned, histograms, **models)
-        .selectExpr(*map(quote, rows.columns), *surprises)
+        judged.selectExpr(*map(quote, rows.columns), *surprises)
         .selectExpr("*", f"{score} AS outlier_score")
         .selectExpr("*", f"if(outlier_score > 0, array_max(array({reasons})).trait, NULL) AS main_reason")
     )
 
 
-def score_transactions(transactions: DataFrame) -> DataFrame:
-    """Score curated transactions by amount, quantity, hour, payment method, product and the price for that product."""
+def score_transactions(transactions: DataFrame, min_sales: int = 3, established_sales: int = 8) -> DataFrame:
+    """Score curated transactions by amount, quantity, hour, payment method, product and the price for that product.
+
+    A product needs ``min_sales`` before its median price means anything. From ``established_sales`` on, all products
+    are equally ordinary, so that a best-seller is no outlier.
+    """
     transactions = materialize(transactions)
     products = transactions.groupBy("product_id").agg(
         *named(_sales="count(*)", _usual_price="percentile_approx(unit_price, 0.5, 1000)")
@@ -61,8 +54,8 @@ def score_transactions(transactions: DataFrame) -> DataFrame:
         "quantity": "coalesce(floor(3 * log2(quantity + 1D)), -1)",
         "hour": "hour(transaction_ts)",
         "payment_method": "xxhash64(payment_method)",
-        "product": f"floor(log2(least(_sales, {_ESTABLISHED_SALES})))",
-        "price": f"if(_sales >= {_MIN_SALES}, floor(2 * log2({price_ratio}) + 0.5), NULL)",
+        "product": f"floor(log2(least(_sales, {established_sales})))",
+        "price": f"if(_sales >= {min_sales}, floor(2 * log2({price_ratio}) + 0.5), NULL)",
     }
     scored = score_rows(lookup(transactions, materialize(products), ["product_id"]), traits)
     return scored.selectExpr(*transactions.columns, "outlier_score", "main_reason", *[f"{t}_surprise" for t in traits])

@@ -1,52 +1,89 @@
 """Where to start when many checks fail: the rules that cost the most rows, and the loads that went wrong."""
 
+from collections.abc import Mapping, Sequence
+from itertools import batched
+
 from pyspark.sql import DataFrame
 
-from siftwell.functions.sql import literal, named, quote, struct
+from siftwell.functions.sql import computed_once, literal, named, names, quote, stack, struct
 from siftwell.model import LOAD_ORDER, Table
 from siftwell.operators.curation import Curation, parent_keys
-from siftwell.operators.frames import union_all, with_totals_per
+from siftwell.operators.frames import one_row, union_all, union_labelled, with_totals_per
+from siftwell.operators.joins import lookup, measured
 from siftwell.operators.ordered import first_per_key
-from siftwell.operators.row_rules import flag_name, invalid_rows, with_failed_rules, with_failure_flags
-from siftwell.rules import ForeignKey
-from siftwell.session import materialize
+from siftwell.operators.row_rules import flag_name, with_failure_flags
+from siftwell.rules import Rule
+
+# A set of scenarios is a 64-bit mask. Bit 0 is curation as it is, and each other bit has one rule fixed.
+_FIXES_PER_PASS = 62
+_ALWAYS = "-1L"
 
 
 def rule_impact(curation: Curation) -> DataFrame:
-    """What each rule that makes rows invalid costs.
+    """Every rule that keeps rows out of the curated tables, ranked by the ``gained_rows`` if it alone were fixed.
 
-    ``invalid_rows`` fail it, and ``sole_cause_rows`` fail nothing else. ``lost_children`` counts the deduplicated
-    child rows whose parent has no valid row at all and breaks the rule in its first.
+    Curation is worked out anew for each fix. So a row that two rules keep out counts for neither, a repaired copy of
+    a curated key adds nothing, and ``gained_children``, a part of the gain, come in with their repaired parents. A
+    repaired business key is taken to be a new one, and a repaired foreign key to name a curated parent.
     """
-    tables = curation.suite.tables
-    failures = [
-        invalid_rows(curation.raw[table.name], table).selectExpr(
-            f"{literal(table.name)} AS table_name",
-            "explode_outer(failed_rules) AS rule_no",
-            "size(failed_rules) AS causes",
-            "0L AS children",
+    rules = [rule for table in curation.suite.tables for rule in (*table.gate_rules, *table.foreign_keys)]
+    gains = union_all(_gains(curation, some) for some in batched(rules, _FIXES_PER_PASS))
+    return gains.selectExpr("rank() OVER (ORDER BY gained_rows DESC) AS rank", "*").orderBy("rank", "rule_no")
+
+
+def _gains(curation: Curation, rules: Sequence[Rule]) -> DataFrame:
+    bits = {rule.number: f"{2 << place}L" for place, rule in enumerate(rules)}
+    kept: dict[str, DataFrame] = {}
+    for table in curation.suite.tables:
+        kept[table.name] = _with_scenarios(curation.raw[table.name], table, bits, kept)
+    counts = union_labelled({name: rows.groupBy("kept_in").count() for name, rows in kept.items()}, "owner")
+    nothing = one_row(counts.sparkSession, "0L AS kept_in", "0L AS `count`", "'' AS owner")
+    changes = [
+        struct(
+            rule_no=literal(rule.number),
+            table_name=literal(rule.table),
+            column_name=literal(",".join(rule.columns)),
+            check_name=literal(rule.check_name),
+            change=f"`count` * (int(kept_in & {bits[rule.number]} != 0) - (kept_in & 1))",
         )
-        for table in tables
+        for rule in rules
     ]
-    losses = []
-    for table in [table for table in tables if table.foreign_keys]:
-        keys = dict.fromkeys(quote(column) for link in table.foreign_keys for column in link.columns)
-        children = materialize(curation.deduplicated(table.name).selectExpr(*keys))
-        losses += [_lost_children(curation, link, children) for link in table.foreign_keys]
-    costs = named(invalid_rows="count(causes)", sole_cause_rows="count_if(causes = 1)", lost_children="sum(children)")
-    return union_all(failures + losses).groupBy("rule_no", "table_name").agg(*costs)
-
-
-def _lost_children(curation: Curation, link: ForeignKey, children: DataFrame) -> DataFrame:
-    """The number of ``children`` behind each rule of each dropped parent. Both sides have one row per key."""
-    parent = curation.suite[link.parent]
-    judged = with_failed_rules(curation.raw[parent.name], parent)
-    best_rows = first_per_key(judged, link.parent_columns, ["size(failed_rules) > 0", *LOAD_ORDER])
-    dropped = parent_keys(best_rows.where("size(failed_rules) > 0"), link, "failed_rules")
-    per_parent = children.groupBy(*map(quote, link.columns)).agg(*named(children="count(*)"))
-    return per_parent.join(dropped, list(link.columns)).selectExpr(
-        f"{literal(parent.name)} AS table_name", "explode(failed_rules) AS rule_no", "children"
+    return (
+        union_all([nothing, counts])
+        .selectExpr("owner", stack(changes))
+        .groupBy("rule_no", "table_name", "column_name", "check_name")
+        .agg(*named(gained_rows="sum(change)", gained_children="sum(if(owner = table_name, 0, change))"))
+    )
+
+
+def _with_scenarios(
+    raw: DataFrame, table: Table, bits: Mapping[int, str], parents: Mapping[str, DataFrame]
+) -> DataFrame:
+    """The rows that are the first valid one of their key in some scenario, with those they are ``kept_in``."""
+
+    def fixing(rules: Sequence[Rule]) -> str:
+        return " | ".join(["0L", *(f"if({flag_name(r)}, {bits[r.number]}, 0L)" for r in rules if r.number in bits)])
+
+    def on(columns: Sequence[str]) -> list[Rule]:
+        return [rule for rule in table.gate_rules if rule.column in columns]
+
+    failures = " + ".join(["0", *(f"int({flag_name(rule)})" for rule in table.gate_rules)])
+    valid_in = f"CASE {failures} WHEN 0 THEN {_ALWAYS} WHEN 1 THEN {fixing(table.gate_rules)} END"
+    rows = with_failure_flags(raw, table.gate_rules).selectExpr(
+        "*", f"{computed_once(valid_in)} AS valid_in", f"if(({fixing(on([table.key]))}) != 0, _seq, NULL) AS new_key"
     )
+    # One row per key and mask is left, so the window over a key is small even if the key is hot.
+    rows = first_per_key(rows.where("valid_in != 0"), [table.key, "new_key", "valid_in"], LOAD_ORDER)
+    window = f"PARTITION BY {quote(table.key)}, new_key ORDER BY {names(LOAD_ORDER)}"
+    taken = f"coalesce(bit_or(valid_in) OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0L)"
+    rows = rows.selectExpr("*", f"valid_in & ~{taken} AS kept_in")
+    for link in table.foreign_keys:
+        keys = parent_keys(parents[link.parent], link, "kept_in")
+        present = measured(keys.groupBy(*map(quote, link.columns)).agg(*named(parent_in="bit_or(kept_in)")))
+        found = f"coalesce(parent_in, 0L) | {bits.get(link.number, '0L')} | {fixing(on(link.columns))}"
+        rows = lookup(rows, present, link.columns, "left", raw)
+        rows = rows.selectExpr("* EXCEPT (kept_in, parent_in)", f"kept_in & ({found}) AS kept_in")
+    return rows
 
 
 def failure_rates_by_load(raw: DataFrame, table: Table, deviations: float = 4) -> DataFrame:

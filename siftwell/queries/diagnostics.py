@@ -32,7 +32,7 @@ def reconcile_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rule_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which fix would help most: the rows each rule makes invalid, and the transactions lost with dropped parents."""
+    """Which fix would help most: all gate rules, ranked by the curated rows that fixing each alone would gain."""
     return triage.rule_impact(shop_curation(spark, data_dir))
 
 

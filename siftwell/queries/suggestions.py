@@ -32,6 +32,8 @@ def impute_product_category(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def transaction_outlier_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def transaction_outlier_scores(
+    spark: SparkSession, data_dir: str, *, min_sales: int = 3, established_sales: int = 8
+) -> DataFrame:
     """Every curated transaction with a score for how unusual it is, the main reason, and each trait's part."""
-    return score_transactions(shop_curation(spark, data_dir).curated(TRANSACTIONS.name))
+    return score_transactions(shop_curation(spark, data_dir).curated(TRANSACTIONS.name), min_sales, established_sales)
