@@ -3,10 +3,11 @@
 import argparse
 import pkgutil
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date, datetime
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from siftwell import history
 from siftwell.functions.sql import named
@@ -15,28 +16,32 @@ from siftwell.operators.curation import curation_funnel
 from siftwell.operators.defects import with_copies
 from siftwell.operators.frames import row_counts
 from siftwell.operators.synthetic import ShopSize, dirty_shop
-from siftwell.plans import curation, dashboard, incremental, ingest, maintenance, merge, refresh, validation
+from siftwell.plans import curation, dashboard, incremental, ingest, maintenance, merge, refresh, retraction, validation
 from siftwell.queries.catalogue import QUERIES, with_settings
 from siftwell.session import build_session, utc_now
 from siftwell.shop import SHOP
 from siftwell.sources.csv_files import csv_writer
+from siftwell.sources.outbox import Outbox
 from siftwell.sources.warehouse import Warehouse
 from siftwell.streaming import intake, monitors
-from siftwell.streaming.batches import catch_up, read_raw_stream, sized_for_state
+from siftwell.streaming.batches import catch_up, read_raw_stream
 
 _OPTIONS = {
     "report": {"choices": dashboard.REPORTS},
     "query": {"nargs": "?", "choices": QUERIES, "metavar": "name", "help": "leave it out to list the queries"},
     "stream": {"choices": ("quarantine", "curate", "checks", "volume")},
     "number": {"type": int, "help": "the increment's number, rising in load order"},
+    "loaded_at": {"type": datetime.fromisoformat, "help": "the load's time, exactly as in _loaded_at"},
     "--rows": {"required": True, "help": "warehouse or folder with the increment's raw tables"},
     "--feed": {"required": True, "help": "folder in which Parquet files arrive below raw_<table>"},
     "--table": {"help": "which table's feed (default: the one whose volume the suite watches)"},
-    "--state-gib": {"type": int, "default": 1, "help": "expected size of all keys, for checks (default: %(default)s)"},
+    "--strict": {"action": "store_true", "help": "fail, and change nothing, if a table has no accepted file"},
+    "--fail-on": {"choices": ("failed", "warning"), "help": "exit with status 1 if a run ends so, or worse"},
     "--set": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "a keyword argument of the query"},
     "--save-as": {"help": "table of the warehouse to replace with the whole result"},
     "--landing": {"required": True, "help": "folder of CSV files, each named after its table or in a folder that is"},
     "--output": {"required": True, "help": "folder that gets one folder of CSV files per table"},
+    "--open-to": {"help": "folder that gets the curated, history and report tables as plain Parquet, by name"},
     "--clock": {"type": datetime.fromisoformat, "help": "UTC time to judge by (default: now)"},
     "--layer": {"default": "curated", "help": "name of the stored typed layer (default: %(default)s)"},
     "--first-date": {"type": date.fromisoformat, "default": date.min, "help": "first load date (default: all)"},
@@ -53,8 +58,14 @@ class _Job:
     warehouse: Warehouse
     suite: Suite
     options: argparse.Namespace
+    runs: list[validation.Run] = field(default_factory=list)
+
+    def results(self, run: validation.Run) -> DataFrame:
+        self.runs.append(run)
+        return validation.stored_results(self.warehouse, run.run_id).orderBy("id")
 
     def summarise(self, *runs: validation.Run) -> DataFrame:
+        self.runs.extend(runs)
         summaries = validation.run_summaries(self.warehouse, self.suite, [run.run_id for run in runs])
         return summaries.orderBy("first_result_id")
 
@@ -70,7 +81,7 @@ def _generate(job: _Job) -> None:
 
 def _ingest(job: _Job) -> DataFrame:
     """Replace the raw tables with the CSV files in the landing folder."""
-    ingest.ingest(job.warehouse, job.suite, job.options.landing, job.options.clock)
+    ingest.ingest(job.warehouse, job.suite, job.options.landing, job.options.clock, job.options.strict)
     return ingest.landing_summary(job.warehouse, job.suite)
 
 
@@ -83,7 +94,7 @@ def _ingest_new(job: _Job) -> DataFrame:
 def _validate(job: _Job) -> DataFrame:
     """Record a run of all rules on the raw tables."""
     run, _ = validation.validate_raw(job.warehouse, job.suite, job.options.clock)
-    return validation.stored_results(job.warehouse, run.run_id).orderBy("id")
+    return job.results(run)
 
 
 def _curate(job: _Job) -> DataFrame:
@@ -94,7 +105,7 @@ def _curate(job: _Job) -> DataFrame:
 def _revalidate(job: _Job) -> DataFrame:
     """Record a run of the foreign-key and freshness rules on a stored typed layer."""
     run = validation.validate_curated(job.warehouse, job.suite, job.options.clock, job.options.layer)
-    return validation.stored_results(job.warehouse, run.run_id).orderBy("id")
+    return job.results(run)
 
 
 def _refresh(job: _Job) -> DataFrame:
@@ -104,8 +115,8 @@ def _refresh(job: _Job) -> DataFrame:
 
 def _run(job: _Job) -> DataFrame:
     """Ingest and refresh: the whole way from CSV files to checked clean tables."""
-    clock = job.options.clock
-    return job.summarise(*refresh.land_and_refresh(job.warehouse, job.suite, job.options.landing, clock, clock))
+    landing, clock, strict = job.options.landing, job.options.clock, job.options.strict
+    return job.summarise(*refresh.land_and_refresh(job.warehouse, job.suite, landing, clock, clock, strict))
 
 
 def _bootstrap(job: _Job) -> DataFrame:
@@ -131,20 +142,16 @@ def _increment(job: _Job) -> DataFrame:
 def _stream(job: _Job) -> None:
     """Run a streaming job over what has arrived in a feed of raw rows since its last call."""
     warehouse, table = job.warehouse, job.suite[job.options.table or job.suite.volume.table]
-
-    def feed(session: SparkSession = warehouse.spark) -> DataFrame:
-        return read_raw_stream(session, job.options.feed, table)
-
+    feed = partial(read_raw_stream, warehouse.spark, job.options.feed, table)
     match job.options.stream:
         case "quarantine":
             catch_up(intake.quarantine_stream(warehouse, table, feed()))
         case "curate":
             catch_up(intake.curation_stream(warehouse, job.suite, table, feed()))
         case "checks":
-            rows = feed(sized_for_state(warehouse.spark, job.options.state_gib * 2**30))
-            catch_up(monitors.check_stream(warehouse, table, rows, f"live_{table.name}_results"))
+            catch_up(monitors.check_stream(warehouse, table, feed(), f"live_{table.name}_results"))
         case "volume":
-            rows, time = feed(sized_for_state(warehouse.spark)), table[job.suite.volume.column]
+            rows, time = feed(calendar_state=True), table[job.suite.volume.column]
             catch_up(monitors.volume_stream(warehouse, rows, time, f"live_{table.name}_volume"))
 
 
@@ -156,14 +163,24 @@ def _merge(job: _Job) -> DataFrame:
     return actions.groupBy("table_name", "action").count().orderBy("table_name", "action")
 
 
+def _retract(job: _Job) -> DataFrame:
+    """Take one load out of the raw tables and bring the curated ones up to date."""
+    changes = retraction.retract_load(job.warehouse, job.suite, job.options.loaded_at)
+    return changes.groupBy("table_name", "action").count().orderBy("table_name", "action")
+
+
 def _export(job: _Job) -> None:
-    """Write the curated tables as CSV."""
-    destination = Warehouse(job.warehouse.spark, job.options.output)
+    """Replace the CSV files in <output>/<table> with the curated tables."""
+    destination = Outbox(job.warehouse.spark, job.options.output)
     print(*ingest.export_tables(destination, job.suite, job.warehouse.curated_layer(job.suite)), sep="\n")
 
 
-def _publish(job: _Job) -> DataFrame:
-    """Replace the six report tables behind the dashboard."""
+def _publish(job: _Job) -> DataFrame | None:
+    """Replace the six report tables behind the dashboard, and on request open all tables to other tools."""
+    if job.options.open_to:
+        outbox = Outbox(job.warehouse.spark, job.options.open_to)
+        print(*dashboard.publish_tables(job.warehouse, job.suite, outbox).values(), sep="\n")
+        return None
     return row_counts(dashboard.publish_reports(job.warehouse, job.suite), "report")
 
 
@@ -190,34 +207,44 @@ def _backfill(job: _Job) -> DataFrame:
 
 
 def _tidy(job: _Job) -> DataFrame:
-    """Close abandoned runs, prune old metrics and compact the history."""
+    """Close abandoned runs, prune old metrics and compact the history and the waiting rows."""
     clock = job.options.clock or utc_now()
     maintenance.close_abandoned_runs(job.warehouse, job.suite, clock)
     maintenance.prune_metrics(job.warehouse, job.suite, clock)
     maintenance.compact(job.warehouse, history.RESULTS, history.ANOMALIES)
+    incremental.forget_admitted(job.warehouse, job.suite)
     return row_counts({name: job.warehouse.history(name) for name in history.SCHEMAS})
 
 
+def _superseded(job: _Job) -> None:
+    """List the folders that no table reads any more, one per line, for a retention job to expire."""
+    for name in job.warehouse.names():
+        for folder in job.warehouse.superseded(name):
+            print(folder)
+
+
 _COMMANDS: dict[str, tuple[Callable[[_Job], DataFrame | None], tuple[str, ...]]] = {
     "generate": (_generate, ("--landing", "--scale", "--seed", "--clock")),
-    "ingest": (_ingest, ("--landing", "--clock")),
+    "ingest": (_ingest, ("--landing", "--clock", "--strict")),
     "ingest-new": (_ingest_new, ("--landing",)),
-    "validate": (_validate, ("--clock",)),
+    "validate": (_validate, ("--clock", "--fail-on")),
     "curate": (_curate, ()),
-    "revalidate": (_revalidate, ("--clock", "--layer")),
-    "refresh": (_refresh, ("--clock",)),
-    "run": (_run, ("--landing", "--clock")),
+    "revalidate": (_revalidate, ("--clock", "--layer", "--fail-on")),
+    "refresh": (_refresh, ("--clock", "--fail-on")),
+    "run": (_run, ("--landing", "--clock", "--strict", "--fail-on")),
     "bootstrap": (_bootstrap, ("--landing",)),
     "quarantine": (_quarantine, ()),
     "increment": (_increment, ("number", "--rows")),
-    "stream": (_stream, ("stream", "--feed", "--table", "--state-gib")),
+    "stream": (_stream, ("stream", "--feed", "--table")),
     "merge": (_merge, ("--landing",)),
+    "retract": (_retract, ("loaded_at",)),
     "export": (_export, ("--output",)),
-    "publish": (_publish, ()),
+    "publish": (_publish, ("--open-to",)),
     "report": (_report, ("report",)),
     "query": (_query, ("query", "--clock", "--set", "--save-as")),
     "backfill": (_backfill, ("--first-date", "--last-date")),
     "tidy": (_tidy, ("--clock",)),
+    "superseded": (_superseded, ()),
 }
 
 
@@ -238,9 +265,17 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command and print its summary."""
+    """Run one command and print its summary. A refused delivery, or a run that ``--fail-on`` names, exits with 1."""
     options = _parser().parse_args(arguments)
     warehouse = Warehouse(build_session(), options.warehouse, options.source)
-    summary = options.action(_Job(warehouse, pkgutil.resolve_name(options.suite), options))
+    job = _Job(warehouse, pkgutil.resolve_name(options.suite), options)
+    try:
+        summary = options.action(job)
+    except ingest.IncompleteDeliveryError as refusal:
+        raise SystemExit(str(refusal)) from refusal
     if summary is not None:
         summary.show(options.show, truncate=False)
+    warehouse.free_replaced()
+    for run in job.runs:
+        if options.fail_on and run.status in ("failed", options.fail_on):
+            raise SystemExit(f"the {run.dataset} run ended as {run.status}")

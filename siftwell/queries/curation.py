@@ -11,9 +11,10 @@ from siftwell.operators import defects
 from siftwell.operators.curation import cast_columns, cast_valid_rows, curation_funnel, text_columns
 from siftwell.operators.frames import row_counts, union_labelled
 from siftwell.operators.repair import with_iso_date, without_dollars
+from siftwell.plans import retraction
 from siftwell.plans.curation import build_curated, quarantine, replay_quarantine, store_dirty_copy
 from siftwell.plans.incremental import apply_increment
-from siftwell.queries.inputs import NO_HISTORY, RAW_CLOCK, new_warehouse, shop_curation
+from siftwell.queries.inputs import NO_HISTORY, RAW_CLOCK, curated_warehouse, new_warehouse, shop_curation
 from siftwell.session import materialize
 from siftwell.shop import CUSTOMERS, PRODUCTS, SHOP, TRANSACTIONS
 from siftwell.sources.tables import RawLayer, read_raw
@@ -84,6 +85,11 @@ def incremental_curation(
     return warehouse.read(TRANSACTIONS.curated_name)
 
 
+def retract_load(spark: SparkSession, data_dir: str, *, loaded_at: datetime = datetime(2025, 3, 14, 2)) -> DataFrame:
+    """Undo one load in a copy of the raw and curated tables, and list the curated keys that this changes."""
+    return retraction.retract_load(curated_warehouse(spark, data_dir), SHOP, loaded_at)
+
+
 def quarantine_invalid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each raw table into valid rows and a quarantine; list the quarantined rows with the rules they broke."""
     warehouse = new_warehouse(spark, data_dir)

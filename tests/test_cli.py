@@ -5,9 +5,10 @@ from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from siftwell import Field, Required, Suite, Table, Time, Unique, VolumeWatch, cli, history
+from siftwell import Field, Fresh, Positive, Required, Suite, Table, Time, Unique, VolumeWatch, cli, history
 from siftwell.queries.catalogue import QUERIES, with_settings
 from tests.comparison import assert_rows
 
@@ -85,6 +86,49 @@ def test_the_incremental_commands_work_on_a_suite_of_ones_own(warehouse, run, de
     assert_rows(warehouse.read("live_readings_volume").selectExpr("day(event_day)", "row_count"), [(2, 1), (3, 1)])
 
 
+def test_a_failed_run_or_a_refused_delivery_can_fail_the_command(run, deliveries):
+    with pytest.raises(SystemExit, match="no accepted file for customers, products, transactions"):
+        run("ingest", "--landing", deliveries[0], "--strict")
+    run("ingest", "--landing", deliveries[0], "--strict", *OWN_SUITE)
+    with pytest.raises(SystemExit, match="raw run ended as failed"):
+        run("validate", "--fail-on", "failed", *OWN_SUITE)
+
+    (deliveries[1] / "readings_more.csv").write_text("reading id;taken\n9;soon")
+    run("ingest", "--landing", deliveries[1], *OWN_SUITE)
+    run("validate", "--fail-on", "failed", *OWN_SUITE)
+    with pytest.raises(SystemExit, match="ended as warning"):
+        run("validate", "--fail-on", "warning", *OWN_SUITE)
+
+
+def test_published_tables_can_be_read_without_spark(run, deliveries, tmp_path):
+    def published(name, column):
+        return sorted(pq.read_table(tmp_path / "open" / name)[column].to_pylist())
+
+    for number, landing in enumerate(deliveries, start=1):
+        run("run", "--landing", landing, "--clock", f"2025-03-0{number}", *OWN_SUITE)
+        run("publish", "--open-to", tmp_path / "open", *OWN_SUITE)
+        assert len(set(published("validation_runs", "run_id"))) == 2 * number
+    assert published("curated_readings", "Reading Id") == ["1", "3,5"]
+    assert published("validation_runs", "status") == ["failed", "passed", "passed", "passed"]
+    assert published("latest_runs", "dataset") == ["curated", "raw"]
+
+    assert "|deleted|2 " in run("retract", "2025-03-02", *OWN_SUITE)
+    assert run("superseded").count("/raw_readings/") == 2
+
+
+@pytest.mark.parametrize(
+    ("field", "rule"),
+    [
+        (Field("value", "date"), Time(1, "t", "value", formats=("dd.MM.yyyy",))),
+        (Field("value", "date", formats=("dd.MM.yyyy",)), Fresh(1, "t", "value", 2)),
+        (Field("value", "int"), Positive(1, "t", "value", strip="$")),
+    ],
+)
+def test_a_rule_must_read_a_value_as_its_field_does(field, rule):
+    with pytest.raises(ValueError, match="same strip and formats"):
+        Table("t", (field,), (rule,))
+
+
 def test_query_settings_are_read_as_the_types_of_their_defaults():
     clock = datetime(2026, 2, 1)
 

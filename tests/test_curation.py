@@ -1,20 +1,26 @@
 """Which rows reach the curated tables, in full builds, increments, merges and repairs."""
 
+import csv
+import io
 from datetime import datetime
 from decimal import Decimal
 
 import pytest
 
 from siftwell import Curation, Warehouse
+from siftwell.operators.diagnostics import vanished_keys
+from siftwell.operators.frames import union_all
 from siftwell.operators.repair import repair_rows
 from siftwell.plans.curation import build_curated, quarantine, replay_quarantine
-from siftwell.plans.incremental import apply_increment
+from siftwell.plans.incremental import apply_increment, forget_admitted, still_waiting
+from siftwell.plans.ingest import REJECTED_RECORDS, ingest
 from siftwell.plans.merge import merge_export
+from siftwell.plans.retraction import retract_load
 from siftwell.queries.curation import TRANSACTION_REPAIRS, repair_and_replay_quarantine
 from siftwell.queries.files import keys_gone_from_export, merge_export_into_curated
 from siftwell.shop import SHOP, TRANSACTIONS
 from siftwell.sources.tables import RawLayer
-from tests.builders import raw_layer, raw_table
+from tests.builders import LOADED_AT, frame, raw_layer, raw_table
 from tests.comparison import assert_rows, layer_rows, rows_of
 
 LATER = datetime(2025, 3, 3, 2)
@@ -66,11 +72,15 @@ def test_an_increment_can_be_repeated_after_a_stop(spark, warehouse, monkeypatch
     )
     assert apply_increment(warehouse, SHOP, 1, first)
 
-    def stop(*_arguments):
-        raise InterruptedError
+    commit = warehouse.commit
+
+    def stop_before_the_waiting_rows(name, *arguments):
+        if name == TRANSACTIONS.waiting_name:
+            raise InterruptedError
+        commit(name, *arguments)
 
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(warehouse, "replace", stop)
+        patched.setattr(warehouse, "commit", stop_before_the_waiting_rows)
         apply_increment(warehouse, SHOP, 2, second)
     assert apply_increment(warehouse, SHOP, 2, second)
     assert not apply_increment(warehouse, SHOP, 2, second)
@@ -78,7 +88,76 @@ def test_an_increment_can_be_repeated_after_a_stop(spark, warehouse, monkeypatch
     curated = warehouse.read("curated_transactions").select("transaction_id", "quantity", "arrived_in", "admitted_in")
     assert_rows(curated, [("T1", 1, 1, 1), ("waits", 1, 1, 2)])
     assert_rows(warehouse.read("curated_customers").select("customer_id"), [("C1",), ("C2",)])
-    assert_rows(warehouse.read("waiting_transactions").select("transaction_id"), [("never",)])
+    assert_rows(still_waiting(warehouse, TRANSACTIONS).select("transaction_id"), [("never",)])
+
+
+def test_a_full_build_and_increments_equal_a_full_build_of_all_rows(spark, warehouse):
+    orphans = [{"transaction_id": "waits", "customer_id": "late"}, {"transaction_id": "orphan", "product_id": "P9"}]
+    later = {"_loaded_at": LATER}
+    loads = [
+        raw_layer(spark, transactions=[{}, *orphans]),
+        raw_layer(spark, transactions=[later | {"transaction_id": key} for key in ("orphan", "T2")]),
+        raw_layer(spark, customers=[later | {"customer_id": "late"}], transactions=[]),
+    ]
+    build_curated(warehouse, SHOP, Curation(SHOP, loads[0]))
+    waiting_files = warehouse.read(TRANSACTIONS.waiting_name).inputFiles()
+    for number in (1, 2):
+        apply_increment(warehouse, SHOP, number, loads[number])
+
+    whole = Curation(SHOP, {name: union_all(load[name] for load in loads) for name in loads[0]})
+    for table in SHOP.tables:
+        assert_rows(warehouse.read(table.curated_name), whole.curated(table.name))
+    assert_rows(warehouse.read("curated_transactions").select("transaction_id"), [("T1",), ("T2",), ("waits",)])
+    waiting = warehouse.read(TRANSACTIONS.waiting_name)
+    assert waiting.count() == 2 and set(waiting_files) < set(waiting.inputFiles())
+    forget_admitted(warehouse, SHOP)
+    assert_rows(warehouse.read(TRANSACTIONS.waiting_name).select("transaction_id"), [("orphan",)])
+
+
+def test_retracting_a_load_equals_a_full_build_without_it(spark, warehouse):
+    later = {"_loaded_at": LATER}
+    raw = raw_layer(
+        spark,
+        customers=[{}, later | {"name": "Next Copy"}, {"customer_id": "gone"}],
+        products=[later],
+        transactions=[
+            later,
+            later | {"transaction_id": "goes along", "customer_id": "gone"},
+            {"transaction_id": "enters", "product_id": "P9"},
+            later | {"transaction_id": "enters"},
+        ],
+    )
+    warehouse.replace_all({SHOP[name].raw_name: rows for name, rows in raw.items()})
+    build_curated(warehouse, SHOP, Curation(SHOP, raw))
+    assert_rows(
+        retract_load(warehouse, SHOP, LOADED_AT).drop("table_name"),
+        [
+            ("C1", "replaced", 1, 2),
+            ("gone", "deleted", 3, None),
+            ("goes along", "deleted", 2, None),
+            ("enters", "inserted", None, 4),
+        ],
+    )
+    rest = {name: rows.where("day(_loaded_at) = 3") for name, rows in raw.items()}
+    for table in SHOP.tables:
+        assert_rows(warehouse.read(table.raw_name), rest[table.name])
+        assert_rows(warehouse.read(table.curated_name), Curation(SHOP, rest).curated(table.name))
+    assert_rows(still_waiting(warehouse, TRANSACTIONS).select("transaction_id"), [("goes along",)])
+
+    parts = list(map(warehouse.parts, warehouse.names()))
+    assert retract_load(warehouse, SHOP, LOADED_AT).isEmpty()
+    assert list(map(warehouse.parts, warehouse.names())) == parts
+
+
+def test_a_merge_rewrites_only_the_parts_that_hold_updated_keys(spark, warehouse):
+    build_curated(warehouse, SHOP, Curation(SHOP, raw_layer(spark)))
+    parts = [set(warehouse.parts("curated_customers").values())]
+    for name in ("Inserted", "Updated", "Updated"):
+        merge_export(warehouse, SHOP, raw_layer(spark, customers=[{"customer_id": "C2", "name": name}]))
+        parts.append(set(warehouse.parts("curated_customers").values()))
+    built, inserted, updated, repeated = parts
+    assert built == inserted & updated and len(updated) == 2 and repeated == updated
+    assert_rows(warehouse.read("curated_customers").select("name"), [("Dewi Lim",), ("Updated",)])
 
 
 def test_a_merge_replaces_whole_rows_keeps_the_rest_and_can_be_repeated(spark, warehouse):
@@ -127,10 +206,26 @@ def test_keys_that_the_export_does_not_confirm_are_listed(spark, awkward_data, l
     confirmed = set(layer_rows(landed_export, "SELECT table_name, business_key FROM valid_rows"))
     gone = set(layer_rows(awkward_data, due)) - confirmed
     assert gone & exported and gone - exported
-    expected = [(*key, "now_invalid" if key in exported else "absent") for key in gone]
+    files = layer_rows(awkward_data, "SELECT table_name, csv_text FROM source_files")
+    delivered = {(name, field) for name, text in files for row in csv.reader(io.StringIO(text, "")) for field in row}
+    findings = dict.fromkeys(delivered, "rejected") | dict.fromkeys(exported, "now_invalid")
+    expected = [(*key, findings.get(key, "absent")) for key in gone]
     assert_rows(keys_gone_from_export(spark, awkward_data), expected)
 
 
+def test_a_key_that_came_in_a_rejected_file_or_record_is_not_absent(spark, warehouse, tmp_path):
+    records = 'fine,a,home,1\nspoilt,a,home,0\nshort,a\nx,long,a,home,1\nopen,"a,home,1\nswallowed,a,home,1'
+    (tmp_path / "products_a.csv").write_text(f"product_id,product_name,category,price\n{records}")
+    (tmp_path / "products_b.csv").write_text("sku,price\nrenamed,1\nfine,1")
+    (tmp_path / "customers.csv").write_text("customer_id\ngone")
+    ingest(warehouse, SHOP, str(tmp_path))
+    findings = dict.fromkeys(["short", "long", "open", "swallowed", "renamed"], "rejected")
+    findings |= {"spoilt": "now_invalid", "gone": "absent"}
+    curated = frame(spark, "product_id string", [(key,) for key in [*findings, "fine"]])
+    landed = warehouse.read("raw_products"), warehouse.read(REJECTED_RECORDS)
+    assert_rows(vanished_keys(curated, *landed, SHOP["products"], ","), findings.items())
+
+
 def test_a_repair_is_kept_only_if_it_makes_a_failing_cell_pass(spark):
     rows = raw_table(
         spark,
