@@ -77,12 +77,14 @@ class JaccardJoin:
         )
 
     def deduplicate(self, documents: DataFrame) -> DataFrame:
-        """Exactly one row of each component, unchanged: one with the least id. All rows without words stay."""
+        """Exactly one row of each component, unchanged: one with the least id.
+
+        Rows without words stay, unless they repeat another's id and text.
+        """
         least = self._least_ids(documents, self._members(documents))
         wrapped = documents.select(*self._id_and_text(), F.struct("*").alias("document"))
         keyed = self._with_nodes(wrapped).selectExpr(
-            # Rows without words are dealt out evenly, and none of them is taken for a copy of another.
-            "coalesce(node, binary(string(monotonically_increasing_id()) || repeat(' ', 16))) AS node",
+            "coalesce(node, unhex(sha2(to_json(struct(id, text)), 256))) AS node",
             "id",
             "xxhash64(text) AS spelling",
             "document",

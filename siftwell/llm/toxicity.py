@@ -67,8 +67,8 @@ def learn_lexicon(
 ) -> Lexicon:
     """Add up to ``max_terms`` words and stems that mark the documents labelled 1, and refit the starting weights.
 
-    It learns from a sample of at most ``examples_per_label`` documents of each label, whole. Copies of a text count
-    once, null labels are ignored, and of conflicting labels 1 wins. With no labelled text the starting lexicon stays.
+    It learns from a sample of at most ``examples_per_label`` documents of each label, whole. There, copies of a text
+    count once, and as toxic if their labels conflict. Null labels are ignored; with none, the starting lexicon stays.
     Each weight pays ``penalty`` per unit that it moves, so words that merely accompany abuse end at 0 and are left out.
     """
     identifier = F.col(quote(id_column)).alias("id")
