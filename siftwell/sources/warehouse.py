@@ -14,6 +14,7 @@ from dataclasses import asdict, dataclass, field
 from functools import partial
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -209,7 +210,11 @@ class Warehouse:
 
     def _newest(self, name: str) -> tuple[int, _Version]:
         """The highest version number in use, and the last version that was written to its end."""
-        number = int(self._root.read_file(f"{name}/_latest") or 0)
+        try:
+            number = int(self._root.read_file(f"{name}/_latest") or 0)
+        except Py4JJavaError:
+            # The file is being rewritten just now. It is only a short cut.
+            number = 0
         while self._root.has(f"{name}/_versions/{number + 1}"):
             number += 1
         for complete in range(number, 0, -1):
