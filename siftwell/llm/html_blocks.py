@@ -94,11 +94,11 @@ def _role(tag: str, attribute_text: str) -> Role | None:
     if tag in _UNSEEN or "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", "")):
         return Role.HIDDEN
     words: set[str] = set()
-    # The id of a heading is usually made from its text.
-    for attribute in ("class", "role") if tag in HEADINGS else ("class", "id", "role", "itemprop"):
+    for attribute in ("class", "id", "role", "itemprop"):
         for name in attributes.get(attribute, "").split():
             parts = [part.lower() for part in _NAME_PART.findall(name)]
-            if parts and parts[0] not in _STATE_WORDS:
+            made_from_title = attribute == "id" and (tag in HEADINGS or (tag == "section" and len(parts) > 2))
+            if parts and parts[0] not in _STATE_WORDS and not made_from_title:
                 words.update(parts)
     marks = words & _FURNITURE_WORDS | {tag} & _FURNITURE
     if marks and tag != "main":

@@ -6,7 +6,6 @@ short line or a link amid paragraphs stays, while a lone sentence among menus go
 """
 
 import math
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from enum import Enum
@@ -37,6 +36,9 @@ _LINK_ODDS = -3.0
 _ADJACENCY_COST = 1.5
 _SIBLING_COST = 1.0
 _CAPACITY_UNITS = 1000
+_INHERITED_PROSE = 0.8
+# Elements that structure a text rather than lay out a page.
+_TEXT_STRUCTURE = frozenset("blockquote dd details dl figure li ol section ul".split())
 _SENTENCE_ENDS = ".!?…。！？\"”»"
 
 
@@ -61,7 +63,7 @@ class BlockClassifier:
         page = Page(html)
         regions = _regions(page)
         preferences = []
-        for block, region, traits in zip(page.blocks, regions, _traits(page.blocks, regions)):
+        for block, region, traits in zip(page.blocks, regions, _traits(page, regions)):
             odds = max(-_MAX_TRAIT_ODDS, min(math.sumprod(self.weights, traits), _MAX_TRAIT_ODDS))
             preferences.append(int((odds + region.value + _LINK_ODDS * block.link_share) * _CAPACITY_UNITS))
         labels = source_side(preferences, _smoothness_edges(page.blocks, regions))
@@ -82,7 +84,7 @@ def train_block_classifier(
             regions = _regions(page)
             if Region.ARTICLE in regions:
                 stride = math.ceil(len(regions) * max_pages / max_blocks)
-                traits += list(_traits(page.blocks, regions))[::stride]
+                traits += list(_traits(page, regions))[::stride]
                 labels += [region is Region.ARTICLE for region in regions[::stride]]
         yield traits, labels
 
@@ -165,14 +167,27 @@ def _regions(page: Page) -> list[Region]:
     return regions
 
 
-def _traits(page_blocks: list[Block], regions: list[Region]) -> Iterator[tuple[float, ...]]:
-    """``nearby_prose`` is the unlinked text of a block and its siblings, against the most that any siblings have."""
-    prose: Counter[Element | None] = Counter()
-    for block, region in zip(page_blocks, regions):
+def _nearby_prose(page: Page, regions: list[Region]) -> list[float]:
+    """For each block, the unlinked text of the box that it is laid out in, as a share of the fullest box's.
+
+    A box within another, such as a listing amid paragraphs, inherits most of the outer one's amount.
+    """
+    box_of: dict[Element | None, Element | None] = {None: None}
+    for element in page.elements:
+        box_of[element] = box_of[element.parent] if element.tag in _TEXT_STRUCTURE else element
+    boxes = [box_of[block.element.parent] for block in page.blocks]
+    prose = dict.fromkeys(box_of.values(), 0.0)
+    for block, region, box in zip(page.blocks, regions, boxes):
         if region is not Region.FURNITURE:
-            prose[block.element.parent] += len(block.text) * (1 - block.link_share)
-    most = max(prose.values(), default=0) or 1
-    for block in page_blocks:
+            prose[box] += len(block.text) * (1 - block.link_share)
+    for box in filter(None, prose):
+        prose[box] = max(prose[box], _INHERITED_PROSE * prose[box_of[box.parent]])
+    most = max(prose.values()) or 1
+    return [prose[box] / most for box in boxes]
+
+
+def _traits(page: Page, regions: list[Region]) -> Iterator[tuple[float, ...]]:
+    for block, nearby_prose in zip(page.blocks, _nearby_prose(page, regions)):
         tag = block.element.tag
         yield (
             1.0,
@@ -182,7 +197,7 @@ def _traits(page_blocks: list[Block], regions: list[Region]) -> Iterator[tuple[f
             float(tag in ("p", "pre", "blockquote")),
             float(tag in HEADINGS),
             float(tag == "h1"),
-            prose[block.element.parent] / most,
+            nearby_prose * (1 - block.link_share),
         )
 
 

@@ -77,6 +77,12 @@ def test_only_the_article_remains(classifier, layout):
     assert classifier.main_text(f"<html><body>{LAYOUTS[layout]}") == TEXT
 
 
+def test_short_sections_of_an_unmarked_article_stay_whatever_their_ids(classifier):
+    short = "<section id=the-ferry-menu><h2>Menu</h2><ul><li><p>Tea</ul><div><pre>1.50</pre></div></section>"
+    page = f"<div>{LINKS}</div><div><section>{STORY * 5}</section>{short}</div><div>Contact us</div>"
+    assert classifier.main_text(page) == " ".join([*[TEXT] * 5, "Menu Tea 1.50"])
+
+
 def test_a_link_stays_between_paragraphs_and_goes_between_links(classifier):
     link = "<p><a href=/t>Timetable</a></p>"
     page = f"<article><p>{ONE}</p>{link}<p>{TWO}</p><div>{LINKS}{link}{LINKS}</div></article>"
