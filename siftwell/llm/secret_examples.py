@@ -46,6 +46,7 @@ _PASSWORD_SETTINGS = (
     "the password is {}",
     "postgres://admin:{}@db.example.com/app",
 )
+_TECHNICAL_WORDS = ("2", "64", "base64", "int32", "ipv6", "iso8601", "sha256", "utf8", "v1", "x86")
 _PROSE = (
     "The service reads its settings when it starts, and a token or password is never written to the log. "
     "Keep the key secret. Users who forget their password can reset it; authorization is needed to pass the gate. "
@@ -70,27 +71,40 @@ def _credential(draw: random.Random, words: Sequence[str]) -> tuple[str, str, st
     return before, secret, after
 
 
+def _name(draw: random.Random, words: Sequence[str]) -> str:
+    """An identifier in one of the styles of source code."""
+    parts = [*draw.choices(words, k=draw.randint(1, 4)), *draw.choice([[], [], [draw.choice(_TECHNICAL_WORDS)]])]
+    snake, camel = "_".join(parts), "".join(map(str.title, parts))
+    return draw.choice([snake, snake.upper(), f"__{snake}__", camel, camel.upper(), parts[0] + camel, "-".join(parts)])
+
+
 def _decoy(draw: random.Random, words: Sequence[str]) -> str:
-    """Something technical or numeric that is no secret."""
-    one, two, three = draw.choices(words, k=3)
-    digits = _random_text(draw, string.digits, 19)
+    """Something technical or numeric that is no secret, also where a key could stand."""
+    one, two, three = (_name(draw, words) for _ in range(3))
+    digits, rule = _random_text(draw, string.digits, 19), draw.choice("-=_*#.+/") * draw.randint(2, 12)
     return draw.choice(
         [
             str(uuid.UUID(int=draw.getrandbits(128))),
             digits[: draw.randint(1, 19)],
+            f"{digits[0]}.{digits[1 : draw.randint(2, 17)]}{draw.choice(['', 'E+10', 'e-7'])}",
             ".".join(str(draw.randrange(256)) for _ in range(draw.randint(2, 4))),
             f"+{digits[0]} ({digits[1:4]}) {digits[4:7]}-{digits[7:11]}",
             f"20{digits[:2]}-0{digits[2]}-1{digits[3]}T1{digits[4]}:2{digits[5]}:3{digits[6]}Z",
-            f"{one}.{digits[:2]}@{two}{digits[2]}.example.com",
-            f"https://www.{one}.org/{two}/{three}?page={digits[:3]}",
-            f"/usr/lib/{one}/{two}_{three}.so.{digits[0]}",
-            f"{one}{two.title()}{three.title()}({two}, '{one}')",
-            f"export {one}_{two}={draw.choice([three, digits[:4], 'true'])}".upper(),
+            f"0x{draw.getrandbits(draw.choice([8, 16, 32])):X}",
+            f"{draw.choice(words)}.{digits[:2]}@{draw.choice(words)}{digits[2]}.example.com",
+            f"https://www.example.org/{one}/{two}/{three}?page={digits[:3]}",
+            f"/usr/lib/{one}/{two}.so.{digits[0]}",
+            f"{one}.{two}.{three}",
+            f"{one}({two}, '{three}')",
+            f"{one}('{draw.choice([two, digits[:3]])}')",
+            f"export {one.upper()}={draw.choice([two, digits[:4], 'true'])}",
             f'"{one}": "{two}",',
             f"{one} = {digits[:3]}",
             f"password = ${{{one.upper()}}}",
-            (one + two + three).upper(),
-            draw.choice(["sha256", "utf-8", "x86_64", "int32", "H2O", "3rd", "#1e90ff", "ISO8601", "base64", "IPv6"]),
+            draw.choice(_KEY_SETTINGS).format(one),
+            draw.choice([rule, f"+{rule}+{rule}+", f"{one}\n{rule}\n"]),
+            _random_text(draw, string.punctuation + "dswAZ09", draw.randint(3, 16)),
+            "".join(chr(draw.randrange(0x4E00, 0x9FFF)) for _ in range(draw.randint(2, 20))),
         ]
     )
 
@@ -104,9 +118,9 @@ def planted(excerpt: str, known: list[tuple[int, int]], draw: random.Random) ->
     words = [word.lower() for word in filler if word.isalpha()] or ["name"]
     as_settings = draw.random() < 0.25
     text, spans = ("", []) if as_settings else (excerpt, list(known))
-    for _ in range(draw.randint(3, 6) if as_settings else draw.randint(1, 2)):
+    for _ in range(draw.randint(3, 6) if as_settings else draw.randint(1, 3)):
         text += "\n" if as_settings else " "
-        if draw.random() < 0.45:
+        if draw.random() < 0.35:
             before, secret, after = _credential(draw, words)
             spans.append((len(text + before), len(text + before + secret)))
             text += before + secret + after

@@ -28,6 +28,7 @@ TAGGED = "crf"
 _KINDS = [*PATTERNS, TAGGED]
 # One fast pass for this spares most texts the three patterns.
 _ANY_PATTERN = r"(?i:passw|secret|token|api_?key)|AKIA|[0-9a-f]{24}"
+_MIN_TAGGED_CHARACTERS = 6
 _EXCERPT_CHARACTERS = 240
 
 
@@ -68,9 +69,9 @@ def train_secret_tagger(documents: DataFrame, text_column: str = "text", example
 def scan_secrets(documents: DataFrame, tagger: ChainModel, text_column: str = "text") -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start`` and exclusive ``end``, in code points, of each one in the whole text.
 
-    Matches of the patterns are always reported, also where they overlap. The tagger adds, as ``crf``, the spans that
-    lie within none of them. They are ordered by start, then kind. A null or empty text has none. Every row is kept,
-    repeated ones too, and a column of the same name is replaced.
+    Matches of the patterns are always reported, also where they overlap. The tagger adds, as ``crf``, its spans of six
+    or more letters and digits that lie within none of them. All are ordered by start, then kind. A null or empty text
+    has none. Every row is kept, repeated ones too, and a column of the same name is replaced.
     """
     shared = documents.sparkSession.sparkContext.broadcast(tagger)
     schema = "secrets array<struct<kind: string, start: int, end: int>>"
@@ -102,7 +103,8 @@ def find_secrets(block: list[bytes], tagger: ChainModel) -> list[list[Span]]:
     for number in np.flatnonzero(pc.match_substring_regex(pa.array(texts, pa.large_string()), _ANY_PATTERN)):
         found[number] = [Span(kind, *match.span()) for kind, match in _pattern_matches(texts[number])]
     for number, span in _tagged([text.encode() for text in texts], tagger):
-        found[number].append(span)
+        if sum(map(str.isalnum, texts[number][span.start : span.end])) >= _MIN_TAGGED_CHARACTERS:
+            found[number].append(span)
     return [list(_in_order(spans)) for spans in found]
 
 

@@ -1,6 +1,7 @@
 """The tagger against enumeration, and scanning. Every credential here is made up for the tests and opens nothing."""
 
 import hashlib
+import inspect
 import random
 import re
 from itertools import pairwise, product
@@ -93,6 +94,11 @@ def test_the_tagger_finds_what_no_pattern_does(tagger, before, secret, after):
     assert found == [[], [(TAGGED, len(before), len(before + secret))], []]
 
 
+def test_ordinary_source_code_raises_hardly_any_alarm(tagger):
+    sources = [inspect.getsource(module).encode() for module in (hashlib, inspect, random, re)]
+    assert sum(map(len, find_secrets(sources, tagger))) <= 2
+
+
 def test_held_out_examples_are_tagged(tagger, corpus):
     draw = random.Random(99)
     clean = [text[:200] for text in corpus.text[corpus.index % 2 == 1] if not pattern_spans(text)]
