@@ -102,8 +102,7 @@ def train_class_model(
     local = map_batches(texts, _count_words, "word long, family int, occurrences long")
     vocabulary = settle(local.groupBy("word").agg(*named(family="min(family)", occurrences="sum(occurrences)")))
 
-    frequent = vocabulary.where(f"occurrences >= {_MIN_CLUSTERED_COUNT}").orderBy(F.desc("occurrences"), "word")
-    frequent = frequent.limit(clustered_words).toArrow()
+    frequent = _most_frequent(vocabulary, clustered_words)
     units = Units(pd.Index(frequent["word"].to_numpy()))
     unit_counts = np.concatenate([[ends], np.zeros(_FAMILIES, np.int64), frequent["occurrences"].to_numpy()])
     families = vocabulary.groupBy("family").agg(*named(occurrences="sum(occurrences)", words="count(*)")).toArrow()
@@ -158,6 +157,17 @@ def score_texts(
     )
 
 
+def _most_frequent(vocabulary: DataFrame, most: int) -> pa.Table:
+    """A histogram of the counts first finds a floor, so that the top of every partition need not meet in one task."""
+    common = vocabulary.where(f"occurrences >= {_MIN_CLUSTERED_COUNT}")
+    bands = common.groupBy(F.floor(4 * F.log2("occurrences"))).agg(*named(least="min(occurrences)", words="count(*)"))
+    floor, words = _MIN_CLUSTERED_COUNT, 0
+    for band in sorted(bands.collect(), reverse=True):
+        if words < most:
+            floor, words = band.least, words + band.words
+    return common.where(f"occurrences >= {floor}").orderBy(F.desc("occurrences"), "word").limit(most).toArrow()
+
+
 def _families(words: Words, chosen: np.ndarray) -> np.ndarray:
     ends = words.ends[chosen]
     endings = slice_hashes(words.data, np.maximum(words.starts[chosen], ends - _ENDING_BYTES), ends)
