@@ -132,7 +132,7 @@ def score_texts(
 
     ``score`` is the log10 probability of the whole text, and ``unigram_score`` the same under add-one word counts
     alone. A null or empty text is just its end token. Each row gets a result, repeated ones and those without an id
-    too, and also if the model was trained on nothing. All further columns are ignored.
+    too, and also if the model was trained on nothing. All further columns are ignored. An empty table gives no rows.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model.tables)
     texts = spread(documents.select(F.col(quote(id_column)).alias("id"), text_of(text_column).alias("text")))

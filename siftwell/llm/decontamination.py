@@ -45,9 +45,10 @@ def find_contamination(
     passage is ``window`` consecutive words of an item, or all words of a shorter item. None is ever missed.
 
     The result has the id, ``text_md5``, ``n_words``, ``spans`` (the merged passages as word positions from 0, end
-    exclusive), ``n_hit`` (the words in them) and the sorted ``item_ids`` of the items found. A null or empty text
-    has no words and matches nothing. Each row gets a result, repeated ones and those without an id too. A repeated
-    item counts once; one without an id gives spans but is not listed. All further columns are ignored.
+    exclusive), ``n_hit`` (the words in them) and the sorted ``item_ids`` of the items found. A null or empty text has
+    no words and matches nothing. Each row gets a result, repeated ones and those without an id too. A repeated item
+    counts once; one without an id gives spans but is not listed. All further columns are ignored. An empty table gives
+    no rows, and an empty benchmark no hits.
     """
     if window < 1:
         raise ValueError("a window must have at least one word")

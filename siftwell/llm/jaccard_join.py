@@ -68,7 +68,8 @@ class JaccardJoin:
         """Per row its id, ``n_shingles``, and ``component_id``: the least id that any chain of links reaches.
 
         Repeated rows each get a result. Rows link by their texts alone, so two that share an id may lie in different
-        components. A null id is never a ``component_id`` unless the component has no other.
+        components. A null id is never a ``component_id`` unless the component has no other. An empty table gives no
+        rows.
         """
         members = self._members(documents)
         moved = self._least_ids(documents, members).select("node", "least_id")

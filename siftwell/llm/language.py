@@ -97,9 +97,9 @@ def train_language_model(
 def identify_language(documents: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
     """Add ``lang_pred``, the likeliest language of the whole text, and ``lang_score``, its posterior probability.
 
-    A text that is null or has no letter is ``und`` with the score 0, and so is every text if the model was trained
-    on nothing. Of equally likely languages the first by name wins. Every row is kept, repeated ones too, and columns
-    of the same names are replaced.
+    A text that is null or has no letter is ``und`` with the score 0, and so is every text if the model was trained on
+    nothing. Of equally likely languages the first by name wins. Every row is kept, repeated ones too, and columns of
+    the same names are replaced. An empty table gives no rows.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
     return with_text_columns(

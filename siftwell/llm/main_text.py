@@ -110,7 +110,8 @@ def extract_main_text(
 
     The whole page is read. Character references are decoded, white space becomes one space, and the blocks are joined
     by a space in page order. A page that is null, empty or all boilerplate gives an empty text, and a block on which
-    the cut is indifferent goes. Every row is kept, repeated ones too, and a column of the same name is replaced.
+    the cut is indifferent goes. Every row is kept, repeated ones too, and a column of the same name is replaced. An
+    empty table gives no rows.
     """
 
     def extract(group: list[bytes]) -> Columns:

@@ -73,8 +73,8 @@ def plan_batches(
     batch ``batch_id``. A batch holds at most ``batch_tokens`` padded tokens, and only a bucket's last one is not
     full. Sequences are shuffled within their bucket by a hash, alike in any partitioning.
 
-    A document with a null length or no tokens gets one row with 0 tokens and no bucket or batch. Repeated rows and
-    rows without an id are packed like any other, and all further columns are ignored.
+    A document with a null length or no tokens gets one row with 0 tokens and no bucket or batch. Repeated rows and rows
+    without an id are packed like any other, and all further columns are ignored. An empty table gives no rows.
     """
     if buckets < 1 or not 0 < max_length <= batch_tokens:
         raise ValueError("there must be a bucket, and a batch must hold a sequence of the greatest length")

@@ -71,7 +71,8 @@ def scan_secrets(documents: DataFrame, tagger: ChainModel, text_column: str = "t
 
     Matches of the patterns are always reported, also where they overlap. The tagger adds, as ``crf``, its spans of six
     or more letters and digits that lie within none of them. All are ordered by start, then kind. A null or empty text
-    has none. Every row is kept, repeated ones too, and a column of the same name is replaced.
+    has none. Every row is kept, repeated ones too, and a column of the same name is replaced. An empty table gives no
+    rows.
     """
     shared = documents.sparkSession.sparkContext.broadcast(tagger)
     schema = "secrets array<struct<kind: string, start: int, end: int>>"

@@ -25,9 +25,9 @@ _STATE_MASK = (1 << _STATE_BITS) - 1
 def count_tokens(documents: DataFrame, model_path: str, text_column: str = "text") -> DataFrame:
     """Add ``n_tokens``: the length of the whole text's encoding under a SentencePiece BPE model.
 
-    No begin or end token is counted, and the spelling of a special token is ordinary text. A null or empty text has
-    0 tokens. Every row is kept, repeated ones too, and a column of the same name is replaced. The model file is read
-    only where the job is started.
+    No begin or end token is counted, and the spelling of a special token is ordinary text. A null or empty text has 0
+    tokens. Every row is kept, repeated ones too, and a column of the same name is replaced. The model file is read only
+    where the job is started. An empty table gives no rows.
     """
     counter = documents.sparkSession.sparkContext.broadcast(TokenCounter(read_vocabulary(model_path)))
 

@@ -38,9 +38,9 @@ _STEPS_PER_WEIGHT = 30
 def score_toxicity(documents: DataFrame, lexicon: Lexicon = STARTER_LEXICON, text_column: str = "text") -> DataFrame:
     """Add ``toxicity``, from 0 to 1, and the distinct ``toxic_terms`` that the whole text holds.
 
-    The weights of all occurrences are summed, divided by 1 + words / 100, and put through the logistic function. A
-    text without terms scores 0.018, and so does one that is null or empty. Every row is kept, repeated ones too, and
-    columns of the same names are replaced.
+    The weights of all occurrences are summed, divided by 1 + words / 100, and put through the logistic function. A text
+    without terms scores 0.018, and so does one that is null or empty. Every row is kept, repeated ones too, and columns
+    of the same names are replaced. An empty table gives no rows.
     """
     shared = documents.sparkSession.sparkContext.broadcast(lexicon)
 
