@@ -6,11 +6,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from siftwell.functions.sql import literal, named, quote
+from siftwell.functions.sql import literal, named, names, quote
 from siftwell.model import Suite, Table
 from siftwell.operators.curation import text_columns
 from siftwell.operators.frames import row_counts, union_all
-from siftwell.operators.joins import lookup
+from siftwell.operators.joins import fits_broadcast, lookup
 from siftwell.operators.ordered import with_running_sums
 from siftwell.session import in_parallel, materialize, scratch_scope, utc_now
 from siftwell.sources.csv_files import AFTER_UNCLOSED_QUOTE, Delivery, csv_writer, read_delivery
@@ -64,7 +64,8 @@ def land(
     ``landed_files``, and whatever is rejected goes to ``rejected_records`` with the reason.
     """
     store = warehouse.replace if append_as is None else partial(warehouse.append, label=append_as)
-    files = materialize(_in_export_order(delivery.files, 0 if append_as is None else _last_seq(warehouse)))
+    used_seq = 0 if append_as is None else _last_seq(warehouse)
+    files = materialize(_in_export_order(delivery.files, used_seq))
     origins = files.selectExpr("source_file", "file_id", "last_seq - record_count AS seq_before")
 
     def store_rows(table: Table) -> None:
@@ -72,19 +73,31 @@ def land(
 
     def store_verdicts() -> None:
         rejected = store(REJECTED_RECORDS, delivery.records.where("reason IS NOT NULL").drop("fields"))
-        store(LANDED_FILES, _with_verdicts(files, rejected))
+        notes = {} if append_as is None else {"last_seq": _greatest_seq(files) or used_seq}
+        store(LANDED_FILES, _with_verdicts(files, rejected), notes=notes)
 
     in_parallel(warehouse.spark, [store_verdicts, *(partial(store_rows, table) for table in suite.tables)])
 
 
 def _last_seq(warehouse: Warehouse) -> int:
-    return warehouse.read(LANDED_FILES, LANDED_FILES_SCHEMA).selectExpr("coalesce(max(last_seq), 0)").first()[0]
+    """Appends note the last number, so only the first one has to search for it."""
+    noted = warehouse.notes(LANDED_FILES).get("last_seq")
+    return _greatest_seq(warehouse.read(LANDED_FILES, LANDED_FILES_SCHEMA)) if noted is None else noted
+
+
+def _greatest_seq(files: DataFrame) -> int:
+    return files.selectExpr("coalesce(max(last_seq), 0)").first()[0]
 
 
 def _in_export_order(files: DataFrame, used_seq: int) -> DataFrame:
-    """A file's records get the ``_seq`` numbers that end with its ``last_seq``."""
+    """A file's records get the ``_seq`` numbers that end with its ``last_seq``. A long list is cut into ranges."""
     placed = files.selectExpr("*", f"{DELIVERY_STAMP} AS stamp", f"{FILE_ID} AS file_id")
-    numbered = with_running_sums(placed, ["table_name"], ["stamp", "file_id", "source_file"], ["record_count"])
+    order = ["stamp", "file_id", "source_file"]
+    if fits_broadcast(files):
+        so_far = f"OVER (PARTITION BY table_name ORDER BY {names(order)})"
+        numbered = placed.coalesce(1).selectExpr("*", f"sum(record_count) {so_far} AS running_record_count")
+    else:
+        numbered = with_running_sums(placed, ["table_name"], order, ["record_count"])
     return numbered.selectExpr(*files.columns, "file_id", f"{used_seq} + running_record_count AS last_seq")
 
 

@@ -37,13 +37,17 @@ class Run:
 
     @scratch_scope()
     def record(self, suite: Suite, tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -> "Run":
-        """Take all steps in order. Failed checks set the status and stop nothing."""
+        """Take all steps. Failed checks set the status and stop nothing."""
         self.open()
         by_day = materialize(daily_tally(suite, tables, rules))
-        results = self.record_results(tables, rules, {suite.volume.table: by_day})
         daily = daily_points(suite, by_day)
-        steps = [partial(self.record_metrics, results, daily), partial(self.record_anomalies, daily)]
-        in_parallel(self.warehouse.spark, steps)
+
+        def record_checks() -> DataFrame:
+            stored = self.record_results(tables, rules, {suite.volume.table: by_day})
+            self.record_metrics(stored, daily)
+            return stored
+
+        results, _ = in_parallel(self.warehouse.spark, [record_checks, partial(self.record_anomalies, daily)])
         self.close(results)
         return self
 

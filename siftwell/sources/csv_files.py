@@ -7,6 +7,7 @@ empty lines are skipped, an empty field is null, and nothing is trimmed.
 
 import re
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql.streaming import DataStreamReader
@@ -17,8 +18,8 @@ from siftwell.functions.text import ascii_lower
 from siftwell.model import Suite
 from siftwell.operators.frames import union_all
 from siftwell.operators.joins import lookup
-from siftwell.session import materialize
-from siftwell.sources.csv_splits import records_of
+from siftwell.session import in_parallel, materialize
+from siftwell.sources.csv_splits import WHOLE_TEXT, records_of
 from siftwell.sources.folders import literal_path
 
 # The reason given for each further line of a record whose quote never closes.
@@ -74,15 +75,16 @@ def read_delivery(spark: SparkSession, folder: str, suite: Suite) -> Delivery:
 
 def parse_delivery(lines: DataFrame, listed: DataFrame, suite: Suite) -> Delivery:
     """The delivery made of the lines of ``read_lines`` and of the listed files, among which may be empty ones."""
-    records, summaries = records_of(lines, suite.delimiter)
+    found = records_of(lines, suite.delimiter)
     # Spark spells a local URL with one slash in some places and with three in others.
     source_file = "url_decode(replace(regexp_replace(file_url, '^([a-z]+):///', '$1:/'), '+', '%2B')) AS source_file"
     files = (
-        union_all([summaries.selectExpr("*", source_file), listed.selectExpr(source_file)])
+        union_all([found.file_pieces.selectExpr("*", source_file), listed.selectExpr(source_file)])
         .groupBy("source_file")
-        .agg(*named(file_url="max(file_url)", header="max(header)", record_count="greatest(sum(records) - 1, 0)"))
+        .agg(*named(file_url="max(file_url)", header=WHOLE_TEXT, record_count="greatest(sum(records) - 1, 0)"))
     )
-    files = materialize(_bind_headers(files, suite))
+    shuffled = _bind_headers(files, suite), found.of_several_lines
+    files, joined = in_parallel(lines.sparkSession, [partial(materialize, rows) for rows in shuffled])
 
     widest = max(len(table.fields) for table in suite.tables)
     values = ", ".join(f"nullif(get(cells, get(positions, {place})), '')" for place in range(widest))
@@ -92,7 +94,7 @@ def parse_delivery(lines: DataFrame, listed: DataFrame, suite: Suite) -> Deliver
         WHEN {leaves_quote_open("record", suite.delimiter)} THEN 'unclosed quote'
         WHEN size(cells) != width THEN size(cells) || ' fields instead of ' || width END"""
     judged = (
-        lookup(records, files, ["file_url"])
+        lookup(union_all([found.of_one_line, joined]), files, ["file_url"])
         .selectExpr("*", f"{split_fields('record', suite.delimiter)} AS cells")
         .selectExpr("*", f"{computed_once(reason)} AS reason")
         .selectExpr(

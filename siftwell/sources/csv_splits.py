@@ -6,6 +6,7 @@ those summaries, the headers and the lines of records that span several are ever
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,14 +23,24 @@ _SPLITS_OF_FILE = "PARTITION BY file_url ORDER BY split_start"
 _EARLIER = f"OVER ({_SPLITS_OF_FILE} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
 _ALL = f"OVER ({_SPLITS_OF_FILE} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
 
+# The aggregate that joins the lines of one record.
+WHOLE_TEXT = r"nullif(array_join(sort_array(collect_list((place, record))).record, '\n'), '')"
 
-def records_of(lines: DataFrame, delimiter: str) -> tuple[DataFrame, DataFrame]:
-    """From ``file_url``, ``file_size``, ``split_start`` and ``line``, in the order of a text scan: records and files.
 
-    Records have ``file_url``, ``record_no`` and ``record``; the header is number 0. The lines after a quote that never
-    closes are not joined: each is a row under that record's number, marked ``is_tail``. The second result has, on
-    separate rows, each file's ``header`` and each split's ``records`` including the header.
+class Records(NamedTuple):
+    """Records of one line and of several, each with ``file_url``, ``record_no`` and ``record``; a header is number 0.
+
+    The lines after a quote that never closes are not joined: each is a row under that record's number, marked
+    ``is_tail``. ``file_pieces`` has the lines of every header and, on other rows, the ``records`` of every split.
     """
+
+    of_one_line: DataFrame
+    of_several_lines: DataFrame
+    file_pieces: DataFrame
+
+
+def records_of(lines: DataFrame, delimiter: str) -> Records:
+    """The records in rows of ``file_url``, ``file_size``, ``split_start`` and ``line``, in the order of a text scan."""
     lines = materialize(_counted_both_ways(lines, delimiter))
     splits = materialize(_settled_splits(lines))
     # A line's progress is four times the records begun, plus 2 if it begins within a quote and 1 if it ends in one.
@@ -49,13 +60,11 @@ def records_of(lines: DataFrame, delimiter: str) -> tuple[DataFrame, DataFrame]:
         .selectExpr("*", "record_no <=> unclosed_record AS is_unclosed")
         .selectExpr("*", "is_unclosed AND quoting > 1 AS is_tail")
     )
-    to_join = "(record_no = 0 AND NOT is_tail) OR (quoting > 0 AND NOT is_unclosed)"
-    whole_text = r"array_join(sort_array(collect_list((place, record))).record, '\n')"
-    joined = numbered.where(to_join).groupBy("file_url", "record_no").agg(*named(record=whole_text, is_tail="false"))
-    joined = materialize(joined)
-    headers = joined.where("record_no = 0").selectExpr("file_url", "record AS header")
-    records = union_all([numbered.where(f"NOT ({to_join})").select(*joined.columns), joined])
-    return records, union_all([headers, splits.select("file_url", "records")])
+    to_join = "quoting > 0 AND NOT is_unclosed"
+    joined = numbered.where(to_join).groupBy("file_url", "record_no").agg(*named(record=WHOLE_TEXT, is_tail="false"))
+    header_lines = numbered.where("record_no = 0 AND NOT is_tail").select("file_url", "place", "record")
+    single = numbered.where(f"NOT ({to_join})").select(*joined.columns)
+    return Records(single, joined, union_all([header_lines, splits.select("file_url", "records")]))
 
 
 def _counted_both_ways(lines: DataFrame, delimiter: str) -> DataFrame:

@@ -76,7 +76,9 @@ class Warehouse:
 
     def notes(self, name: str) -> dict:
         """What writers have stored along with the table's rows since it was last replaced."""
-        return self._newest(name)[1].notes
+        _, version = self._newest(name)
+        inherits = self._source and name not in self._without and not version.stands_alone
+        return (self._source.notes(name) if inherits else {}) | version.notes
 
     def read(
         self, name: str, schema: str | StructType | None = None, labels: Collection[str] | None = None

@@ -99,6 +99,14 @@ def test_landing_keeps_export_order_and_can_be_repeated(spark, warehouse, awkwar
         assert len({row[0] for row in landed}) == len(landed)
 
 
+def test_a_file_list_too_long_for_one_task_is_numbered_in_the_same_order(warehouse, tmp_path, no_broadcast):
+    for number in range(10, 30):
+        (tmp_path / f"products_{number}.csv").write_text(HEADER + f"{number}a,a,home,1\n{number}b,a,home,1")
+    ingest(warehouse, SHOP, str(tmp_path))
+    keys = [f"{number}{letter}" for number in range(10, 30) for letter in "ab"]
+    assert_rows(warehouse.read("raw_products").select("_seq", "product_id"), list(enumerate(keys, start=1)))
+
+
 def test_rejected_files_and_records_are_kept_with_their_reason(warehouse, tmp_path):
     folder = tmp_path / "landing" / "products"
     folder.mkdir(parents=True)
