@@ -201,7 +201,7 @@ class JaccardJoin:
     def _candidates(self, documents: DataFrame, members: DataFrame) -> DataFrame:
         """The nodes that may have a partner, with their sets and the signatures that they offer.
 
-        The texts are shuffled once, into blocks. Each block sends its signature counts to as many counting buckets
+        The texts are shuffled once, into blocks of one task each. A block sends its signature counts to as many buckets
         and gets back the totals of those that occur more than once, so no signature makes a hot key.
         """
         parts = self._parts(members, "n_shingles", self.block_shingles)
@@ -209,13 +209,15 @@ class JaccardJoin:
         distinct = map_batches(texts, partial(self._one_text_per_node, parts), "block int, node binary, text binary")
         # Within a block a node's texts are adjacent, so its copies from other batches are passed over as they stream.
         is_first = "row_number() OVER (PARTITION BY block, node ORDER BY node) = 1 AS is_first"
-        dealt = distinct.repartition("block").selectExpr("*", is_first).where("is_first").select("block", "text")
+        dealt = distinct.repartitionById(parts, "block").selectExpr("block", "text", is_first)
+        dealt = dealt.where("is_first").drop("is_first")
 
         counts = "block int, bucket int, signatures binary, counts binary"
         local = map_groups(dealt, ["block"], partial(self._count_signatures, parts), counts)
-        totals = map_groups(local, ["bucket"], _repeated_signatures, counts)
+        totals = map_groups(local.repartitionById(parts, "bucket"), ["bucket"], _repeated_signatures, counts)
+        answers = totals.repartitionById(parts, "block")
         schema = "node binary, weight long, shingles binary, signatures array<long>"
-        return map_group_pairs(dealt, totals, ["block"], partial(self._make_offers, parts), schema)
+        return map_group_pairs(dealt, answers, ["block"], partial(self._make_offers, parts), schema)
 
     @staticmethod
     def _parts(rows: DataFrame, size_column: str, part_size: int) -> int:
