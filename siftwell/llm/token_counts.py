@@ -13,8 +13,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from siftwell.llm.arrays import ranges
+from siftwell.llm.byte_level import read_byte_vocabulary
 from siftwell.llm.tasks import Columns, spread, with_text_columns
-from siftwell.llm.text import code_points
 from siftwell.llm.transducer import END, START, Transducer, Vocabulary, read_vocabulary
 
 _WINDOW_SYMBOLS = 1 << 21
@@ -23,13 +23,16 @@ _STATE_MASK = (1 << _STATE_BITS) - 1
 
 
 def count_tokens(documents: DataFrame, model_path: str, text_column: str = "text") -> DataFrame:
-    """Add ``n_tokens``: the length of the whole text's encoding under a SentencePiece BPE model.
+    """Add ``n_tokens``: the length of the whole text's encoding under a BPE tokenizer.
 
-    No begin or end token is counted, and the spelling of a special token is ordinary text. A null or empty text has 0
-    tokens. Every row is kept, repeated ones too, and a column of the same name is replaced. The model file is read only
-    where the job is started. An empty table gives no rows.
+    The tokenizer is a SentencePiece model, or a byte-level one in a ``.json`` file. No begin or end token is counted.
+    As in their libraries, the spelling of a special token is ordinary text to the first and one token to the second.
+
+    A null or empty text has 0 tokens. Every row is kept, repeated ones too, and a column of the same name is replaced.
+    The model file is read only where the job is started. An empty table gives no rows.
     """
-    counter = documents.sparkSession.sparkContext.broadcast(TokenCounter(read_vocabulary(model_path)))
+    read = read_byte_vocabulary if model_path.endswith(".json") else read_vocabulary
+    counter = documents.sparkSession.sparkContext.broadcast(TokenCounter(read(model_path)))
 
     def count(texts: list[bytes]) -> Columns:
         return [counter.value.count(texts)]
@@ -63,13 +66,7 @@ class TokenCounter:
         return Transducer(self.vocabulary)
 
     def count(self, texts: list[bytes]) -> np.ndarray:
-        points, offsets = code_points(texts)
-        symbols = self.transducer.symbol_of[points]
-        # The space before a text is its start mark, which an empty text does not get. The one after it is its end.
-        ends = offsets[1:] - 1
-        symbols[ends] = END
-        symbols[offsets[:-1][np.diff(offsets) == 2]] = END
-
+        symbols, ends = self.vocabulary.symbols(texts, self.transducer.symbol_of)
         state, so_far, running = START, 0, []
         for first in range(0, len(symbols), _WINDOW_SYMBOLS):
             window = symbols[first : first + _WINDOW_SYMBOLS]

@@ -1,4 +1,4 @@
-"""A SentencePiece BPE vocabulary compiled into a deterministic transducer that counts tokens.
+"""A BPE vocabulary compiled into a deterministic transducer that counts tokens.
 
 A sequence of pieces is the BPE encoding of its text exactly if no merge would have joined two neighbours across
 their border. So encodings are the paths of a finite automaton (Berglund, Martens and van der Merwe, 2024), and the
@@ -17,13 +17,14 @@ from itertools import pairwise
 import numpy as np
 from sentencepiece import SentencePieceProcessor
 
-from siftwell.llm.text import CODE_POINTS, SPACE
+from siftwell.llm.text import CODE_POINTS, SPACE, code_points
 
 WORD_MARK = "▁"
 
 # Symbols 0 to 4 merge with nothing and stand for that many tokens: the end of a text, a character that is a piece
 # of its own, and characters that fall back to their UTF-8 bytes. The others are the characters that can merge.
 END = 0
+ONE_TOKEN = 1
 _SOLITARY = 5
 START = 1
 
@@ -53,18 +54,29 @@ def _merged(text: str, ranks: Mapping[str, float], fewest: int = 1) -> list[str]
 class Vocabulary:
     """The pieces of a BPE model, by rank, with the merge that makes each."""
 
+    space = WORD_MARK
+
     def __init__(self, ranks: Mapping[str, float]):
         self.characters = "".join(piece for piece in ranks if len(piece) == 1)
         self.ranks = {piece: rank for piece, rank in ranks.items() if len(piece) > 1}
         splits = {piece: _merged(piece, self.ranks, fewest=2) for piece in self.ranks}
         self.halves = {piece: tuple(parts) for piece, parts in splits.items() if len(parts) == 2}
-        self.alphabet = "".join(sorted({WORD_MARK, *"".join(self.halves)}))
+        self.alphabet = "".join(sorted({self.space, *"".join(self.halves)}))
         if not set(self.alphabet) <= set(self.characters):
             raise ValueError("every character within a piece must be a piece itself")
         for piece, halves in self.halves.items():
             if any(self.ranks.get(half, -math.inf) > self.ranks[piece] for half in halves):
                 raise ValueError(f"the piece {piece!r} is ranked before one of its parts")
 
+    def symbols(self, texts: list[bytes], symbol_of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The texts as one stream of symbols, and the place of the ``END`` that closes each."""
+        points, offsets = code_points(texts)
+        symbols, ends = symbol_of[points], offsets[1:] - 1
+        # The space before a text is its start mark, which an empty text does not get. The one after it is its end.
+        symbols[ends] = END
+        symbols[offsets[:-1][np.diff(offsets) == 2]] = END
+        return symbols, ends
+
 
 @cache
 def read_vocabulary(model_path: str) -> Vocabulary:
@@ -133,9 +145,9 @@ class Transducer:
         self.symbol_of = np.ones(CODE_POINTS, np.uint16)
         for first_longer in (0x80, 0x800, 0x10000):
             self.symbol_of[first_longer:] += 1
-        self.symbol_of[list(map(ord, vocabulary.characters))] = 1
+        self.symbol_of[list(map(ord, vocabulary.characters))] = ONE_TOKEN
         self.symbol_of[list(map(ord, self._alphabet))] = np.arange(_SOLITARY, self._width)
-        self.symbol_of[SPACE] = self.symbol_of[ord(WORD_MARK)]
+        self.symbol_of[SPACE] = self.symbol_of[ord(vocabulary.space)]
 
         # After two symbols that no piece holds side by side, the state does not depend on what came before.
         self.resets = np.ones((self._width, self._width), bool)

@@ -1,14 +1,17 @@
 """The transducer's counts against the tokenizer library's."""
 
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
 from siftwell.llm import queries
+from siftwell.llm.byte_level import read_byte_vocabulary
 from siftwell.llm.token_counts import TokenCounter, compose_prefixes, count_tokens
 from siftwell.llm.transducer import Transducer, Vocabulary, read_vocabulary
 from tests.comparison import assert_rows
@@ -76,3 +79,33 @@ def test_odd_rows_are_all_counted(spark, library):
     expected = [(doc_id, len(library.encode(text or "")), "extra") for doc_id, text in ODD_ROWS]
     assert_rows(counted.select("doc_id", "n_tokens", "`dotted.name`"), expected)
     assert count_tokens(documents(spark, []), queries.default_tokenizer()).collect() == []
+
+
+def tokenizer_file(name):
+    return str(Path(queries.default_tokenizer()).with_name(name))
+
+
+def byte_level_counts(texts):
+    tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    return [len(tokenizer.encode(text or "", add_special_tokens=False)) for text in texts]
+
+
+def test_a_byte_level_tokenizer_counts_documents_and_odd_rows_as_its_library(spark, corpus):
+    rows = [*corpus.text.items(), *ODD_ROWS]
+    counted = count_tokens(documents(spark, rows), tokenizer_file("byte_bpe_50k.json"))
+    ids, texts = zip(*rows)
+    assert_rows(counted.select("doc_id", "n_tokens"), list(zip(ids, byte_level_counts(texts))))
+
+
+@pytest.mark.parametrize("chunk_symbols", [5, 256])
+def test_byte_level_words_and_added_tokens_are_cut_as_in_the_library(chunk_symbols):
+    parts = [*"aeT09 \n\t=-'é日😀ÿþ\x00\x1c\x85\xa0\xad", "  ", "'ll", " the", "=" * 70, "<|endoftext|>", "<|end"]
+    draw = random.Random(2)
+    texts = ["".join(draw.choices(parts, k=draw.randrange(30))) for _ in range(300)]
+    counter = TokenCounter(read_byte_vocabulary(tokenizer_file("byte_bpe_50k.json")), chunk_symbols)
+    assert counts(counter, texts) == byte_level_counts(texts)
+
+
+def test_a_tokenizer_that_normalises_is_refused():
+    with pytest.raises(ValueError, match="without normalisation"):
+        read_byte_vocabulary(tokenizer_file("word_bpe_49k.json"))
