@@ -6,9 +6,11 @@ short line or a link amid paragraphs stays, while a lone sentence among menus go
 """
 
 import math
-from collections.abc import Iterator
+import re
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from enum import Enum
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +42,13 @@ _INHERITED_PROSE = 0.8
 # Elements that structure a text rather than lay out a page.
 _TEXT_STRUCTURE = frozenset("blockquote dd details dl figure li ol section ul".split())
 _SENTENCE_ENDS = ".!?…。！？\"”»"
+# Headings over reader comments and over lists of other articles, in English, German, French and Spanish.
+_APPENDIX_HEADING = re.compile(
+    r"(\d+ )?((reader |user )?comments?|leave a (comment|reply)|related (articles|posts|stories)|most (read|popular)"
+    r"|you m(ay|ight) also like|kommentare?|ähnliche artikel|commentaires?|à lire aussi|comentarios?"
+    r"|artículos relacionados)( \(\d+\))?:?|\d+ (responses?|reply|replies)",
+    re.IGNORECASE,
+)
 
 
 class Region(Enum):
@@ -134,12 +143,57 @@ def _wrappers(page: Page) -> set[Element]:
     return set(_ancestry(anchor)) or {element for element in _ancestry(title) if element.tag == "form"}
 
 
+def _appendices(page: Page) -> Iterator[Element]:
+    """The elements that begin with a heading such as "3 comments", whatever their own markup says."""
+    for previous, block in pairwise(page.blocks):
+        element = block.element
+        if element.tag in HEADINGS and element.tag != "h1" and _APPENDIX_HEADING.fullmatch(block.text):
+            shared_depth = (previous.element.depth + element.depth - block.distance) // 2
+            if shared_depth < element.parent.depth:
+                yield element.parent
+
+
+def _false_articles(page: Page, regions: list[Region]) -> list[Element]:
+    """Elements marked like the article that only wrap it together with other things, or are teasers beside it.
+
+    The true one is the innermost article element around the title, or else the innermost marked element that has the
+    title and most of the page's text.
+    """
+    kept = [block for block, region in zip(page.blocks, regions) if region is not Region.FURNITURE]
+    titles = [block.element for block in kept if block.element.tag == "h1"]
+    if len(titles) != 1:
+        return []
+    prose: dict[Element | None, float] = dict.fromkeys([None, *page.elements], 0.0)
+    for block in kept:
+        if block.element.tag not in HEADINGS:
+            prose[block.element] += len(block.text) * (1 - block.link_share)
+    for element in reversed(page.elements):
+        prose[element.parent] += prose[element]
+
+    marked = [element for element in _ancestry(titles[0]) if element.role in (Role.ARTICLE, Role.NAMED_LIKE_ARTICLE)]
+    articles = [element for element in marked if element.tag == "article" and prose[element]]
+    if not articles:
+        return [element for element in marked if 2 * prose[element] > prose[None]][1:]
+    inside = {articles[0]}
+    for element in page.elements:
+        if element.parent in inside:
+            inside.add(element)
+    return [element for element in page.elements if element.role is Role.ARTICLE and element not in inside]
+
+
 def _regions(page: Page) -> list[Region]:
+    corrections: dict[Element, Role | None] = dict.fromkeys(_appendices(page), Role.FURNITURE)
+    regions = _marked_regions(page, corrections)
+    unmarked = dict.fromkeys(_false_articles(page, regions))
+    return _marked_regions(page, unmarked | corrections) if unmarked else regions
+
+
+def _marked_regions(page: Page, corrections: Mapping[Element, Role | None]) -> list[Region]:
     wrappers = _wrappers(page)
     found: dict[Element | None, Region] = {None: Region.UNMARKED}
     in_header: set[Element] = set()
     for element in page.elements:
-        region, role = found[element.parent], element.role
+        region, role = found[element.parent], corrections.get(element, element.role)
         if element.parent in in_header:
             in_header.add(element)
         if role is None or region is Region.FURNITURE:

@@ -30,6 +30,10 @@ LAYOUTS = {
     "wrapped": f"<form><div class='content-sidebar-wrap'><article>{STORY}</article>{REMARK}</div></form>",
     "own header": f"<article><header>{STORY[:19]}<p>By a reporter</header>{STORY[19:]}{LINKS}</article>",
     "interrupted": "<article>" + STORY.replace("<p>Yes.</p>", "<div class=ad>Buy</div><p>Yes.<form>Join</form>"),
+    "more in main": f"<main><article>{STORY}</article><div>{REMARK * 4}</div></main>",
+    "teasers": f"<article>{STORY}</article><div>{f'<article><h3>Other news</h3>{REMARK}</article>' * 3}</div>",
+    "nested names": f"<div id=main><div class=post>{STORY}</div><div>{REMARK}</div></div>",
+    "headed comments": f"<main>{STORY}<div><h3>9 Comments</h3>{REMARK * 9}</div></main>",
     "unseen": f"<title>T</title><!-- <p>no --><article>{STORY}<script>a='</p><p>x'</script><p hidden>no</article>",
 }
 
@@ -83,6 +87,19 @@ def test_short_sections_of_an_unmarked_article_stay_whatever_their_ids(classifie
     assert classifier.main_text(page) == " ".join([*[TEXT] * 5, "Menu Tea 1.50"])
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<article>{STORY}<h2>Comments</h2><p>{ONE}</p></article>",
+        f"<main><div>{STORY}</div><div><p>Comments</p><p>{ONE}</p></div></main>",
+        f"<article>{STORY}</article><article><h1>Comments</h1><p>{ONE}</p></article>",
+    ],
+    ids=["a section", "a second box", "a second title"],
+)
+def test_what_only_resembles_an_appendix_or_a_teaser_stays(classifier, page):
+    assert classifier.main_text(page) == f"{TEXT} Comments {ONE}"
+
+
 def test_a_link_stays_between_paragraphs_and_goes_between_links(classifier):
     link = "<p><a href=/t>Timetable</a></p>"
     page = f"<article><p>{ONE}</p>{link}<p>{TWO}</p><div>{LINKS}{link}{LINKS}</div></article>"
