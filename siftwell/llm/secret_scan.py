@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from siftwell.functions.sql import literal, quote
+from siftwell.functions.sql import quote
 from siftwell.llm.crf import BEGIN, IMPOSSIBLE, INSIDE, OUTSIDE, ChainModel, fit_chain, tagged_spans
 from siftwell.llm.secret_examples import planted
 from siftwell.llm.secret_features import FEATURE_COUNT, Tokens
@@ -83,18 +83,17 @@ def redact_secrets(
     documents: DataFrame, tagger: ChainModel, text_column: str = "text", marker: str = "[REDACTED]"
 ) -> DataFrame:
     """The same rows and columns, with the marker in place of each secret or run of overlapping ones. Nulls stay."""
+    shared = documents.sparkSession.sparkContext.broadcast(tagger)
+
+    def redact(texts: list[bytes]) -> Columns:
+        found = find_secrets(texts, shared.value)
+        return [[marker.join(_between(decode(text), spans)) if spans else None for text, spans in zip(texts, found)]]
+
     wrapped = documents.selectExpr(f"{quote(text_column)} AS text", "struct(*) AS document")
-    marked = f"substr(text, so_far.done + 1, secret.start - so_far.done) || {literal(marker)}"
-    redacted = f"""aggregate(
-        secrets,
-        named_struct('kept', '', 'done', 0),
-        (so_far, secret) -> named_struct(
-            'kept', so_far.kept || if(secret.start < so_far.done, '', {marked}),
-            'done', greatest(so_far.done, secret.end)),
-        so_far -> so_far.kept || substr(text, so_far.done + 1))"""
     values = {column: f"document.{quote(column)}" for column in documents.columns}
-    values[text_column] = f"if(size(secrets) = 0, text, {redacted})"
-    return scan_secrets(wrapped, tagger).selectExpr(*(f"{value} AS {quote(name)}" for name, value in values.items()))
+    values[text_column] = "coalesce(redacted, text)"
+    redacted = with_text_columns(spread(wrapped), "text", redact, "redacted string")
+    return redacted.selectExpr(*(f"{value} AS {quote(name)}" for name, value in values.items()))
 
 
 def find_secrets(block: list[bytes], tagger: ChainModel) -> list[list[Span]]:
@@ -109,6 +108,16 @@ def find_secrets(block: list[bytes], tagger: ChainModel) -> list[list[Span]]:
     return [list(_in_order(spans)) for spans in found]
 
 
+def _between(text: str, spans: list[Span]) -> Iterator[str]:
+    """The stretches of the text before, between and after the runs of overlapping spans."""
+    done = 0
+    for span in spans:
+        if span.start >= done:
+            yield text[done : span.start]
+        done = max(done, span.end)
+    yield text[done:]
+
+
 def _in_order(spans: list[Span]) -> Iterator[Span]:
     covered = 0
     for span in sorted(spans, key=lambda span: (span.start, _KINDS.index(span.kind))):

@@ -117,6 +117,11 @@ def test_redaction_replaces_secrets_and_leaves_odd_rows_alone(spark, tagger):
     assert_rows(redacted.select("doc_id", "text"), [(1, f'{late}[REDACTED]" and [REDACTED]'), *ODD_ROWS])
 
 
+def test_a_long_text_full_of_secrets_is_redacted_whole(spark, tagger):
+    redacted = redact_secrets(documents(spark, [(1, f"café {HEX}\n" * 50_000)]), tagger)
+    assert_rows(redacted.select("text"), [("café [REDACTED]\n" * 50_000,)])
+
+
 def test_an_empty_table_still_gives_a_tagger(spark):
     nothing = documents(spark, [])
     assert scan_secrets(nothing, train_secret_tagger(nothing, examples=200)).collect() == []
