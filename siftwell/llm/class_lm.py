@@ -93,7 +93,7 @@ def train_class_model(
 
     Words are what stands between ASCII white space, with A to Z lower-cased, and every text, also a null or empty
     one, has one more token for its end. Transitions and emissions are smoothed by adding one, with room for one unseen
-    word per class. Which local optimum the clustering reaches can vary with the partitioning.
+    word per class. The same texts give the same model in any order and partitioning.
     """
     if classes < 2 or _FIRST_WORD + clustered_words > 1 << UNIT_BITS:
         raise ValueError(f"there must be two classes, and at most {(1 << UNIT_BITS) - _FIRST_WORD} clustered words")
@@ -117,7 +117,7 @@ def train_class_model(
     def streams(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         return (units.stream(split_words(block))[0] for block in blocks(batch["text"]))
 
-    class_of, counts = cluster_units(count_bigrams(texts, streams, len(units), tokens), len(units), classes, sweeps)
+    class_of, counts = cluster_units(count_bigrams(texts, streams, tokens), len(units), classes, sweeps)
     class_mass = np.bincount(class_of, mass, classes) + 1
     class_mass[BOUNDARY] = ends + 1
     log_transitions = np.log10((counts + 1) / (counts + 1).sum(axis=1, keepdims=True))

@@ -1,8 +1,9 @@
 """Distributed exchange clustering (Martin, Liermann and Ney, 1998; Uszkoreit and Brants, 2008).
 
 A unit, which is a word or a family of rare words, moves to the class that makes the class bigram model likeliest.
-Every task moves its own units against its own copy of the class counts. Only a third of the units move in one
-step, and the counts are then made anew, so that tasks seldom undo each other's gains.
+Every shard of units moves against its own copy of the class counts, so the outcome does not depend on which task
+holds it. Only a third of the shards move in one step, and the counts are then made anew, so that they seldom undo
+each other's gains.
 """
 
 import math
@@ -25,10 +26,12 @@ _UNIT_MASK = (1 << UNIT_BITS) - 1
 _TURNS = 3
 _BUCKET_TOKENS = 2_000_000
 _SHARD_TOKENS = 200_000
+# With so many shards, each has at most 43 units and so 45 MB of counts, however large the corpus.
+_MAX_SHARDS = 1536
 
 
 def count_bigrams(
-    texts: DataFrame, streams: Callable[[pa.RecordBatch], Iterator[np.ndarray]], units: int, tokens: int
+    texts: DataFrame, streams: Callable[[pa.RecordBatch], Iterator[np.ndarray]], tokens: int
 ) -> DataFrame:
     """All bigram counts of the streams of units, stored as one row per shard with its units' neighbours on each side.
 
@@ -36,7 +39,7 @@ def count_bigrams(
     most frequent word brings no more than one count per neighbour into a task.
     """
     buckets = max(math.ceil(tokens / _BUCKET_TOKENS), shuffle_partitions(texts.sparkSession))
-    shards = min(max(math.ceil(tokens / _SHARD_TOKENS), buckets, _TURNS), units)
+    shards = min(max(math.ceil(tokens / _SHARD_TOKENS), _TURNS), _MAX_SHARDS)
 
     def count_batch(batch: pa.RecordBatch) -> Iterator[Columns]:
         pairs = np.concatenate([(stream[:-1] << UNIT_BITS | stream[1:]).astype(np.uint32) for stream in streams(batch)])
@@ -146,7 +149,13 @@ def _profiles(shard: pa.RecordBatch, class_of: np.ndarray, classes: int) -> Iter
 
 
 def _moves(class_of: np.ndarray, counts: np.ndarray, batch: pa.RecordBatch) -> Iterator[Columns]:
-    class_of, counts, sizes = class_of.copy(), counts.copy(), counts.sum(axis=1)
+    for shard in range(len(batch)):
+        yield _exchange(batch.slice(shard, 1), class_of.copy(), counts.copy())
+
+
+def _exchange(shard: pa.RecordBatch, class_of: np.ndarray, counts: np.ndarray) -> Columns:
+    """Put each unit of the shard in turn into its best class. Returns those that moved, and where to."""
+    sizes = counts.sum(axis=1)
 
     def add(target: int, after: np.ndarray, before: np.ndarray, own: float) -> None:
         counts[target] += after
@@ -155,15 +164,14 @@ def _moves(class_of: np.ndarray, counts: np.ndarray, batch: pa.RecordBatch) -> I
         sizes[target] += after.sum() + own
 
     moved = []
-    for shard in range(len(batch)):
-        for unit, after, before, own in _profiles(batch.slice(shard, 1), class_of, len(counts)):
-            if unit == BOUNDARY:
-                continue
-            add(class_of[unit], -after, -before, -own)
-            gains = joining_gains(counts, sizes, after, before, own)
-            gains[BOUNDARY] = -np.inf
-            if gains.max() > gains[class_of[unit]] + 1e-6:
-                class_of[unit] = gains.argmax()
-                moved.append(unit)
-            add(class_of[unit], after, before, own)
-    yield moved, class_of[moved]
+    for unit, after, before, own in _profiles(shard, class_of, len(counts)):
+        if unit == BOUNDARY:
+            continue
+        add(class_of[unit], -after, -before, -own)
+        gains = joining_gains(counts, sizes, after, before, own)
+        gains[BOUNDARY] = -np.inf
+        if gains.max() > gains[class_of[unit]] + 1e-6:
+            class_of[unit] = gains.argmax()
+            moved.append(unit)
+        add(class_of[unit], after, before, own)
+    return moved, class_of[moved]

@@ -13,6 +13,7 @@ from siftwell.llm import queries
 from siftwell.llm.class_lm import score_texts, train_class_model
 from siftwell.llm.exchange import joining_gains, log_likelihood
 from siftwell.llm.text import split_words
+from siftwell.session import session_with
 from tests.comparison import assert_rows, rows_of
 from tests.llm.corpus import ODD_ROWS, documents, words_of
 
@@ -90,3 +91,12 @@ def test_a_model_of_nothing_still_scores(spark):
     model = train_class_model(documents(spark, []), classes=10, sweeps=1)
     assert score_texts(documents(spark, []), model).collect() == []
     assert_rows(score_texts(documents(spark, [(1, "word")]), model), [(1, 2, 0, 0.0, -2.0, 10.0)])
+
+
+def test_the_classes_do_not_depend_on_order_or_partitioning(spark, corpus_dir):
+    def classes(session, parts):
+        texts = session.read.parquet(f"{corpus_dir}/documents.parquet").repartition(parts)
+        return train_class_model(texts.union(texts).union(texts), classes=8, sweeps=1).tables.class_of
+
+    other = session_with(spark, {"spark.sql.shuffle.partitions": 13, "spark.sql.adaptive.enabled": "false"})
+    assert (classes(spark, 1) == classes(other, 5)).all()
