@@ -99,18 +99,36 @@ class JaccardJoin:
         A set is named by the least id that has it. Unlike the components, this can be quadratic in the near copies.
         """
         members = self._members(documents)
-        placed = self._placed(documents, members).selectExpr("*", "node AS component")
         schema = "one binary, other binary, similarity double"
-        at_home = self._compare(placed.selectExpr("*", "true AS seeks"), Tile.pairs, schema)
-        abroad = self._compare(_with_visitors(placed.where("divided"), self.tile_shingles), Tile.pairs, schema)
-        found = at_home.unionByName(abroad)
-        pairs = materialize(found.selectExpr("least(one, other) AS one", "greatest(one, other) AS other", "similarity"))
-        pairs, ids = pairs.distinct(), members.groupBy("node").agg(*named(id="min(id)"))
+        pairs = materialize(self._compare_all(self._placed(documents, members), Tile.pairs, schema))
+        ids = members.groupBy("node").agg(*named(id="min(id)"))
         for end in ("one", "other"):
             pairs = lookup(pairs, ids.toDF(end, f"{end}_id"), [end])
         ends = "least(one_id, other_id) AS left_id", "greatest(one_id, other_id) AS right_id"
         return pairs.selectExpr(*ends, "similarity")
 
+    def link_counts(self, documents: DataFrame) -> DataFrame:
+        """Per row its id, the ``set_id`` that names it in ``pairs``, and ``n_links``: the other rows it links with.
+
+        Copies and repeated rows count as links. A row without words has none and is its own set. Links are added up
+        within the tasks, but each is verified, so the time is quadratic in a group of near copies. An empty table
+        gives no rows.
+        """
+        members = self._members(documents)
+        sets = members.where("node IS NOT NULL").groupBy("node").agg(*named(set_id="min(id)", n_rows="count(*)"))
+        sets = materialize(sets)
+        placed = self._placed(documents, members).join(sets.drop("set_id"), "node")
+        near = self._compare_all(placed, Tile.link_counts, "node binary, n_links long", "n_rows")
+        totals = (
+            sets.selectExpr("node", "set_id", "n_rows - 1 AS n_links")
+            .unionByName(near, allowMissingColumns=True)
+            .groupBy("node")
+            .agg(*named(set_id="min(set_id)", n_links="sum(n_links)"))
+        )
+        return lookup(members, materialize(totals.where("n_links > 0")), ["node"], "left").selectExpr(
+            f"id AS {quote(self.id_column)}", "coalesce(set_id, id) AS set_id", "coalesce(n_links, 0) AS n_links"
+        )
+
     @property
     def _scheme(self) -> PartEnum:
         return PartEnum(Fraction(self.threshold).limit_denominator(1_000_000))
@@ -162,12 +180,19 @@ class JaccardJoin:
         crossing = self._compare(_with_visitors(labelled, self.tile_shingles), Tile.spanning_links, schema)
         return connected_components(stars.unionByName(crossing).distinct())
 
-    def _compare(self, sets: DataFrame, method: Callable[[Tile], Columns], schema: str) -> DataFrame:
+    def _compare_all(self, placed: DataFrame, method: Callable[[Tile], Columns], schema: str, *extra: str) -> DataFrame:
+        """With every node a component of its own, the lesser of two that share a signature always meets the greater."""
+        placed = placed.withColumns({"component": F.col("node"), "signatures": F.array_distinct("signatures")})
+        at_home = self._compare(placed.selectExpr("*", "true AS seeks"), method, schema, *extra)
+        abroad = self._compare(_with_visitors(placed.where("divided"), self.tile_shingles), method, schema, *extra)
+        return at_home.unionByName(abroad)
+
+    def _compare(self, sets: DataFrame, method: Callable[[Tile], Columns], schema: str, *extra: str) -> DataFrame:
         def compare(rows: pa.Table) -> Columns:
             return method(Tile(rows.sort_by([("seeks", "descending"), ("node", "ascending")]), self._scheme))
 
         columns = "tile", "seeks", "node", "component", "shingles", "signatures"
-        return map_groups(sets.select(*columns), ["tile"], compare, schema)
+        return map_groups(sets.select(*columns, *extra), ["tile"], compare, schema)
 
     def _placed(self, documents: DataFrame, members: DataFrame) -> DataFrame:
         """The nodes that share an offered signature, each with its ``tile``. Small families share tiles."""

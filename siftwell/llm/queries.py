@@ -85,6 +85,11 @@ def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     return JaccardJoin().components(read_table(spark, sf_dir, "documents"))
 
 
+def near_duplicate_links(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document with the number of its exact and near copies."""
+    return JaccardJoin().link_counts(read_table(spark, sf_dir, "documents"))
+
+
 def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where every document holds secrets, with counts and a digest of those that the fixed patterns find."""
 

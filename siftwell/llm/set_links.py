@@ -36,14 +36,22 @@ class Tile:
     def pairs(self) -> tuple[pa.Array, pa.Array, list[float]]:
         """Every two similar sets, and their similarity."""
         left, right, similarities = [], [], []
-        for seeker, candidates in self._candidates():
-            similar, similarity = self._verified(seeker, candidates)
+        for seeker, similar, similarity in self._upward_links():
             left += [seeker] * len(similar)
             right += similar.tolist()
             similarities += similarity.tolist()
         nodes = self._rows["node"].combine_chunks()
         return nodes.take(np.array(left, int)), nodes.take(np.array(right, int)), similarities
 
+    def link_counts(self) -> tuple[pa.Array, np.ndarray]:
+        """Each set that has similar ones, and the sum of their ``n_rows``. The pairs themselves are never stored."""
+        rows = self._rows["n_rows"].to_numpy()
+        links = np.zeros_like(rows)
+        for seeker, similar, _ in self._upward_links():
+            links[seeker] += rows[similar].sum()
+            links[similar] += rows[seeker]
+        return self._rows["node"].combine_chunks().filter(links > 0), links[links > 0]
+
     def spanning_links(self) -> tuple[pa.Array, pa.Array]:
         """Links from each ``component`` to the least one that similar sets join it to.
 
@@ -63,6 +71,12 @@ class Tile:
         moved = np.flatnonzero(roots != np.arange(len(known)))
         return known.take(moved), known.take(roots[moved])
 
+    def _upward_links(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Each seeker's similar sets with a greater node. So two sets that visit each other's tiles are linked once."""
+        ranks = pc.rank(self._rows["node"].combine_chunks()).to_numpy()
+        for seeker, candidates in self._candidates():
+            yield seeker, *self._verified(seeker, candidates[ranks[candidates] > ranks[seeker]])
+
     def _candidates(self) -> Iterator[tuple[int, np.ndarray]]:
         seekers = pc.sum(self._rows["seeks"]).as_py()
         for seeker in range(seekers):

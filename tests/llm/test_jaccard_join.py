@@ -102,3 +102,18 @@ def test_the_threshold_itself_links_and_odd_rows_have_a_place(spark):
 
 def test_an_empty_table_has_no_components(spark):
     assert JaccardJoin().components(documents(spark, [])).collect() == []
+    assert JaccardJoin().link_counts(documents(spark, [])).collect() == []
+
+
+def test_links_are_counted_once_across_tiles_and_copies(spark):
+    texts = drifting_copies(80, 4)
+    rows = [*enumerate(texts + texts[:10] * 3), *ODD_ROWS]
+    sets = [shingles(text) for _, text in rows]
+    counts = Counter(number for pair in links(sets) for number in pair)
+
+    def set_id(doc_id, own):
+        holders = {other_id for (other_id, _), other in zip(rows, sets) if own and other == own}
+        return min(holders - {None}, default=doc_id)
+
+    expected = [(doc_id, set_id(doc_id, sets[number]), counts[number]) for number, (doc_id, _) in enumerate(rows)]
+    assert_rows(JaccardJoin(tile_shingles=1500).link_counts(documents(spark, rows)), expected)
