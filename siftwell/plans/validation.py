@@ -63,7 +63,9 @@ class Run:
         """Store one result per rule, with ids that continue the history in the order of the rules."""
         place = f"array_position({literal([rule.number for rule in rules])}, rule_no)"
         results = checks.validate(tables, rules, self.clock, tallies)
-        return self._append_numbered(history.RESULTS, results, len(rules), place, *checks.RESULT_COLUMNS)
+        last_id = _last_id(self.warehouse, history.RESULTS)
+        columns = f"{last_id}L + {place} AS id", "run_id", *checks.RESULT_COLUMNS
+        return self._append(history.RESULTS, results, *columns, last_id=last_id + len(rules))
 
     def record_metrics(self, results: DataFrame, daily: DataFrame) -> DataFrame:
         """Store two points per checked table, and the daily points."""
@@ -72,21 +74,7 @@ class Run:
 
     def record_anomalies(self, points: DataFrame) -> DataFrame:
         """Store the outliers among daily points, with ids that continue the history in day order."""
-        series = points.selectExpr(*_SERIES, "captured_at", "CAST(metric_value AS BIGINT) AS row_count")
-        outliers = with_z_scores(series, _SERIES).where("is_anomaly")
-        return self._append_numbered(
-            history.ANOMALIES,
-            outliers,
-            outliers.count(),
-            f"row_number() OVER (PARTITION BY {names(_SERIES)} ORDER BY captured_at)",
-            *_SERIES,
-            "CAST(row_count AS DOUBLE) AS observed_value",
-            "expected_low",
-            "expected_high",
-            "z_score",
-            f"{literal(self.clock)} AS detected_at",
-            "captured_at AS observed_at",
-        )
+        return log_anomalies(self.warehouse, {self: points})
 
     def close(self, results: DataFrame) -> None:
         """Log the status that the results support. The end time is the clock plus the time the run took."""
@@ -103,19 +91,48 @@ class Run:
         )
         self._append(history.RUNS, entry, "run_id", *entry.columns)
 
-    def _append_numbered(self, name: str, rows: DataFrame, count: int, place: str, *columns: str) -> DataFrame:
-        """The last id is noted with the table, so only the first run after a replacement has to search for it."""
-        last_id = self.warehouse.notes(name).get("last_id")
-        if last_id is None:
-            (last_id,) = self.warehouse.history(name).selectExpr("coalesce(max(id), 0)").first()
-        return self._append(name, rows, f"{last_id}L + {place} AS id", "run_id", *columns, last_id=last_id + count)
-
     def _append(self, name: str, rows: DataFrame, *columns: str, **notes: int) -> DataFrame:
         # The run id is the label, so the closing row of the run log takes the place of the opening one.
         stamped = rows.selectExpr("*", f"{literal(self.run_id)} AS run_id").selectExpr(*columns)
         return self.warehouse.append(name, stamped, label=self.run_id, notes=notes)
 
 
+def log_anomalies(warehouse: Warehouse, points: Mapping[Run, DataFrame]) -> DataFrame:
+    """Store the outliers among each run's daily points in one write. Ids continue the history by run, then by day."""
+    series = union_all(
+        daily.selectExpr(
+            f"{number} AS run_no",
+            f"{literal(run.run_id)} AS run_id",
+            f"{literal(run.clock)} AS detected_at",
+            *_SERIES,
+            "captured_at",
+            "CAST(metric_value AS BIGINT) AS row_count",
+        )
+        for number, (run, daily) in enumerate(points.items())
+    )
+    last_id = _last_id(warehouse, history.ANOMALIES)
+    outliers = with_z_scores(series, ("run_no", *_SERIES)).where("is_anomaly")
+    logged = outliers.selectExpr(
+        f"{last_id}L + row_number() OVER (PARTITION BY {names(_SERIES)} ORDER BY run_no, captured_at) AS id",
+        "run_id",
+        *_SERIES,
+        "CAST(row_count AS DOUBLE) AS observed_value",
+        "expected_low",
+        "expected_high",
+        "z_score",
+        "detected_at",
+        "captured_at AS observed_at",
+    )
+    label = "_".join(run.run_id for run in points)
+    return warehouse.append(history.ANOMALIES, logged, label, notes=lambda rows: {"last_id": last_id + rows.count()})
+
+
+def _last_id(warehouse: Warehouse, name: str) -> int:
+    """The last id is noted with the table, so only the first run after a replacement has to search for it."""
+    noted = warehouse.notes(name).get("last_id")
+    return warehouse.history(name).selectExpr("coalesce(max(id), 0)").first()[0] if noted is None else noted
+
+
 def daily_tally(suite: Suite, tables: Mapping[str, DataFrame], rules: Sequence[Rule] = ()) -> DataFrame:
     """The watched table's tally by day, which gives its row rules' counts and its daily series in one scan."""
     watch, rows = suite.volume, tables[suite.volume.table]

@@ -27,6 +27,9 @@ from siftwell.sources.folders import Folder, ScratchFolder, literal_path
 _REPLACEMENT = "all"
 _PARTS_PER_MERGE = 16
 
+# What to store along with appended rows, or a function that derives it from them once they are written.
+type Notes = Mapping | Callable[[DataFrame], Mapping] | None
+
 
 class MissingTableError(LookupError):
     """A table was read before anything was written to it."""
@@ -146,7 +149,7 @@ class Warehouse:
         rows: DataFrame,
         label: str | None = None,
         instead_of: Collection[str] = (),
-        notes: Mapping | None = None,
+        notes: Notes = None,
     ) -> DataFrame:
         """Add the rows and return them as stored. In the same step, parts with this or the named labels are dropped."""
         if label is not None and (label == _REPLACEMENT or not re.fullmatch(r"[\w-]+", label)):
@@ -238,14 +241,13 @@ class Warehouse:
         self._written[name].append(folder := ScratchFolder(self.spark, f"{self.root}/{name}", "rows"))
         return folder
 
-    def _store(
-        self, name: str, rows: DataFrame, label: str, instead_of: Collection[str], notes: Mapping | None
-    ) -> DataFrame:
+    def _store(self, name: str, rows: DataFrame, label: str, instead_of: Collection[str], notes: Notes) -> DataFrame:
         if instead_of and (inherited := self.parts(name).keys() - self._newest(name)[1].folders) & set(instead_of):
             # What a table started as can only be given up as a whole, so the rest of it is copied.
             rows = rows.unionByName(self.read(name, rows.schema, inherited - set(instead_of)))
             instead_of = [*instead_of, _REPLACEMENT]
         folder = self._new_folder(name)
         rows.write.parquet(folder.uri)
-        self.commit(name, folder, rows.schema, label, instead_of, notes)
-        return self.spark.read.schema(rows.schema).parquet(literal_path(folder.uri))
+        stored = self.spark.read.schema(rows.schema).parquet(literal_path(folder.uri))
+        self.commit(name, folder, rows.schema, label, instead_of, notes(stored) if callable(notes) else notes)
+        return stored
