@@ -2,11 +2,11 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from siftwell import history
+from siftwell.functions.sql import literal
 from siftwell.operators.checks import RESULT_COLUMNS, validate
 from siftwell.operators.frames import row_counts, union_labelled
 from siftwell.operators.history_audit import audit
@@ -17,6 +17,7 @@ from siftwell.plans.validation import (
     Run,
     daily_points,
     daily_tally,
+    log_anomalies,
     run_summaries,
     stored_results,
     validate_curated,
@@ -143,10 +144,12 @@ def volume_anomalies(spark: SparkSession, data_dir: str, *, clock: datetime = RA
     warehouse, curation = new_warehouse(spark, data_dir), shop_curation(spark, data_dir)
     watched = SHOP.volume.table
     layers = {history.RAW: curation.raw, history.CURATED: {watched: curation.curated(watched)}}
-    tallies = in_parallel(spark, [partial(materialize, daily_tally(SHOP, tables)) for tables in layers.values()])
-    series = {name: daily_points(SHOP, by_day) for name, by_day in zip(layers, tallies)}
-    logged = {name: Run(warehouse, name, clock).record_anomalies(points) for name, points in series.items()}
-    return union_labelled(logged, "dataset").selectExpr(
+    points = {
+        Run(warehouse, name, clock): daily_points(SHOP, daily_tally(SHOP, tables)) for name, tables in layers.items()
+    }
+    logged = log_anomalies(warehouse, points)
+    by_dataset = {run.dataset: logged.where(f"run_id = {literal(run.run_id)}") for run in points}
+    return union_labelled(by_dataset, "dataset").selectExpr(
         "dataset", "observed_at", "id", "observed_value", "expected_low", "expected_high", "z_score"
     )
 

@@ -8,12 +8,12 @@ from siftwell import Warehouse, history
 from siftwell.operators.checks import validate
 from siftwell.operators.row_rules import MissingColumnError
 from siftwell.plans import maintenance
-from siftwell.plans.validation import Run, daily_tally, validate_raw
+from siftwell.plans.validation import Run, daily_tally, log_anomalies, validate_raw
 from siftwell.queries import runs
 from siftwell.session import materialize
 from siftwell.shop import SHOP
 from siftwell.sources.tables import RawLayer
-from tests.builders import raw_layer
+from tests.builders import frame, raw_layer
 from tests.comparison import assert_rows, layer_rows, rows_of
 
 STORED_RESULTS = """
@@ -91,6 +91,21 @@ def test_an_anomaly_is_logged_but_does_not_fail_the_run(spark, warehouse):
     assert_rows(anomalies, [(1, run.run_id, 40.0, datetime(2025, 3, 12), clock)])
 
 
+def test_the_anomalies_of_several_runs_take_one_write_and_ids_continue_after_it(spark, warehouse):
+    def series(usual, spike_day):
+        schema = "table_name string, metric_name string, metric_value double, captured_at timestamp_ntz"
+        values = {datetime(2025, 3, day): usual * (40 if day == spike_day else 1) for day in range(1, 13)}
+        return frame(spark, schema, [("sales", "daily", value, day) for day, value in values.items()])
+
+    first, second, flat, last = (Run(warehouse, history.RAW) for _ in range(4))
+    log_anomalies(warehouse, {first: series(1.0, 9), second: series(100.0, 2)})
+    assert len(warehouse.parts(history.ANOMALIES)) == 1
+    flat.record_anomalies(series(1.0, None))
+    last.record_anomalies(series(1.0, 1))
+    logged = warehouse.history(history.ANOMALIES).selectExpr("id", "run_id", "day(observed_at)")
+    assert_rows(logged, [(1, first.run_id, 9), (2, second.run_id, 2), (3, last.run_id, 1)])
+
+
 def test_a_missing_column_stops_the_run_and_leaves_it_open(spark, warehouse):
     for name, rows in raw_layer(spark).items():
         warehouse.replace(SHOP[name].raw_name, rows.drop("email"))
