@@ -8,7 +8,7 @@ from siftwell.functions.parsing import as_text
 from siftwell.functions.sql import named, quote
 from siftwell.model import LOAD_ORDER, Suite, Table
 from siftwell.operators.frames import union_all, union_labelled
-from siftwell.operators.joins import lookup, narrowed
+from siftwell.operators.joins import KeySample, lookup, narrowed
 from siftwell.operators.ordered import first_per_key
 from siftwell.operators.row_rules import valid_rows
 from siftwell.rules import ForeignKey
@@ -40,6 +40,11 @@ def parent_keys(parent: DataFrame, link: ForeignKey, *keep: str) -> DataFrame:
     return parent.selectExpr(*[f"{quote(theirs)} AS {quote(ours)}" for theirs, ours in pairs], *keep)
 
 
+def sample_links(rows: DataFrame, links: Sequence[ForeignKey]) -> KeySample:
+    """One sample of the rows for the joins to all their parents."""
+    return KeySample(rows, [link.columns for link in links])
+
+
 def gate_on_parents(
     rows: DataFrame,
     links: Sequence[ForeignKey],
@@ -47,9 +52,9 @@ def gate_on_parents(
     sample_from: DataFrame | None = None,
 ) -> DataFrame:
     """The rows that have all their parents. A null key names none, and repeated parents multiply nothing."""
-    sample_from = rows if sample_from is None else sample_from
+    sample = sample_links(rows if sample_from is None else sample_from, links)
     for link in links:
-        rows = lookup(rows, parent_keys(parents[link.parent], link), link.columns, "left_semi", sample_from)
+        rows = lookup(rows, parent_keys(parents[link.parent], link), link.columns, "left_semi", sample)
     return rows
 
 
@@ -57,10 +62,10 @@ def with_parents_found(
     rows: DataFrame, links: Sequence[ForeignKey], parents: Mapping[str, DataFrame], sample_from: DataFrame
 ) -> DataFrame:
     """Add ``has_parents``: whether ``gate_on_parents`` would keep the row."""
-    marked = rows.selectExpr("*", "true AS has_parents")
+    marked, sample = rows.selectExpr("*", "true AS has_parents"), sample_links(sample_from, links)
     for link in links:
         keys = narrowed(parent_keys(parents[link.parent], link, "true AS _found"), sample_from, link.columns[0])
-        marked = lookup(marked, keys.distinct(), link.columns, "left", sample_from).selectExpr(
+        marked = lookup(marked, keys.distinct(), link.columns, "left", sample).selectExpr(
             *map(quote, rows.columns), "has_parents AND _found IS NOT NULL AS has_parents"
         )
     return marked
@@ -77,6 +82,7 @@ class Curation:
         self.suite = suite
         self.raw = raw
         self._valid: dict[str, DataFrame] = {}
+        self._samples: dict[str, KeySample] = {}
 
     def valid(self, name: str) -> DataFrame:
         """The valid raw rows."""
@@ -94,13 +100,14 @@ class Curation:
         ``parent_columns`` names columns of curated parents to add, by parent table. The gate's own join brings them,
         so the foreign key must name that parent's business key.
         """
-        rows, raw = self.deduplicated(name), self.raw[name]
-        for link in self.suite[name].foreign_keys:
+        rows, links = self.deduplicated(name), self.suite[name].foreign_keys
+        sample = self._samples.setdefault(name, sample_links(self.raw[name], links))
+        for link in links:
             if wanted := (parent_columns or {}).get(link.parent):
                 details = parent_keys(self.curated(link.parent), link, *map(quote, wanted))
-                rows = lookup(rows, details, link.columns, sample_from=raw)
+                rows = lookup(rows, details, link.columns, sample_from=sample)
             else:
-                rows = gate_on_parents(rows, [link], {link.parent: self._parent_rows(link)}, raw)
+                rows = lookup(rows, parent_keys(self._parent_rows(link), link), link.columns, "left_semi", sample)
         return rows
 
     def curated(self, name: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from siftwell.functions.sql import named, names, quote
 from siftwell.model import LOAD_ORDER
 from siftwell.operators.curation import Curation, parent_keys
-from siftwell.operators.joins import lookup, measured
+from siftwell.operators.joins import KeySample, lookup, measured
 from siftwell.operators.ordered import first_per_key
 from siftwell.operators.row_rules import with_validity
 from siftwell.rules import ForeignKey
@@ -24,13 +24,14 @@ def with_dispositions(
     """
     table, raw = curation.suite[name], curation.raw[name]
     parent_columns = parent_columns or {}
-    rows = lookup(with_validity(raw, table), _repeated_keys(curation, name), [table.key], "left", raw)
+    sample = KeySample(raw, [[table.key], *(link.columns for link in table.foreign_keys)])
+    rows = lookup(with_validity(raw, table), _repeated_keys(curation, name), [table.key], "left", sample)
     cases = ["WHEN NOT is_valid THEN 'invalid'", "WHEN _first_seq != _seq THEN 'duplicate'"]
     for link in table.foreign_keys:
         noun = link.columns[0].removesuffix("_id")
         is_curated = quote(f"_{noun}_is_curated")
         parents = _parent_states(curation, link, is_curated, parent_columns.get(link.parent, ()))
-        rows = lookup(rows, parents, link.columns, "left", raw)
+        rows = lookup(rows, parents, link.columns, "left", sample)
         cases += [f"WHEN {is_curated} IS NULL THEN 'unknown_{noun}'", f"WHEN NOT {is_curated} THEN 'dropped_{noun}'"]
     return rows.selectExpr(
         *map(quote, raw.columns),

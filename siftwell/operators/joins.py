@@ -1,7 +1,8 @@
 """Many-to-one joins that stay balanced when one key holds a large share of the rows."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,23 +47,42 @@ def narrowed(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     return table.join(F.broadcast(keys), key, "left_semi")
 
 
-def hot_key_lanes(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """For each key that would overload a task, its hash and the number of lanes to spread it over.
+class KeySample:
+    """The hot keys of all the joins of one table. One scan finds them, and only once a join is not broadcast.
 
     The rows are thought of as equal slices, two per shuffle partition, and a key is hot if it fills more than one.
-    So there are fewer hot keys than slices. The sample only steers the balance, never the result of a join.
+    So a join has fewer hot keys than slices. The sample only steers the balance, never the result of a join.
     """
-    if fits_broadcast(rows):
-        return {}
-    slices = max(_MIN_SLICES, 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    sample = rows.selectExpr(f"xxhash64({names(keys)}) AS key_hash").sample(_SAMPLE_SHARE, seed=0)
-    largest = dict(sample.rollup("key_hash").count().orderBy("count", ascending=False).take(slices + 1))
-    total = largest.pop(None, 0)
-    return {
-        key_hash: math.ceil(count * slices / total)
-        for key_hash, count in largest.items()
-        if count >= _MIN_SAMPLED_ROWS and count * slices > total
-    }
+
+    def __init__(self, rows: DataFrame, joins: Iterable[Sequence[str]]):
+        self._rows = rows
+        self._joins = list(dict.fromkeys(map(names, joins)))
+
+    def lanes(self, keys: Sequence[str]) -> dict[int, int]:
+        """For each key that would overload a task, its hash and the number of lanes to spread it over."""
+        return self._lanes_by_join[names(keys)]
+
+    @cached_property
+    def _lanes_by_join(self) -> dict[str, dict[int, int]]:
+        lanes: dict[str, dict[int, int]] = {keys: {} for keys in self._joins}
+        if fits_broadcast(self._rows):
+            return lanes
+        slices = max(_MIN_SLICES, 2 * int(self._rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        hashes = [f"xxhash64({keys}) AS `{number}`" for number, keys in enumerate(self._joins)]
+        # PySpark ignores a named seed unless the fraction is named too.
+        sample = self._rows.selectExpr(*hashes).sample(fraction=_SAMPLE_SHARE, seed=0)
+        counts = sample.selectExpr("posexplode(array(*))").selectExpr("struct(*) AS key").rollup("key").count()
+        largest = dict(counts.orderBy("count", ascending=False).take(len(lanes) * slices + 1))
+        total = largest.pop(None, 0) // len(lanes)
+        for (number, key_hash), count in largest.items():
+            if count >= _MIN_SAMPLED_ROWS and count * slices > total:
+                lanes[self._joins[number]][key_hash] = math.ceil(count * slices / total)
+        return lanes
+
+
+def hot_key_lanes(rows: DataFrame | KeySample, keys: Sequence[str]) -> dict[int, int]:
+    """``KeySample.lanes``, from a sample that is shared with other joins or from one of its own."""
+    return (rows if isinstance(rows, KeySample) else KeySample(rows, [keys])).lanes(keys)
 
 
 def lookup(
@@ -70,13 +90,13 @@ def lookup(
     table: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    sample_from: DataFrame | None = None,
+    sample_from: DataFrame | KeySample | None = None,
 ) -> DataFrame:
     """Join rows to a table that has one row per key, or any number for a semi or anti join. The rows' columns lead.
 
     A table that passes Spark's size check is broadcast. Beyond that size, the rows of each hot key are salted over
     several lanes and its table row is copied to each. Hot keys are looked for in ``sample_from``, which should be
-    the stored table behind ``rows`` if those are costly to compute.
+    the stored table behind ``rows`` if those are costly to compute, or a sample of it that several joins share.
     """
     if how not in ("inner", "left", *_FILTERING_JOINS):
         raise ValueError(f"a lookup cannot be a {how} join")

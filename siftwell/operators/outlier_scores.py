@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from siftwell.functions.sql import literal, named, quote, stack, struct
 from siftwell.operators.frames import with_totals_per
-from siftwell.operators.joins import lookup
+from siftwell.operators.joins import KeySample, lookup
 from siftwell.session import materialize
 
 
@@ -24,10 +24,10 @@ def score_rows(rows: DataFrame, traits: Mapping[str, str]) -> DataFrame:
     bins = binned.selectExpr(stack(struct(trait=literal(name), bin=f"_{name}") for name in traits))
     histograms = with_totals_per(bins.dropna().groupBy("trait", "bin").count(), "trait", fullest="max(`count`)")
     model = materialize(histograms.selectExpr("trait", "bin", "ln(fullest / `count`) AS surprise"))
-    judged = binned
+    judged, sample = binned, KeySample(binned, [[f"_{name}"] for name in traits])
     for name in traits:
         own = model.where(f"trait = {literal(name)}").selectExpr(f"bin AS _{name}", f"surprise AS {name}_surprise")
-        judged = lookup(judged, own, [f"_{name}"], "left", binned)
+        judged = lookup(judged, own, [f"_{name}"], "left", sample)
     surprises = [f"coalesce({name}_surprise, 0) AS {name}_surprise" for name in traits]
     reasons = ", ".join(struct(surprise=f"{name}_surprise", trait=literal(name)) for name in traits)
     score = " + ".join(f"{name}_surprise" for name in traits)

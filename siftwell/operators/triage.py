@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from siftwell.functions.sql import computed_once, literal, named, names, quote, stack, struct
 from siftwell.model import LOAD_ORDER, Table
-from siftwell.operators.curation import Curation, parent_keys
+from siftwell.operators.curation import Curation, parent_keys, sample_links
 from siftwell.operators.frames import one_row, union_all, union_labelled, with_totals_per
 from siftwell.operators.joins import lookup, measured
 from siftwell.operators.ordered import first_per_key
@@ -77,11 +77,12 @@ def _with_scenarios(
     window = f"PARTITION BY {quote(table.key)}, new_key ORDER BY {names(LOAD_ORDER)}"
     taken = f"coalesce(bit_or(valid_in) OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0L)"
     rows = rows.selectExpr("*", f"valid_in & ~{taken} AS kept_in")
+    sample = sample_links(raw, table.foreign_keys)
     for link in table.foreign_keys:
         keys = parent_keys(parents[link.parent], link, "kept_in")
         present = measured(keys.groupBy(*map(quote, link.columns)).agg(*named(parent_in="bit_or(kept_in)")))
         found = f"coalesce(parent_in, 0L) | {bits.get(link.number, '0L')} | {fixing(on(link.columns))}"
-        rows = lookup(rows, present, link.columns, "left", raw)
+        rows = lookup(rows, present, link.columns, "left", sample)
         rows = rows.selectExpr("* EXCEPT (kept_in, parent_in)", f"kept_in & ({found}) AS kept_in")
     return rows
 

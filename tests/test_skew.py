@@ -6,7 +6,7 @@ import random
 import pytest
 
 from siftwell.operators.accuracy import near_repeats
-from siftwell.operators.joins import hot_key_lanes, lookup, measured, narrowed
+from siftwell.operators.joins import KeySample, hot_key_lanes, lookup, measured, narrowed
 from siftwell.operators.ordered import exact_quantiles, first_per_key, with_previous, with_running_sums
 from tests.builders import frame
 from tests.comparison import assert_rows, rows_of
@@ -45,6 +45,18 @@ def test_only_keys_that_fill_several_slices_are_hot(skewed, no_broadcast):
     assert hot_key_lanes(skewed, ["id"]) == {}
 
 
+def test_one_scan_finds_the_hot_keys_of_all_joins(spark, skewed, no_broadcast):
+    rows, joins = skewed.selectExpr("*", "if(id % 2 = 0, -1, id) AS other"), [["key"], ["other"], ["id", "key"]]
+    alone = [hot_key_lanes(rows, keys) for keys in joins]
+    assert list(map(len, alone)) == [2, 1, 0]
+
+    sample, scheduler = KeySample(rows, joins), spark.sparkContext._jsc.sc().dagScheduler()
+    sample.lanes(["key"])
+    jobs = scheduler.numTotalJobs()
+    assert [sample.lanes(keys) for keys in joins] == alone
+    assert scheduler.numTotalJobs() == jobs
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_a_plain_join_even_across_key_types(spark, skewed, no_broadcast, how):
     table = spark.range(4000).selectExpr("CAST(id AS INT) AS key", "-id AS detail")
