@@ -175,14 +175,9 @@ def _families(words: Words, chosen: np.ndarray) -> np.ndarray:
 
 
 def _count_words(batch: pa.RecordBatch) -> Iterator[Columns]:
-    tables = []
+    """The counts of one block at a time. Spark adds them up before the shuffle, and unlike Python it can spill."""
     for words in map(split_words, blocks(batch["text"])):
         numbers, distinct = pd.factorize(words.hashes.view(np.int64))
         examples = np.empty(len(distinct), np.int64)
         examples[numbers] = np.arange(len(numbers))
-        tables.append((distinct, _families(words, examples), np.bincount(numbers)))
-    hashes, families, counts = map(np.concatenate, zip(*tables))
-    numbers, distinct = pd.factorize(hashes)
-    family = np.empty(len(distinct), np.int32)
-    family[numbers] = families
-    yield distinct, family, np.bincount(numbers, counts).astype(np.int64)
+        yield distinct, _families(words, examples), np.bincount(numbers)

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siftwell.llm.arrays import from_packed, mix, run_offsets, tally, to_packed
+from siftwell.llm.arrays import from_packed, run_offsets, tally, to_packed
 from siftwell.llm.tasks import Columns, map_batches, map_groups, settle, shuffle_partitions
 
 # The unit that stands between texts, and the class that it has to itself.
@@ -28,6 +28,10 @@ _BUCKET_TOKENS = 2_000_000
 _SHARD_TOKENS = 200_000
 # With so many shards, each has at most 43 units and so 45 MB of counts, however large the corpus.
 _MAX_SHARDS = 1536
+_SLICE_TOKENS = 1 << 18
+# Knuth's multiplier and its inverse. Scrambled bigrams spread evenly, so one sort both counts them and fills buckets.
+_SCRAMBLE = np.uint32(2654435761)
+_UNSCRAMBLE = np.uint32(pow(int(_SCRAMBLE), -1, 1 << 32))
 
 
 def count_bigrams(
@@ -42,18 +46,25 @@ def count_bigrams(
     shards = min(max(math.ceil(tokens / _SHARD_TOKENS), _TURNS), _MAX_SHARDS)
 
     def count_batch(batch: pa.RecordBatch) -> Iterator[Columns]:
-        pairs = np.concatenate([(stream[:-1] << UNIT_BITS | stream[1:]).astype(np.uint32) for stream in streams(batch)])
-        pairs.sort()
-        runs = run_offsets(pairs)
-        pairs = pairs[runs[:-1]]
-        yield _dealt(mix(pairs.astype(np.uint64)) % buckets, buckets, pairs, np.diff(runs))
+        keys = np.concatenate([(stream[:-1] << UNIT_BITS | stream[1:]).astype(np.uint32) for stream in streams(batch)])
+        keys *= _SCRAMBLE
+        keys.sort()
+        # Each slice begins with the first of a run of equal keys, so no bigram is reported twice.
+        for part in np.split(keys, np.unique(np.searchsorted(keys, keys[::_SLICE_TOKENS]))[1:]):
+            runs = run_offsets(part)
+            distinct = part[runs[:-1]]
+            yield _packed(distinct.astype(np.int64) * buckets >> 32, distinct * _UNSCRAMBLE, np.diff(runs))
 
     def add_up(bucket: pa.Table) -> Columns:
         pairs, counts = tally(*_unpacked(bucket["pairs"], bucket["counts"]))
-        sides = [pairs, pairs << UNIT_BITS | pairs >> UNIT_BITS]
-        places = np.concatenate([(side >> UNIT_BITS) % shards * 2 + number for number, side in enumerate(sides)])
-        places, pairs, counts = _dealt(places, 2 * shards, np.concatenate(sides), np.tile(counts, 2))
-        return places // 2, places % 2, pairs, counts
+        sides = [dealt(0, pairs, counts), dealt(1, pairs << UNIT_BITS | pairs >> UNIT_BITS, counts)]
+        return [pa.concat_arrays(column) for column in zip(*sides)]
+
+    def dealt(side: int, pairs: np.ndarray, counts: np.ndarray) -> Columns:
+        places = ((pairs >> UNIT_BITS) % shards).astype(np.int16)
+        order = np.argsort(places, kind="stable")
+        places, *packed = _packed(places[order], pairs[order], counts[order])
+        return pa.array(places), pa.repeat(side, len(places)), *packed
 
     def gather(shard: pa.Table) -> Columns:
         sides = [shard.filter(shard["side"].to_numpy() == number) for number in range(2)]
@@ -107,11 +118,10 @@ def _x_log_x(values: np.ndarray) -> np.ndarray:
     return values * np.log(np.maximum(values, 1))
 
 
-def _dealt(places: np.ndarray, limit: int, pairs: np.ndarray, counts: np.ndarray) -> Columns:
-    places = places.astype(np.min_scalar_type(limit))
-    order = np.argsort(places, kind="stable")
-    runs = run_offsets(places[order])
-    return places[order[runs[:-1]]], to_packed(pairs[order], runs), to_packed(counts.astype(np.float32)[order], runs)
+def _packed(places: np.ndarray, pairs: np.ndarray, counts: np.ndarray) -> Columns:
+    """One row for each run of equal places."""
+    runs = run_offsets(places)
+    return places[runs[:-1]], to_packed(pairs, runs), to_packed(counts.astype(np.float32), runs)
 
 
 def _unpacked(pairs: pa.Array, counts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

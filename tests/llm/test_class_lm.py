@@ -11,7 +11,7 @@ import pytest
 
 from siftwell.llm import queries
 from siftwell.llm.class_lm import score_texts, train_class_model
-from siftwell.llm.exchange import joining_gains, log_likelihood
+from siftwell.llm.exchange import UNIT_BITS, count_bigrams, joining_gains, log_likelihood
 from siftwell.llm.text import split_words
 from siftwell.session import session_with
 from tests.comparison import assert_rows, rows_of
@@ -40,6 +40,17 @@ def test_the_sample_corpus_has_exact_counts_and_classes_beat_unigrams(spark, cor
     assert np.mean([row[6] > row[5] for row in found if row[1]]) >= 0.95
 
 
+def test_bigram_counts_are_exact_on_both_sides_when_one_bigram_fills_most_of_a_long_stream(spark):
+    stream = np.concatenate([np.random.default_rng(1).choice([0, 1, 5, 300, 65_535], 300_000), np.full(600_000, 5)])
+    shards = count_bigrams(spark.range(2, numPartitions=2), lambda batch: [stream], 2 * len(stream)).collect()
+    expected = Counter(pairwise(stream.tolist()))
+    for side, step in (("successor", 1), ("predecessor", -1)):
+        pairs = np.frombuffer(b"".join(shard[f"{side}s"] for shard in shards), np.uint32).tolist()
+        counts = np.frombuffer(b"".join(shard[f"{side}_counts"] for shard in shards), np.float32).tolist()
+        found = [(divmod(pair, 1 << UNIT_BITS)[::step], count) for pair, count in zip(pairs, counts)]
+        assert sorted(found) == sorted((expected + expected).items())
+
+
 def test_a_gain_is_the_change_of_the_likelihood():
     draw = np.random.default_rng(0)
     stream = draw.integers(0, 8, 500)
