@@ -1,8 +1,9 @@
 """A class-based bigram language model (Brown et al., 1992), for scoring how ordinary a text is.
 
 A word's probability is that of its class after the class before, times that of the word within its class. Every
-word of the corpus has its own exact count and a class. Frequent words are clustered one by one; rarer ones have too
-few neighbours for that and move between classes in families with the same ending. Words are known by 64-bit hashes.
+word of the corpus has its own exact count, and a class chosen by its own neighbours. The frequent words are clustered
+first, while families with the same ending stand in for the rest. Then each of the rest, however rare, moves from its
+family's class to its own best one. Only unseen words are classed by their ending. Words are known by 64-bit hashes.
 """
 
 import math
@@ -16,12 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siftwell.functions.sql import literal, named, quote
-from siftwell.llm.arrays import list_sums, to_lists
+from siftwell.llm.arrays import list_sums, to_lists, to_packed
 from siftwell.llm.exchange import BOUNDARY, UNIT_BITS, cluster_units, count_bigrams
 from siftwell.llm.tasks import Columns, map_batches, settle, spread, text_of, with_text_columns
 from siftwell.llm.text import Words, blocks, slice_hashes, split_words
-from siftwell.operators.joins import lookup
-from siftwell.session import materialize
+from siftwell.llm.word_classes import class_streams, class_type, count_class_bigrams, move_rare_words, with_known_words
+from siftwell.session import materialize, scratch_scope, staged
 
 _ENDING_BYTES = 3
 _FAMILIES = 2047
@@ -48,40 +49,43 @@ class Units:
 
 @dataclass(frozen=True)
 class ClassTables:
-    """The part of the model that has a fixed size and goes to every task. All logarithms are to base 10.
+    """What every task knows of the words; it has a fixed size.
 
-    ``unit_counts`` is 0 for the families, whose words have their counts in the vocabulary. ``log_transitions`` is
-    by class before and class after. A word with count c has the probability (c + 1) / ``class_mass`` in its class.
+    ``unit_counts`` is 0 for the families, whose words have their counts and their own classes in the vocabulary.
     """
 
     units: Units
     unit_counts: np.ndarray
     class_of: np.ndarray
-    log_transitions: np.ndarray
-    class_mass: np.ndarray
 
-    def partial_scores(self, texts: list[bytes]) -> Columns:
-        """Per text, the sums that need no rare word's count, and the rare words."""
+    def scan(self, texts: list[bytes]) -> Columns:
+        """Per text, the sums that need no rare word's count, the units' classes, the rare words and their places."""
         words = split_words(texts)
         stream, rare = self.units.stream(words)
-        offsets = words.offsets + np.arange(len(texts) + 1)
-        classes, tokens = self.class_of[stream], stream[1:]
-        class_scores = (self.log_transitions - np.log10(self.class_mass))[classes[:-1], classes[1:]]
+        offsets, rare_offsets = words.offsets + np.arange(len(texts) + 1), np.searchsorted(rare, words.offsets)
+        tokens, places = stream[1:], rare - np.repeat(words.offsets[:-1], np.diff(rare_offsets))
         return (
             np.diff(offsets),
             list_sums((self.unit_counts > 0)[tokens], offsets),
             list_sums(np.log10(self.unit_counts + 1)[tokens], offsets),
-            list_sums(class_scores, offsets),
-            to_lists(words.hashes[rare].view(np.int64), np.searchsorted(rare, words.offsets)),
+            to_packed(self.class_of[tokens], offsets),
+            to_lists(words.hashes[rare].view(np.int64), rare_offsets),
+            to_lists(places.astype(np.int32), rare_offsets),
         )
 
 
 @dataclass(frozen=True)
 class ClassModel:
-    """``vocabulary`` is a stored table of every ``word`` with its ``occurrences``; it grows with the corpus."""
+    """``vocabulary`` is a stored table of every ``word``, its ``occurrences`` and its ``word_class``.
+
+    It alone grows with the corpus. ``log_transitions`` is to base 10, by class before and class after. A word with
+    count c has the probability (c + 1) / ``class_mass`` in its class.
+    """
 
     tables: ClassTables
     vocabulary: DataFrame
+    log_transitions: np.ndarray
+    class_mass: np.ndarray
     tokens: int
     distinct_tokens: int
 
@@ -94,6 +98,9 @@ def train_class_model(
     Words are what stands between ASCII white space, with A to Z lower-cased, and every text, also a null or empty
     one, has one more token for its end. Transitions and emissions are smoothed by adding one, with room for one unseen
     word per class. The same texts give the same model in any order and partitioning.
+
+    At most ``clustered_words`` frequent words are broadcast and shape the classes in ``sweeps`` sweeps. All other words
+    then choose among those classes in one distributed pass, and the transitions are counted anew.
     """
     if classes < 2 or _FIRST_WORD + clustered_words > 1 << UNIT_BITS:
         raise ValueError(f"there must be two classes, and at most {(1 << UNIT_BITS) - _FIRST_WORD} clustered words")
@@ -105,24 +112,27 @@ def train_class_model(
     frequent = _most_frequent(vocabulary, clustered_words)
     units = Units(pd.Index(frequent["word"].to_numpy()))
     unit_counts = np.concatenate([[ends], np.zeros(_FAMILIES, np.int64), frequent["occurrences"].to_numpy()])
-    families = vocabulary.groupBy("family").agg(*named(occurrences="sum(occurrences)", words="count(*)")).toArrow()
-    family, occurrences, words = (column.to_numpy() for column in families.columns)
-    tokens = int(occurrences.sum()) + ends
-
-    # A unit's mass is the sum of count + 1 over its words. A frequent word takes its share out of its family.
-    mass = np.where(unit_counts > 0, unit_counts + 1, 0)
-    mass[family] = occurrences + words
-    np.subtract.at(mass, frequent["family"].to_numpy(), mass[_FIRST_WORD:].copy())
+    occurrences, words = vocabulary.selectExpr("coalesce(sum(occurrences), 0)", "count(*)").first()
+    tokens = occurrences + ends
 
     def streams(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         return (units.stream(split_words(block))[0] for block in blocks(batch["text"]))
 
-    class_of, counts = cluster_units(count_bigrams(texts, streams, tokens), len(units), classes, sweeps)
-    class_mass = np.bincount(class_of, mass, classes) + 1
-    class_mass[BOUNDARY] = ends + 1
+    with scratch_scope():
+        class_of, counts = cluster_units(count_bigrams(texts, streams, tokens), len(units), classes, sweeps)
+    tables = ClassTables(units, unit_counts, class_of.astype(class_type(classes)))
+    clustered = frequent.drop_columns("family").append_column("word_class", [class_of[_FIRST_WORD:].astype(np.int32)])
+    with staged(_scanned(texts, tables)) as scanned:
+        moved = move_rare_words(scanned, counts, tokens - int(unit_counts.sum()))
+        vocabulary = settle(moved.unionByName(documents.sparkSession.createDataFrame(clustered)))
+        counts = count_class_bigrams(scanned, vocabulary, classes)
+
+    class_mass = np.ones(classes)
+    class_mass[BOUNDARY] += ends
+    for word_class, mass in vocabulary.groupBy("word_class").agg(F.expr("sum(occurrences + 1)")).collect():
+        class_mass[word_class] += mass
     log_transitions = np.log10((counts + 1) / (counts + 1).sum(axis=1, keepdims=True))
-    tables = ClassTables(units, unit_counts, class_of, log_transitions, class_mass)
-    return ClassModel(tables, vocabulary.drop("family"), tokens, int(words.sum()) + (ends > 0))
+    return ClassModel(tables, vocabulary, log_transitions, class_mass, tokens, words + (ends > 0))
 
 
 def score_texts(
@@ -134,17 +144,20 @@ def score_texts(
     alone. A null or empty text is just its end token. Each row gets a result, repeated ones and those without an id
     too, and also if the model was trained on nothing. All further columns are ignored. An empty table gives no rows.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model.tables)
-    texts = spread(documents.select(F.col(quote(id_column)).alias("id"), text_of(text_column).alias("text")))
-    schema = "n_tokens long, n_known long, count_score double, class_score double, rare array<long>"
-    scanned = with_text_columns(texts, "text", lambda block: shared.value.partial_scores(block), schema)
-    scanned = materialize(scanned.drop("text").withColumn("row_no", F.monotonically_increasing_id()))
+    step_scores = model.log_transitions - np.log10(model.class_mass)
+
+    def class_scores(classes: pa.Array, moves: pa.Array) -> pa.Array:
+        streams = class_streams(pa.record_batch({"classes": classes, "moves": moves}), len(step_scores))
+        sums = [list_sums(step_scores[stream[:-1], stream[1:]], offsets) for stream, offsets in streams]
+        return pa.array(np.concatenate(sums))
 
-    rare = lookup(scanned.selectExpr("row_no", "explode(rare) AS word"), model.vocabulary, ["word"])
-    rare = rare.groupBy("row_no").agg(*named(rare_known="count(*)", rare_score="sum(log10(occurrences + 1))"))
+    texts = spread(documents.select(F.col(quote(id_column)).alias("id"), text_of(text_column).alias("text")))
+    scanned = materialize(_scanned(texts, model.tables))
     log_mass = literal(math.log10(model.tokens + model.distinct_tokens + 1))
     return (
-        scanned.join(rare, "row_no", "left")
+        with_known_words(scanned, model.vocabulary, len(step_scores))
+        # As the argument of a generator the function runs once, although two columns use it.
+        .withColumn("class_score", F.explode(F.array(F.arrow_udf(class_scores, "double")("classes", "moves"))))
         .withColumn("count_score", F.expr("count_score + coalesce(rare_score, 0)"))
         .selectExpr(
             f"id AS {quote(id_column)}",
@@ -157,6 +170,13 @@ def score_texts(
     )
 
 
+def _scanned(texts: DataFrame, tables: ClassTables) -> DataFrame:
+    shared = texts.sparkSession.sparkContext.broadcast(tables)
+    schema = "n_tokens long, n_known long, count_score double, classes binary, rare array<long>, places array<int>"
+    scanned = with_text_columns(texts, "text", lambda block: shared.value.scan(block), schema)
+    return scanned.drop("text").withColumn("row_no", F.monotonically_increasing_id())
+
+
 def _most_frequent(vocabulary: DataFrame, most: int) -> pa.Table:
     """A histogram of the counts first finds a floor, so that the top of every partition need not meet in one task."""
     common = vocabulary.where(f"occurrences >= {_MIN_CLUSTERED_COUNT}")

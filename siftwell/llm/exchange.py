@@ -114,6 +114,45 @@ def joining_gains(
     return gains - counted + _x_log_x(same + after + before + own)
 
 
+def moving_gains(
+    counts: np.ndarray, current: np.ndarray, after: np.ndarray, before: np.ndarray, own: np.ndarray
+) -> np.ndarray:
+    """``joining_gains`` for many words, a row each, as if that word alone had left its ``current`` class."""
+    member = current[:, None] == np.arange(len(counts))
+    total = after.sum(axis=1, keepdims=True) + own
+    sizes = counts.sum(axis=1) - member * total
+    gains = -2 * (_x_log_x(sizes + total) - _x_log_x(sizes))
+    for table, added, opposite in ((counts.T, after, before), (counts, before, after)):
+        word, neighbour = np.nonzero(added)
+        touched, amounts = table[neighbour], added[word, neighbour]
+        touched[np.arange(len(word)), current[word]] -= amounts
+        within = neighbour == current[word]
+        touched[within] -= (opposite + member * own)[word[within]]
+        firsts = run_offsets(word)[:-1]
+        gains[word[firsts]] += np.add.reduceat(_x_log_x(touched + amounts[:, None]) - _x_log_x(touched), firsts)
+    same = counts.diagonal() - member * (after + before + own)
+    counted = _x_log_x(same + after) + _x_log_x(same + before) - _x_log_x(same)
+    return gains - counted + _x_log_x(same + after + before + own)
+
+
+def best_classes(
+    counts: np.ndarray, current: np.ndarray, after: np.ndarray, before: np.ndarray, own: np.ndarray
+) -> np.ndarray:
+    """The class with the highest of each word's ``moving_gains``. A word stays unless it gains by moving."""
+    gains = moving_gains(counts, current, after, before, own)
+    gains[:, BOUNDARY] = -np.inf
+    gains[np.arange(len(current)), current] += 1e-6
+    return gains.argmax(axis=1)
+
+
+def summed_class_bigrams(local: DataFrame, classes: int) -> np.ndarray:
+    """The counts by class before and class after, from partial counts ``bigrams`` of each ``class_pair``."""
+    totals = local.groupBy("class_pair").agg(F.sum("bigrams").alias("bigrams")).toArrow()
+    counts = np.zeros((classes, classes))
+    counts.flat[totals["class_pair"].to_numpy()] = totals["bigrams"].to_numpy()
+    return counts
+
+
 def _x_log_x(values: np.ndarray) -> np.ndarray:
     return values * np.log(np.maximum(values, 1))
 
@@ -137,10 +176,7 @@ def _class_bigrams(bigrams: DataFrame, class_of: np.ndarray, classes: int) -> np
         yield np.flatnonzero(found), found[found > 0]
 
     local = map_batches(bigrams.select("successors", "successor_counts"), count, "class_pair int, bigrams double")
-    totals = local.groupBy("class_pair").agg(F.sum("bigrams").alias("bigrams")).toArrow()
-    counts = np.zeros((classes, classes))
-    counts.flat[totals["class_pair"].to_numpy()] = totals["bigrams"].to_numpy()
-    return counts
+    return summed_class_bigrams(local, classes)
 
 
 def _profiles(shard: pa.RecordBatch, class_of: np.ndarray, classes: int) -> Iterator[tuple]:

@@ -11,7 +11,7 @@ import pytest
 
 from siftwell.llm import queries
 from siftwell.llm.class_lm import score_texts, train_class_model
-from siftwell.llm.exchange import UNIT_BITS, count_bigrams, joining_gains, log_likelihood
+from siftwell.llm.exchange import UNIT_BITS, count_bigrams, joining_gains, log_likelihood, moving_gains
 from siftwell.llm.text import split_words
 from siftwell.session import session_with
 from tests.comparison import assert_rows, rows_of
@@ -21,8 +21,10 @@ END = " "
 
 
 def classes_of(model, text):
-    stream, _ = model.tables.units.stream(split_words([(text or "").encode()]))
-    return model.tables.class_of[stream].tolist()
+    words = split_words([(text or "").encode()])
+    by_unit = model.tables.class_of[model.tables.units.stream(words)[0]].tolist()
+    known = dict(model.vocabulary.select("word", "word_class").collect())
+    return [known.get(word, other) for word, other in zip([END, *words.hashes.view(np.int64).tolist(), END], by_unit)]
 
 
 def test_the_sample_corpus_has_exact_counts_and_classes_beat_unigrams(spark, corpus_dir, corpus):
@@ -67,6 +69,33 @@ def test_a_gain_is_the_change_of_the_likelihood():
     assert np.diff(gains) == pytest.approx(np.diff(likelihoods))
 
 
+def test_the_gains_of_many_words_are_the_changes_of_the_likelihood_if_each_moved_alone():
+    stream = np.random.default_rng(0).integers(0, 20, 90)
+    bigrams = np.zeros((20, 20))
+    np.add.at(bigrams, (stream, np.roll(stream, -1)), 1)
+    current, own = np.arange(20) % 4, bigrams.diagonal()
+    member, others = np.eye(4)[current], bigrams - np.diag(own)
+    gains = moving_gains(member.T @ bigrams @ member, current, others @ member, others.T @ member, own[:, None])
+    for word, target in np.ndindex(gains.shape):
+        moved = member.copy()
+        moved[word] = np.eye(4)[target]
+        change = log_likelihood(moved.T @ bigrams @ moved) - log_likelihood(member.T @ bigrams @ member)
+        assert gains[word, target] - gains[word, current[word]] == pytest.approx(change, abs=1e-9)
+
+
+def test_rare_words_with_one_ending_are_classed_by_their_own_neighbours(spark, no_broadcast):
+    parts = [["a", "the", "my", "no"], ["cat", "dog", "fox", "owl"], ["runs", "eats", "naps", "sings"]]
+    draw = random.Random(4)
+    texts = [" ".join(draw.choice(part) for part in parts * 3) for _ in range(200)]
+    texts += ["the duckling naps", "a cat sleeping"] * 30 + ["my starling sings", "no owl hooting"]
+    model = train_class_model(documents(spark, enumerate(texts)), classes=4, clustered_words=12)
+
+    probes = ["the duckling sleeping", "the sleeping duckling", "the starling hooting", "the hooting starling"]
+    scores = dict(score_texts(documents(spark, enumerate(probes)), model).select("doc_id", "score").collect())
+    assert scores[0] > scores[1] + 3 and scores[2] > scores[3] + 3
+    assert classes_of(model, "duckling starling sleeping hooting") == classes_of(model, "cat cat runs runs")
+
+
 def test_exchange_finds_the_parts_of_speech(spark):
     parts = [["a", "the", "my", "no"], ["cat", "dog", "fox", "owl"], ["runs", "eats", "naps", "sings"]]
     draw = random.Random(4)
@@ -107,7 +136,8 @@ def test_a_model_of_nothing_still_scores(spark):
 def test_the_classes_do_not_depend_on_order_or_partitioning(spark, corpus_dir):
     def classes(session, parts):
         texts = session.read.parquet(f"{corpus_dir}/documents.parquet").repartition(parts)
-        return train_class_model(texts.union(texts).union(texts), classes=8, sweeps=1).tables.class_of
+        model = train_class_model(texts.union(texts).union(texts), classes=8, sweeps=1)
+        return np.append(model.tables.class_of, model.vocabulary.toArrow().sort_by("word")["word_class"])
 
     other = session_with(spark, {"spark.sql.shuffle.partitions": 13, "spark.sql.adaptive.enabled": "false"})
     assert (classes(spark, 1) == classes(other, 5)).all()
