@@ -6,6 +6,7 @@ reranks one shard for one bounded block of queries.
 """
 
 import math
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -33,7 +34,7 @@ _RESULT = "query_id long, rank int, vec_id long, score double"
 
 @dataclass(frozen=True)
 class Calibration:
-    """How many candidates a query must rerank, and the recall that this reached against brute force on a sample."""
+    """How many candidates a query must rerank, and the recall that such a search reached on a separate sample."""
 
     candidates: int
     recall: float
@@ -59,6 +60,7 @@ class NeighbourIndex:
         shard_rows: int = 16_384,
     ):
         self._spark, self._shard_rows = vectors.sparkSession, shard_rows
+        self._names = id_column, vector_column
         self._columns = f"bigint({quote(id_column)}) AS id", f"{quote(vector_column)} AS vector"
         usable = materialize(self._usable(vectors))
         lengths = usable.groupBy(F.size("vector").alias("length")).count()
@@ -75,30 +77,35 @@ class NeighbourIndex:
         self._cell_sizes = np.zeros(self._codebooks.cells, np.int64)
         self._cell_sizes[filled["cell"].to_numpy()] = filled["count"].to_numpy()
 
-    def calibrate(self, queries: DataFrame, k: int, recall: float = 0.95, sample_queries: int = 256) -> Calibration:
-        """Search all entries by brute force for a sample of the queries, and see how deep their neighbours lie."""
-        sample = bounded_sample(self._queries(queries), sample_queries).toArrow()
+    def calibrate(
+        self, queries: DataFrame, k: int, recall: float = 0.95, sample_queries: int = 256, least_recall: float = 0.9
+    ) -> Calibration:
+        """Choose the depth of the search on one sample of the queries, and measure its recall on another.
+
+        The first depth holds the share ``recall`` of one sample's true neighbours. It is doubled while the search finds
+        less than ``least_recall`` of the other's. Equal vectors under different ids count as often as they are asked.
+        If the queries are too few for two samples, all entries are candidates.
+        """
+        sample = bounded_sample(self._queries(queries), 2 * sample_queries).toArrow()
         if not len(sample):
             return Calibration(k + 1, 1.0)
-        sample = _vectors(sample)
-        # A query that is asked many times over must not set the depth for all the others.
-        sample = sample[np.unique(sample.values, axis=0, return_index=True)[1]]
-        truth = self._brute_force(sample, k).toArrow()
-        askers, cells = truth["query_id"].to_numpy(), truth["cell"].to_numpy()
-
-        depths = []
-        for query_id, query in zip(sample.ids, sample.values):
-            missing, passed = cells[askers == query_id].tolist(), 0
-            for cell in self._codebooks.traverse(query):
-                while cell in missing:
-                    missing.remove(cell)
-                    depths.append(passed + 1)
-                if not missing:
-                    break
-                passed += self._cell_sizes[cell]
-        depths = np.array(depths or [1])
-        candidates = max(int(np.quantile(depths, recall, method="higher")), 2 * k + 1)
-        return Calibration(candidates, float(np.mean(depths <= candidates)))
+        asked = _vectors(sample)
+        held_out = list(dict.fromkeys(asked.ids))[1::2]
+        if not held_out:
+            return Calibration(self.size, 1.0)
+        truth = self._brute_force(asked, k).toArrow()
+        is_held_out = np.isin(asked.ids, held_out)
+        depths = self._depths(asked[~is_held_out], truth)
+        candidates = max(int(np.quantile(depths or [1], recall, method="higher")), 2 * k + 1)
+
+        trial = self._spark.createDataFrame(sample.filter(is_held_out)).toDF(*self._names)
+        wanted = _pairs(truth.filter(np.isin(truth["query_id"].to_numpy(), held_out)))
+        while True:
+            found = wanted & _pairs(self.search(trial, k, candidates).toArrow())
+            reached = found.total() / wanted.total() if wanted else 1.0
+            if reached >= least_recall or candidates >= self.size:
+                return Calibration(candidates, reached)
+            candidates = min(2 * candidates, self.size)
 
     def search(self, queries: DataFrame, k: int, candidates: int, block_queries: int = 2048) -> DataFrame:
         """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of each query's k best among so many candidates.
@@ -155,6 +162,21 @@ class NeighbourIndex:
     def _queries(self, rows: DataFrame) -> DataFrame:
         return self._usable(rows).where(f"size(vector) = {self.dimensions}")
 
+    def _depths(self, queries: Vectors, truth: pa.Table) -> list[int]:
+        """For each true neighbour of the queries, the fewest candidates with which the search reaches its cell."""
+        askers, cells = truth["query_id"].to_numpy(), truth["cell"].to_numpy()
+        depths = []
+        for query_id, query in zip(queries.ids, queries.values):
+            missing, passed = cells[askers == query_id].tolist(), 0
+            for cell in self._codebooks.traverse(query):
+                while cell in missing:
+                    missing.remove(cell)
+                    depths.append(passed + 1)
+                if not missing:
+                    break
+                passed += self._cell_sizes[cell]
+        return depths
+
     def _brute_force(self, queries: Vectors, k: int) -> DataFrame:
         shared = self._spark.sparkContext.broadcast(queries)
 
@@ -173,6 +195,10 @@ def _vectors(rows: pa.Table | pa.RecordBatch) -> Vectors:
     return Vectors(rows["id"].to_numpy(), _matrix(rows["vector"]))
 
 
+def _pairs(found: pa.Table) -> Counter:
+    return Counter(zip(found["query_id"].to_pylist(), found["vec_id"].to_pylist()))
+
+
 def _with_cells(vectors: DataFrame, codebooks: Codebooks) -> DataFrame:
     shared = vectors.sparkSession.sparkContext.broadcast(codebooks)
 

@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pandas as pd
+import pytest
 
 from siftwell.llm import queries
 from siftwell.llm.multi_index import Codebooks
@@ -52,6 +53,31 @@ def test_clustered_vectors_of_any_norm_need_few_candidates(spark):
     assert candidates < 600 and recall(found, brute_force(vectors, range(0, 3000, 20), 10)) >= 0.9
 
 
+def test_a_query_with_many_copies_finds_the_neighbours_behind_its_own_crowded_cell(spark):
+    draw = np.random.default_rng(3)
+    vectors = 4 * draw.normal(size=(12, 12))[draw.integers(12, size=3000)] + draw.normal(size=(3000, 12)) / 4
+    vectors[:, 0] = 0
+    vectors[::3] = 3 * np.eye(12)[0]
+    vectors[1:31:3, 0] = 3.5
+    table = documents(spark, enumerate(vectors.tolist()), SCHEMA)
+    index, asked = NeighbourIndex(table), table.where("vec_id % 10 = 0")
+    calibration = index.calibrate(asked, 10)
+    found = rows_of(index.search(asked, 10, calibration.candidates))
+    reached = recall(found, brute_force(vectors, range(0, 3000, 10), 10))
+    assert calibration.recall == pytest.approx(reached, abs=0.05) and reached >= 0.9
+
+
+def test_a_shallow_search_shows_its_loss_and_is_deepened(spark):
+    vectors = np.random.default_rng(4).normal(size=(1000, 16))
+    table = documents(spark, enumerate(vectors.tolist()), SCHEMA)
+    index, asked = NeighbourIndex(table), table.where("vec_id % 5 = 0")
+    deepened = index.calibrate(asked, 10, recall=0.5)
+    found = rows_of(index.search(asked, 10, deepened.candidates))
+    assert recall(found, brute_force(vectors, range(0, 1000, 5), 10)) >= 0.9
+    shallow = index.calibrate(asked, 10, recall=0.5, least_recall=0)
+    assert shallow.recall < 0.9 <= deepened.recall and shallow.candidates < deepened.candidates < 1000
+
+
 def test_visiting_every_cell_is_exact_although_a_third_of_the_vectors_are_equal(spark):
     vectors = np.random.default_rng(2).normal(size=(300, 5))
     vectors[::3] = vectors[0]
