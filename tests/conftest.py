@@ -5,9 +5,10 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from siftwell import Warehouse
+from siftwell.plans import curation
 from tests import awkward, export_model
 
 pytest.register_assert_rewrite("tests.comparison")
@@ -65,3 +66,16 @@ def no_broadcast(spark: SparkSession) -> Iterator[None]:
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture
+def gated_counts(monkeypatch: pytest.MonkeyPatch) -> list[int]:
+    """How many rows each full build of a table has joined to its parents so far."""
+    counts, join = [], curation.with_parents_found
+
+    def counted(rows: DataFrame, *others: object) -> DataFrame:
+        counts.append(rows.count())
+        return join(rows, *others)
+
+    monkeypatch.setattr(curation, "with_parents_found", counted)
+    return counts
