@@ -55,6 +55,7 @@ def require_complete(delivery: Delivery, suite: Suite) -> None:
         raise IncompleteDeliveryError(missing)
 
 
+@scratch_scope()
 def land(
     warehouse: Warehouse, suite: Suite, delivery: Delivery, loaded_at: datetime, append_as: str | None = None
 ) -> None:
@@ -65,14 +66,16 @@ def land(
     """
     store = warehouse.replace if append_as is None else partial(warehouse.append, label=append_as)
     used_seq = 0 if append_as is None else _last_seq(warehouse)
-    files = materialize(_in_export_order(delivery.files, used_seq))
+    # Every table is cut from the same records, so they are joined to their files and parsed only once.
+    shared = _in_export_order(delivery.files, used_seq), delivery.records
+    files, records = in_parallel(warehouse.spark, [partial(materialize, rows) for rows in shared])
     origins = files.selectExpr("source_file", "file_id", "last_seq - record_count AS seq_before")
 
     def store_rows(table: Table) -> None:
-        store(table.raw_name, _raw_rows(delivery.records, origins, table, loaded_at))
+        store(table.raw_name, _raw_rows(records, origins, table, loaded_at))
 
     def store_verdicts() -> None:
-        rejected = store(REJECTED_RECORDS, delivery.records.where("reason IS NOT NULL").drop("fields"))
+        rejected = store(REJECTED_RECORDS, records.where("reason IS NOT NULL").drop("fields"))
         notes = {} if append_as is None else {"last_seq": _greatest_seq(files) or used_seq}
         store(LANDED_FILES, _with_verdicts(files, rejected), notes=notes)
 

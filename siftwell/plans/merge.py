@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame
 
 from siftwell.functions.sql import labels_where, names, quote
 from siftwell.model import Suite, Table
-from siftwell.operators.curation import cast_valid_rows, keep_first, with_parents_found
+from siftwell.operators.curation import cast_columns, cast_valid_rows, keep_first, with_parents_found
 from siftwell.operators.frames import union_all, union_labelled
-from siftwell.operators.joins import measured, narrowed
+from siftwell.operators.joins import fits_broadcast, measured, narrowed
 from siftwell.operators.row_rules import invalid_rows, valid_rows
+from siftwell.operators.sieve import sieve_of_keys, sift
 from siftwell.plans.curation import curated_parents, generations
-from siftwell.session import in_parallel
+from siftwell.session import in_parallel, scratch_scope
 from siftwell.sources.warehouse import Warehouse
 
 
@@ -37,19 +38,21 @@ def merge_export(warehouse: Warehouse, suite: Suite, export: Mapping[str, DataFr
     )
 
 
+@scratch_scope()
 def _merge_table(warehouse: Warehouse, suite: Suite, table: Table, records: DataFrame) -> None:
     """Store each update's action first, then apply the inserts and updates, if there are any."""
     target = warehouse.read(table.curated_name, table.curated_schema)
     updates = cast_valid_rows(keep_first(valid_rows(records, table), table), table)
     stored = target.selectExpr(quote(table.key), f"struct({names(table.columns)}) AS stored")
-    paired = updates.join(narrowed(stored, records, table.key), table.key, "left")
+    changed = labels_where({c: f"stored IS NOT NULL AND NOT ({quote(c)} <=> stored.{quote(c)})" for c in table.columns})
+    paired = updates.join(_within_reach(stored, records, table), table.key, "left").selectExpr(
+        *map(quote, table.columns), "stored IS NULL AS _is_new", f"{changed} AS _changed"
+    )
     compared = with_parents_found(paired, table.foreign_keys, curated_parents(warehouse, suite, table), records)
-    comparable = "has_parents AND stored IS NOT NULL"
-    changed = labels_where({c: f"{comparable} AND NOT ({quote(c)} <=> stored.{quote(c)})" for c in table.columns})
-    action = """CASE WHEN NOT has_parents THEN 'rejected' WHEN stored IS NULL THEN 'inserted'
-                     WHEN size(changed_columns) > 0 THEN 'updated' ELSE 'unchanged' END"""
-    decided = compared.selectExpr("*", f"{changed} AS changed_columns").selectExpr(
-        *map(quote, table.columns), f"{action} AS action", "changed_columns"
+    action = """CASE WHEN NOT has_parents THEN 'rejected' WHEN _is_new THEN 'inserted'
+                     WHEN size(_changed) > 0 THEN 'updated' ELSE 'unchanged' END"""
+    decided = compared.selectExpr(
+        *map(quote, table.columns), f"{action} AS action", "if(has_parents, _changed, array()) AS changed_columns"
     )
     changes = warehouse.replace(f"merged_{table.name}", decided).where("action IN ('inserted', 'updated')")
     if not changes.isEmpty():
@@ -57,10 +60,28 @@ def _merge_table(warehouse: Warehouse, suite: Suite, table: Table, records: Data
         exchange_rows(warehouse, table.curated_name, table.key, updated, changes.select(*map(quote, table.columns)))
 
 
+def _within_reach(stored: DataFrame, records: DataFrame, table: Table) -> DataFrame:
+    """The stored rows less most of those that no record names, so that they are not shuffled for nothing."""
+    keys = cast_columns(records, table).selectExpr(quote(table.key))
+    if fits_broadcast(stored) or fits_broadcast(keys):
+        return narrowed(stored, records, table.key)
+    return sift(stored, [sieve_of_keys(keys, [table.key])])[0]
+
+
 def exchange_rows(warehouse: Warehouse, name: str, key: str, leaving: DataFrame, entering: DataFrame) -> None:
-    """In one step, drop the rows with the keys of ``leaving`` and add others. Other parts are not rewritten."""
+    """In one step, drop the rows with the keys of ``leaving`` and add others. Other parts are not rewritten.
+
+    If the keys are too many to broadcast, only the stored rows that may have one of them are shuffled.
+    """
     keys = measured(leaving.selectExpr(quote(key)))
-    labels = warehouse.parts_holding(name, lambda rows: rows.join(keys, key, "left_semi"))
+    sieves = [] if fits_broadcast(keys) else [sieve_of_keys(keys, [key])]
+
+    def split(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        # Equal keys of different types have different hashes.
+        return sift(rows, sieves) if sieves and keys.dtypes[0] in rows.dtypes else (rows, rows.limit(0))
+
+    labels = warehouse.parts_holding(name, lambda rows: split(rows)[0].join(keys, key, "left_semi"))
     if labels:
-        entering = union_all([warehouse.read(name, labels=labels).join(keys, key, "left_anti"), entering])
+        doubtful, staying = split(warehouse.read(name, labels=labels))
+        entering = union_all([staying, doubtful.join(keys, key, "left_anti"), entering])
     warehouse.append(name, entering, instead_of=labels)

@@ -17,7 +17,7 @@ from siftwell.functions.sql import computed_once, literal, named
 from siftwell.functions.text import ascii_lower
 from siftwell.model import Suite
 from siftwell.operators.frames import union_all
-from siftwell.operators.joins import lookup
+from siftwell.operators.joins import estimated_bytes, lookup
 from siftwell.session import in_parallel, materialize
 from siftwell.sources.csv_splits import WHOLE_TEXT, records_of
 from siftwell.sources.folders import literal_path
@@ -28,6 +28,7 @@ AFTER_UNCLOSED_QUOTE = "after an unclosed quote"
 # A CSV file that Spark's text writer has laid out is a folder of that name with one part in it.
 _NAMES = "{*.[cC][sS][vV],part-*.txt}"
 _LISTED_FILES_PER_TASK = 5000
+_BYTES_PER_TASK = 16 * 2**20
 
 
 @dataclass(frozen=True)
@@ -70,7 +71,9 @@ def listed_files(lines: DataFrame) -> DataFrame:
 def read_delivery(spark: SparkSession, folder: str, suite: Suite) -> Delivery:
     """All CSV files below the folder. A file is read in the same way whatever its size."""
     lines = read_lines(spark.read, folder)
-    return parse_delivery(lines, listed_files(lines), suite)
+    # Spark counts each file as 4 MB more than it has, which for small files makes a mass of tasks with little to do.
+    tasks = max(2 * spark.sparkContext.defaultParallelism, estimated_bytes(lines) // _BYTES_PER_TASK)
+    return parse_delivery(lines.coalesce(tasks), listed_files(lines), suite)
 
 
 def parse_delivery(lines: DataFrame, listed: DataFrame, suite: Suite) -> Delivery:
@@ -94,7 +97,7 @@ def parse_delivery(lines: DataFrame, listed: DataFrame, suite: Suite) -> Deliver
         WHEN {leaves_quote_open("record", suite.delimiter)} THEN 'unclosed quote'
         WHEN size(cells) != width THEN size(cells) || ' fields instead of ' || width END"""
     judged = (
-        lookup(union_all([found.of_one_line, joined]), files, ["file_url"])
+        lookup(union_all([found.of_one_line, joined]), files, ["file_url"], sample_from=found.lines)
         .selectExpr("*", f"{split_fields('record', suite.delimiter)} AS cells")
         .selectExpr("*", f"{computed_once(reason)} AS reason")
         .selectExpr(

@@ -32,11 +32,13 @@ class Records(NamedTuple):
 
     The lines after a quote that never closes are not joined: each is a row under that record's number, marked
     ``is_tail``. ``file_pieces`` has the lines of every header and, on other rows, the ``records`` of every split.
+    ``lines`` is the stored table behind them all, which is cheap to sample.
     """
 
     of_one_line: DataFrame
     of_several_lines: DataFrame
     file_pieces: DataFrame
+    lines: DataFrame
 
 
 def records_of(lines: DataFrame, delimiter: str) -> Records:
@@ -56,15 +58,19 @@ def records_of(lines: DataFrame, delimiter: str) -> Records:
             "(split_start, line_no) AS place",
             "progress & 3 AS quoting",
             "unclosed_record",
+            # A file's first split begins outside quotes, so these two discard most of its lines before the join.
+            "split_start > 0 OR if_not & 3 > 0 AS may_span_lines",
+            "split_start > 0 OR if_not DIV 4 <= 1 AS may_be_header",
         )
         .selectExpr("*", "record_no <=> unclosed_record AS is_unclosed")
         .selectExpr("*", "is_unclosed AND quoting > 1 AS is_tail")
     )
     to_join = "quoting > 0 AND NOT is_unclosed"
-    joined = numbered.where(to_join).groupBy("file_url", "record_no").agg(*named(record=WHOLE_TEXT, is_tail="false"))
-    header_lines = numbered.where("record_no = 0 AND NOT is_tail").select("file_url", "place", "record")
+    spanning = numbered.where(f"may_span_lines AND {to_join}")
+    joined = spanning.groupBy("file_url", "record_no").agg(*named(record=WHOLE_TEXT, is_tail="false"))
+    headers = numbered.where("may_be_header AND record_no = 0 AND NOT is_tail").select("file_url", "place", "record")
     single = numbered.where(f"NOT ({to_join})").select(*joined.columns)
-    return Records(single, joined, union_all([header_lines, splits.select("file_url", "records")]))
+    return Records(single, joined, union_all([headers, splits.select("file_url", "records")]), lines)
 
 
 def _counted_both_ways(lines: DataFrame, delimiter: str) -> DataFrame:
