@@ -2,9 +2,15 @@
 
 from pathlib import Path
 
-from siftwell import Curation
+import pyarrow.parquet as pq
+import pytest
+
+from siftwell import Curation, Warehouse
+from siftwell.operators import curation
+from siftwell.operators.joins import fits_broadcast, lookup
+from siftwell.operators.ordered import first_per_key
 from siftwell.plans.curation import build_curated
-from siftwell.session import shared_folder
+from siftwell.session import session_with, shared_folder
 from siftwell.shop import SHOP
 from tests.builders import raw_layer
 from tests.comparison import assert_rows
@@ -23,3 +29,54 @@ def test_rebuilds_shuffle_no_clean_rows_and_leave_only_current_ones(spark, wareh
     stored = spark.read.parquet(f"{warehouse.root}/curated_transactions", **files)
     assert_rows(stored.select("transaction_id"), [(f"T{number}",) for number in range(80)])
     assert set(scratch.iterdir()) == earlier
+
+
+def test_only_copies_are_shuffled_to_find_first_rows(spark, warehouse, no_broadcast, monkeypatch):
+    shuffled = {}
+
+    def counted(rows, keys, order):
+        shuffled[keys[0]] = rows.count()
+        return first_per_key(rows, keys, order)
+
+    monkeypatch.setattr(curation, "first_per_key", counted)
+    customers = [{"country": "XX"}, {"country": "VN"}, *({"customer_id": f"C{number}"} for number in range(30))]
+    orphans = [{"transaction_id": f"O{number}", "customer_id": "unknown"} for number in range(30)]
+    raw = raw_layer(spark, customers=customers, transactions=[{}, {}, *orphans])
+    build_curated(warehouse, SHOP, Curation(SHOP, raw))
+
+    assert shuffled == {"customer_id": 2, "product_id": 0, "transaction_id": 2}
+    countries = warehouse.read("curated_customers").select("customer_id", "country")
+    assert_rows(countries, [(f"C{number}", "VN" if number == 1 else "SG") for number in range(30)])
+    assert_rows(warehouse.read("curated_transactions").select("transaction_id"), [("T1",)])
+    assert warehouse.read("waiting_transactions").count() == 30
+
+
+def test_no_row_is_shuffled_to_meet_a_parent_table_beyond_the_broadcast_limit(spark, tmp_path, monkeypatch):
+    broadcast = []
+
+    def watched(rows, table, *others):
+        broadcast.append(fits_broadcast(table))
+        return lookup(rows, table, *others)
+
+    monkeypatch.setattr(curation, "lookup", watched)
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"})
+    warehouse = Warehouse(session, str(tmp_path))
+    customers = [{"customer_id": f"C{number}"} for number in range(20_010)]
+    transactions = [customer | {"transaction_id": f"T{number}"} for number, customer in enumerate(customers)]
+    raw = raw_layer(session, customers=customers[10:], transactions=transactions + transactions[:20])
+    warehouse.replace_all({SHOP[name].raw_name: rows for name, rows in raw.items()})
+    build_curated(warehouse, SHOP, Curation(SHOP, warehouse.raw_layer(SHOP)))
+
+    assert not fits_broadcast(warehouse.read("curated_customers").select("customer_id"))
+    assert broadcast == [True, True]
+    for name, numbers in {"waiting_transactions": range(10), "curated_transactions": range(10, 20_010)}.items():
+        assert_rows(warehouse.read(name).select("transaction_id"), [(f"T{number}",) for number in numbers])
+
+
+@pytest.mark.parametrize("settings, codec", [({}, "ZSTD"), ({"spark.sql.parquet.compression.codec": "gzip"}, "GZIP")])
+def test_tables_are_stored_with_zstandard_unless_the_session_names_a_codec(spark, tmp_path, settings, codec):
+    warehouse = Warehouse(session_with(spark, settings), str(tmp_path))
+    rows = warehouse.spark.range(3, numPartitions=1)
+    warehouse.replace("whole", rows)
+    warehouse.replace_by_split(rows.selectExpr("id", "'split' AS target_table"), {"split": ["id"]}, {"split": rows})
+    assert [pq.read_metadata(f).row_group(0).column(0).compression for f in tmp_path.rglob("*.parquet")] == [codec] * 3

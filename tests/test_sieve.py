@@ -2,9 +2,13 @@
 
 from datetime import datetime
 
+import pytest
+
 from siftwell import Curation
+from siftwell.operators.curation import with_parents_found
 from siftwell.operators.sieve import sieve_of_keys, sieve_of_repeats, sift
 from siftwell.plans.curation import build_curated
+from siftwell.rules import ForeignKey
 from siftwell.shop import SHOP
 from tests.builders import frame, raw_layer
 from tests.comparison import assert_rows
@@ -45,3 +49,12 @@ def test_a_large_build_shuffles_only_copies_and_orphans(spark, warehouse, no_bro
     assert_rows(warehouse.read("curated_transactions"), curation.curated("transactions"))
     waiting = warehouse.read("waiting_transactions").select("transaction_id")
     assert_rows(waiting, [("orphan first",), ("no customer",), ("no product",)])
+
+
+@pytest.mark.parametrize("parent_type", ["int", "bigint"])
+def test_a_key_caught_by_mistake_still_finds_its_parent(spark, no_broadcast, parent_type):
+    rows = frame(spark, "owner int", [(1,), (2,), (3,), (None,)])
+    parents = {"owners": frame(spark, f"id {parent_type}", [(1,), (2,), (2,), (4,), (None,)])}
+    too_full = sieve_of_keys(rows.where("owner IS DISTINCT FROM 1"), ["owner"])
+    judged = with_parents_found(rows, [ForeignKey(1, "pets", "owner", "owners", "id")], parents, rows, [too_full])
+    assert_rows(judged, [(1, True), (2, True), (3, False), (None, False)])
